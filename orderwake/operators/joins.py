@@ -1,0 +1,44 @@
+"""Joins that stay cheap when one side is huge or one key is hot."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderwake.operators.slices import find_cuts
+
+# The key filter has at most 2^21 rows of two longs, however many or wide the keys are. It lets
+# through about one in a hundred unwanted keys when it holds ten million.
+_FILTER_WORD_BITS = 21
+
+
+def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Drop most rows whose key is not in ``keys``, without shuffling ``rows``.
+
+    The key is made of the columns of ``keys``. All matching rows are kept, and all rows of any
+    other key are kept or dropped together. Use it ahead of a join between a large table and a
+    micro-batch: it broadcasts a Bloom filter of fixed greatest size rather than the batch.
+    """
+    digest = f"xxhash64({', '.join(keys.columns)})"
+    word = f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "semi")
+
+
+def left_join_skewed(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """Left-join ``lookup``, which has one row per key, to rows in which some keys may be hot.
+
+    Rows with a hot or null key stay where they are and meet their lookup rows in a broadcast,
+    bounded by the number of hot keys. The others are joined as usual. ``identity`` names columns
+    that tell the rows of one key apart. ``rows`` is read several times, so it should be stored.
+    """
+    cuts = find_cuts(rows, [key], identity)
+    if cuts is None:
+        return rows.join(lookup, key, "left")
+    hot_keys = F.broadcast(cuts.positions.selectExpr(f"{key} AS _hot_key"))
+    is_hot = F.expr(f"{key} <=> _hot_key")
+    hot = rows.join(hot_keys, is_hot, "semi").join(F.broadcast(lookup.join(hot_keys, is_hot, "semi")), key, "left")
+    return rows.join(hot_keys, is_hot, "anti").join(lookup, key, "left").unionByName(hot)
