@@ -67,9 +67,11 @@ def parse_event_time(text: str) -> Column:
 
     Spark's own cast is more forgiving (it reads ``2025`` as a year), so the shape is checked first.
     """
+    # Reading a zone is slow, and needless in a session that is already in UTC.
+    utc = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
     return F.expr(
         rf"""try_cast(CASE
-            WHEN {text} RLIKE r'^{_DATE}{_CLOCK}\z' THEN concat({text}, 'Z')
+            WHEN {text} RLIKE r'^{_DATE}{_CLOCK}\z' THEN concat({text}, {utc})
             WHEN {text} RLIKE r'^{_DATE}{_CLOCK}{_ZONE}\z' THEN {text}
             WHEN {text} RLIKE r'^{_DATE}\z' THEN concat({text}, 'T00:00:00Z')
         END AS timestamp)"""

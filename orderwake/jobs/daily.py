@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.operators.files import file_totals
-from orderwake.sources.tables import open_table, read_table
+from orderwake.session import default_settings
+from orderwake.sources.tables import Table, open_table, read_table
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.ingest import start_ingest
-from orderwake.streaming.subscription import Subscription, await_all
+from orderwake.streaming.subscription import Subscription, await_all, running
 from orderwake.streaming.windows import start_status_metrics
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
@@ -41,11 +42,11 @@ def load_and_check(
     def own_progress(job: str) -> Subscription:
         return replace(subscription, progress=f"{subscription.progress}/{job}", interval=None)
 
-    ingesting = start_ingest(spark, own_progress("ingest"), history, state, dead_letters)
-    try:
-        await_all(ingesting, start_status_metrics(spark, own_progress("metrics"), metrics))
-    finally:
-        ingesting.stop()
+    with (
+        running(start_ingest(spark, own_progress("ingest"), history, state, dead_letters)) as ingesting,
+        running(start_status_metrics(spark, own_progress("metrics"), metrics)) as counting,
+    ):
+        await_all(ingesting, counting)
     check_not_empty(spark, state)
 
     outputs = {
@@ -62,11 +63,15 @@ def maintain_tables(
     spark: SparkSession, tables: Mapping[str, str], target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Compact each named table in turn, and report its files before and its files, rows and bytes after."""
-    reports = []
-    for name, location in tables.items():
-        table = open_table(spark, location)
-        files_before = table.files().count()
-        table.compact(target_bytes)
-        totals = file_totals(table.files())
-        reports.append(totals.select(F.lit(name).alias("table_name"), F.expr(f"{files_before}L AS files_before"), "*"))
+    # Spark would otherwise start a task for every folder that it lists.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, listing):
+        reports = [_compact(open_table(spark, location), name, target_bytes) for name, location in tables.items()]
     return reduce(DataFrame.unionByName, reports)
+
+
+def _compact(table: Table, name: str, target_bytes: int) -> DataFrame:
+    files_before = table.files().count()
+    table.compact(target_bytes)
+    labels = F.lit(name).alias("table_name"), F.lit(files_before).cast("bigint").alias("files_before")
+    return file_totals(table.files()).select(*labels, "*")

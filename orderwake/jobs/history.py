@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from orderwake.operators.codec import decode, encode, with_ingest_time
 from orderwake.operators.events import valid_events
-from orderwake.operators.history import in_order_sample, order_footprints, retained_before, without_copies
+from orderwake.operators.history import in_order_sample, latest_first_copies, order_footprints, without_copies
 from orderwake.operators.sketches import daily_estimates, daily_sketches
 from orderwake.operators.versions import VERSIONS, build_versions, visible_versions
 from orderwake.schemas import EVENT_COLUMNS, HISTORY, STATE
+from orderwake.session import cached
 from orderwake.sources.tables import open_table, read_table, store
 from orderwake.sources.topics import open_topic
 
@@ -28,11 +29,11 @@ def archive_history(spark: SparkSession, history: str, retained: str, archive: s
     Rows ingested from the cutoff on are all retained. Of the older ones, each order keeps its
     latest event. Returns the retained table.
     """
-    rows = read_table(spark, history)
+    rows = open_table(spark, history).read_with_row_ids()
     is_old = F.col("ingest_time") < cutoff
-    kept = store(rows.where(~is_old).unionByName(retained_before(rows, cutoff)), retained)
-    store(rows.where(is_old).exceptAll(kept.where(is_old)), archive)
-    return kept
+    with cached(latest_first_copies(rows.where(is_old))) as still_needed:
+        store(rows.where(is_old).join(still_needed, "row_id", "anti").drop("row_id"), archive)
+        return store(rows.where(~is_old).unionByName(still_needed).drop("row_id"), retained)
 
 
 def append_with_event_type(spark: SparkSession, source: str, history: str) -> DataFrame:

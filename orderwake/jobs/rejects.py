@@ -28,5 +28,5 @@ def redrive_letters(spark: SparkSession, dead_letters: str, output: str, parked:
     """Send repaired dead letters to a topic and store the rest unchanged. Returns every outcome."""
     with cached(repair_letters(decode(open_topic(spark, dead_letters).read()))) as letters:
         store(letters.where("outcome = 'parked'").select(*MESSAGE_COLUMNS), parked)
-        open_topic(spark, output).create().send(encode(letters.where("outcome = 'redriven'")))
+        open_topic(spark, output).create().send(encode(letters.where("outcome = 'redriven'"), exact_times=True))
     return letters.select(*POSITION_COLUMNS, "outcome", *EVENT_COLUMNS)

@@ -59,7 +59,8 @@ def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     # The seeded start depends on how rows are laid out, so the layout is fixed too.
     ordered = cells.repartition(4, *_AXES).sortWithinPartitions(*_AXES)
     with cached(VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(ordered)) as vectors:
-        if vectors.isEmpty():
-            return [[0.0] * len(_AXES)]
+        first_cells = vectors.select(*_AXES).take(segments + 1)
+        if len(first_cells) <= segments:
+            return sorted(map(list, first_cells)) or [[0.0] * len(_AXES)]
         model = KMeans(k=segments, weightCol="count", seed=1, maxIter=300).fit(vectors)
     return sorted(centre.tolist() for centre in model.clusterCenters())

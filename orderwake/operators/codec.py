@@ -14,6 +14,7 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Time formats on the wire: senders use whole seconds without a zone, dead letters milliseconds.
 _EVENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+_EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _LETTER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
@@ -23,9 +24,9 @@ def parse_payload(messages: DataFrame, kind: str) -> DataFrame:
     ``from_json`` alone ignores whatever follows the first value and cannot tell ``{}`` from
     garbage. Read as the only element of an array, the value has to be complete and alone.
     """
-    text = "try_validate_utf8(string(msg_value))"
-    ends_like_object = r"endswith(trim(TRAILING ' \t\r\n' FROM string(msg_value)), '}')"
-    in_array = F.expr(f"if({ends_like_object}, concat('[', {text}, ']'), NULL)")
+    text = "string(msg_value)"
+    ends_like_object = rf"endswith({text}, '}}') OR endswith(trim(TRAILING ' \t\r\n' FROM {text}), '}}')"
+    in_array = F.expr(f"if({ends_like_object}, concat('[', try_validate_utf8({text}), ']'), NULL)")
     parsed = messages.withColumn("_values", F.from_json(in_array, f"array<{kind}>", _STRICT_JSON))
     # Filters cannot move below a generator, where each would parse the message again.
     only_value = F.expr("explode_outer(if(size(_values) = 1, _values, NULL))")
@@ -57,9 +58,13 @@ def with_ingest_time(events: DataFrame) -> DataFrame:
     return events.withColumn("ingest_time", F.current_timestamp())
 
 
-def encode(events: DataFrame) -> DataFrame:
-    """Events as messages in the senders' format, keyed by order id. Nulls are written out."""
-    options = {"ignoreNullFields": "false", "timestampFormat": _EVENT_TIME_FORMAT, "timeZone": "UTC"}
+def encode(events: DataFrame, exact_times: bool = False) -> DataFrame:
+    """Events as messages in the senders' format, keyed by order id. Nulls are written out.
+
+    Times are cut to whole seconds, as senders write them, unless ``exact_times`` is set.
+    """
+    time_format = _EXACT_TIME_FORMAT if exact_times else _EVENT_TIME_FORMAT
+    options = {"ignoreNullFields": "false", "timestampFormat": time_format, "timeZone": "UTC"}
     value = F.to_json(F.struct(*EVENT_COLUMNS), options)
     return events.select(F.expr("string(order_id) AS msg_key"), value.alias("msg_value"))
 

@@ -1,23 +1,23 @@
-"""Compare a batch of events with a much larger stored table, without shuffling that table."""
+"""Compare a batch of events with stored rows. Pass a table's ``lookup`` for the batch, not all of it."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.operators.joins import left_join_skewed, narrow_to
+from orderwake.operators.joins import left_join_skewed
 from orderwake.schemas import POSITION_COLUMNS
 
-_IDENTITY = ["order_id", "event_id"]
+IDENTITY = ["order_id", "event_id"]
 _ARRIVAL = ["broker_time", *POSITION_COLUMNS]
 
 
 def first_unseen(events: DataFrame, history: DataFrame) -> DataFrame:
     """The first message to arrive for each order and event id that the history does not have."""
-    content = [name for name in events.columns if name not in _IDENTITY + _ARRIVAL]
-    firsts = events.groupBy(*_IDENTITY).agg(F.min(F.struct(*_ARRIVAL, *content)).alias("first"))
-    seen = narrow_to(history.select(*_IDENTITY), events.select(*_IDENTITY)).distinct()
-    return firsts.join(seen, _IDENTITY, "anti").select(*_IDENTITY, "first.*")
+    content = [name for name in events.columns if name not in IDENTITY + _ARRIVAL]
+    firsts = events.groupBy(*IDENTITY).agg(F.min(F.struct(*_ARRIVAL, *content)).alias("first"))
+    seen = history.select(*IDENTITY).distinct()
+    return firsts.join(seen, IDENTITY, "anti").select(*IDENTITY, "first.*")
 
 
 def enrich(events: DataFrame, state: DataFrame) -> DataFrame:
@@ -25,9 +25,7 @@ def enrich(events: DataFrame, state: DataFrame) -> DataFrame:
 
     Adds ``is_known`` (the state has the order) and ``snapshot_status`` (its status there).
     """
-    known = narrow_to(state, events.select("order_id")).selectExpr(
-        "order_id", "struct(user_id, amount, status) AS known"
-    )
+    known = state.selectExpr("order_id", "struct(user_id, amount, status) AS known")
     filled = {
         "user_id": F.expr("coalesce(user_id, known.user_id)"),
         "amount": F.expr("coalesce(amount, known.amount)"),

@@ -32,18 +32,18 @@ def without_copies(history: DataFrame) -> DataFrame:
     return history.groupBy(*content).agg(F.expr("min(ingest_time) AS ingest_time"), F.expr("count(*) AS copies"))
 
 
-def retained_before(history: DataFrame, cutoff: datetime) -> DataFrame:
-    """Of the rows ingested before the cutoff, the first copy of each order's latest valid event."""
+def latest_first_copies(history: DataFrame) -> DataFrame:
+    """One whole row per order: the first copy to be ingested of its latest valid event."""
     others = [name for name in history.columns if name not in ("order_id", *PRECEDENCE)]
     ranked = F.struct(*PRECEDENCE, F.expr("-unix_micros(ingest_time) AS earliness"), *others)
-    old = valid_events(history).where(F.col("ingest_time") < cutoff)
-    kept = old.groupBy("order_id").agg(F.max(ranked).alias("kept"))
+    kept = valid_events(history).groupBy("order_id").agg(F.max(ranked).alias("kept"))
     return kept.select("order_id", "kept.*").select(*history.columns)
 
 
 def in_order_sample(share: float) -> Column:
     """True for a share of the orders. The choice depends on nothing but ``order_id``."""
-    return F.expr(f"order_id IS NOT NULL AND shiftrightunsigned(xxhash64('sample', order_id), 11) < {int(share * 2**53)}")
+    draw = "shiftrightunsigned(xxhash64('sample', order_id), 11)"
+    return F.expr(f"order_id IS NOT NULL AND {draw} < {int(share * 2**53)}")
 
 
 def order_footprints(history: DataFrame, state: DataFrame) -> DataFrame:

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.operators.slices import find_cuts
+from orderwake.operators.slices import find_cuts, group_max, previous, slice_by
 
 # The key filter has at most 2^21 rows of two longs, however many or wide the keys are. It lets
 # through about one in a hundred unwanted keys when it holds ten million.
 _FILTER_WORD_BITS = 21
 
+_MAX_SKIPPED_RANGES = 64
+
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop most rows whose key is not in ``keys``, without shuffling ``rows``.
@@ -28,6 +30,30 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), F.expr(f"_word = {word} AND (({bits}) & ~_bits) = 0"), "semi")
 
 
+def covering_ranges(keys: DataFrame, column: str) -> Column:
+    """A condition of a few ranges that holds for every value of an integer column in ``keys``.
+
+    Parquet checks such a condition against its statistics. Ids grow with time and most changes
+    concern recent orders, so a table sorted by id then goes largely unread. The ranges are what
+    remains when the widest gaps between the values are cut out.
+    """
+    blocks = (
+        keys.where(f"{column} IS NOT NULL")
+        .groupBy(F.expr(f"shiftright({column}, 10) AS block"))
+        .agg(F.expr(f"min({column}) AS low"), F.expr(f"max({column}) AS high"))
+    )
+    linked = slice_by(blocks, [], ["block"], F.expr("shiftright(block, 16)")).scan(
+        below=previous("high"), greatest=group_max("high")
+    )
+    widest = linked.orderBy(F.expr("double(low) - below").desc_nulls_first()).limit(_MAX_SKIPPED_RANGES).collect()
+    if not widest:
+        return F.isnull(column)
+    lows = sorted(gap.low for gap in widest)
+    highs = sorted(gap.greatest if gap.below is None else gap.below for gap in widest)
+    ranges = [f"({column} >= {low} AND {column} <= {high})" for low, high in zip(lows, highs, strict=True)]
+    return F.expr(" OR ".join([f"{column} IS NULL", *ranges]))
+
+
 def left_join_skewed(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to rows in which some keys may be hot.
 
@@ -38,7 +64,7 @@ def left_join_skewed(rows: DataFrame, lookup: DataFrame, key: str, identity: Seq
     cuts = find_cuts(rows, [key], identity)
     if cuts is None:
         return rows.join(lookup, key, "left")
-    hot_keys = F.broadcast(cuts.positions.selectExpr(f"{key} AS _hot_key"))
+    hot_keys = cuts.as_rows(rows.sparkSession).selectExpr(f"{key} AS _hot_key")
     is_hot = F.expr(f"{key} <=> _hot_key")
     hot = rows.join(hot_keys, is_hot, "semi").join(F.broadcast(lookup.join(hot_keys, is_hot, "semi")), key, "left")
     return rows.join(hot_keys, is_hot, "anti").join(lookup, key, "left").unionByName(hot)

@@ -33,19 +33,20 @@ CANDIDATE_DELAY_MINUTES = (1, 5, 10, 30, 60, 360, 1440)
 HEALTH_CHECK_INTERVAL = 5 * MINUTE
 
 
-def overtaken_events(history: DataFrame) -> DataFrame:
+def overtaken_events(history: DataFrame, tiebreak: str = "event_id") -> DataFrame:
     """Events that were ingested after a newer event of their order.
 
     ``newest_seen`` is the newest such event's time. ``after_delete`` marks events overtaken by a
-    delete, which the merge may take for a new order.
+    delete, which the merge may take for a new order. The ``tiebreak`` column does not affect the
+    result; the better it tells rows apart, the more evenly a flood of copies is spread over tasks.
     """
-    events = timed_events(history).select("order_id", "event_id", "op", "event_time", "ingest_time")
+    shown = ("order_id", "event_id", "op", "event_time", "ingest_time")
     # Within a batch the rows are taken by ascending event time, so they never overtake each other.
-    seen = slice_large_groups(events, ["order_id"], ["ingest_time", "event_time", "event_id"]).scan(
+    seen = slice_large_groups(timed_events(history), ["order_id"], ["ingest_time", "event_time", tiebreak]).scan(
         newest_seen=max_before("event_time"), newest_delete=max_before(F.when(is_delete(), F.col("event_time")))
     )
     return seen.where("newest_seen > event_time").selectExpr(
-        *events.columns, "newest_seen", "(newest_delete > event_time) IS TRUE AS after_delete"
+        *shown, "newest_seen", "(newest_delete > event_time) IS TRUE AS after_delete"
     )
 
 

@@ -7,13 +7,13 @@ slices comes from a table with one summary row per slice. Results equal those of
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 SLICE = "_slice"
 
@@ -22,16 +22,17 @@ ROWS_PER_SLICE_SETTING = "spark.orderwake.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 50_000
 
 # Cuts are sent to every executor, so there are never more than this. Slices grow instead.
-MAX_CUTS = 32_767
+MAX_CUTS = 16_383
 
-_POSITION = "_position"
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 class Look(NamedTuple):
     """A value that each row takes from other rows of its group.
 
     ``over`` is the window function. It runs on ``value`` within a slice, and again across slices
-    on what ``summarise(value, position)`` keeps of each. ``combine`` joins the two answers.
+    on what ``summarise(value, position)`` keeps of each. ``combine`` joins the two answers, of
+    which the second is null for a group that is in one slice.
     """
 
     value: Column | str
@@ -52,7 +53,7 @@ def following(value: Column | str) -> Look:
 
 def sum_before(value: Column | str) -> Look:
     """The sum of ``value`` over the earlier rows, or zero."""
-    look = _aggregate(value, F.sum, -1, operator.add)
+    look = _aggregate(value, F.sum, -1, lambda inside, outside: inside + F.zeroifnull(outside))
     return look._replace(over=lambda column, window: F.zeroifnull(look.over(column, window)))
 
 
@@ -112,11 +113,14 @@ class Slices:
 
 
 class Cuts(NamedTuple):
-    """Where to cut the large groups: ``count`` rows holding the key and order columns."""
+    """Where to cut the large groups: a constant, sorted array of ``count`` structs of key and order."""
 
-    positions: DataFrame
+    positions: Column
     count: int
 
+    def as_rows(self, spark: SparkSession) -> DataFrame:
+        return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(self.positions)))
+
 
 def slice_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: Column) -> Slices:
     """Slice by an expression that is known to give small slices, such as the day of a batch."""
@@ -130,22 +134,18 @@ def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     This runs one job over the key and order columns. Without large groups nothing else is added.
     """
     cuts = find_cuts(rows, keys, order)
-    labelled = rows.withColumn(SLICE, F.lit(0))
     if cuts is None:
-        return Slices(labelled, None, keys, order)
-
-    # A row's slice is the number of cuts at or before it, found by an unrolled binary search.
-    position = F.struct(*keys, *order)
-    sorted_cuts = cuts.positions.agg(F.sort_array(F.collect_list(position))).scalar()
-    labelled = labelled.withColumn(_POSITION, position)
-    for bit in reversed(range(cuts.count.bit_length())):
-        probe = F.expr(f"{SLICE} + {1 << bit}")
-        passed = F.try_element_at(sorted_cuts, probe) <= F.col(_POSITION)
-        labelled = labelled.withColumn(SLICE, F.when(passed, probe).otherwise(F.col(SLICE)))
-    labelled = labelled.drop(_POSITION)
-    if not keys:
-        return Slices(labelled, labelled, keys, order)
-    return Slices(labelled, labelled.join(F.broadcast(cuts.positions), list(keys), "semi"), keys, order)
+        return Slices(rows.withColumn(SLICE, F.lit(0)), None, keys, order)
+
+    # A row's slice is the number of cuts at or before it, found by binary search.
+    def advance(passed: Column, step: Column) -> Column:
+        probe = passed + step
+        return F.when(F.try_element_at(cuts.positions, probe) <= F.struct(*keys, *order), probe).otherwise(passed)
+
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(cuts.count.bit_length())))
+    labelled = rows.withColumn(SLICE, F.zeroifnull(F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)))
+    split_rows = labelled.join(cuts.as_rows(rows.sparkSession), list(keys), "semi") if keys else labelled
+    return Slices(labelled, split_rows, keys, order)
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
@@ -155,17 +155,18 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     them. A group is large if it is drawn more than once. Cuts only balance the work: any choice
     of them gives the same results.
     """
-    spark = rows.sparkSession
-    rows_per_slice = int(spark.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     columns = [*keys, *order]
     draw = f"shiftrightunsigned(xxhash64({', '.join(columns)}), 1)"
-    drawn = rows.where(f"{draw} <= {(2**63 - 1) // rows_per_slice}").select(*columns).distinct()
-    positions = (
+    drawn = rows.where(f"{draw} <= {(2**63 - 1) // rows_per_slice}").selectExpr(*columns).distinct()
+    count, text = (
         drawn.orderBy(F.expr(draw))
         .limit(MAX_CUTS)
         .withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
         .where("_draws > 1")
-        .drop("_draws")
+        .agg(F.count("*"), F.to_json(F.collect_list(F.struct(*columns)), _EXACT_JSON))
+        .first()
     )
-    fixed = positions.toArrow()
-    return Cuts(spark.createDataFrame(fixed, positions.schema), fixed.num_rows) if fixed.num_rows else None
+    if not count:
+        return None
+    return Cuts(F.sort_array(F.from_json(F.lit(text), ArrayType(drawn.schema), _EXACT_JSON)), count)

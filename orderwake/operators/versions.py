@@ -58,8 +58,7 @@ def visible_versions(stored: DataFrame) -> DataFrame:
 
 def _link(instants: DataFrame) -> DataFrame:
     """End each row where the next begins, and number the rows that are not deletes."""
-    counts = f"bigint(op <> '{DELETE}')"
     linked = slice_large_groups(instants, ["order_id"], ["valid_from"]).scan(
-        valid_to=following("valid_from"), earlier_versions=sum_before(F.expr(counts))
+        valid_to=following("valid_from"), earlier_versions=sum_before(F.expr(f"bigint(op <> '{DELETE}')"))
     )
-    return linked.withColumn("version_no", F.expr(f"earlier_versions + {counts}"))
+    return linked.withColumn("version_no", F.expr(f"if(op = '{DELETE}', NULL, earlier_versions + 1)"))

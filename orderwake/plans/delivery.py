@@ -1,0 +1,68 @@
+"""Feed exported messages to a streaming job a part at a time, so that batches fall where intended."""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from orderwake.functions.times import utc_day
+from orderwake.plans.export import SHORT_QUERY_SETTINGS, Sandbox
+from orderwake.sources.locations import Location, scratch_folder
+from orderwake.streaming.subscription import Subscription
+
+log = logging.getLogger(__name__)
+
+_MIN_FILE_ROWS = 8_000
+
+
+class Deliveries:
+    """A folder topic that starts empty. Each delivery appears in it at once, by a rename."""
+
+    def __init__(self, messages: DataFrame, folder: Location, progress: str):
+        self._messages = messages
+        self._folder = folder
+        self._topic = folder / "topic"
+        self._topic.make_folder()
+        self.subscription = Subscription(self._topic.uri, progress, settings=SHORT_QUERY_SETTINGS)
+
+    def deliver(self, condition: Column) -> None:
+        """Deliver the messages that meet a condition, in newly written files."""
+        name = uuid.uuid4().hex
+        self._messages.where(condition).write.parquet((self._folder / name).uri)
+        (self._folder / name).move_to(self._topic / name)
+
+    def daily(self) -> Iterator[str]:
+        """Deliver the messages of one UTC day per step, and yield that day."""
+        waiting = self._folder / "waiting"
+        # An export is ordered by time. Several files per task let every core work on a single day.
+        files = 4 * self._folder.spark.sparkContext.defaultParallelism
+        rows_per_file = max(_MIN_FILE_ROWS, self._messages.count() // files)
+        writer = self._messages.withColumn("day", utc_day("broker_time")).write
+        writer.option("maxRecordsPerFile", rows_per_file).parquet(waiting.uri, partitionBy="day")
+        for name in waiting.names("day=*"):
+            day = name.removeprefix("day=")
+            (waiting / name).move_to(self._topic / day)
+            yield day
+
+
+@contextmanager
+def deliveries(box: Sandbox) -> Iterator[Deliveries]:
+    """Deliveries of the export's messages. Their copy lasts only for the ``with`` block."""
+    with scratch_folder(box.spark) as folder:
+        yield Deliveries(box.table("orders_raw"), folder, box.at("progress"))
+
+
+def run_daily(box: Sandbox, start: Callable[..., StreamingQuery], *locations: str) -> None:
+    """Start a job afresh for each day of messages, and at least once, so that its outputs exist."""
+    with deliveries(box) as topic:
+        day = None
+        for day in topic.daily():
+            log.info("running %s on %s", start.__name__, day)
+            start(box.spark, topic.subscription, *locations).awaitTermination()
+        if day is None:
+            start(box.spark, topic.subscription, *locations).awaitTermination()

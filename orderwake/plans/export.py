@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-import logging
-import uuid
-from collections.abc import Callable, Iterator
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
 
-from orderwake.functions.times import utc_day
-from orderwake.schemas import FILE_LIST_COLUMNS, HISTORY, STATE, ddl
+from orderwake.schemas import FILE_LIST_COLUMNS, HISTORY, MESSAGE_COLUMNS, STATE, ddl
 from orderwake.session import new_work_folder
-from orderwake.sources.locations import Location
 from orderwake.sources.tables import adopt_table, read_table
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.subscription import Subscription
 
-log = logging.getLogger(__name__)
+EXPORTED_TABLES = {
+    "orders_raw": MESSAGE_COLUMNS,
+    "orders_dlq": MESSAGE_COLUMNS,
+    "orders_bronze": HISTORY.columns,
+    "orders_current": STATE.columns,
+    "data_files": FILE_LIST_COLUMNS,
+}
+
+# Plans start many short queries in one session. Without a class loader each, they share generated code.
+SHORT_QUERY_SETTINGS = {"spark.sql.artifact.isolation.enabled": "false"}
 
 
 class Export:
@@ -31,6 +34,9 @@ class Export:
     def path(self, table: str) -> str:
         return f"{self._data_dir}/{table}.parquet"
 
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(EXPORTED_TABLES[name])).parquet(self.path(name))
+
     def messages(self) -> DataFrame:
         return open_topic(self.spark, self.path("orders_raw")).read()
 
@@ -38,13 +44,13 @@ class Export:
         return open_topic(self.spark, self.path("orders_dlq")).read()
 
     def history(self) -> DataFrame:
-        return self.spark.read.schema(ddl(HISTORY.columns)).parquet(self.path("orders_bronze"))
+        return self.table("orders_bronze")
 
     def state(self) -> DataFrame:
-        return self.spark.read.schema(ddl(STATE.columns)).parquet(self.path("orders_current"))
+        return self.table("orders_current")
 
     def file_list(self) -> DataFrame:
-        return self.spark.read.schema(ddl(FILE_LIST_COLUMNS)).parquet(self.path("data_files"))
+        return self.table("data_files")
 
 
 class Sandbox(Export):
@@ -52,11 +58,11 @@ class Sandbox(Export):
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(spark, data_dir)
-        self._folder = Location(spark, new_work_folder(spark))
+        self._folder = new_work_folder(spark)
 
     def at(self, name: str) -> str:
         """The location of one of this run's outputs."""
-        return (self._folder / name).uri
+        return f"{self._folder}/{name}"
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.at(name))
@@ -75,34 +81,4 @@ class Sandbox(Export):
 
     def backlog(self) -> Subscription:
         """A subscription that streams the exported messages where they lie, as one micro-batch."""
-        return Subscription(self.path("orders_raw"), self.at("progress"))
-
-    @cached_property
-    def replay(self) -> Subscription:
-        """A subscription to a topic that is empty until messages are delivered to it."""
-        open_topic(self.spark, self.at("topic")).create()
-        return Subscription(self.at("topic"), self.at("progress"))
-
-    def deliver_now(self, condition: Column) -> None:
-        """Make the exported messages that meet a condition appear in the replay topic at once."""
-        name = f"delivery-{uuid.uuid4().hex}"
-        self.messages().where(condition).write.parquet(self.at(name))
-        (self._folder / name).move_to(Location(self.spark, self.replay.source) / name)
-
-    def deliver_daily(self) -> Iterator[str]:
-        """Make the exported messages appear in the replay topic one UTC day per step."""
-        waiting, topic = self._folder / "undelivered", Location(self.spark, self.replay.source)
-        self.messages().withColumn("day", utc_day("broker_time")).write.parquet(waiting.uri, partitionBy="day")
-        for name in waiting.names("day=*"):
-            day = name.removeprefix("day=")
-            (waiting / name).move_to(topic / day)
-            yield day
-
-    def run_daily(self, start: Callable[..., StreamingQuery], *locations: str) -> None:
-        """Start a job afresh for each day of messages, and at least once, so that its outputs exist."""
-        day = None
-        for day in self.deliver_daily():
-            log.info("replaying %s", day)
-            start(self.spark, self.replay, *locations).awaitTermination()
-        if day is None:
-            start(self.spark, self.replay, *locations).awaitTermination()
+        return Subscription(self.path("orders_raw"), self.at("progress"), settings=SHORT_QUERY_SETTINGS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import islice
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +13,14 @@ from pyspark.sql import functions as F
 
 from orderwake.jobs.daily import load_and_check
 from orderwake.operators.codec import decode
+from orderwake.plans.delivery import deliveries, run_daily
 from orderwake.plans.export import Sandbox
 from orderwake.schemas import EVENT_COLUMNS
 from orderwake.sources.commits import Batch
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.appends import start_capture, start_dead_letters, start_landing
 from orderwake.streaming.ingest import IngestJob, start_ingest
-from orderwake.streaming.subscription import catch_up
+from orderwake.streaming.subscription import catch_up, running
 
 FIRST_START = datetime(2025, 3, 18, tzinfo=UTC)
 FIRST_STOP = datetime(2025, 3, 19, tzinfo=UTC)
@@ -44,26 +46,27 @@ def cdc_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_ingest_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table after one micro-batch per day, with the job restarted between days."""
     box = Sandbox(spark, data_dir)
-    box.run_daily(start_ingest, *_outputs(box))
+    run_daily(box, start_ingest, *_outputs(box))
     return box.read("state")
 
 
 def cdc_batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job's report on each of its daily micro-batches."""
     box = Sandbox(spark, data_dir)
-    box.run_daily(start_ingest, *_outputs(box), box.at("reports"))
+    run_daily(box, start_ingest, *_outputs(box), box.at("reports"))
     return box.read("reports")
 
 
 def cdc_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history after a run that crashes once between append and merge and is restarted."""
     box = Sandbox(spark, data_dir)
-    faulty, healthy = CrashingIngestJob(spark, *_outputs(box)), IngestJob(spark, *_outputs(box))
-    for _ in box.deliver_daily():
-        if not faulty.crashed:
-            with suppress(StreamingQueryException):
-                faulty.start(box.replay).awaitTermination()
-        healthy.start(box.replay).awaitTermination()
+    faulty = CrashingIngestJob(spark, *_outputs(box))
+    with deliveries(box) as topic:
+        for _ in topic.daily():
+            if not faulty.crashed:
+                with suppress(StreamingQueryException):
+                    faulty.start(topic.subscription).awaitTermination()
+            start_ingest(spark, topic.subscription, *_outputs(box)).awaitTermination()
     return box.read("history")
 
 
@@ -75,17 +78,12 @@ def cdc_ingest_live_broker(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     box = Sandbox(spark, data_dir)
     job = IngestJob(spark, *_outputs(box))
-    live = replace(box.replay, interval="0 seconds")
-    query = job.start(live)
-    try:
-        for step, _ in enumerate(box.deliver_daily()):
-            if not query.isActive:
-                query = job.start(live)
-            catch_up(query)
-            if step == 0:
-                query.stop()
-    finally:
-        query.stop()
+    with deliveries(box) as topic:
+        live, days = replace(topic.subscription, interval="0 seconds"), topic.daily()
+        for days_of_run in (islice(days, 1), days):
+            with running(job.start(live)) as query:
+                for _ in days_of_run:
+                    catch_up(query)
     return box.read("state")
 
 
@@ -115,19 +113,15 @@ def topic_read_from_latest(
 ) -> DataFrame:
     """What a reader that subscribes at the topic's end gets, over a first run and one after a stop."""
     box = Sandbox(spark, data_dir)
-    subscription = replace(box.replay, start="latest")
     sent_at = F.col("broker_time")
-
-    box.deliver_now(sent_at < first_start)
-    first_run = start_capture(spark, replace(subscription, interval="0 seconds"), box.at("read"), run_no=1)
-    try:
-        box.deliver_now((sent_at >= first_start) & (sent_at < first_stop))
-        catch_up(first_run)
-    finally:
-        first_run.stop()
-    box.deliver_now(sent_at >= first_stop)
-    start_capture(spark, subscription, box.at("read"), run_no=2).awaitTermination()
-
+    with deliveries(box) as topic:
+        at_end = replace(topic.subscription, start="latest")
+        topic.deliver(sent_at < first_start)
+        with running(start_capture(spark, replace(at_end, interval="0 seconds"), box.at("read"), run_no=1)) as query:
+            topic.deliver((sent_at >= first_start) & (sent_at < first_stop))
+            catch_up(query)
+        topic.deliver(sent_at >= first_stop)
+        start_capture(spark, at_end, box.at("read"), run_no=2).awaitTermination()
     return box.read("read").selectExpr(
         "partition_id", "msg_offset", "msg_key", "broker_time", "bigint(length(msg_value)) AS value_bytes", "run_no"
     )

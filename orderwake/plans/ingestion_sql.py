@@ -24,7 +24,9 @@ CDC_BATCH_REPORT = f"""{merge_steps(STATE, MESSAGES, "batch_day")},
 
 CDC_CRASH_RECOVERY = f"SELECT {FIELDS} FROM {MESSAGES} WHERE {IS_VALID}"
 
-DEAD_LETTER_STREAM = f"SELECT {FIELDS} FROM {MESSAGES} WHERE NOT {IS_VALID}"
+DEAD_LETTER_STREAM = f"""
+    SELECT * REPLACE (time_bucket(INTERVAL 1 MILLISECOND, event_time) AS event_time)
+    FROM (SELECT {FIELDS} FROM {MESSAGES} WHERE NOT {IS_VALID})"""
 
 RAW_LANDING_STREAM = f"SELECT {FIELDS} FROM {MESSAGES}"
 

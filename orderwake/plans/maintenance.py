@@ -13,6 +13,7 @@ from orderwake.jobs.daily import TARGET_FILE_BYTES, maintain_tables
 from orderwake.operators import files
 from orderwake.operators.codec import decode_fields
 from orderwake.operators.events import valid_events
+from orderwake.plans.delivery import deliveries
 from orderwake.plans.export import Export, Sandbox
 from orderwake.schemas import HISTORY, STATE, TableSpec
 from orderwake.session import checkpointed
@@ -34,11 +35,11 @@ def compact_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of a history that was compacted each day while that day's batch was appended."""
     box = Sandbox(spark, data_dir)
     table = open_table(spark, box.history_copy)
-    with ThreadPoolExecutor(max_workers=1) as background:
-        for _ in box.deliver_daily():
+    with deliveries(box) as topic, ThreadPoolExecutor(max_workers=1) as background:
+        for _ in topic.daily():
             small = table.folders_to_compact(TARGET_FILE_BYTES)
             rewriting = background.submit(table.rewrite, small, TARGET_FILE_BYTES)
-            start_history_append(spark, box.replay, box.history_copy).awaitTermination()
+            start_history_append(spark, topic.subscription, box.history_copy).awaitTermination()
             table.swap(small, rewriting.result())
     return table.read().groupBy(utc_day("event_time").alias("event_day")).agg(
         F.expr("count(*) AS row_count"),
@@ -66,7 +67,8 @@ def merge_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_hourly_files(rows: DataFrame, written_at: str, spec: TableSpec, location: str) -> str:
     """Store rows as a table with one file per hour in which they were written."""
-    hourly = rows.withColumn("hour", F.unix_seconds(floor_time(written_at, HOUR))).repartition("hour")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    hourly = rows.withColumn("hour", F.unix_seconds(floor_time(written_at, HOUR))).repartition(cores, "hour")
     hourly.write.parquet(f"{location}-hourly", partitionBy="hour")
     adopt_table(rows.sparkSession, location, spec, f"{location}-hourly")
     return location

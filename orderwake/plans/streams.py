@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwake.jobs.history import version_history
 from orderwake.operators.running import state_as_events, with_tombstones
 from orderwake.operators.versions import visible_versions
+from orderwake.plans.delivery import run_daily
 from orderwake.plans.export import Sandbox
 from orderwake.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from orderwake.sources.tables import open_table
@@ -23,7 +24,7 @@ def status_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_metrics_restarts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closed 5-minute windows after one run per day, without events that came too late."""
     box = Sandbox(spark, data_dir)
-    box.run_daily(windows.start_status_metrics, box.at("metrics"))
+    run_daily(box, windows.start_status_metrics, box.at("metrics"))
     return box.read("metrics")
 
 
@@ -44,14 +45,14 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the history lacked, each from the first message that carried it."""
     box = Sandbox(spark, data_dir)
-    box.run_daily(appends.start_deduplicated_append, box.history_copy)
+    run_daily(box, appends.start_deduplicated_append, box.history_copy)
     return box.read("history").where("partition_id IS NOT NULL").select(*POSITION_COLUMNS, *EVENT_COLUMNS)
 
 
 def stream_enrich_from_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid events, with a missing user or amount filled in from the state table."""
     box = Sandbox(spark, data_dir)
-    box.run_daily(appends.start_enrichment, box.state_copy, box.at("events"))
+    run_daily(box, appends.start_enrichment, box.state_copy, box.at("events"))
     return box.read("events")
 
 
@@ -59,28 +60,28 @@ def stream_state_with_tombstones(spark: SparkSession, data_dir: str) -> DataFram
     """Order state that remembers deletes, starting from the exported state table."""
     box = Sandbox(spark, data_dir)
     open_table(spark, box.at("latest"), upserts.LATEST_EVENTS).overwrite(state_as_events(box.state()))
-    box.run_daily(upserts.start_latest_events, box.at("latest"))
+    run_daily(box, upserts.start_latest_events, box.at("latest"))
     return with_tombstones(box.read("latest"))
 
 
 def stream_status_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live orders and their value per status after each day's micro-batch."""
     box = Sandbox(spark, data_dir)
-    box.run_daily(upserts.start_status_totals, box.at("totals"), box.at("memory"))
+    run_daily(box, upserts.start_status_totals, box.at("totals"), box.at("memory"))
     return box.read("totals").select("batch_day", "status", "live_orders", "total_amount")
 
 
 def stream_live_order_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events, distinct orders and their value per 5-minute window and status, late events included."""
     box = Sandbox(spark, data_dir)
-    box.run_daily(upserts.start_order_metrics, box.at("metrics"), box.at("memory"))
+    run_daily(box, upserts.start_order_metrics, box.at("metrics"), box.at("memory"))
     return box.read("metrics")
 
 
 def stream_payment_deadline(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each created order, whether it was paid within 30 minutes, is overdue, or is pending."""
     box = Sandbox(spark, data_dir)
-    box.run_daily(upserts.start_payment_deadlines, box.at("outcomes"), box.at("memory"))
+    run_daily(box, upserts.start_payment_deadlines, box.at("outcomes"), box.at("memory"))
     return box.read("outcomes")
 
 
@@ -88,5 +89,5 @@ def order_versions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned order table, built from the history and then kept up to date day by day."""
     box = Sandbox(spark, data_dir)
     version_history(spark, box.history_copy, box.at("versions"))
-    box.run_daily(upserts.start_versioning, box.at("versions"))
+    run_daily(box, upserts.start_versioning, box.at("versions"))
     return visible_versions(box.read("versions"))

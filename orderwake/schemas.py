@@ -16,12 +16,14 @@ class TableSpec:
     """What a table holds and how it is laid out.
 
     A table with a ``key`` keeps one row per key and takes upserts. A table with ``day_of`` is
-    partitioned by the UTC day of that timestamp column. Any other table is a bag of rows.
+    partitioned by the UTC day of that timestamp column. Any other table is a bag of rows, which
+    compaction sorts by ``sort_by`` within each file so that lookups can skip most of it.
     """
 
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     day_of: str | None = None
+    sort_by: str | None = None
 
 
 MESSAGE_COLUMNS = {
@@ -66,7 +68,7 @@ ORDER_COLUMNS = {
 
 WINDOW_COLUMNS = {"window_start": "timestamp", "window_end": "timestamp", "status": "string"}
 
-HISTORY = TableSpec(EVENT_COLUMNS | {"ingest_time": "timestamp"})
+HISTORY = TableSpec(EVENT_COLUMNS | {"ingest_time": "timestamp"}, sort_by="order_id")
 
 STATE = TableSpec(ORDER_COLUMNS | {"updated_at": "timestamp"}, key=("order_id",))
 

@@ -6,7 +6,7 @@ The session needs the Iceberg runtime and a configured catalog. The catalog then
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +36,24 @@ def compaction_statement(name: str, target_bytes: int) -> str:
 class CatalogTable:
     """A catalog table. Appends are tagged with their batch, so that a retry adds nothing."""
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec | None = None):
+    def __init__(self, spark: SparkSession, name: str, key: Sequence[str] = ()):
         self.spark = spark
         self.name = name
-        self._key = spec.key if spec else ()
-        if spec:
-            for statement in create_statements(name, spec):
-                spark.sql(statement)
+        self._key = key
+
+    @classmethod
+    def create(cls, spark: SparkSession, name: str, spec: TableSpec) -> CatalogTable:
+        for statement in create_statements(name, spec):
+            spark.sql(statement)
+        return cls(spark, name, spec.key)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def read_with_row_ids(self) -> DataFrame:
+        return self.read().selectExpr("*", "struct(xxhash64(_file) AS file, _pos AS position) AS row_id")
+
     def lookup(self, keys: DataFrame) -> DataFrame:
         return narrow_to(self.read(), keys)
 

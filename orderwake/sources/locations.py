@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import threading
 import uuid
-from collections.abc import Callable
-from contextlib import closing
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from orderwake.session import new_work_folder
+
 # A local rename replaces its target silently, so threads take turns to check and rename.
 _RENAMING = threading.Lock()
 
@@ -47,6 +49,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -91,3 +96,14 @@ class Location:
         if not self.exists():
             self.create_text(first_value())
         return self.read_text()
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Location]:
+    """Make a new folder in the shared one, and remove it again at the end of the ``with`` block."""
+    folder = Location(spark, new_work_folder(spark))
+    folder.make_folder()
+    try:
+        yield folder
+    finally:
+        folder._fs.delete(folder._path, True)

@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import replace
+from functools import cache
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from orderwake.functions.files import row_id
 from orderwake.functions.times import utc_day
-from orderwake.operators.joins import narrow_to
+from orderwake.operators.joins import covering_ranges, narrow_to
 from orderwake.schemas import ddl
 from orderwake.session import local_rows
 from orderwake.sources.commits import Batch, Commit, Commits, WriteConflict
@@ -24,6 +27,10 @@ from orderwake.sources.locations import Location, Usage
 
 FILE_COLUMNS = {"file_path": "string", "record_count": "bigint", "file_size_in_bytes": "bigint"}
 
+# Session setting for the table size from which a lookup first works out which files it can skip.
+SKIPPING_BYTES_SETTING = "spark.orderwake.lookupSkippingBytes"
+DEFAULT_SKIPPING_BYTES = 256 * 1024 * 1024
+
 
 class ParquetTable:
     """A bag of rows that takes appends.
@@ -37,11 +44,23 @@ class ParquetTable:
         self._root = root
         self._commits = commits
         self._required = required
+        self._folder_usage = cache(lambda uri: Location(self.spark, uri).usage())
 
     def read(self) -> DataFrame:
         """The table as of now. Later commits do not affect the returned DataFrame."""
         return self._rows(self._commits.latest().folders)
 
+    def read_with_row_ids(self) -> DataFrame:
+        """Like ``read``, with a ``row_id`` that tells even identical rows apart."""
+        return self.read().withColumn("row_id", row_id())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match a row of ``keys`` in its columns, and those of a few other keys.
+
+        The rest of the table is skipped or dropped as it is scanned, and is never shuffled.
+        """
+        return self._scan_for(keys).select(*self._commits.latest().columns)
+
     def holds(self, batch: Batch | None) -> bool:
         return self._commits.latest().holds(batch)
 
@@ -60,11 +79,6 @@ class ParquetTable:
         added = self._write(self._conform(rows))
         self._commit(lambda latest: added)
 
-    def transform(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the present rows by ``change(rows)``, keeping whatever is appended meanwhile."""
-        folders = self._commits.latest().folders
-        self.swap(folders, self._write(self._conform(change(self._rows(folders)))))
-
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Widen the table without rewriting it. Stored rows read as null in the new columns."""
         stored = self._commits.latest().columns
@@ -97,9 +111,7 @@ class ParquetTable:
 
     def folders_to_compact(self, target_bytes: int) -> list[str]:
         """First step of a compaction: the folders of small files, if fewer files could hold them."""
-        usages = {folder: self._usage([folder]) for folder in self._commits.latest().folders}
-        small = {folder: usage for folder, usage in usages.items() if _is_small(usage, target_bytes)}
-        return list(small) if sum(usage.files for usage in small.values()) > 1 else []
+        return self._worth_packing(self._commits.latest().folders, target_bytes)
 
     def rewrite(self, folders: list[str], target_bytes: int) -> list[str]:
         """Second step of a compaction: copy the folders' rows into a new, still invisible one."""
@@ -125,14 +137,19 @@ class ParquetTable:
         if old or new:
             self._commit(swapped)
 
+    def _worth_packing(self, folders: Iterable[str], target_bytes: int) -> list[str]:
+        small = [folder for folder in folders if _is_small(self._usage([folder]), target_bytes)]
+        return small if self._usage(small).files > 1 else []
+
     def _repack(self, folders: list[str], file_count: int) -> list[str]:
-        return self._write(self._rows(folders).coalesce(file_count))
+        packed, sort_by = self._rows(folders).coalesce(file_count), self._commits.latest().sort_by
+        return self._write(packed.sortWithinPartitions(sort_by) if sort_by else packed)
 
     def _uris(self, folders: Sequence[str]) -> list[str]:
         return [folder if ":" in folder else f"{self._root.uri}/{folder}" for folder in folders]
 
     def _usage(self, folders: Sequence[str]) -> Usage:
-        usages = [Location(self.spark, uri).usage() for uri in self._uris(folders)]
+        usages = [self._folder_usage(uri) for uri in self._uris(folders)]
         return Usage(sum(usage.files for usage in usages), sum(usage.bytes for usage in usages))
 
     def _scan(self, folders: Sequence[str], extra: Mapping[str, str] | None = None) -> DataFrame:
@@ -142,6 +159,15 @@ class ParquetTable:
         reader = self.spark.read.schema(ddl(columns)).options(**self._scan_options())
         return reader.parquet(*self._uris(folders))
 
+    def _scan_for(self, keys: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
+        latest = self._commits.latest()
+        stored = self._scan(latest.folders, extra)
+        sorted_by = latest.key[0] if latest.key else latest.sort_by
+        skipping_bytes = int(self.spark.conf.get(SKIPPING_BYTES_SETTING, str(DEFAULT_SKIPPING_BYTES)))
+        if (sorted_by, "bigint") in keys.dtypes and self._usage(latest.folders).bytes > skipping_bytes:
+            stored = stored.where(covering_ranges(keys, sorted_by))
+        return narrow_to(stored, keys)
+
     def _scan_options(self) -> dict[str, str]:
         return {"recursiveFileLookup": "true"}
 
@@ -199,6 +225,15 @@ class DailyTable(ParquetTable):
         """Like ``read``, with the partition column ``day``."""
         return self._scan(self._commits.latest().folders, {"day": "date"}).drop("rows")
 
+    def folders_to_compact(self, target_bytes: int) -> list[str]:
+        """The folders of small files, in the days that have more than one such file."""
+        days = groupby(sorted(self._commits.latest().folders, key=_day_of), _day_of)
+        return [folder for _, folders in days for folder in self._worth_packing(folders, target_bytes)]
+
+    def rewrite(self, folders: list[str], target_bytes: int) -> list[str]:
+        """Copy the folders' rows by day. Spark's advisory partition size decides where a day is split."""
+        return self._write(self._rows(folders)) if folders else []
+
     def _scan_options(self) -> dict[str, str]:
         return {"basePath": self._root.uri}
 
@@ -241,12 +276,8 @@ class KeyedTable(ParquetTable):
         self._commit(extended, batch, {"upserts": number})
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match ``keys`` (some or all key columns), and possibly a few more.
-
-        The rest of the table is dropped as it is scanned and is never shuffled.
-        """
-        stored = narrow_to(self._scan(self._commits.latest().folders, self._CHANGE_COLUMNS), keys)
-        return self._live(self._newest(stored))
+        """Like ``ParquetTable.lookup``, by some or all of the key columns."""
+        return self._live(self._newest(self._scan_for(keys, self._CHANGE_COLUMNS)))
 
     def folders_to_compact(self, target_bytes: int) -> list[str]:
         """All folders, or only the changes while they are small beside a well-packed base."""

@@ -18,7 +18,8 @@ Table = ParquetTable | DailyTable | KeyedTable | CatalogTable
 def open_table(spark: SparkSession, location: str, spec: TableSpec | None = None) -> Table:
     """Open a table. With a ``spec`` it is created if absent, and checked against it otherwise."""
     if location.startswith(CATALOG_PREFIX):
-        return CatalogTable(spark, location.removeprefix(CATALOG_PREFIX), spec)
+        name = location.removeprefix(CATALOG_PREFIX)
+        return CatalogTable.create(spark, name, spec) if spec else CatalogTable(spark, name)
     root = Location(spark, location)
     commits = Commits(root)
     if commits.latest() is None:
@@ -63,7 +64,7 @@ def store(rows: DataFrame, location: str) -> DataFrame:
 
 
 def _first_commit(spec: TableSpec, folders: list[str]) -> Commit:
-    return Commit(dict(spec.columns), list(spec.key), spec.day_of, folders)
+    return Commit(dict(spec.columns), list(spec.key), spec.day_of, spec.sort_by, folders)
 
 
 def _fits(spec: TableSpec, stored: Commit) -> bool:

@@ -17,6 +17,10 @@ from orderwake.sources.locations import Location
 
 KAFKA_PREFIX = "kafka://"
 
+# Spark splits files no finer than 4 MiB, but that much compressed JSON takes a core over a second.
+_SPLIT_BYTES = 4 * 1024 * 1024
+_WORTH_SPREADING_BYTES = 1024 * 1024
+
 
 class FolderTopic:
     """Messages in Parquet files: a topic's export, or a folder to which files keep being added."""
@@ -34,22 +38,22 @@ class FolderTopic:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(MESSAGE_COLUMNS)).parquet(self._folder.uri, recursiveFileLookup=True)
+        reader = self.spark.read.schema(ddl(MESSAGE_COLUMNS))
+        return self._spread(reader.parquet(self._folder.uri, recursiveFileLookup=True))
 
     def stream(self, start: str, progress: str, options: Mapping[str, str]) -> DataFrame:
-        """Stream the files. As with a broker, ``minPartitions`` spreads a batch over more tasks.
+        """Stream the files as they appear.
 
         Starting at ``latest`` saves the time of the newest file with the progress. Files up to
         that time are skipped without being opened, on this start and every later one.
         """
+        self.check_exists()
         reader = self.spark.readStream.schema(ddl(MESSAGE_COLUMNS)).options(**options)
         messages = reader.parquet(self._folder.uri, recursiveFileLookup=True)
         if start == "latest":
             backlog_end = (Location(self.spark, progress) / "backlog-end").remember(self._newest_file_time)
             messages = messages.where(f"_metadata.file_modification_time > timestamp_millis({int(backlog_end)})")
-        if "minPartitions" in options:
-            messages = messages.repartition(int(options["minPartitions"]), *POSITION_COLUMNS)
-        return messages
+        return self._spread(messages)
 
     def send(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Add messages as one numbered subfolder, unless ``batch`` has been sent before.
@@ -72,6 +76,13 @@ class FolderTopic:
         ).write.parquet(draft.uri)
         draft.move_to(self._folder / f"sent-{number:010d}-{tag}")
 
+    def _spread(self, messages: DataFrame) -> DataFrame:
+        """Share a single file among the cores if Spark, going by its size, would leave most idle."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if self._folder.is_file() and _WORTH_SPREADING_BYTES < self._folder.usage().bytes < cores * _SPLIT_BYTES / 2:
+            return messages.repartition(cores, *POSITION_COLUMNS)
+        return messages
+
     def _newest_file_time(self) -> str:
         files = self.spark.read.load(self._folder.uri, "binaryFile", recursiveFileLookup=True)
         return str(files.agg(F.expr("coalesce(max(unix_millis(modificationTime)), -1)")).first()[0])
@@ -135,4 +146,4 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 def to_kafka(messages: DataFrame) -> DataFrame:
     """Rename message columns to those of Spark's Kafka sink."""
-    return messages.selectExpr("string(msg_key) AS key", "binary(msg_value) AS value")
+    return messages.selectExpr("binary(msg_key) AS key", "binary(msg_value) AS value")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderwake.operators.codec import decode, encode_letters, with_ingest_time
-from orderwake.operators.enrichment import enrich, first_unseen
+from orderwake.operators.enrichment import IDENTITY, enrich, first_unseen
 from orderwake.operators.events import invalid_events, valid_events
 from orderwake.schemas import EVENT_COLUMNS, HISTORY, MESSAGE_COLUMNS, POSITION_COLUMNS, TableSpec
 from orderwake.session import cached
@@ -56,19 +56,19 @@ def start_deduplicated_append(spark: SparkSession, subscription: Subscription, o
 
     def store(events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            history.append(first_unseen(events, history.read()), batch)
+            history.append(first_unseen(events, history.lookup(events.select(*IDENTITY))), batch)
 
     return subscription.run(valid_events(_events(spark, subscription, *POSITION_COLUMNS, "broker_time")), store)
 
 
 def start_enrichment(spark: SparkSession, subscription: Subscription, state: str, output: str) -> StreamingQuery:
-    """Append valid events completed from the state table as it stands when the job starts."""
-    snapshot = open_table(spark, state).read()
+    """Append valid events completed from a state table, which the job only reads."""
+    snapshot = open_table(spark, state)
     table = open_table(spark, output, ENRICHED_EVENTS)
 
     def store(events: DataFrame, batch: Batch) -> None:
         with cached(events):
-            table.append(enrich(events, snapshot), batch)
+            table.append(enrich(events, snapshot.lookup(events.select("order_id"))), batch)
 
     return subscription.run(valid_events(_events(spark, subscription, *POSITION_COLUMNS)), store)
 

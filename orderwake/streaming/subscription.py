@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from orderwake.session import default_settings
 from orderwake.sources.commits import Batch
 from orderwake.sources.locations import Location
 from orderwake.sources.topics import open_topic
@@ -27,6 +29,7 @@ class Subscription:
         interval: time between micro-batches, such as ``"1 minute"``. Without it the job works
             off the messages that have arrived and stops.
         options: passed to Spark's source, for example ``maxOffsetsPerTrigger``.
+        settings: SQL settings for this query alone, where the session has none of its own.
     """
 
     source: str
@@ -34,6 +37,7 @@ class Subscription:
     start: str = "earliest"
     interval: str | None = None
     options: Mapping[str, str] = field(default_factory=dict)
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.start not in START_POSITIONS:
@@ -51,12 +55,18 @@ class Subscription:
         """
         writer = (Location(rows.sparkSession, self.progress) / "writer").remember(lambda: uuid.uuid4().hex)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            rows.writeStream.foreachBatch(lambda batch_rows, number: store(batch_rows, Batch(writer, number)))
-            .option("checkpointLocation", f"{self.progress}/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        sink = rows.writeStream.foreachBatch(lambda batch_rows, number: store(batch_rows, Batch(writer, number)))
+        with default_settings(rows.sparkSession, self.settings):
+            return sink.trigger(**trigger).start(checkpointLocation=f"{self.progress}/checkpoint")
+
+
+@contextmanager
+def running(query: StreamingQuery) -> Iterator[StreamingQuery]:
+    """Stop a query at the end of a ``with`` block, however the block ends."""
+    try:
+        yield query
+    finally:
+        query.stop()
 
 
 def catch_up(query: StreamingQuery) -> None:
@@ -67,11 +77,7 @@ def catch_up(query: StreamingQuery) -> None:
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until every query has ended. The first failure stops the others and is raised."""
-    running = list(queries)
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
-            query.stop()
+    """Wait until every query has ended, raising as soon as any of them fails."""
+    active = list(queries)
+    while active:
+        active = [query for query in active if not query.awaitTermination(1)]

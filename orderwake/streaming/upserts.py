@@ -17,7 +17,6 @@ from orderwake.functions.times import MINUTE, micros, utc_day
 from orderwake.operators import running
 from orderwake.operators.codec import decode
 from orderwake.operators.events import timed_events, timed_writes, valid_events
-from orderwake.operators.joins import narrow_to
 from orderwake.operators.versions import VERSIONS, changed_versions, merge_instants
 from orderwake.schemas import EVENT_COLUMNS, WINDOW_COLUMNS, TableSpec
 from orderwake.session import cached
@@ -43,9 +42,11 @@ ORDER_METRICS = TableSpec(
     key=("window_start", "status"),
 )
 
-ORDER_WINDOWS = TableSpec({"window_start": "timestamp", "status": "string", "order_id": "bigint", "amount": "bigint"})
+ORDER_WINDOWS = TableSpec(
+    {"window_start": "timestamp", "status": "string", "order_id": "bigint", "amount": "bigint"}, sort_by="order_id"
+)
 
-PAYMENT_SIGNALS = TableSpec({"order_id": "bigint", "status": "string", "event_time": "timestamp"})
+PAYMENT_SIGNALS = TableSpec({"order_id": "bigint", "status": "string", "event_time": "timestamp"}, sort_by="order_id")
 
 PAYMENT_OUTCOMES = TableSpec(
     {"order_id": "bigint", "created_at": "timestamp", "paid_at": "timestamp", "outcome": "string"}, key=("order_id",)
@@ -93,7 +94,7 @@ def start_order_metrics(spark: SparkSession, subscription: Subscription, output:
     counted = open_table(spark, memory, ORDER_WINDOWS)
 
     def store(arrivals: DataFrame, batch: Batch) -> None:
-        stored = narrow_to(counted.read(), arrivals.select(*running.ORDER_WINDOW_KEY))
+        stored = counted.lookup(arrivals.select(*running.ORDER_WINDOW_KEY))
         with cached(arrivals), cached(running.order_window_changes(stored, arrivals)) as changes:
             touched = metrics.lookup(arrivals.select(*ORDER_METRICS.key))
             metrics.upsert(running.next_order_metrics(touched, changes), batch)
@@ -122,10 +123,10 @@ def start_payment_deadlines(
             clock = signals.notes().get("clock", newest)
             signals.append(arrived.distinct(), batch, {"previous_clock": clock, "clock": max(clock, newest)})
 
-            clocks, stored = signals.notes(), signals.read()
+            clocks = signals.notes()
             since, until = (f"timestamp_micros({clocks[name] - micros(deadline)})" for name in ("previous_clock", "clock"))
-            expiring = stored.where(f"status = 'CREATED' AND event_time >= {since} AND event_time < {until}")
-            revisited = narrow_to(stored, arrived.unionByName(expiring).select("order_id"))
+            expiring = signals.read().where(f"status = 'CREATED' AND event_time >= {since} AND event_time < {until}")
+            revisited = signals.lookup(arrived.unionByName(expiring).select("order_id"))
             now = F.expr(f"timestamp_micros({clocks['clock']})")
             outcomes.upsert(running.payment_outcomes(revisited, now, deadline), batch)
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,6 @@ from orderwake.functions.times import HOUR, MINUTE, duration, shift_time
 from orderwake.operators.codec import decode_fields
 from orderwake.operators.metrics import ALLOWED_LATENESS, WINDOW, user_sessions, window_metrics
 from orderwake.schemas import METRICS, WINDOW_COLUMNS, TableSpec
-from orderwake.session import default_settings
 from orderwake.sources.commits import Batch
 from orderwake.sources.tables import open_table
 from orderwake.streaming.subscription import Subscription
@@ -38,6 +38,16 @@ SESSIONS = TableSpec(
     day_of="session_start",
 )
 
+# Sessions are merged in every task first, which keeps a busy user's events out of the shuffle.
+# Open sessions grow with the users, so they are kept on disk rather than on the heap.
+_SESSION_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _TWO_THOUSAND_YEARS = timedelta(days=730_485)
 
 
@@ -79,9 +89,8 @@ def start_user_sessions(
     events = decode_fields(subscription.messages(spark), "event_time", "status", "amount", "user_id")
     shopping = events.where("user_id IS NOT NULL AND status IN ('CREATED', 'PAID')")
     closed = _closed_windows(shopping, lambda rows: user_sessions(rows, gap), lateness, gap)
-    # Merging sessions in every task first keeps a busy user's events out of the shuffle.
-    with default_settings(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
-        return _append(subscription, closed, output, SESSIONS)
+    tuned = replace(subscription, settings={**_SESSION_SETTINGS, **subscription.settings})
+    return _append(tuned, closed, output, SESSIONS)
 
 
 def _closed_windows(
@@ -109,4 +118,6 @@ def _append(subscription: Subscription, windows: DataFrame, output: str, spec: T
         else:
             table.append(closed, batch)
 
-    return subscription.run(windows, store)
+    # The first run fixes the number of state partitions, and each is saved in every batch.
+    one_per_core = {"spark.sql.shuffle.partitions": str(windows.sparkSession.sparkContext.defaultParallelism)}
+    return replace(subscription, settings={**one_per_core, **subscription.settings}).run(windows, store)

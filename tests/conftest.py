@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from orderwake.plans.export import SHORT_QUERY_SETTINGS
+from orderwake.streaming.subscription import Subscription
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -33,3 +37,22 @@ def spark(tmp_path_factory):
 def exports() -> Path:
     """The folder that holds the sample exports sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture
+def topic(tmp_path) -> Path:
+    """An empty folder topic; fill it with ``building.send``."""
+    folder = tmp_path / "topic"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def subscription(topic, tmp_path) -> Subscription:
+    return Subscription(str(topic), str(tmp_path / "progress"), settings=SHORT_QUERY_SETTINGS)
+
+
+@pytest.fixture
+def place(tmp_path) -> Callable[[str], str]:
+    """Names a location of this test's own."""
+    return lambda name: str(tmp_path / name)
