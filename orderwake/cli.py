@@ -127,20 +127,21 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             else:
                 command.add_argument(flag, type=parse, default=parameter.default, help="default: %(default)s")
     if typing.get_type_hints(job)["return"] is DataFrame:
-        command.add_argument("--save-to", help="write the whole result to this new Parquet folder instead of showing it")
+        command.add_argument("--save-to", help="write the result to this new Parquet folder instead of showing it")
 
 
 def _add_subscription_options(command: argparse.ArgumentParser, start: str) -> None:
     command.add_argument("--source", required=True, help="kafka://SERVERS/TOPIC, or a folder of Parquet messages")
     command.add_argument("--progress", required=True, help="a shared folder of this job's own for its progress")
-    command.add_argument("--start", choices=START_POSITIONS, default=start, help="first start only; default: %(default)s")
+    command.add_argument("--start", choices=START_POSITIONS, default=start, help=f"first start only; default: {start}")
     command.add_argument("--interval", help="keep running with a batch per interval, such as '1 minute'")
     command.add_argument("--source-option", type=pair, action="append", default=[], metavar="NAME=VALUE")
 
 
 def _parameters(job: Callable) -> list[tuple[inspect.Parameter, type]]:
     kinds = typing.get_type_hints(job)
-    return [(parameter, kinds[name]) for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
+    parameters = inspect.signature(job).parameters
+    return [(parameter, kinds[name]) for name, parameter in parameters.items() if name != "spark"]
 
 
 def pair(text: str) -> tuple[str, str]:

@@ -55,7 +55,7 @@ def load_and_check(
         "state": read_table(spark, state),
         "metrics": read_table(spark, metrics),
     }
-    counts = [rows.agg(F.lit(name).alias("output_name"), F.expr("count(*) AS row_count")) for name, rows in outputs.items()]
+    counts = [rows.selectExpr(f"'{name}' AS output_name", "count(*) AS row_count") for name, rows in outputs.items()]
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -41,7 +41,8 @@ def _user_features(state: DataFrame) -> DataFrame:
         F.expr("max(updated_at) AS last_active"),
     )
     dated = users.withColumn("now", state.agg(F.max("updated_at")).scalar())
-    return dated.select("user_id", "order_count", "spend", whole_units_between("last_active", "now", DAY).alias("idle_days"))
+    idle_days = whole_units_between("last_active", "now", DAY).alias("idle_days")
+    return dated.select("user_id", "order_count", "spend", idle_days)
 
 
 def _standardised(users: DataFrame) -> DataFrame:
@@ -55,7 +56,8 @@ def _standardised(users: DataFrame) -> DataFrame:
 
 
 def _centres(points: DataFrame, segments: int) -> list[list[float]]:
-    cells = points.groupBy(*(F.expr(f"rint({axis} * {_GRID_STEPS}) / {_GRID_STEPS} AS {axis}") for axis in _AXES)).count()
+    on_grid = [F.expr(f"rint({axis} * {_GRID_STEPS}) / {_GRID_STEPS} AS {axis}") for axis in _AXES]
+    cells = points.groupBy(*on_grid).count()
     # The seeded start depends on how rows are laid out, so the layout is fixed too.
     ordered = cells.repartition(4, *_AXES).sortWithinPartitions(*_AXES)
     with cached(VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(ordered)) as vectors:

@@ -26,7 +26,8 @@ def volume_forecast(history: DataFrame, cutoff: datetime, hours: int = 72) -> Da
     past = F.when(F.col("hour_start") < cutoff, F.col("actual_orders"))
 
     # From here on there is one row per hour, a few hundred in all.
-    everything, same_day, same_hour, same_weekday = (Window.partitionBy(*key) for key in ([], ["day"], ["hour"], ["weekday"]))
+    everything = Window.partitionBy()
+    same_day, same_hour, same_weekday = map(Window.partitionBy, ("day", "hour", "weekday"))
     calendar = hourly.coalesce(1).withColumns({"day": utc_day("hour_start"), "hour": utc_hour_of_day("hour_start")})
     totals = calendar.withColumns({"weekday": F.weekday("day"), "day_total": F.sum(past).over(same_day)})
 
@@ -46,7 +47,8 @@ def volume_forecast(history: DataFrame, cutoff: datetime, hours: int = 72) -> Da
 
 def _hourly_creations(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The number of orders first created in every hour from ``start`` to ``end``, zeros included."""
-    orders = timed_writes(history).where("status = 'CREATED'").groupBy("order_id").agg(F.expr("min(event_time) AS created_at"))
+    creations = timed_writes(history).where("status = 'CREATED'")
+    orders = creations.groupBy("order_id").agg(F.expr("min(event_time) AS created_at"))
     counts = orders.groupBy(floor_time("created_at", HOUR).alias("hour_start")).count()
     seconds = history.sparkSession.range(int(start.timestamp()), int(end.timestamp()), 3600, numPartitions=1)
     grid = seconds.selectExpr("timestamp_seconds(id) AS hour_start")

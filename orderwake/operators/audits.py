@@ -1,4 +1,4 @@
-"""Checks on topics themselves: their offsets and the shape of their payloads."""
+"""Checks on topics themselves: their offsets, their keys and the shape of their payloads."""
 
 from __future__ import annotations
 
@@ -52,6 +52,25 @@ def offset_audit(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def key_audit(events: DataFrame) -> DataFrame:
+    """The orders whose decoded messages are not all keyed by the order id and in one partition.
+
+    A broker keeps order only within a partition, so such an order's changes can overtake each other.
+    """
+    per_partition = (
+        events.where("order_id IS NOT NULL")
+        .groupBy("order_id", "partition_id")
+        .agg(
+            F.expr("count(*) AS messages"),
+            F.expr("count_if(msg_key IS NULL) AS unkeyed"),
+            F.expr("count_if(msg_key <> string(order_id)) AS miskeyed"),
+        )
+    )
+    sums = [F.sum(name).alias(name) for name in ("messages", "unkeyed", "miskeyed")]
+    orders = per_partition.groupBy("order_id").agg(F.expr("count(*) AS partitions"), *sums)
+    return orders.where("partitions > 1 OR unkeyed > 0 OR miskeyed > 0")
+
+
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that senders use, and whether the fixed schema expects them.
 
@@ -68,7 +87,9 @@ def schema_drift(messages: DataFrame) -> DataFrame:
         ELSE if(value RLIKE '^-?[0-9]+$', 'integer', 'decimal')
     END"""
     seen = fields.groupBy(F.expr("substring(name, 2) AS field_name"), F.expr(f"{kind} AS json_kind")).agg(
-        F.expr("count(*) AS messages"), F.expr("min(broker_time) AS first_seen"), F.expr("max(broker_time) AS last_seen")
+        F.expr("count(*) AS messages"),
+        F.expr("min(broker_time) AS first_seen"),
+        F.expr("max(broker_time) AS last_seen"),
     )
     declared = " OR ".join(
         f"(field_name = '{name}' AND json_kind IN ('null', '{'integer' if kind == 'bigint' else 'string'}'))"

@@ -23,7 +23,8 @@ def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
     other key are kept or dropped together. Use it ahead of a join between a large table and a
     micro-batch: it broadcasts a Bloom filter of fixed greatest size rather than the batch.
     """
-    digest = f"xxhash64({', '.join(keys.columns)})"
+    kinds = dict(rows.dtypes)
+    digest = f"xxhash64({', '.join(f'cast({name} AS {kinds[name]})' for name in keys.columns)})"
     word = f"shiftrightunsigned({digest}, {64 - _FILTER_WORD_BITS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (0, 6, 12))
     words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
@@ -57,14 +58,13 @@ def covering_ranges(keys: DataFrame, column: str) -> Column:
 def left_join_skewed(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
     """Left-join ``lookup``, which has one row per key, to rows in which some keys may be hot.
 
-    Rows with a hot or null key stay where they are and meet their lookup rows in a broadcast,
-    bounded by the number of hot keys. The others are joined as usual. ``identity`` names columns
-    that tell the rows of one key apart. ``rows`` is read several times, so it should be stored.
+    Rows with a hot key stay where they are and meet their lookup rows in a broadcast, which
+    ``MAX_CUTS`` bounds. The others are joined as usual. ``identity`` names columns that tell the
+    rows of one key apart. ``rows`` is read several times, so it should be cached or stored.
     """
     cuts = find_cuts(rows, [key], identity)
     if cuts is None:
         return rows.join(lookup, key, "left")
-    hot_keys = cuts.as_rows(rows.sparkSession).selectExpr(f"{key} AS _hot_key")
-    is_hot = F.expr(f"{key} <=> _hot_key")
-    hot = rows.join(hot_keys, is_hot, "semi").join(F.broadcast(lookup.join(hot_keys, is_hot, "semi")), key, "left")
-    return rows.join(hot_keys, is_hot, "anti").join(lookup, key, "left").unionByName(hot)
+    lookup = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
+    hot = rows.where(cuts.is_large_group).join(F.broadcast(lookup.where(cuts.is_large_group)), key, "left")
+    return rows.where(~cuts.is_large_group).join(lookup, key, "left").unionByName(hot)

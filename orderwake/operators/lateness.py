@@ -26,6 +26,7 @@ from orderwake.operators.events import timed_events
 from orderwake.operators.joins import narrow_to
 from orderwake.operators.metrics import ALLOWED_LATENESS, WINDOW
 from orderwake.operators.slices import Slices, max_before, previous, slice_by, slice_large_groups
+from orderwake.schemas import WINDOW_COLUMNS
 
 CANDIDATE_DELAY_MINUTES = (1, 5, 10, 30, 60, 360, 1440)
 
@@ -96,7 +97,7 @@ def streamed_and_full_metrics(history: DataFrame, lateness: timedelta = ALLOWED_
     in_time = f"(micros_overdue >= {micros(lateness)}) IS NOT TRUE"
     return (
         _overdue_cells(history, "status")
-        .groupBy("window_start", "window_end", "status")
+        .groupBy(*WINDOW_COLUMNS)
         .agg(
             F.expr(f"sum(if({in_time}, events, 0)) AS streamed_count"),
             F.expr(f"sum(if({in_time}, amount, NULL)) AS streamed_amount"),
@@ -106,6 +107,12 @@ def streamed_and_full_metrics(history: DataFrame, lateness: timedelta = ALLOWED_
     )
 
 
+def as_streamed(figures: DataFrame) -> DataFrame:
+    """The rows that the stream wrote to the metrics table, from ``streamed_and_full_metrics``."""
+    counted = figures.where("streamed_count > 0")
+    return counted.selectExpr(*WINDOW_COLUMNS, "streamed_count AS order_count", "streamed_amount AS total_amount")
+
+
 def _overdue_cells(history: DataFrame, *by: str) -> DataFrame:
     """Totals per batch and window, and by how much earlier batches had passed the window's end."""
     events = history.where("event_time IS NOT NULL")

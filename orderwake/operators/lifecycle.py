@@ -97,7 +97,8 @@ def stage_percentiles(history: DataFrame, percents: Sequence[int] = (50, 90, 99)
         milestones(history)
         .selectExpr(f"stack({len(STAGES)}, {spans}) AS (stage, began, ended)")
         .where("ended >= began")
-        .groupBy("stage", utc_day("began").alias("start_day"), whole_units_between("began", "ended", SECOND).alias("seconds"))
+        .withColumns({"start_day": utc_day("began"), "seconds": whole_units_between("began", "ended", SECOND)})
+        .groupBy("stage", "start_day", "seconds")
         .count()
     )
     ascending = Window.partitionBy("stage", "start_day").orderBy("seconds")

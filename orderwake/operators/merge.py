@@ -30,10 +30,12 @@ def merge_action(event: str, row_time: str, row_is_absent: str) -> str:
     END"""
 
 
+_MERGE_ACTION = merge_action("new", row_time="old.event_time", row_is_absent=_NO_ROW)
+
+
 def plan_merge(state: DataFrame, events: DataFrame) -> DataFrame:
     """Decide a batch: ``order_id``, its row ``old``, its latest valid event ``new``, the ``action``."""
-    action = merge_action("new", row_time="old.event_time", row_is_absent=_NO_ROW)
-    return _pair(state, events, "left").withColumn("action", F.expr(action))
+    return _pair(state, events, "left").withColumn("action", F.expr(_MERGE_ACTION))
 
 
 def plan_repair(state: DataFrame, history: DataFrame) -> DataFrame:
@@ -62,9 +64,9 @@ def as_state_rows(events: DataFrame, *extra: str) -> DataFrame:
 
 def apply_changes(state: DataFrame, events: DataFrame) -> DataFrame:
     """The state after merging one batch of events, for callers that keep it in a DataFrame."""
-    writes = planned_writes(plan_merge(state, events))
-    written = writes.where("action <> 'delete'").drop("action")
-    return state.join(writes, "order_id", "anti").unionByName(written)
+    paired = _pair(state, events, "full").withColumn("action", F.expr(f"if(new IS NULL, 'stale', {_MERGE_ACTION})"))
+    rows = as_state_rows(paired.where("action NOT IN ('delete', 'ignore')").select("*", "new.*"), "old", "action")
+    return rows.selectExpr(*(f"if(action = 'stale', old.{name}, {name}) AS {name}" for name in STATE.columns))
 
 
 def latest_upserts(history: DataFrame) -> DataFrame:

@@ -83,7 +83,8 @@ def hourly_anomalies(history: DataFrame, tolerance: float = 5.0) -> DataFrame:
         history.select(floor_time("ingest_time", DAY).alias("day"))
         .distinct()
         .selectExpr("day", "explode(sequence(0, 23)) AS hour")
-        .selectExpr("timestamp_seconds(unix_seconds(day) + hour * 3600) AS hour_start", f"explode(array{STATUSES}) AS status")
+        .selectExpr("timestamp_seconds(unix_seconds(day) + hour * 3600) AS hour_start")
+        .selectExpr("hour_start", f"explode(array{STATUSES}) AS status")
     )
     counts = (
         history.where(f"status IN {STATUSES}")

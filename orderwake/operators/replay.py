@@ -17,7 +17,9 @@ from orderwake.functions.events import DELETE, PRECEDENCE
 from orderwake.operators.events import latest_events, valid_events
 from orderwake.operators.merge import merge_action
 from orderwake.operators.slices import SLICE, slice_large_groups
+from orderwake.schemas import STATE
 
+# A null of the type of a change.
 _NO_ROW = "if(false, changes[0], NULL)"
 
 
@@ -34,9 +36,8 @@ def replay_batches(history: DataFrame) -> DataFrame:
         frozen = "held IS NOT NULL AND held.event_time IS NULL"
         deciding = F.expr(f"max_by(held, struct({frozen}, if({frozen}, -{SLICE}, {SLICE}))) AS held")
         ends = runs.withColumn("held", _fold("start")).groupBy("order_id").agg(deciding)
-    return ends.selectExpr("order_id", "inline(array_compact(array(held)))").selectExpr(
-        "order_id", "user_id", "amount", "status", "event_time", "event_id AS last_event_id", "ingest_time AS updated_at"
-    )
+    written = ends.selectExpr("order_id", "inline(array_compact(array(held)))")
+    return written.withColumnsRenamed({"event_id": "last_event_id", "ingest_time": "updated_at"}).select(*STATE.columns)
 
 
 def _runs(sliced_changes: DataFrame) -> DataFrame:

@@ -110,11 +110,12 @@ def payment_outcomes(signals: DataFrame, now: Column, deadline: timedelta) -> Da
     created = slice_large_groups(signals, ["order_id"], ["event_time"]).scan(
         created_at=group_min(time_if_status("CREATED"))
     )
+    in_time = F.expr("event_time BETWEEN created_at AND due_at")
     orders = (
         created.where("created_at IS NOT NULL")
         .withColumn("due_at", shift_time("created_at", deadline))
         .groupBy("order_id", "created_at", "due_at")
-        .agg(F.expr("min(if(status = 'PAID' AND event_time BETWEEN created_at AND due_at, event_time, NULL)) AS paid_at"))
+        .agg(F.min(F.when(in_time, time_if_status("PAID"))).alias("paid_at"))
     )
     outcome = F.when(F.isnotnull("paid_at"), "paid").when(F.col("due_at") < now, "overdue").otherwise("pending")
     return orders.select("order_id", "created_at", "paid_at", outcome.alias("outcome"))

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -113,13 +113,14 @@ class Slices:
 
 
 class Cuts(NamedTuple):
-    """Where to cut the large groups: a constant, sorted array of ``count`` structs of key and order."""
+    """Where to cut the large groups, and a condition that holds for all their rows.
+
+    ``positions`` is a constant, sorted array of ``count`` structs of the key and order columns.
+    """
 
     positions: Column
     count: int
-
-    def as_rows(self, spark: SparkSession) -> DataFrame:
-        return F.broadcast(spark.range(1, numPartitions=1).select(F.inline(self.positions)))
+    is_large_group: Column
 
 
 def slice_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: Column) -> Slices:
@@ -136,16 +137,26 @@ def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     cuts = find_cuts(rows, keys, order)
     if cuts is None:
         return Slices(rows.withColumn(SLICE, F.lit(0)), None, keys, order)
+    labelled = rows.withColumn(SLICE, _cuts_passed(cuts, keys, order))
+    return Slices(labelled, labelled.where(cuts.is_large_group), keys, order)
+
+
+def _cuts_passed(cuts: Cuts, keys: Sequence[str], order: Sequence[str]) -> Column:
+    """The number of cuts at or before a row, by binary search; zero for rows of small groups."""
+    columns = [*keys, *order]
 
-    # A row's slice is the number of cuts at or before it, found by binary search.
     def advance(passed: Column, step: Column) -> Column:
         probe = passed + step
-        return F.when(F.try_element_at(cuts.positions, probe) <= F.struct(*keys, *order), probe).otherwise(passed)
+        # Comparing whole structs is slow, and the key and first order column nearly always decide.
+        is_passed = F.try_element_at(cuts.positions, probe) <= F.struct(*columns)
+        for name in reversed(columns[: len(keys) + 1]):
+            cut, own = F.try_element_at(cuts.positions[name], probe), F.col(name)
+            is_passed = F.when(cut != own, cut < own).otherwise(is_passed)
+        return F.when(is_passed, probe).otherwise(passed)
 
     steps = ", ".join(str(1 << bit) for bit in reversed(range(cuts.count.bit_length())))
-    labelled = rows.withColumn(SLICE, F.zeroifnull(F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)))
-    split_rows = labelled.join(cuts.as_rows(rows.sparkSession), list(keys), "semi") if keys else labelled
-    return Slices(labelled, split_rows, keys, order)
+    passed = F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
+    return F.zeroifnull(F.when(cuts.is_large_group, passed))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
@@ -159,14 +170,20 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     columns = [*keys, *order]
     draw = f"shiftrightunsigned(xxhash64({', '.join(columns)}), 1)"
     drawn = rows.where(f"{draw} <= {(2**63 - 1) // rows_per_slice}").selectExpr(*columns).distinct()
-    count, text = (
+    group = f"xxhash64({', '.join(keys) or 'NULL'})"
+    count, positions, groups = (
         drawn.orderBy(F.expr(draw))
         .limit(MAX_CUTS)
         .withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
         .where("_draws > 1")
-        .agg(F.count("*"), F.to_json(F.collect_list(F.struct(*columns)), _EXACT_JSON))
+        .agg(
+            F.count("*"),
+            F.to_json(F.collect_list(F.struct(*columns)), _EXACT_JSON),
+            F.expr(f"array_join(collect_set(string({group})), ', ')"),
+        )
         .first()
     )
     if not count:
         return None
-    return Cuts(F.sort_array(F.from_json(F.lit(text), ArrayType(drawn.schema), _EXACT_JSON)), count)
+    constant = F.sort_array(F.from_json(F.lit(positions), ArrayType(drawn.schema), _EXACT_JSON))
+    return Cuts(constant, count, F.expr(f"{group} IN ({groups})"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.events import DELETE, is_delete
+from orderwake.functions.events import DELETE, is_delete, precedence
 from orderwake.operators.events import latest_events, timed_events
 from orderwake.operators.slices import following, slice_large_groups, sum_before
-from orderwake.schemas import EVENT_COLUMNS, TableSpec
+from orderwake.schemas import TableSpec
 
 VERSIONS = TableSpec(
     {
@@ -40,10 +40,13 @@ def build_versions(events: DataFrame) -> DataFrame:
 
 def merge_instants(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Combine all stored rows of some orders with new events for them, for ``changed_versions``."""
-    old = stored.selectExpr("*", "valid_from AS event_time").selectExpr(*EVENT_COLUMNS, f"{_VALUES} AS before")
-    both = old.unionByName(timed_events(events).select(*EVENT_COLUMNS), allowMissingColumns=True)
-    instants = both.withColumn("valid_from", F.col("event_time"))
-    return latest_events(instants, per=VERSIONS.key, totals=[F.expr("max(before) AS before")])
+    old = stored.withColumn("event_time", F.col("valid_from")).select(
+        *VERSIONS.key, precedence().alias("old"), F.expr(f"{_VALUES} AS before")
+    )
+    instants = timed_events(events).withColumn("valid_from", F.col("event_time"))
+    new = instants.groupBy(*VERSIONS.key).agg(F.max(precedence()).alias("new"))
+    both = old.join(new, list(VERSIONS.key), "full").selectExpr(*VERSIONS.key, "before", "greatest(old, new) AS event")
+    return both.select(*VERSIONS.key, "before", "event.*")
 
 
 def changed_versions(instants: DataFrame) -> DataFrame:

@@ -88,6 +88,20 @@ def merge_steps(initial: str, events: str, batch: str) -> str:
         final AS (SELECT * FROM steps QUALIFY step = max(step) OVER (PARTITION BY order_id))"""
 
 
+def change_feed(events: str) -> str:
+    """What merging some events into the state would do to each of their orders."""
+    return f"""
+        SELECT order_id, event_id,
+            CASE WHEN s.order_id IS NULL THEN if(op = 'd', 'ignore', 'insert')
+                WHEN e.event_time IS NULL OR s.event_time IS NULL OR e.event_time < s.event_time THEN 'stale'
+                ELSE if(op = 'd', 'delete', 'update') END AS action,
+            s.status AS old_status, s.amount AS old_amount, s.event_time AS old_event_time,
+            CASE WHEN action = 'stale' THEN s.status WHEN op <> 'd' THEN e.status END AS new_status,
+            CASE WHEN action = 'stale' THEN s.amount WHEN op <> 'd' THEN e.amount END AS new_amount,
+            CASE WHEN action = 'stale' THEN s.event_time WHEN op <> 'd' THEN e.event_time END AS new_event_time
+        FROM {latest(events)} e LEFT JOIN {STATE} s USING (order_id)"""
+
+
 def versions(events: str) -> str:
     """The versioned order table of some events."""
     return f"""

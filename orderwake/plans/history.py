@@ -22,7 +22,9 @@ def latest_event_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.latest_with_counts(Export(spark, data_dir).history())
 
 
-def state_as_of(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, known_at: datetime = KNOWN_AT) -> DataFrame:
+def state_as_of(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, known_at: datetime = KNOWN_AT
+) -> DataFrame:
     """Every order as it stood at a past moment, by what had been ingested at ``known_at``."""
     return history.orders_as_of(Export(spark, data_dir).history(), as_of, known_at)
 

@@ -27,7 +27,8 @@ ORDER_FUNNEL_BY_DAY = f"""
     payments AS (SELECT *, {_first("PAID", "created_at")} AS paid_at FROM creations o),
     shipments AS (SELECT *, {_first("SHIPPING", "paid_at")} AS shipped_at FROM payments o),
     endings AS (
-        SELECT *, {_first("DELIVERED", "shipped_at")} AS delivered_at, {_first("CANCELLED", "created_at")} AS cancelled_at
+        SELECT *, {_first("DELIVERED", "shipped_at")} AS delivered_at,
+            {_first("CANCELLED", "created_at")} AS cancelled_at
         FROM shipments o)
     SELECT created_at::DATE AS created_day, count(*) AS created, count(paid_at) AS paid, count(shipped_at) AS shipped,
         count(delivered_at) AS delivered, count(cancelled_at) AS cancelled, delivered / created AS delivered_share

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.events import REQUIRED_FIELDS
 from orderwake.functions.times import HOUR, floor_time, utc_day
-from orderwake.jobs.daily import TARGET_FILE_BYTES, maintain_tables
+from orderwake.jobs.daily import maintain_tables
 from orderwake.operators import files
 from orderwake.operators.codec import decode_fields
 from orderwake.operators.events import valid_events
@@ -31,14 +31,18 @@ def daily_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintain_tables(spark, tables)
 
 
-def compact_during_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals of a history that was compacted each day while that day's batch was appended."""
+def compact_during_ingest(spark: SparkSession, data_dir: str, target_bytes: int = 32 * 1024 * 1024) -> DataFrame:
+    """Daily totals of a history that was compacted each day while that day's batch was appended.
+
+    The target is modest, so that the rewrites take little from the stream. The daily maintenance
+    job packs such files further.
+    """
     box = Sandbox(spark, data_dir)
     table = open_table(spark, box.history_copy)
     with deliveries(box) as topic, ThreadPoolExecutor(max_workers=1) as background:
         for _ in topic.daily():
-            small = table.folders_to_compact(TARGET_FILE_BYTES)
-            rewriting = background.submit(table.rewrite, small, TARGET_FILE_BYTES)
+            small = table.folders_to_compact(target_bytes)
+            rewriting = background.submit(table.rewrite, small, target_bytes)
             start_history_append(spark, topic.subscription, box.history_copy).awaitTermination()
             table.swap(small, rewriting.result())
     return table.read().groupBy(utc_day("event_time").alias("event_day")).agg(

@@ -6,7 +6,8 @@ DAILY_TABLE_MAINTENANCE = f"""
     SELECT 'orders_bronze' AS table_name, count(DISTINCT date_trunc('hour', ingest_time)) AS files_before,
         nullif(count(*), 0) AS total_rows
     FROM {HISTORY}
-    UNION ALL SELECT 'orders_current', count(DISTINCT date_trunc('hour', updated_at)), nullif(count(*), 0) FROM {STATE}"""
+    UNION ALL SELECT 'orders_current', count(DISTINCT date_trunc('hour', updated_at)), nullif(count(*), 0)
+    FROM {STATE}"""
 
 COMPACT_DURING_INGEST = f"""
     SELECT event_time::DATE AS event_day, count(*) AS row_count, count(DISTINCT order_id) AS distinct_orders,

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwake.functions.events import is_valid
 from orderwake.jobs.history import publish_history
 from orderwake.jobs.rejects import redrive_letters, split_topic
-from orderwake.operators.audits import offset_audit, schema_drift
-from orderwake.operators.codec import decode
-from orderwake.operators.rejects import triage
+from orderwake.operators.audits import key_audit, offset_audit, schema_drift
+from orderwake.operators.codec import decode, decode_fields
+from orderwake.operators.merge import change_feed
+from orderwake.operators.rejects import repair_letters, triage
 from orderwake.plans.export import Export, Sandbox
 from orderwake.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 
@@ -23,7 +24,8 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed JSON messages of a topic into which the history has been replayed."""
     box = Sandbox(spark, data_dir)
-    return publish_history(spark, box.history_copy, box.at("topic")).selectExpr("msg_key", "string(msg_value) AS msg_value")
+    messages = publish_history(spark, box.history_copy, box.at("topic"))
+    return messages.selectExpr("msg_key", "string(msg_value) AS msg_value")
 
 
 def quarantine_with_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +41,12 @@ def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     return redrive_letters(spark, box.path("orders_dlq"), box.at("redriven"), box.at("parked"))
 
 
+def dead_letter_redrive_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What sending the repairable dead letters back would do to each of their orders."""
+    export = Export(spark, data_dir)
+    return change_feed(export.state(), repair_letters(decode(export.dead_letters())).where("outcome = 'redriven'"))
+
+
 def dead_letter_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead letters per day and missing field, with the affected orders that the state lacks."""
     export = Export(spark, data_dir)
@@ -54,3 +62,8 @@ def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and missing offsets of every partition of the order and dead-letter topics."""
     export = Export(spark, data_dir)
     return offset_audit({"orders_raw": export.messages(), "orders_dlq": export.dead_letters()})
+
+
+def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose messages lack the right key or span partitions, and so can arrive out of order."""
+    return key_audit(decode_fields(Export(spark, data_dir).messages(), "order_id"))

@@ -1,6 +1,6 @@
 """The results of ``messages`` in DuckDB SQL."""
 
-from orderwake.plans.export_sql import FIELDS, HISTORY, IS_VALID, LETTERS, MESSAGES, MISSING_FIELDS
+from orderwake.plans.export_sql import FIELDS, HISTORY, IS_VALID, LETTERS, MESSAGES, MISSING_FIELDS, change_feed
 
 DECODE_EVENTS = f"SELECT partition_id, msg_offset, {FIELDS}, {IS_VALID} AS is_valid FROM {MESSAGES}"
 
@@ -26,6 +26,8 @@ DEAD_LETTER_REDRIVE = f"""
         coalesce(op, if(status = 'CREATED', 'c', 'u')), order_id, user_id, amount, status, event_time
     FROM letters WHERE repairable"""
 
+DEAD_LETTER_REDRIVE_PREVIEW = change_feed(f"({DEAD_LETTER_REDRIVE})")
+
 DEAD_LETTER_TRIAGE = f"""
     SELECT batch_day AS broker_day, {MISSING_FIELDS} AS missing_fields, count(*) AS letters,
         count(DISTINCT order_id) AS distinct_orders,
@@ -56,3 +58,9 @@ TOPIC_PARTITION_AUDIT = """
         max(msg_offset) AS last_offset, count(*) FILTER (gap > 0) AS gap_count, sum(gap)::BIGINT AS missing_offsets,
         max(gap) AS largest_gap, coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS total_bytes
     FROM gaps GROUP BY ALL"""
+
+TOPIC_KEY_AUDIT = f"""
+    SELECT order_id, count(DISTINCT partition_id) AS partitions, count(*) AS messages,
+        count(*) - count(msg_key) AS unkeyed, count(*) FILTER (msg_key <> order_id::VARCHAR) AS miskeyed
+    FROM {MESSAGES} WHERE order_id IS NOT NULL
+    GROUP BY order_id HAVING partitions > 1 OR unkeyed + miskeyed > 0"""

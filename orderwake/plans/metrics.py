@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwake.jobs.metrics import apply_corrections, backfill_metrics
 from orderwake.operators import lateness, metrics
 from orderwake.plans.export import Export, Sandbox
-from orderwake.schemas import METRICS, WINDOW_COLUMNS
+from orderwake.schemas import METRICS
 from orderwake.session import checkpointed
 from orderwake.sources.tables import open_table
 
@@ -22,11 +22,8 @@ def metrics_late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrections that bring a metrics table, stored as the stream left it, to a full recount."""
     box = Sandbox(spark, data_dir)
     figures = checkpointed(lateness.streamed_and_full_metrics(box.history()))
-    streamed = figures.where("streamed_count > 0").selectExpr(
-        *WINDOW_COLUMNS, "streamed_count AS order_count", "streamed_amount AS total_amount"
-    )
     table = open_table(spark, box.at("metrics"), METRICS)
-    table.append(streamed)
+    table.append(lateness.as_streamed(figures))
     return apply_corrections(table, figures)
 
 

@@ -36,6 +36,12 @@ def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.change_feed(export.state(), decode(export.messages()))
 
 
+def merge_pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders as they will stand once the pending messages are merged, without writing anything."""
+    export = Export(spark, data_dir)
+    return merge.apply_changes(export.state(), decode(export.messages()))
+
+
 def reconcile_current_with_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose state row disagrees with the history."""
     export = Export(spark, data_dir)

@@ -1,13 +1,15 @@
 """The results of ``state`` in DuckDB SQL, without the columns that come from a clock."""
 
-from orderwake.plans.export_sql import HISTORY, MESSAGES, STATE, latest, merge_steps
+from orderwake.plans.export_sql import HISTORY, MESSAGES, STATE, change_feed, latest, merge_steps
+from orderwake.plans.ingestion_sql import CDC_INGEST_STREAM
 
 _ROW = "order_id, s.user_id, s.amount, s.status, s.event_time, s.last_event_id"
 _EVENT_AS_ROW = "order_id, e.user_id, e.amount, e.status, e.event_time, e.event_id AS last_event_id"
 _DIFFERS = """((s.user_id, s.amount, s.status, s.event_time, s.last_event_id)
     IS DISTINCT FROM (e.user_id, e.amount, e.status, e.event_time, e.event_id))"""
 
-PREVIEW_CURRENT_ORDERS = f"SELECT (row_number() OVER (ORDER BY order_id))::INT AS row_no, * FROM {STATE} QUALIFY row_no <= 20"
+PREVIEW_CURRENT_ORDERS = f"""
+    SELECT (row_number() OVER (ORDER BY order_id))::INT AS row_no, * FROM {STATE} QUALIFY row_no <= 20"""
 
 CURRENT_STATUS_SUMMARY = f"""
     SELECT status, count(*) AS live_orders, count(*) / sum(count(*)) OVER () AS order_share,
@@ -28,16 +30,9 @@ USER_ORDER_SUMMARY = f"""
         max(event_time) AS last_event_time
     FROM {STATE} GROUP BY user_id"""
 
-MERGE_CHANGE_FEED = f"""
-    SELECT order_id, event_id,
-        CASE WHEN s.order_id IS NULL THEN if(op = 'd', 'ignore', 'insert')
-            WHEN e.event_time IS NULL OR s.event_time IS NULL OR e.event_time < s.event_time THEN 'stale'
-            ELSE if(op = 'd', 'delete', 'update') END AS action,
-        s.status AS old_status, s.amount AS old_amount, s.event_time AS old_event_time,
-        CASE WHEN action = 'stale' THEN s.status WHEN op <> 'd' THEN e.status END AS new_status,
-        CASE WHEN action = 'stale' THEN s.amount WHEN op <> 'd' THEN e.amount END AS new_amount,
-        CASE WHEN action = 'stale' THEN s.event_time WHEN op <> 'd' THEN e.event_time END AS new_event_time
-    FROM {latest(MESSAGES)} e LEFT JOIN {STATE} s USING (order_id)"""
+MERGE_CHANGE_FEED = change_feed(MESSAGES)
+
+MERGE_PENDING_MESSAGES = CDC_INGEST_STREAM
 
 RECONCILE_CURRENT_WITH_HISTORY = f"""
     SELECT order_id,
@@ -55,13 +50,15 @@ REBUILD_CURRENT_FROM_HISTORY = f"""
     WITH e AS {latest(HISTORY, "op IN ('c', 'u')")}
     SELECT {_EVENT_AS_ROW} FROM e UNION ALL SELECT {_ROW} FROM {STATE} s ANTI JOIN e USING (order_id)"""
 
-_ROW_STAYS = "(e.order_id IS NULL OR (s.event_time IS NOT NULL AND (e.event_time IS NULL OR e.event_time < s.event_time)))"
+_ROW_STAYS = """(e.order_id IS NULL
+    OR (s.event_time IS NOT NULL AND (e.event_time IS NULL OR e.event_time < s.event_time)))"""
 
 REPAIR_CURRENT_FROM_HISTORY = f"""
     WITH e AS {latest(HISTORY)}
     SELECT {_ROW}, false AS repaired FROM {STATE} s LEFT JOIN e USING (order_id) WHERE {_ROW_STAYS}
     UNION ALL
-    SELECT {_EVENT_AS_ROW}, {_DIFFERS} FROM e LEFT JOIN {STATE} s USING (order_id) WHERE NOT {_ROW_STAYS} AND op <> 'd'"""
+    SELECT {_EVENT_AS_ROW}, {_DIFFERS} FROM e LEFT JOIN {STATE} s USING (order_id)
+    WHERE NOT {_ROW_STAYS} AND op <> 'd'"""
 
 REPLAY_HISTORY_BY_COMMIT = f"""{merge_steps(f"(FROM {STATE} WHERE false)", HISTORY, "ingest_time")}
     SELECT s.{_ROW}, c.batch AS updated_at

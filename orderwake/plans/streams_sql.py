@@ -13,7 +13,8 @@ from orderwake.plans.export_sql import (
 )
 
 _WATERMARK = f"(SELECT max(event_time) - INTERVAL 10 MINUTE FROM {MESSAGES})"
-_WINDOWED = f"(SELECT *, {WINDOW_START} AS window_start, window_start + INTERVAL 5 MINUTE AS window_end FROM {MESSAGES})"
+_WINDOWED = f"""(SELECT *, {WINDOW_START} AS window_start, window_start + INTERVAL 5 MINUTE AS window_end
+    FROM {MESSAGES})"""
 
 STATUS_METRICS_STREAM = f"""
     SELECT window_start, window_end, status, count(*) AS order_count, sum(amount)::BIGINT AS total_amount

@@ -14,6 +14,12 @@ from pyspark.sql.types import StructType
 
 from orderwake.schemas import ddl
 
+# These caches are read a few times and dropped, which does not repay compressing them.
+_CACHE_SETTINGS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def build_session(name: str) -> SparkSession:
     """A session for the command line. Master, memory and catalogs come from ``spark-submit``."""
@@ -56,7 +62,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in the executors' cache for the length of a ``with`` block."""
-    with default_settings(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    with default_settings(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

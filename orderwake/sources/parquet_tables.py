@@ -21,7 +21,7 @@ from orderwake.functions.files import row_id
 from orderwake.functions.times import utc_day
 from orderwake.operators.joins import covering_ranges, narrow_to
 from orderwake.schemas import ddl
-from orderwake.session import local_rows
+from orderwake.session import default_settings, local_rows
 from orderwake.sources.commits import Batch, Commit, Commits, WriteConflict
 from orderwake.sources.locations import Location, Usage
 
@@ -31,6 +31,11 @@ FILE_COLUMNS = {"file_path": "string", "record_count": "bigint", "file_size_in_b
 SKIPPING_BYTES_SETTING = "spark.orderwake.lookupSkippingBytes"
 DEFAULT_SKIPPING_BYTES = 256 * 1024 * 1024
 
+# The commit already marks a folder as complete. Spark's default timestamp type has no statistics,
+# so filters on time could not skip anything.
+_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+_WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 class ParquetTable:
     """A bag of rows that takes appends.
@@ -59,7 +64,8 @@ class ParquetTable:
 
         The rest of the table is skipped or dropped as it is scanned, and is never shuffled.
         """
-        return self._scan_for(keys).select(*self._commits.latest().columns)
+        latest = self._commits.latest()
+        return self._scan_for(keys, latest.folders).select(*latest.columns)
 
     def holds(self, batch: Batch | None) -> bool:
         return self._commits.latest().holds(batch)
@@ -159,12 +165,12 @@ class ParquetTable:
         reader = self.spark.read.schema(ddl(columns)).options(**self._scan_options())
         return reader.parquet(*self._uris(folders))
 
-    def _scan_for(self, keys: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
+    def _scan_for(self, keys: DataFrame, folders: Sequence[str], extra: Mapping[str, str] | None = None) -> DataFrame:
         latest = self._commits.latest()
-        stored = self._scan(latest.folders, extra)
+        stored = self._scan(folders, extra)
         sorted_by = latest.key[0] if latest.key else latest.sort_by
         skipping_bytes = int(self.spark.conf.get(SKIPPING_BYTES_SETTING, str(DEFAULT_SKIPPING_BYTES)))
-        if (sorted_by, "bigint") in keys.dtypes and self._usage(latest.folders).bytes > skipping_bytes:
+        if (sorted_by, "bigint") in keys.dtypes and self._usage(folders).bytes > skipping_bytes:
             stored = stored.where(covering_ranges(keys, sorted_by))
         return narrow_to(stored, keys)
 
@@ -187,10 +193,9 @@ class ParquetTable:
         """Write rows to a new folder and return it in a list, which is empty if there were none."""
         folder = f"{kind}={uuid.uuid4()}"
         written = Observation()
-        writer = rows.observe(written, F.expr("count(*) AS row_count")).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-            f"{self._root.uri}/{folder}", partitionBy=list(partition_by) or None
-        )
+        writer = rows.observe(written, F.expr("count(*) AS row_count")).write.options(**_WRITE_OPTIONS)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.parquet(f"{self._root.uri}/{folder}", partitionBy=list(partition_by) or None)
         return [folder] if written.get["row_count"] else []
 
     def _commit(
@@ -277,7 +282,9 @@ class KeyedTable(ParquetTable):
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """Like ``ParquetTable.lookup``, by some or all of the key columns."""
-        return self._live(self._newest(self._scan_for(keys, self._CHANGE_COLUMNS)))
+        folders = self._commits.latest().folders
+        versions = self._scan_for(keys, folders, self._CHANGE_COLUMNS)
+        return self._live(self._newest(versions) if len(folders) > 1 else versions)
 
     def folders_to_compact(self, target_bytes: int) -> list[str]:
         """All folders, or only the changes while they are small beside a well-packed base."""

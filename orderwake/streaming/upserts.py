@@ -124,8 +124,9 @@ def start_payment_deadlines(
             signals.append(arrived.distinct(), batch, {"previous_clock": clock, "clock": max(clock, newest)})
 
             clocks = signals.notes()
-            since, until = (f"timestamp_micros({clocks[name] - micros(deadline)})" for name in ("previous_clock", "clock"))
-            expiring = signals.read().where(f"status = 'CREATED' AND event_time >= {since} AND event_time < {until}")
+            since, until = clocks["previous_clock"] - micros(deadline), clocks["clock"] - micros(deadline)
+            just_due = f"event_time >= timestamp_micros({since}) AND event_time < timestamp_micros({until})"
+            expiring = signals.read().where(f"status = 'CREATED' AND {just_due}")
             revisited = signals.lookup(arrived.unionByName(expiring).select("order_id"))
             now = F.expr(f"timestamp_micros({clocks['clock']})")
             outcomes.upsert(running.payment_outcomes(revisited, now, deadline), batch)

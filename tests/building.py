@@ -21,7 +21,12 @@ from orderwake.session import local_rows
 START = datetime(2025, 3, 17, tzinfo=UTC)
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
-_ARROW_TYPES = {"string": pa.string(), "binary": pa.binary(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "bigint": pa.int64(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
 
 
 def at(seconds: float | None) -> datetime | None:

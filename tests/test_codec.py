@@ -105,8 +105,8 @@ def test_encoding_is_compact_and_writes_nulls(spark):
 
 def test_encoding_then_decoding_loses_only_fractions_of_a_second(spark):
     history = awkward_tables(3)["orders_bronze"]
-    whole_seconds = [row | {"event_time": (time := row["event_time"]) and time.replace(microsecond=0)} for row in history]
-    assert rows(decode(encode(frame(spark, history))), *EVENT_COLUMNS) == rows(frame(spark, whole_seconds), *EVENT_COLUMNS)
+    cut = [row | {"event_time": row["event_time"] and row["event_time"].replace(microsecond=0)} for row in history]
+    assert rows(decode(encode(frame(spark, history))), *EVENT_COLUMNS) == rows(frame(spark, cut), *EVENT_COLUMNS)
 
 
 def test_letters_omit_nulls_and_have_no_key(spark):

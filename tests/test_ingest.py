@@ -27,7 +27,9 @@ def new_job(spark, place):
 
 
 def outputs(job: IngestJob) -> list[list[str]]:
-    tables = job.history.read(), job.state.read().selectExpr("last_event_id AS event_id"), decode(job.dead_letters.read())
+    """The event ids in the history, the state and the dead letters."""
+    state = job.state.read().selectExpr("last_event_id AS event_id")
+    tables = job.history.read(), state, decode(job.dead_letters.read())
     return [[event_id for (event_id,) in rows(table, "event_id")] for table in tables]
 
 

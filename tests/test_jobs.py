@@ -12,11 +12,11 @@ from orderwake.jobs.metrics import backfill_metrics, restate_late_events
 from orderwake.jobs.rejects import redrive_letters, split_topic
 from orderwake.jobs.state import rebuild_state, repair_state
 from orderwake.operators.events import latest_events, valid_events
-from orderwake.operators.lateness import streamed_and_full_metrics
+from orderwake.operators.lateness import as_streamed, streamed_and_full_metrics
 from orderwake.operators.metrics import window_metrics
 from orderwake.plans.export import Sandbox
 from orderwake.plans.maintenance import daily_table_maintenance
-from orderwake.schemas import EVENT_COLUMNS, HISTORY, METRICS, ORDER_COLUMNS, POSITION_COLUMNS, WINDOW_COLUMNS
+from orderwake.schemas import EVENT_COLUMNS, HISTORY, METRICS, ORDER_COLUMNS, POSITION_COLUMNS
 from orderwake.sources.tables import open_table
 from orderwake.streaming.appends import start_landing
 from orderwake.streaming.ingest import start_ingest
@@ -67,9 +67,8 @@ def test_a_backfill_replaces_only_the_days_it_computes(spark, box):
 
 
 def test_restating_makes_the_table_a_full_recount_however_often_it_runs(spark, box):
-    streamed = streamed_and_full_metrics(box.history()).where("streamed_count > 0")
     table = open_table(spark, box.at("metrics"), METRICS)
-    table.append(streamed.selectExpr(*WINDOW_COLUMNS, "streamed_count AS order_count", "streamed_amount AS total_amount"))
+    table.append(as_streamed(streamed_and_full_metrics(box.history())))
     recount = rows(window_metrics(box.history()))
     assert rows(table.read()) != recount
     for _ in range(2):

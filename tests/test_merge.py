@@ -48,7 +48,8 @@ def case_batches() -> list[list[dict]]:
         for batch, part in enumerate(script.split("|")):
             for item in part.split():
                 event_id, op, second = item.replace("@", ":").split(":")
-                batches[batch].append(event(event_id, op, order_id, int(second) if second else None, batch, status=name))
+                second = int(second) if second else None
+                batches[batch].append(event(event_id, op, order_id, second, batch, status=name))
     return batches
 
 
@@ -98,4 +99,5 @@ def test_replay_equals_merging_one_batch_at_a_time(spark, rows_per_slice):
         for number in range(6000)
     ]
     with settings(spark, {ROWS_PER_SLICE_SETTING: str(rows_per_slice)}):
-        assert rows(replay_batches(frame(spark, history))) == rows(frame(spark, merge_one_by_one(history), STATE.columns))
+        replayed = rows(replay_batches(frame(spark, history)))
+    assert replayed == rows(frame(spark, merge_one_by_one(history), STATE.columns))

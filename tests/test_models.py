@@ -54,9 +54,11 @@ def test_cancellation_risk_ranks_later_orders_without_seeing_their_future(small)
 
 def test_transit_predictions_beat_the_median_without_seeing_the_future(small):
     predictions = transit_predictions(small.history(), DELIVERY_CUTOFF)
-    actual, predicted = np.array(rows(predictions.where("actual_hours IS NOT NULL"), "actual_hours", "predicted_hours")).T
-    earlier = milestones(small.history().where(F.col("event_time") < DELIVERY_CUTOFF)).where("delivered_at >= shipped_at")
-    median = np.median([(end - start) / timedelta(hours=1) for start, end in rows(earlier, "shipped_at", "delivered_at")])
+    delivered = predictions.where("actual_hours IS NOT NULL")
+    actual, predicted = np.array(rows(delivered, "actual_hours", "predicted_hours")).T
+    earlier = milestones(small.history().where(F.col("event_time") < DELIVERY_CUTOFF))
+    transits = rows(earlier.where("delivered_at >= shipped_at"), "shipped_at", "delivered_at")
+    median = np.median([(end - start) / timedelta(hours=1) for start, end in transits])
     assert np.abs(actual - predicted).mean() < 0.8 * np.abs(actual - median).mean()
     blind = transit_predictions(known_at_first(small.history(), "SHIPPING", DELIVERY_CUTOFF), DELIVERY_CUTOFF)
     assert rows(blind, "order_id", "predicted_hours") == rows(predictions, "order_id", "predicted_hours")
@@ -91,10 +93,8 @@ def test_predictions_exist_for_odd_rows_and_without_training(awkward, cutoff_day
 
 def test_models_can_learn_from_a_single_order(spark):
     steps = [("CREATED", -7200), ("SHIPPING", -7200), ("DELIVERED", -3600)]
-    history = frame(
-        spark,
-        [event(order_id=order, second=second + order * 86_400, status=status) for status, second in steps for order in (0, 1)],
-    )
+    events = [event(order_id=n, second=second + n * 86_400, status=status) for status, second in steps for n in (0, 1)]
+    history = frame(spark, events)
     assert rows(cancellation_risks(history, at(0)), "order_id", "risk") == [(1, pytest.approx(0, abs=0.1))]
     assert rows(transit_predictions(history, at(0)), "order_id", "predicted_hours") == [(1, pytest.approx(1, rel=0.05))]
 
@@ -102,10 +102,12 @@ def test_models_can_learn_from_a_single_order(spark):
 def test_segments_are_tight_stable_and_repeatable(small):
     users = rows(segment_users(small.state()))
     orders, now = defaultdict(list), max(rows(small.state(), "updated_at"))[0]
-    for user_id, amount, updated_at in rows(small.state().where("user_id IS NOT NULL"), "user_id", "amount", "updated_at"):
+    known = small.state().where("user_id IS NOT NULL")
+    for user_id, amount, updated_at in rows(known, "user_id", "amount", "updated_at"):
         orders[user_id].append((max(amount or 0, 0), (now - updated_at).days))
     assert [row[:4] for row in users] == [
-        (user, len(own), sum(spend for spend, _ in own), min(idle for _, idle in own)) for user, own in sorted(orders.items())
+        (user, len(own), sum(spend for spend, _ in own), min(idle for _, idle in own))
+        for user, own in sorted(orders.items())
     ]
 
     count, spend, idle, segment = np.array([row[1:] for row in users]).T
@@ -119,7 +121,8 @@ def test_segments_are_tight_stable_and_repeatable(small):
 
 
 def test_identical_users_share_a_segment(spark):
-    state = frame(spark, [event(order_id=n, user_id=f"u{n}", amount=None, updated_at=at(0)) for n in range(3)], STATE.columns)
+    orders = [event(order_id=n, user_id=f"u{n}", amount=None, updated_at=at(0)) for n in range(3)]
+    state = frame(spark, orders, STATE.columns)
     assert rows(segment_users(state), "spend", "segment") == [(0, 0)] * 3
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from orderwake.jobs.daily import CheckFailed
@@ -10,7 +12,7 @@ from orderwake.plans.index import all_plans
 from orderwake.plans.ingestion import daily_run_with_checks
 from orderwake.sources.parquet_tables import SKIPPING_BYTES_SETTING
 from tests.building import awkward_tables, write_export
-from tests.comparing import assert_matches_sql, settings, sql_of
+from tests.comparing import assert_matches_sql, physical_plan, settings, sql_of
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
@@ -32,7 +34,9 @@ def empty_export(tmp_path_factory):
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_sample_export(spark, exports, name):
     data_dir = str(exports / "sf0.001")
-    assert_matches_sql(PLANS[name](spark, data_dir), sql_of(PLANS[name]), data_dir)
+    result = PLANS[name](spark, data_dir)
+    assert_matches_sql(result, sql_of(PLANS[name]), data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -38,7 +38,8 @@ def test_distinct_counts_per_day_week_and_span(spark, data_dir):
         return [value for back in range(7) for value in values.get(last_day - timedelta(back), [])]
 
     assert rows(estimates.approx_distinct_orders_users(spark, data_dir)) == [
-        (day, len(orders[day]), about(orders[day]), about(users[day]), about(week(users, day))) for day in sorted(orders)
+        (day, len(orders[day]), about(orders[day]), about(users[day]), about(week(users, day)))
+        for day in sorted(orders)
     ]
     last = date(2025, 3, 11)
     assert rows(span_estimate(daily_sketches(history), last - timedelta(6), last)) == [
@@ -50,7 +51,8 @@ def test_lag_quantiles_have_nearly_the_right_rank(spark, data_dir):
     history = Export(spark, data_dir).history().where("event_time IS NOT NULL")
     lags = defaultdict(list)
     for ingested, happened in rows(history, "ingest_time", "event_time"):
-        lags[ingested.replace(minute=0, second=0, microsecond=0)].append((ingested - happened) // timedelta(milliseconds=1))
+        hour = ingested.replace(minute=0, second=0, microsecond=0)
+        lags[hour].append((ingested - happened) // timedelta(milliseconds=1))
 
     result = rows(estimates.approx_ingest_lag_quantiles(spark, data_dir))
     assert [row[:3] for row in result] == [(hour, len(lags[hour]), max(lags[hour])) for hour in sorted(lags)]
