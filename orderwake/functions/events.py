@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ REQUIRED_FIELDS = ("event_id", "op", "order_id")
 PRECEDENCE = ("event_time", "event_id", "op", "status", "amount", "user_id")
 
 
-def is_valid() -> Column:
+def is_valid(required: Sequence[str] = REQUIRED_FIELDS) -> Column:
     """True if no required field is null. Empty text and unknown codes pass."""
-    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in REQUIRED_FIELDS))
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in required))
 
 
 def is_delete() -> Column:

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+ROW_ID = "row_id"
+
 
 def row_id() -> Column:
     """The row's file and place in it. Unlike a generated id, it is the same when a task is retried."""
-    return F.expr("struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS position)")
+    return F.expr(f"struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS position) AS {ROW_ID}")

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderwake.functions.files import ROW_ID
 from orderwake.operators.codec import decode, encode, with_ingest_time
 from orderwake.operators.events import valid_events
 from orderwake.operators.history import in_order_sample, latest_first_copies, order_footprints, without_copies
@@ -32,8 +33,8 @@ def archive_history(spark: SparkSession, history: str, retained: str, archive: s
     rows = open_table(spark, history).read_with_row_ids()
     is_old = F.col("ingest_time") < cutoff
     with cached(latest_first_copies(rows.where(is_old))) as still_needed:
-        store(rows.where(is_old).join(still_needed, "row_id", "anti").drop("row_id"), archive)
-        return store(rows.where(~is_old).unionByName(still_needed).drop("row_id"), retained)
+        store(rows.where(is_old).join(still_needed, ROW_ID, "anti").drop(ROW_ID), archive)
+        return store(rows.where(~is_old).unionByName(still_needed).drop(ROW_ID), retained)
 
 
 def append_with_event_type(spark: SparkSession, source: str, history: str) -> DataFrame:

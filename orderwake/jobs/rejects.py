@@ -21,7 +21,7 @@ def split_topic(spark: SparkSession, source: str, events: str, rejects: str) ->
     # Only the rejects need their bytes, so the others' stay out of the cache.
     with cached(decoded.withColumn("msg_value", F.when(~is_valid(), F.col("msg_value")))) as messages:
         store(with_ingest_time(valid_events(messages)).select(*HISTORY.columns), events)
-        return store(quarantine(messages), rejects)
+        return store(quarantine(messages).hint("rebalance"), rejects)
 
 
 def redrive_letters(spark: SparkSession, dead_letters: str, output: str, parked: str) -> DataFrame:

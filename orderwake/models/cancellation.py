@@ -11,7 +11,7 @@ from orderwake.functions.events import time_if_status
 from orderwake.functions.times import utc_hour_of_day
 from orderwake.models.regression import AMOUNT_FEATURES, fit_linear, with_amount_level
 from orderwake.operators.events import timed_writes
-from orderwake.operators.joins import left_join_skewed
+from orderwake.operators.hot_keys import left_join_skewed
 from orderwake.session import checkpointed
 
 _FEATURES = (*AMOUNT_FEATURES, *(f"hour div 6 = {quarter}" for quarter in (1, 2, 3)))
@@ -42,7 +42,7 @@ def cancellation_risks(history: DataFrame, cutoff: datetime) -> DataFrame:
     users = training.groupBy("user_id").agg(
         ((F.count_if("is_lost") + _USER_PRIOR) / (expected + _USER_PRIOR)).alias("user_factor")
     )
-    scored = left_join_skewed(orders.where(~is_training), users, "user_id", ["order_id"])
+    scored = left_join_skewed(orders.where(~is_training), users, "user_id")
     return scored.withColumn("odds", odds * F.expr("coalesce(user_factor, 1)")).selectExpr(
         "order_id", "cancelled_at IS NOT NULL AS cancelled", "1 - 1 / (1 + odds) AS risk"
     )

@@ -12,7 +12,7 @@ from orderwake.functions.events import time_if_status
 from orderwake.functions.times import HOUR, micros, micros_between, utc_day
 from orderwake.models.regression import AMOUNT_FEATURES, fit_linear, with_amount_level
 from orderwake.operators.events import timed_writes
-from orderwake.operators.slices import group_min, slice_large_groups
+from orderwake.operators.hot_keys import with_key_totals
 from orderwake.session import checkpointed
 
 _FEATURES = (*AMOUNT_FEATURES, *(f"weekday = {day}" for day in range(7)))
@@ -51,10 +51,7 @@ def _had_time_to_arrive(deliveries: DataFrame, cutoff: datetime) -> DataFrame:
 def _shipments(history: DataFrame) -> DataFrame:
     """Per shipped order: its first shipping, the amount stated then, and the next delivery."""
     steps = timed_writes(history).where("status IN ('SHIPPING', 'DELIVERED')")
-    steps = steps.groupBy("order_id", "status", "event_time").agg(F.expr("max(amount) AS amount"))
-    shipped = slice_large_groups(steps, ["order_id"], ["event_time"]).scan(
-        shipped_at=group_min(time_if_status("SHIPPING"))
-    )
+    shipped = with_key_totals(steps, "order_id", shipped_at=F.min(time_if_status("SHIPPING")))
     orders = (
         shipped.where("event_time >= shipped_at")
         .groupBy("order_id", "shipped_at")

@@ -9,10 +9,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.events import DELETE, PRECEDENCE
+from orderwake.functions.events import DELETE
 from orderwake.operators.events import timed_events
-from orderwake.operators.slices import previous, slice_large_groups, sum_before
-from orderwake.schemas import EVENT_COLUMNS
+from orderwake.operators.lifecycle import event_steps
+from orderwake.operators.slices import sum_before
 from orderwake.session import checkpointed, local_rows
 
 ENDINGS = ("delivered", "cancelled", "deleted")
@@ -47,18 +47,17 @@ def _edges(history: DataFrame) -> DataFrame:
     """Count transitions up to each order's first ending. A node is an ending or a status's digest."""
     ending = f"""CASE WHEN op = '{DELETE}' THEN 'deleted'
         WHEN status IN ('DELIVERED', 'CANCELLED') THEN if(status = 'DELIVERED', 'delivered', 'cancelled') END"""
-    events = timed_events(history).select(*EVENT_COLUMNS).distinct().selectExpr("*", f"{ending} AS ending")
-    steps = slice_large_groups(events, ["order_id"], PRECEDENCE).scan(
-        before=previous(F.struct("status")), earlier_endings=sum_before(F.expr("bigint(ending IS NOT NULL)"))
-    )
+    events = timed_events(history).selectExpr("*", f"{ending} AS ending")
+    steps = event_steps(events, earlier_endings=sum_before(F.expr("bigint(ending IS NOT NULL)")))
     node = "coalesce(sha2({}, 256), 'no status')"
     return (
-        steps.where("before IS NOT NULL AND earlier_endings = 0")
-        .groupBy("before", "ending", F.expr("if(ending IS NULL, status, NULL) AS next_status"))
+        steps.where("earlier_endings = 0")
+        .selectExpr("before.status AS from_status", "ending", "if(ending IS NULL, status, NULL) AS next_status")
+        .groupBy("from_status", "ending", "next_status")
         .count()
         .selectExpr(
-            "before.status",
-            f"{node.format('before.status')} AS source",
+            "from_status AS status",
+            f"{node.format('from_status')} AS source",
             f"coalesce(ending, {node.format('next_status')}) AS target",
             "count",
         )

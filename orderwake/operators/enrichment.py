@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.operators.joins import left_join_skewed
+from orderwake.operators.hot_keys import left_join_skewed
 from orderwake.schemas import POSITION_COLUMNS
 
 IDENTITY = ["order_id", "event_id"]
@@ -32,4 +32,4 @@ def enrich(events: DataFrame, state: DataFrame) -> DataFrame:
         "is_known": F.expr("known IS NOT NULL"),
         "snapshot_status": F.expr("known.status"),
     }
-    return left_join_skewed(events, known, "order_id", list(POSITION_COLUMNS)).withColumns(filled).drop("known")
+    return left_join_skewed(events, known, "order_id").withColumns(filled).drop("known")

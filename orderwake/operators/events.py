@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.events import is_delete, is_valid, precedence
+from orderwake.functions.events import REQUIRED_FIELDS, is_delete, is_valid, precedence
 
 
-def valid_events(events: DataFrame) -> DataFrame:
-    """Events that have an event id, an op and an order id."""
-    return events.where(is_valid())
+def valid_events(events: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
+    """Events in which no required field is null."""
+    return events.where(is_valid(required))
 
 
-def invalid_events(events: DataFrame) -> DataFrame:
+def invalid_events(events: DataFrame, required: Sequence[str] = REQUIRED_FIELDS) -> DataFrame:
     """The exact complement of ``valid_events``."""
-    return events.where(~is_valid())
+    return events.where(~is_valid(required))
 
 
 def timed_events(events: DataFrame) -> DataFrame:

@@ -23,8 +23,8 @@ from orderwake.functions.times import (
     whole_units_between,
 )
 from orderwake.operators.events import timed_events
-from orderwake.operators.joins import narrow_to
 from orderwake.operators.metrics import ALLOWED_LATENESS, WINDOW
+from orderwake.operators.narrowing import narrow_to
 from orderwake.operators.slices import Slices, max_before, previous, slice_by, slice_large_groups
 from orderwake.schemas import WINDOW_COLUMNS
 
@@ -34,16 +34,15 @@ CANDIDATE_DELAY_MINUTES = (1, 5, 10, 30, 60, 360, 1440)
 HEALTH_CHECK_INTERVAL = 5 * MINUTE
 
 
-def overtaken_events(history: DataFrame, tiebreak: str = "event_id") -> DataFrame:
+def overtaken_events(history: DataFrame) -> DataFrame:
     """Events that were ingested after a newer event of their order.
 
     ``newest_seen`` is the newest such event's time. ``after_delete`` marks events overtaken by a
-    delete, which the merge may take for a new order. The ``tiebreak`` column does not affect the
-    result; the better it tells rows apart, the more evenly a flood of copies is spread over tasks.
+    delete, which the merge may take for a new order.
     """
     shown = ("order_id", "event_id", "op", "event_time", "ingest_time")
     # Within a batch the rows are taken by ascending event time, so they never overtake each other.
-    seen = slice_large_groups(timed_events(history), ["order_id"], ["ingest_time", "event_time", tiebreak]).scan(
+    seen = slice_large_groups(timed_events(history), ["order_id"], ["ingest_time", "event_time"]).scan(
         newest_seen=max_before("event_time"), newest_delete=max_before(F.when(is_delete(), F.col("event_time")))
     )
     return seen.where("newest_seen > event_time").selectExpr(

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwake.functions.events import PRECEDENCE, STATUSES, is_delete, time_if_status
+from orderwake.functions.events import PRECEDENCE, STATUSES, is_delete, precedence, time_if_status
 from orderwake.functions.times import SECOND, micros_between, utc_day, whole_units_between
 from orderwake.operators.events import latest_events, timed_events, timed_writes
-from orderwake.operators.slices import group_max, group_min, previous, slice_large_groups
-from orderwake.schemas import EVENT_COLUMNS
+from orderwake.operators.hot_keys import with_key_totals
+from orderwake.operators.slices import Look, previous, slice_large_groups
 
 MILESTONES = {
     "created_at": "CREATED",
@@ -46,8 +46,8 @@ def funnel_by_day(history: DataFrame) -> DataFrame:
     shipping before its last delivery is not before its first payment after creation.
     """
     steps = timed_writes(history).where(f"status IN {STATUSES}").select("order_id", "status", "event_time")
-    bounded = slice_large_groups(steps.distinct(), ["order_id"], ["event_time"]).scan(
-        created_at=group_min(time_if_status("CREATED")), last_delivery=group_max(time_if_status("DELIVERED"))
+    bounded = with_key_totals(
+        steps, "order_id", created_at=F.min(time_if_status("CREATED")), last_delivery=F.max(time_if_status("DELIVERED"))
     )
     orders = (
         bounded.where("event_time >= created_at")
@@ -69,12 +69,19 @@ def funnel_by_day(history: DataFrame) -> DataFrame:
     return days.selectExpr("*", "delivered / created AS delivered_share")
 
 
+def event_steps(events: DataFrame, **looks: Look) -> DataFrame:
+    """Every distinct event but the first of its order, with the one ``before`` it and any further looks.
+
+    Copies are neighbours in the sort order, so dropping them takes no shuffle of its own.
+    """
+    linked = slice_large_groups(events, ["order_id"], PRECEDENCE).scan(before=previous(precedence()), **looks)
+    return linked.where(F.col("before") != precedence())
+
+
 def transitions(history: DataFrame) -> DataFrame:
     """Count the steps between an order's consecutive distinct events, by the statuses at both ends."""
-    events = timed_writes(history).select(*EVENT_COLUMNS).distinct()
-    steps = slice_large_groups(events, ["order_id"], PRECEDENCE).scan(before=previous(F.struct("status", "event_time")))
     pairs = (
-        steps.where("before IS NOT NULL")
+        event_steps(timed_writes(history))
         .groupBy(F.expr("before.status AS from_status"), F.expr("status AS to_status"))
         .agg(
             F.expr("count(*) AS transitions"),

@@ -1,19 +1,17 @@
-"""Joins that stay cheap when one side is huge or one key is hot."""
+"""Cut a large table down to the keys of a micro-batch before anything is shuffled."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.operators.slices import find_cuts, group_max, previous, slice_by
+from orderwake.operators.slices import following, previous, slice_by
 
 # The key filter has at most 2^21 rows of two longs, however many or wide the keys are. It lets
 # through about one in a hundred unwanted keys when it holds ten million.
 _FILTER_WORD_BITS = 21
 
-_MAX_SKIPPED_RANGES = 64
+_MAX_RANGES = 64
 
 
 def narrow_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -44,27 +42,13 @@ def covering_ranges(keys: DataFrame, column: str) -> Column:
         .agg(F.expr(f"min({column}) AS low"), F.expr(f"max({column}) AS high"))
     )
     linked = slice_by(blocks, [], ["block"], F.expr("shiftright(block, 16)")).scan(
-        below=previous("high"), greatest=group_max("high")
+        below=previous("high"), above=following("low")
     )
-    widest = linked.orderBy(F.expr("double(low) - below").desc_nulls_first()).limit(_MAX_SKIPPED_RANGES).collect()
-    if not widest:
-        return F.isnull(column)
-    lows = sorted(gap.low for gap in widest)
-    highs = sorted(gap.greatest if gap.below is None else gap.below for gap in widest)
+    # The first and the last block border on gaps without end, and so come first.
+    width = F.expr("if(above IS NULL, NULL, double(low) - below)")
+    widest = linked.orderBy(width.desc_nulls_first()).limit(_MAX_RANGES).collect()
+    lows = sorted(block.low for block in widest)
+    highs = sorted(block.below for block in widest if block.below is not None)
+    highs += [block.high for block in widest if block.above is None]
     ranges = [f"({column} >= {low} AND {column} <= {high})" for low, high in zip(lows, highs, strict=True)]
     return F.expr(" OR ".join([f"{column} IS NULL", *ranges]))
-
-
-def left_join_skewed(rows: DataFrame, lookup: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
-    """Left-join ``lookup``, which has one row per key, to rows in which some keys may be hot.
-
-    Rows with a hot key stay where they are and meet their lookup rows in a broadcast, which
-    ``MAX_CUTS`` bounds. The others are joined as usual. ``identity`` names columns that tell the
-    rows of one key apart. ``rows`` is read several times, so it should be cached or stored.
-    """
-    cuts = find_cuts(rows, [key], identity)
-    if cuts is None:
-        return rows.join(lookup, key, "left")
-    lookup = lookup.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
-    hot = rows.where(cuts.is_large_group).join(F.broadcast(lookup.where(cuts.is_large_group)), key, "left")
-    return rows.where(~cuts.is_large_group).join(lookup, key, "left").unionByName(hot)

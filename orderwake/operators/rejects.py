@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderwake.functions.events import CREATE, UPDATE, missing_fields
 from orderwake.functions.times import utc_day
 from orderwake.operators.events import invalid_events
-from orderwake.operators.joins import narrow_to
+from orderwake.operators.narrowing import narrow_to
 from orderwake.schemas import MESSAGE_COLUMNS
 
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from orderwake.functions.events import DELETE, UPDATE, is_delete, precedence, time_if_status
 from orderwake.functions.times import floor_time, shift_time
 from orderwake.operators.events import timed_writes
+from orderwake.operators.hot_keys import with_key_totals
 from orderwake.operators.metrics import WINDOW
-from orderwake.operators.slices import group_min, slice_large_groups
 from orderwake.schemas import EVENT_COLUMNS, ORDER_COLUMNS
 
 ORDER_WINDOW_KEY = ("window_start", "status", "order_id")
@@ -107,9 +107,7 @@ def payment_outcomes(signals: DataFrame, now: Column, deadline: timedelta) -> Da
 
     ``signals`` must hold all creations and payments of the orders that it mentions.
     """
-    created = slice_large_groups(signals, ["order_id"], ["event_time"]).scan(
-        created_at=group_min(time_if_status("CREATED"))
-    )
+    created = with_key_totals(signals, "order_id", created_at=F.min(time_if_status("CREATED")))
     in_time = F.expr("event_time BETWEEN created_at AND due_at")
     orders = (
         created.where("created_at IS NOT NULL")

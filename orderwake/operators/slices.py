@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from orderwake.functions.files import ROW_ID
+
 SLICE = "_slice"
 
 # Session setting for the mean number of rows in a slice.
@@ -53,30 +55,26 @@ def following(value: Column | str) -> Look:
 
 def sum_before(value: Column | str) -> Look:
     """The sum of ``value`` over the earlier rows, or zero."""
-    look = _aggregate(value, F.sum, -1, lambda inside, outside: inside + F.zeroifnull(outside))
-    return look._replace(over=lambda column, window: F.zeroifnull(look.over(column, window)))
+    return Look(
+        value,
+        over=lambda column, window: F.zeroifnull(F.sum(column).over(_earlier_rows(window))),
+        summarise=lambda column, position: F.sum(column),
+        combine=lambda inside, outside: inside + F.zeroifnull(outside),
+    )
 
 
 def max_before(value: Column | str) -> Look:
     """The greatest ``value`` among the earlier rows, or null."""
-    return _aggregate(value, F.max, -1, F.greatest)
-
-
-def group_min(value: Column | str) -> Look:
-    """The least ``value`` in the whole group."""
-    return _aggregate(value, F.min, Window.unboundedFollowing, F.least)
-
-
-def group_max(value: Column | str) -> Look:
-    """The greatest ``value`` in the whole group."""
-    return _aggregate(value, F.max, Window.unboundedFollowing, F.greatest)
-
+    return Look(
+        value,
+        over=lambda column, window: F.max(column).over(_earlier_rows(window)),
+        summarise=lambda column, position: F.max(column),
+        combine=F.greatest,
+    )
 
-def _aggregate(value: Column | str, function: Callable, frame_end: int, combine: Callable) -> Look:
-    def over(column: Column | str, window: WindowSpec) -> Column:
-        return function(column).over(window.rowsBetween(Window.unboundedPreceding, frame_end))
 
-    return Look(value, over, lambda column, position: function(column), combine)
+def _earlier_rows(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
 @dataclass(frozen=True)
@@ -123,6 +121,11 @@ class Cuts(NamedTuple):
     is_large_group: Column
 
 
+def rows_per_slice(rows: DataFrame) -> int:
+    """About how many rows of one group a task is given, according to the session."""
+    return int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+
+
 def slice_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: Column) -> Slices:
     """Slice by an expression that is known to give small slices, such as the day of a batch."""
     labelled = rows.withColumn(SLICE, label)
@@ -133,11 +136,13 @@ def slice_large_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     """Find the large groups and cut them into slices of similar size, however values are spread.
 
     This runs one job over the key and order columns. Without large groups nothing else is added.
+    Rows that tie in ``order`` stay in one slice, unless they have a ``ROW_ID`` to tell them apart.
     """
-    cuts = find_cuts(rows, keys, order)
+    cut_by = [*order, ROW_ID] if ROW_ID in rows.columns else order
+    cuts = find_cuts(rows, keys, cut_by)
     if cuts is None:
         return Slices(rows.withColumn(SLICE, F.lit(0)), None, keys, order)
-    labelled = rows.withColumn(SLICE, _cuts_passed(cuts, keys, order))
+    labelled = rows.withColumn(SLICE, _cuts_passed(cuts, keys, cut_by))
     return Slices(labelled, labelled.where(cuts.is_large_group), keys, order)
 
 
@@ -166,10 +171,9 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     them. A group is large if it is drawn more than once. Cuts only balance the work: any choice
     of them gives the same results.
     """
-    rows_per_slice = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     columns = [*keys, *order]
     draw = f"shiftrightunsigned(xxhash64({', '.join(columns)}), 1)"
-    drawn = rows.where(f"{draw} <= {(2**63 - 1) // rows_per_slice}").selectExpr(*columns).distinct()
+    drawn = rows.where(f"{draw} <= {(2**63 - 1) // rows_per_slice(rows)}").selectExpr(*columns).distinct()
     group = f"xxhash64({', '.join(keys) or 'NULL'})"
     count, positions, groups = (
         drawn.orderBy(F.expr(draw))

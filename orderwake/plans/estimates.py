@@ -46,7 +46,7 @@ def sample_order_histories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_outcome_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per status, the chance that an order in it ends up delivered, cancelled or deleted."""
-    return outcome_probabilities(Export(spark, data_dir).history())
+    return outcome_probabilities(Export(spark, data_dir).history_with_row_ids())
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str, cutoff: datetime = CANCELLATION_CUTOFF) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderwake.functions.files import row_id
 from orderwake.schemas import FILE_LIST_COLUMNS, HISTORY, MESSAGE_COLUMNS, STATE, ddl
 from orderwake.session import new_work_folder
 from orderwake.sources.tables import adopt_table, read_table
@@ -46,6 +47,10 @@ class Export:
     def history(self) -> DataFrame:
         return self.table("orders_bronze")
 
+    def history_with_row_ids(self) -> DataFrame:
+        """The history for operators that sort an order's rows, and must be able to split its copies."""
+        return self.history().select("*", row_id())
+
     def state(self) -> DataFrame:
         return self.table("orders_current")
 

@@ -6,7 +6,6 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwake.functions.files import row_id
 from orderwake.jobs.history import append_with_event_type, archive_history, deduplicate_history, version_history
 from orderwake.operators import history, lateness
 from orderwake.operators.codec import decode
@@ -66,8 +65,7 @@ def event_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def out_of_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events ingested after a newer event of their order."""
-    rows = Export(spark, data_dir).history().withColumn("row_id", row_id())
-    return lateness.overtaken_events(rows, tiebreak="row_id")
+    return lateness.overtaken_events(Export(spark, data_dir).history_with_row_ids())
 
 
 def ingest_stalls(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from orderwake.jobs.daily import load_and_check
 from orderwake.operators.codec import decode
-from orderwake.plans.delivery import deliveries, run_daily
 from orderwake.plans.export import Sandbox
+from orderwake.plans.feeding import deliveries, run_daily
 from orderwake.schemas import EVENT_COLUMNS
 from orderwake.sources.commits import Batch
 from orderwake.sources.topics import open_topic

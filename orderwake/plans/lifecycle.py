@@ -20,7 +20,7 @@ def order_funnel_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often orders move from one status to another, and how long it takes."""
-    return lifecycle.transitions(Export(spark, data_dir).history())
+    return lifecycle.transitions(Export(spark, data_dir).history_with_row_ids())
 
 
 def stage_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from orderwake.jobs.daily import maintain_tables
 from orderwake.operators import files
 from orderwake.operators.codec import decode_fields
 from orderwake.operators.events import valid_events
-from orderwake.plans.delivery import deliveries
 from orderwake.plans.export import Export, Sandbox
+from orderwake.plans.feeding import deliveries
 from orderwake.schemas import HISTORY, STATE, TableSpec
 from orderwake.session import checkpointed
 from orderwake.sources.tables import adopt_table, open_table

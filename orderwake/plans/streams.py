@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderwake.jobs.history import version_history
 from orderwake.operators.running import state_as_events, with_tombstones
 from orderwake.operators.versions import visible_versions
-from orderwake.plans.delivery import run_daily
 from orderwake.plans.export import Sandbox
+from orderwake.plans.feeding import run_daily
 from orderwake.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from orderwake.sources.tables import open_table
 from orderwake.streaming import appends, upserts, windows

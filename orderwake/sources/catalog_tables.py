@@ -11,7 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.operators.joins import narrow_to
+from orderwake.functions.files import ROW_ID
+from orderwake.operators.narrowing import narrow_to
 from orderwake.schemas import TableSpec, ddl
 from orderwake.sources.commits import Batch
 
@@ -52,7 +53,7 @@ class CatalogTable:
         return self.spark.table(self.name)
 
     def read_with_row_ids(self) -> DataFrame:
-        return self.read().selectExpr("*", "struct(xxhash64(_file) AS file, _pos AS position) AS row_id")
+        return self.read().selectExpr("*", f"struct(xxhash64(_file) AS file, _pos AS position) AS {ROW_ID}")
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         return narrow_to(self.read(), keys)

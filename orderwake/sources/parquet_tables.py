@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.files import row_id
 from orderwake.functions.times import utc_day
-from orderwake.operators.joins import covering_ranges, narrow_to
+from orderwake.operators.narrowing import covering_ranges, narrow_to
 from orderwake.schemas import ddl
 from orderwake.session import default_settings, local_rows
 from orderwake.sources.commits import Batch, Commit, Commits, WriteConflict
@@ -56,8 +56,8 @@ class ParquetTable:
         return self._rows(self._commits.latest().folders)
 
     def read_with_row_ids(self) -> DataFrame:
-        """Like ``read``, with a ``row_id`` that tells even identical rows apart."""
-        return self.read().withColumn("row_id", row_id())
+        """Like ``read``, with a ``ROW_ID`` that tells even identical rows apart."""
+        return self.read().select("*", row_id())
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match a row of ``keys`` in its columns, and those of a few other keys.

@@ -37,7 +37,8 @@ def start_history_append(spark: SparkSession, subscription: Subscription, output
 def start_dead_letters(spark: SparkSession, subscription: Subscription, output: str) -> StreamingQuery:
     """Run the main job's dead-letter branch alone, with progress of its own."""
     letters = encode_letters(invalid_events(_events(spark, subscription)))
-    return subscription.run(letters, open_topic(spark, output).create().send)
+    topic = open_topic(spark, output).create()
+    return subscription.run(letters, lambda rows, batch: topic.send(rows.hint("rebalance"), batch))
 
 
 def start_capture(spark: SparkSession, subscription: Subscription, output: str, run_no: int = 1) -> StreamingQuery:

@@ -92,7 +92,7 @@ class IngestJob:
                 return
             report = BatchReport(day, batch.number, messages, rejected)
             if rejected:
-                self.dead_letters.send(encode_letters(invalid_events(events)), batch)
+                self.dead_letters.send(encode_letters(invalid_events(events)).hint("rebalance"), batch)
             if rejected < messages:
                 valid = valid_events(events)
                 appending = time.perf_counter()

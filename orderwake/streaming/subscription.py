@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +17,13 @@ from orderwake.sources.topics import open_topic
 
 START_POSITIONS = ("earliest", "latest")
 
+# On a local disk, Spark's default way of saving progress starts several processes per file.
+_LOCAL_PROGRESS_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class Subscription:
@@ -43,6 +50,10 @@ class Subscription:
         if self.start not in START_POSITIONS:
             raise ValueError(f"start must be one of {START_POSITIONS}, got {self.start!r}")
 
+    def preferring(self, settings: Mapping[str, str]) -> Subscription:
+        """This subscription with further settings, which yield to those it already has."""
+        return replace(self, settings={**settings, **self.settings})
+
     def messages(self, spark: SparkSession) -> DataFrame:
         """The topic as a streaming DataFrame."""
         return open_topic(spark, self.source).stream(self.start, self.progress, self.options)
@@ -53,10 +64,12 @@ class Subscription:
         The writer id lives with the progress. New progress counts its batches from zero again,
         and a new id keeps tables from mistaking them for batches they already hold.
         """
-        writer = (Location(rows.sparkSession, self.progress) / "writer").remember(lambda: uuid.uuid4().hex)
+        progress = Location(rows.sparkSession, self.progress)
+        tuned = self.preferring(_LOCAL_PROGRESS_SETTINGS) if progress.qualified().startswith("file:") else self
+        writer = (progress / "writer").remember(lambda: uuid.uuid4().hex)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         sink = rows.writeStream.foreachBatch(lambda batch_rows, number: store(batch_rows, Batch(writer, number)))
-        with default_settings(rows.sparkSession, self.settings):
+        with default_settings(rows.sparkSession, tuned.settings):
             return sink.trigger(**trigger).start(checkpointLocation=f"{self.progress}/checkpoint")
 
 

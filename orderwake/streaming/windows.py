@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,8 +88,7 @@ def start_user_sessions(
     events = decode_fields(subscription.messages(spark), "event_time", "status", "amount", "user_id")
     shopping = events.where("user_id IS NOT NULL AND status IN ('CREATED', 'PAID')")
     closed = _closed_windows(shopping, lambda rows: user_sessions(rows, gap), lateness, gap)
-    tuned = replace(subscription, settings={**_SESSION_SETTINGS, **subscription.settings})
-    return _append(tuned, closed, output, SESSIONS)
+    return _append(subscription.preferring(_SESSION_SETTINGS), closed, output, SESSIONS)
 
 
 def _closed_windows(
@@ -119,5 +117,5 @@ def _append(subscription: Subscription, windows: DataFrame, output: str, spec: T
             table.append(closed, batch)
 
     # The first run fixes the number of state partitions, and each is saved in every batch.
-    one_per_core = {"spark.sql.shuffle.partitions": str(windows.sparkSession.sparkContext.defaultParallelism)}
-    return replace(subscription, settings={**one_per_core, **subscription.settings}).run(windows, store)
+    partitions = min(windows.sparkSession.sparkContext.defaultParallelism, 200)
+    return subscription.preferring({"spark.sql.shuffle.partitions": str(partitions)}).run(windows, store)

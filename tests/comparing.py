@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
-import io
 import math
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -59,8 +58,8 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(values, key=lambda row: [(value is not None, value) for value in row])
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> None:
-    actual, expected = plain(result.toArrow()), run_sql(sql, data_dir)
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: Path | str) -> None:
+    actual, expected = plain(result), run_sql(sql, data_dir)
     unstated = [name for name in actual.column_names if name not in expected.column_names]
     assert UNSTATED_COLUMNS.issuperset(unstated), unstated
     actual = actual.drop_columns(unstated)
@@ -81,9 +80,7 @@ def _is_close(got: object, wanted: object) -> bool:
 
 
 def physical_plan(result: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 @contextmanager

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
 from orderwake.jobs.daily import CheckFailed
 from orderwake.operators.slices import ROWS_PER_SLICE_SETTING
 from orderwake.plans.index import all_plans
-from orderwake.plans.ingestion import daily_run_with_checks
 from orderwake.sources.parquet_tables import SKIPPING_BYTES_SETTING
 from tests.building import awkward_tables, write_export
-from tests.comparing import assert_matches_sql, physical_plan, settings, sql_of
+from tests.comparing import assert_matches_sql, physical_plan, sql_of
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
@@ -21,37 +23,63 @@ WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
 AS_IF_LARGE = {ROWS_PER_SLICE_SETTING: "12", SKIPPING_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
+class Outcome(NamedTuple):
+    data_dir: str
+    physical_plan: str
+    rows: pa.Table
+
+
 @pytest.fixture(scope="module")
-def awkward_export(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+def inputs(exports, tmp_path_factory):
+    """For each test, its export and session settings."""
+    awkward = write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+    return {
+        test_sample_export: (str(exports / "sf0.001"), {}),
+        test_awkward_export_treated_as_large: (awkward, AS_IF_LARGE),
+        test_empty_export: (write_export(tmp_path_factory.mktemp("empty")), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty_export(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("empty"))
+def runs(request, spark, inputs):
+    """Start the plans of all selected tests, a few at a time: on small input one cannot fill the cores."""
+
+    def run(test):
+        data_dir, settings = inputs[test.function]
+        session = spark.newSession()
+        for setting in settings.items():
+            session.conf.set(*setting)
+        result = PLANS[test.callspec.params["name"]](session, data_dir)
+        return Outcome(data_dir, physical_plan(result), result.toArrow())
+
+    pool = ThreadPoolExecutor(4)
+    yield {test: pool.submit(run, test) for test in request.session.items if test.function in inputs}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def run(request, runs) -> Future[Outcome]:
+    return runs[request.node]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_export(spark, exports, name):
-    data_dir = str(exports / "sf0.001")
-    result = PLANS[name](spark, data_dir)
-    assert_matches_sql(result, sql_of(PLANS[name]), data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python", physical_plan(result))
+def test_sample_export(run, name):
+    outcome = run.result()
+    assert_matches_sql(outcome.rows, sql_of(PLANS[name]), outcome.data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|Python", outcome.physical_plan)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_export_treated_as_large(spark, awkward_export, name):
-    with settings(spark, AS_IF_LARGE):
-        assert_matches_sql(PLANS[name](spark, awkward_export), sql_of(PLANS[name]), awkward_export)
+def test_awkward_export_treated_as_large(run, name):
+    outcome = run.result()
+    assert_matches_sql(outcome.rows, sql_of(PLANS[name]), outcome.data_dir)
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_empty_export(spark, empty_export, name):
-    plan = PLANS[name]
-    if plan is daily_run_with_checks:
-        with pytest.raises(CheckFailed):
-            plan(spark, empty_export)
-    elif sql_of(plan):
-        assert_matches_sql(plan(spark, empty_export), sql_of(plan), empty_export)
+def test_empty_export(run, name):
+    if name == "daily_run_with_checks":
+        assert isinstance(run.exception(), CheckFailed)
+    elif name in WITH_SQL:
+        assert_matches_sql(run.result().rows, sql_of(PLANS[name]), run.result().data_dir)
     else:
-        assert plan(spark, empty_export).count() == (72 if name == "order_volume_forecast" else 0)
+        assert run.result().rows.num_rows == (72 if name == "order_volume_forecast" else 0)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from orderwake.functions.files import row_id
 from orderwake.operators import slices
-from orderwake.operators.joins import covering_ranges, left_join_skewed, narrow_to
+from orderwake.operators.hot_keys import has_hot_key, left_join_skewed, with_key_totals
+from orderwake.operators.narrowing import covering_ranges, narrow_to
 from orderwake.operators.slices import ROWS_PER_SLICE_SETTING, SLICE, find_cuts, slice_by, slice_large_groups
 from orderwake.session import local_rows
 from tests.comparing import rows, settings
@@ -34,18 +36,14 @@ def test_scan_equals_the_plain_window(skewed, keys, method):
         b=slices.following("position"),
         c=slices.sum_before("value"),
         d=slices.max_before("value"),
-        e=slices.group_min("value"),
-        f=slices.group_max("value"),
     )
     ordered = Window.partitionBy(*keys).orderBy("position")
-    before, whole = ordered.rowsBetween(Window.unboundedPreceding, -1), Window.partitionBy(*keys)
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
     plain = {
         "a": F.lag("position").over(ordered),
         "b": F.lead("position").over(ordered),
         "c": F.zeroifnull(F.sum("value").over(before)),
         "d": F.max("value").over(before),
-        "e": F.min("value").over(whole),
-        "f": F.max("value").over(whole),
     }
     assert rows(scanned) == rows(skewed.withColumns(plain))
 
@@ -55,6 +53,14 @@ def test_a_hot_key_is_cut_into_small_slices(skewed):
     assert sizes.agg(F.max("count")).first()[0] < 1500
 
 
+def test_a_flood_of_identical_rows_is_found_and_cut(spark, skewed, place):
+    skewed.withColumn("position", F.expr("if(key = 0, 0, position)")).write.parquet(place("rows"))
+    flooded = spark.read.parquet(place("rows")).select("key", "position", row_id())
+    sizes = slice_large_groups(flooded, ["key"], ["position"]).rows.groupBy("key", SLICE).count()
+    assert sizes.agg(F.max("count")).first()[0] < 4000
+    assert flooded.where(~has_hot_key(flooded, "key")).where("key = 0").isEmpty()
+
+
 def test_even_keys_are_not_cut(spark):
     assert find_cuts(spark.range(200_000).selectExpr("id div 4 AS key", "id"), ["key"], ["id"]) is None
 
@@ -67,7 +73,12 @@ def test_the_number_of_cuts_is_bounded(spark):
 def test_skewed_join_equals_the_plain_join(spark, skewed):
     left = skewed.withColumn("key", F.expr("if(value = 1, NULL, key)"))
     lookup = spark.range(0, 5000, 2).selectExpr("id AS key", "-id AS found")
-    assert rows(left_join_skewed(left, lookup, "key", ["position"])) == rows(left.join(lookup, "key", "left"))
+    assert rows(left_join_skewed(left, lookup, "key")) == rows(left.join(lookup, "key", "left"))
+
+
+def test_key_totals_equal_the_plain_window(skewed):
+    plain = skewed.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
+    assert rows(with_key_totals(skewed, "key", total=F.sum("value"))) == rows(plain)
 
 
 def test_narrowing_keeps_every_match_and_little_else(spark):
