@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwake.schemas import HISTORY, METRICS, STATE
+from orderwake.schemas import HISTORY, METRICS, STATE, TableSpec
 from orderwake.session import local_rows
 from orderwake.sources.tables import adopt_table, open_table
 
@@ -17,11 +17,13 @@ def create_tables(spark: SparkSession, history: str, state: str, metrics: str) -
 
 def adopt_history(spark: SparkSession, dataset: str, history: str) -> None:
     """Start a history table from existing Parquet data, which is neither moved nor changed."""
+    _check_adoptable(spark, dataset, HISTORY)
     adopt_table(spark, history, HISTORY, dataset)
 
 
 def adopt_state(spark: SparkSession, dataset: str, state: str) -> None:
     """Start a state table from existing Parquet data, which is neither moved nor changed."""
+    _check_adoptable(spark, dataset, STATE)
     adopt_table(spark, state, STATE, dataset)
 
 
@@ -34,3 +36,12 @@ def list_unused_folders(spark: SparkSession, location: str) -> DataFrame:
     """List the folders of a Parquet table that it no longer reads, or does not read yet."""
     folders = open_table(spark, location).unused_folders()
     return local_rows(spark, [(folder,) for folder in folders], {"folder": "string"})
+
+
+def _check_adoptable(spark: SparkSession, dataset: str, spec: TableSpec) -> None:
+    """A column that the files lack, such as one kept in folder names, would silently read as null."""
+    rows = spark.read.parquet(dataset, recursiveFileLookup=True)
+    if missing := spec.columns.items() - set(rows.dtypes):
+        raise ValueError(f"the files at {dataset} lack the columns {sorted(missing)}")
+    if spec.key and not rows.groupBy(*spec.key).count().where("count > 1").isEmpty():
+        raise ValueError(f"{dataset} has several rows for one {', '.join(spec.key)}")

@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.bitsets import bit_of, hole_lengths, word_of
-from orderwake.operators.codec import parse_payload
+from orderwake.functions.messages import bracketed_value
 from orderwake.operators.slices import previous, slice_by
 from orderwake.schemas import EVENT_COLUMNS
 
-_JSON_STRING = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"'
-
 
 def offset_audit(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Per topic and partition: its load, and the gaps between its first and last offset.
@@ -72,21 +70,23 @@ def key_audit(events: DataFrame) -> DataFrame:
 
 
 def schema_drift(messages: DataFrame) -> DataFrame:
-    """The top-level fields and JSON types that senders use, and whether the fixed schema expects them.
-
-    Parsed as text, ``12`` and ``"12"`` look alike. So every JSON string, names included, first
-    gets an ``s`` in front, after which a value's first character tells its type.
-    """
-    marked = F.regexp_replace(F.expr("try_validate_utf8(string(msg_value))"), _JSON_STRING, '"s$1"')
-    fields = parse_payload(messages.withColumn("msg_value", marked), "map<string, string>").selectExpr(
-        "broker_time", "explode(payload) AS (name, value)"
+    """The top-level fields and JSON types that senders use, and whether the fixed schema expects them."""
+    # A variant holds an integer beyond 64 bits as a decimal or a double; only its text tells them apart.
+    objects = messages.withColumn("text", bracketed_value()).selectExpr(
+        "broker_time",
+        "try_parse_json(text) AS parsed",
+        "if(text RLIKE '[0-9]{19}', get(from_json(text, 'array<map<string, string>>'), 0), NULL) AS as_written",
     )
-    kind = """CASE coalesce(left(value, 1), 'n')
-        WHEN 's' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
-        WHEN '[' THEN 'array' WHEN '{' THEN 'object'
-        ELSE if(value RLIKE '^-?[0-9]+$', 'integer', 'decimal')
+    only_value = F.expr("if(variant_get(parsed, '$[1]') IS NULL, variant_get(parsed, '$[0]'), NULL)")
+    each_field = messages.sparkSession.tvf.variant_explode_outer(F.col("payload").outer())
+    fields = objects.withColumn("payload", only_value).lateralJoin(each_field).where("key IS NOT NULL")
+    json_kind = """CASE stored_as
+        WHEN 'STRING' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'VOID' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+        ELSE if(as_written[key] RLIKE '^-?[0-9]+$', 'integer', 'decimal')
     END"""
-    seen = fields.groupBy(F.expr("substring(name, 2) AS field_name"), F.expr(f"{kind} AS json_kind")).agg(
+    typed = fields.withColumn("stored_as", F.expr("substring_index(schema_of_variant(value), '<', 1)"))
+    seen = typed.groupBy(F.expr("key AS field_name"), F.expr(f"{json_kind} AS json_kind")).agg(
         F.expr("count(*) AS messages"),
         F.expr("min(broker_time) AS first_seen"),
         F.expr("max(broker_time) AS last_seen"),

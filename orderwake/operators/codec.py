@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.functions.messages import bracketed_value
 from orderwake.functions.times import parse_event_time
 from orderwake.schemas import EVENT_COLUMNS, HISTORY
 
@@ -18,21 +19,6 @@ _EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _LETTER_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 
 
-def parse_payload(messages: DataFrame, kind: str) -> DataFrame:
-    """Add ``payload``: ``msg_value`` as the struct or map type ``kind``, if it is one JSON object.
-
-    ``from_json`` alone ignores whatever follows the first value and cannot tell ``{}`` from
-    garbage. Read as the only element of an array, the value has to be complete and alone.
-    """
-    text = "string(msg_value)"
-    ends_like_object = rf"endswith({text}, '}}') OR endswith(trim(TRAILING ' \t\r\n' FROM {text}), '}}')"
-    in_array = F.expr(f"if({ends_like_object}, concat('[', try_validate_utf8({text}), ']'), NULL)")
-    parsed = messages.withColumn("_values", F.from_json(in_array, f"array<{kind}>", _STRICT_JSON))
-    # Filters cannot move below a generator, where each would parse the message again.
-    only_value = F.expr("explode_outer(if(size(_values) = 1, _values, NULL))")
-    return parsed.withColumn("payload", only_value).drop("_values")
-
-
 def decode(messages: DataFrame, fields: Mapping[str, str] = EVENT_COLUMNS) -> DataFrame:
     """Add one column per field, and ``is_object``: whether the message is one JSON object.
 
@@ -41,9 +27,11 @@ def decode(messages: DataFrame, fields: Mapping[str, str] = EVENT_COLUMNS) -> Da
     """
     times = [name for name, kind in fields.items() if kind == "timestamp"]
     on_wire = ", ".join(f"{name}: {'string' if name in times else kind}" for name, kind in fields.items())
+    parsed = messages.withColumn("_values", F.from_json(bracketed_value(), f"array<struct<{on_wire}>>", _STRICT_JSON))
+    # Filters cannot move below a generator, where each would parse the message again.
     return (
-        parse_payload(messages, f"struct<{on_wire}>")
-        .selectExpr("* EXCEPT (payload)", "payload.*", "payload IS NOT NULL AS is_object")
+        parsed.selectExpr("* EXCEPT (_values)", "explode_outer(if(size(_values) = 1, _values, NULL)) AS _value")
+        .selectExpr("* EXCEPT (_value)", "_value.*", "_value IS NOT NULL AS is_object")
         .withColumns({name: parse_event_time(name) for name in times})
     )
 

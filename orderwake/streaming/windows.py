@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwake.functions.times import HOUR, MINUTE, duration, shift_time
+from orderwake.functions.times import HOUR, MINUTE, duration, shift_time, utc_day
 from orderwake.operators.codec import decode_fields
 from orderwake.operators.metrics import ALLOWED_LATENESS, WINDOW, user_sessions, window_metrics
 from orderwake.schemas import METRICS, WINDOW_COLUMNS, TableSpec
@@ -60,7 +60,7 @@ def start_status_metrics(
     """The metrics job: events and amounts per window and status, of valid and invalid messages."""
     events = decode_fields(subscription.messages(spark), "event_time", "status", "amount")
     closed = _closed_windows(events, lambda rows: window_metrics(rows, size), lateness, size)
-    return _append(subscription, closed, output, METRICS)
+    return _append(subscription, _gathered_by_day(closed), output, METRICS)
 
 
 def start_sliding_metrics(
@@ -74,7 +74,8 @@ def start_sliding_metrics(
     """Events and amounts per status over a trailing window that is refreshed every ``slide``."""
     events = decode_fields(subscription.messages(spark), "event_time", "status", "amount")
     closed = _closed_windows(events, lambda rows: window_metrics(rows, size, slide), lateness, slide)
-    return _append(subscription, closed.withColumnRenamed("order_count", "event_count"), output, SLIDING_METRICS)
+    renamed = closed.withColumnRenamed("order_count", "event_count")
+    return _append(subscription, _gathered_by_day(renamed), output, SLIDING_METRICS)
 
 
 def start_user_sessions(
@@ -106,6 +107,11 @@ def _closed_windows(
     return windows.withColumns({name: shift_time(name, -ahead) for name, kind in windows.dtypes if kind == "timestamp"})
 
 
+def _gathered_by_day(metrics: DataFrame) -> DataFrame:
+    """A day has only a few hundred windows, too few for every state partition to write a file."""
+    return metrics.repartition(utc_day("window_start"))
+
+
 def _append(subscription: Subscription, windows: DataFrame, output: str, spec: TableSpec) -> StreamingQuery:
     table = open_table(windows.sparkSession, output, spec)
 

@@ -127,7 +127,9 @@ def test_drift_tells_json_types_apart(spark):
         '"a\\"b\\\\"': "string",
         json.dumps("\\" * 100_000): "string",
         "-12": "integer",
+        "1" * 20: "integer",
         "1" * 45: "integer",
+        "1" * 20 + ".0": "decimal",
         "1.0": "decimal",
         "1e3": "decimal",
         "false": "boolean",

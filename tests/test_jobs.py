@@ -11,6 +11,7 @@ from orderwake.jobs.history import archive_history, publish_history, sample_orde
 from orderwake.jobs.metrics import backfill_metrics, restate_late_events
 from orderwake.jobs.rejects import redrive_letters, split_topic
 from orderwake.jobs.state import rebuild_state, repair_state
+from orderwake.jobs.tables import adopt_history, adopt_state
 from orderwake.operators.events import latest_events, valid_events
 from orderwake.operators.lateness import as_streamed, streamed_and_full_metrics
 from orderwake.operators.metrics import window_metrics
@@ -110,6 +111,17 @@ def test_a_sample_takes_whole_orders_and_about_the_asked_share(spark, exports):
     assert footprints == [(order, history_rows.get(order, 0), order in live) for order, _, _ in footprints]
 
 
+def test_only_complete_data_with_distinct_keys_is_adopted(spark, box):
+    box.history().write.parquet(box.at("by-op"), partitionBy="op")
+    with pytest.raises(ValueError, match="lack the columns"):
+        adopt_history(spark, box.at("by-op"), box.at("adopted"))
+    box.state().union(box.state()).write.parquet(box.at("twice"))
+    with pytest.raises(ValueError, match="several rows"):
+        adopt_state(spark, box.at("twice"), box.at("adopted"))
+    adopt_state(spark, box.path("orders_current"), box.at("adopted"))
+    assert rows(box.read("adopted")) == rows(box.state())
+
+
 def test_maintenance_reports_the_stored_files(spark, place):
     table = open_table(spark, place("history"), HISTORY)
     for number in range(3):
