@@ -7,7 +7,7 @@ import inspect
 import logging
 import typing
 from collections.abc import Callable, Mapping, Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -54,6 +54,7 @@ COMMANDS: dict[str, Callable] = {
     "publish-history": history.publish_history,
     "version-history": history.version_history,
     "sketch-history": history.sketch_history,
+    "estimate-span": history.estimate_span,
     "sample-orders": history.sample_orders,
     "stream-capture": appends.start_capture,
     "stream-dead-letters": appends.start_dead_letters,
@@ -121,7 +122,8 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif kind == Mapping[str, str]:
             command.add_argument(flag, type=pair, nargs="+", required=True, metavar="NAME=LOCATION")
         else:
-            parse = {int: int, float: float, datetime: instant, timedelta: span}.get(kind, str)
+            parsers = {int: int, float: float, date: date.fromisoformat, datetime: instant, timedelta: span}
+            parse = parsers.get(kind, str)
             if parameter.default is parameter.empty:
                 command.add_argument(flag, type=parse, required=True)
             else:

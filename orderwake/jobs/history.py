@@ -1,8 +1,8 @@
-"""Jobs that derive a table or a topic from the history, which they leave as it is unless stated."""
+"""Batch jobs that extend the history, or derive a table or a topic from it."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from orderwake.functions.files import ROW_ID
 from orderwake.operators.codec import decode, encode, with_ingest_time
 from orderwake.operators.events import valid_events
 from orderwake.operators.history import in_order_sample, latest_first_copies, order_footprints, without_copies
-from orderwake.operators.sketches import daily_estimates, daily_sketches
+from orderwake.operators.sketches import daily_estimates, daily_sketches, span_estimate
 from orderwake.operators.versions import VERSIONS, build_versions, visible_versions
 from orderwake.schemas import EVENT_COLUMNS, HISTORY, STATE
 from orderwake.session import cached
@@ -65,6 +65,11 @@ def sketch_history(spark: SparkSession, history: str, output: str) -> DataFrame:
     return daily_estimates(store(daily_sketches(read_table(spark, history)), output))
 
 
+def estimate_span(spark: SparkSession, sketches: str, first_day: date, last_day: date) -> DataFrame:
+    """Estimate the distinct orders and users of a span of days from the stored sketches alone."""
+    return span_estimate(read_table(spark, sketches), first_day, last_day)
+
+
 def sample_orders(
     spark: SparkSession, history: str, state: str, sampled_history: str, sampled_state: str, share: float = 0.1
 ) -> DataFrame:

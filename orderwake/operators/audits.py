@@ -71,26 +71,35 @@ def key_audit(events: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that senders use, and whether the fixed schema expects them."""
-    # A variant holds an integer beyond 64 bits as a decimal or a double; only its text tells them apart.
-    objects = messages.withColumn("text", bracketed_value()).selectExpr(
-        "broker_time",
-        "try_parse_json(text) AS parsed",
-        "if(text RLIKE '[0-9]{19}', get(from_json(text, 'array<map<string, string>>'), 0), NULL) AS as_written",
-    )
     only_value = F.expr("if(variant_get(parsed, '$[1]') IS NULL, variant_get(parsed, '$[0]'), NULL)")
-    each_field = messages.sparkSession.tvf.variant_explode_outer(F.col("payload").outer())
-    fields = objects.withColumn("payload", only_value).lateralJoin(each_field).where("key IS NOT NULL")
-    json_kind = """CASE stored_as
-        WHEN 'STRING' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'BOOLEAN' THEN 'boolean'
-        WHEN 'VOID' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
-        ELSE if(as_written[key] RLIKE '^-?[0-9]+$', 'integer', 'decimal')
-    END"""
-    typed = fields.withColumn("stored_as", F.expr("substring_index(schema_of_variant(value), '<', 1)"))
-    seen = typed.groupBy(F.expr("key AS field_name"), F.expr(f"{json_kind} AS json_kind")).agg(
+    fields = (
+        messages.select("broker_time", bracketed_value().alias("text"))
+        .withColumn("parsed", F.try_parse_json("text"))
+        .withColumn("payload", only_value)
+        .lateralJoin(messages.sparkSession.tvf.variant_explode_outer(F.col("payload").outer()))
+        .withColumn("stored_as", F.schema_of_variant("value"))
+    )
+    # A variant holds an integer beyond 64 bits as a DECIMAL or DOUBLE, so for those the text is kept.
+    is_huge = "startswith(stored_as, 'D') AND abs(double(value)) > 9e18"
+    stored = fields.groupBy("key", "stored_as", F.expr(f"if({is_huge}, text, NULL) AS text")).agg(
         F.expr("count(*) AS messages"),
         F.expr("min(broker_time) AS first_seen"),
         F.expr("max(broker_time) AS last_seen"),
     )
+    json_kind = """CASE substring_index(stored_as, '<', 1)
+        WHEN 'STRING' THEN 'string' WHEN 'BIGINT' THEN 'integer' WHEN 'BOOLEAN' THEN 'boolean'
+        WHEN 'VOID' THEN 'null' WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object'
+        ELSE if(from_json(text, 'array<map<string, string>>')[0][key] RLIKE '^-?[0-9]+$', 'integer', 'decimal')
+    END"""
+    seen = (
+        stored.where("key IS NOT NULL")
+        .groupBy(F.expr("key AS field_name"), F.expr(f"{json_kind} AS json_kind"))
+        .agg(
+            F.expr("sum(messages) AS messages"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(last_seen) AS last_seen"),
+        )
+    )
     declared = " OR ".join(
         f"(field_name = '{name}' AND json_kind IN ('null', '{'integer' if kind == 'bigint' else 'string'}'))"
         for name, kind in EVENT_COLUMNS.items()

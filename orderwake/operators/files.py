@@ -26,6 +26,7 @@ def compaction_groups(files: DataFrame, target_bytes: int) -> DataFrame:
     placed = slice_large_groups(small, ["table_name"], ["committed_at", "file_path"]).scan(
         bytes_before=sum_before("file_size_in_bytes")
     )
+    # A group is one rewrite task's worth of files, so it is small by construction.
     group = Window.partitionBy("table_name", "group_no")
     grouped = placed.selectExpr("*", f"bytes_before div {target_bytes} AS group_no").select(
         "file_path",

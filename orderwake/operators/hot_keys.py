@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwake.operators.slices import rows_per_slice
+from orderwake.operators.slices import MIN_DRAWS, rows_per_slice
 
 # At most this many keys count as hot, which bounds the broadcast. Any other key then has less
 # than about one row in this many, a load that a shuffle can take.
 MAX_HOT_KEYS = 4_096
 
-_MIN_DRAWS = 3
-
 
 def has_hot_key(rows: DataFrame, key: str) -> Column | None:
     """A condition on ``key`` that picks the hot keys, null included; None if there are none.
@@ -25,7 +23,7 @@ def has_hot_key(rows: DataFrame, key: str) -> Column | None:
     """
     digest = f"xxhash64(cast({key} AS {dict(rows.dtypes)[key]}))"
     draws = rows.selectExpr(f"{digest} AS digest").sample(1 / rows_per_slice(rows), seed=0).groupBy("digest").count()
-    hottest = draws.where(f"count >= {_MIN_DRAWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+    hottest = draws.where(f"count >= {MIN_DRAWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
     return F.expr(f"{digest} IN ({', '.join(str(row.digest) for row in hottest)})") if hottest else None
 
 

@@ -21,7 +21,10 @@ SLICE = "_slice"
 
 # Session setting for the mean number of rows in a slice.
 ROWS_PER_SLICE_SETTING = "spark.orderwake.rowsPerSlice"
-DEFAULT_ROWS_PER_SLICE = 50_000
+DEFAULT_ROWS_PER_SLICE = 20_000
+
+# One row per slice is drawn, and a group counts as large if it is drawn this often.
+MIN_DRAWS = 3
 
 # Cuts are sent to every executor, so there are never more than this. Slices grow instead.
 MAX_CUTS = 16_383
@@ -113,11 +116,11 @@ class Slices:
 class Cuts(NamedTuple):
     """Where to cut the large groups, and a condition that holds for all their rows.
 
-    ``positions`` is a constant, sorted array of ``count`` structs of the key and order columns.
+    ``positions`` is a constant, sorted array of ``size`` structs of the key and order columns.
     """
 
     positions: Column
-    count: int
+    size: int
     is_large_group: Column
 
 
@@ -159,7 +162,7 @@ def _cuts_passed(cuts: Cuts, keys: Sequence[str], order: Sequence[str]) -> Colum
             is_passed = F.when(cut != own, cut < own).otherwise(is_passed)
         return F.when(is_passed, probe).otherwise(passed)
 
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(cuts.count.bit_length())))
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(cuts.size.bit_length())))
     passed = F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance)
     return F.zeroifnull(F.when(cuts.is_large_group, passed))
 
@@ -168,8 +171,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     """Pick at most ``MAX_CUTS`` evenly scattered rows of the large groups; None if there are none.
 
     Rows are drawn by their hash, a filter that Spark pushes below any aggregation that produced
-    them. A group is large if it is drawn more than once. Cuts only balance the work: any choice
-    of them gives the same results.
+    them. Cuts only balance the work: any choice of them gives the same results. They come back
+    as a constant, so that every task and every retry cuts in the same places.
     """
     columns = [*keys, *order]
     draw = f"shiftrightunsigned(xxhash64({', '.join(columns)}), 1)"
@@ -179,7 +182,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         drawn.orderBy(F.expr(draw))
         .limit(MAX_CUTS)
         .withColumn("_draws", F.count("*").over(Window.partitionBy(*keys)))
-        .where("_draws > 1")
+        .where(f"_draws >= {MIN_DRAWS}")
         .agg(
             F.count("*"),
             F.to_json(F.collect_list(F.struct(*columns)), _EXACT_JSON),

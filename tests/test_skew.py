@@ -67,7 +67,7 @@ def test_even_keys_are_not_cut(spark):
 
 def test_the_number_of_cuts_is_bounded(spark):
     with settings(spark, {ROWS_PER_SLICE_SETTING: "1"}):
-        assert find_cuts(spark.range(100_000), [], ["id"]).count == slices.MAX_CUTS
+        assert find_cuts(spark.range(100_000), [], ["id"]).size == slices.MAX_CUTS
 
 
 def test_skewed_join_equals_the_plain_join(spark, skewed):
