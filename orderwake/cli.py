@@ -76,6 +76,7 @@ _STARTING_AT_LATEST = (windows.start_status_metrics, appends.start_landing)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in a new session, with the jobs' reports going to the log."""
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s %(message)s")
     logging.getLogger("orderwake").setLevel(logging.INFO)
@@ -83,6 +84,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand per entry of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="orderwake", description="Change-data-capture for order events.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.schemas import HISTORY, METRICS, STATE, TableSpec
 from orderwake.session import local_rows
-from orderwake.sources.tables import adopt_table, open_table
+from orderwake.sources.tables import adopt_table, open_parquet_table, open_table
 
 
 def create_tables(spark: SparkSession, history: str, state: str, metrics: str) -> None:
@@ -34,7 +34,7 @@ def list_files(spark: SparkSession, location: str) -> DataFrame:
 
 def list_unused_folders(spark: SparkSession, location: str) -> DataFrame:
     """List the folders of a Parquet table that it no longer reads, or does not read yet."""
-    folders = open_table(spark, location).unused_folders()
+    folders = open_parquet_table(spark, location).unused_folders()
     return local_rows(spark, [(folder,) for folder in folders], {"folder": "string"})
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderwake.functions.events import DELETE
 from orderwake.operators.events import timed_events
+from orderwake.operators.hot_keys import with_key_totals
 from orderwake.operators.lifecycle import event_steps
 from orderwake.operators.slices import sum_before
 from orderwake.session import checkpointed, local_rows
@@ -86,8 +87,8 @@ def _solve_directly(moves: list[tuple[str, str, int]]) -> list[tuple]:
 
 def _solve_iteratively(moves: DataFrame) -> DataFrame:
     """Each pass finds the chance of ending after exactly one more step; the passes are added up."""
-    leaving = moves.groupBy("source").agg(F.expr("sum(count) AS leaving"))
-    steps = checkpointed(moves.join(leaving, "source").selectExpr("source", "target", "count / leaving AS share"))
+    counted = with_key_totals(moves, "source", leaving=F.sum("count"))
+    steps = checkpointed(counted.selectExpr("source", "target", "count / leaving AS share"))
     sums = [F.expr(f"sum({name}) AS {name}") for name in _CHANCES]
     direct = steps.where(f"target IN {ENDINGS}").selectExpr(
         "source", *(f"if(target = '{ending}', share, 0) AS p_{ending}" for ending in ENDINGS)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.operators.hot_keys import with_key_totals
 from orderwake.operators.slices import slice_large_groups, sum_before
 
 
@@ -26,17 +27,14 @@ def compaction_groups(files: DataFrame, target_bytes: int) -> DataFrame:
     placed = slice_large_groups(small, ["table_name"], ["committed_at", "file_path"]).scan(
         bytes_before=sum_before("file_size_in_bytes")
     )
-    # A group is one rewrite task's worth of files, so it is small by construction.
-    group = Window.partitionBy("table_name", "group_no")
-    grouped = placed.selectExpr("*", f"bytes_before div {target_bytes} AS group_no").select(
-        "file_path",
-        "table_name",
-        "group_no",
-        F.count("*").over(group).alias("group_files"),
-        F.sum("record_count").over(group).alias("group_rows"),
-        F.sum("file_size_in_bytes").over(group).alias("group_bytes"),
+    grouped = with_key_totals(
+        placed.selectExpr("*", f"struct(table_name, bytes_before div {target_bytes} AS group_no) AS rewrite"),
+        "rewrite",
+        group_files=F.count("*"),
+        group_rows=F.sum("record_count"),
+        group_bytes=F.sum("file_size_in_bytes"),
     )
-    return grouped.where("group_files > 1")
+    return grouped.where("group_files > 1").select("file_path", "rewrite.*", "group_files", "group_rows", "group_bytes")
 
 
 def orders_within_bounds(files: DataFrame, orders: DataFrame) -> DataFrame:

@@ -91,12 +91,14 @@ def hourly_anomalies(history: DataFrame, tolerance: float = 5.0) -> DataFrame:
         .groupBy(floor_time("event_time", HOUR).alias("hour_start"), "status")
         .count()
     )
-    peers = Window.partitionBy("status", utc_hour_of_day("hour_start"))
+    peers = Window.partitionBy("status", "hour_of_day")
     deviation = F.expr("abs(event_count - baseline)")
     return (
         grid.join(counts, ["hour_start", "status"], "left")
         .selectExpr("hour_start", "status", "coalesce(count, 0) AS event_count")
+        .withColumn("hour_of_day", utc_hour_of_day("hour_start"))
         .withColumn("baseline", F.median("event_count").over(peers))
         .withColumn("spread", F.median(deviation).over(peers))
         .withColumn("is_anomaly", deviation > F.expr("greatest(spread, 1)") * tolerance)
+        .drop("hour_of_day")
     )

@@ -36,9 +36,11 @@ class Export:
         return f"{self._data_dir}/{table}.parquet"
 
     def table(self, name: str) -> DataFrame:
+        """One of ``EXPORTED_TABLES``, read with its fixed schema."""
         return self.spark.read.schema(ddl(EXPORTED_TABLES[name])).parquet(self.path(name))
 
     def messages(self) -> DataFrame:
+        """The order topic, spread over enough tasks to be decoded."""
         return open_topic(self.spark, self.path("orders_raw")).read()
 
     def dead_letters(self) -> DataFrame:
@@ -70,6 +72,7 @@ class Sandbox(Export):
         return f"{self._folder}/{name}"
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table that this run has stored."""
         return read_table(self.spark, self.at(name))
 
     @cached_property

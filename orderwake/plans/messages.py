@@ -61,7 +61,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load and missing offsets of every partition of the order and dead-letter topics."""
     export = Export(spark, data_dir)
-    return offset_audit({"orders_raw": export.messages(), "orders_dlq": export.dead_letters()})
+    return offset_audit({name: export.table(name) for name in ("orders_raw", "orders_dlq")})
 
 
 def topic_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,10 @@ def compaction_statement(name: str, target_bytes: int) -> str:
 
 
 class CatalogTable:
-    """A catalog table. Appends are tagged with their batch, so that a retry adds nothing."""
+    """A catalog table. Its methods mean the same as those of ``parquet_tables``, which describes them.
+
+    Appends are tagged with their batch in the snapshot, so that a retry adds nothing.
+    """
 
     def __init__(self, spark: SparkSession, name: str, key: Sequence[str] = ()):
         self.spark = spark

@@ -14,7 +14,7 @@ from dataclasses import replace
 from functools import cache
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from orderwake.functions.files import row_id
@@ -68,14 +68,15 @@ class ParquetTable:
         return self._scan_for(keys, latest.folders).select(*latest.columns)
 
     def holds(self, batch: Batch | None) -> bool:
+        """Whether an earlier attempt has already stored this micro-batch."""
         return self._commits.latest().holds(batch)
 
     def notes(self) -> dict[str, int]:
+        """The numbers that writers have saved together with their rows."""
         return self._commits.latest().notes
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, int] | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, int] | None = None) -> None:
+        """Add rows, and set ``notes`` in the same atomic step. Columns that the table lacks are ignored."""
         if not self.holds(batch):
             added = self._write(self._conform(rows))
             self._commit(lambda latest: latest.folders + added, batch, notes)
@@ -152,6 +153,7 @@ class ParquetTable:
         return self._write(packed.sortWithinPartitions(sort_by) if sort_by else packed)
 
     def _uris(self, folders: Sequence[str]) -> list[str]:
+        """Folders are listed relative to the table, except an adopted dataset, which has a full URI."""
         return [folder if ":" in folder else f"{self._root.uri}/{folder}" for folder in folders]
 
     def _usage(self, folders: Sequence[str]) -> Usage:
@@ -218,7 +220,7 @@ class ParquetTable:
 
 
 class DailyTable(ParquetTable):
-    """A table partitioned by the UTC day of a timestamp column. Filter on ``day`` to prune."""
+    """A table partitioned by the UTC day of a timestamp column."""
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows`` and leave the others alone."""
@@ -227,7 +229,7 @@ class DailyTable(ParquetTable):
         self._commit(lambda latest: [f for f in latest.folders if _day_of(f) not in days] + added)
 
     def read_with_day(self) -> DataFrame:
-        """Like ``read``, with the partition column ``day``."""
+        """Like ``read``, with the partition column ``day``. A filter on it skips the other days' files."""
         return self._scan(self._commits.latest().folders, {"day": "date"}).drop("rows")
 
     def folders_to_compact(self, target_bytes: int) -> list[str]:
@@ -260,9 +262,7 @@ class KeyedTable(ParquetTable):
 
     _CHANGE_COLUMNS = {"_upsert_no": "bigint", "_deleted": "boolean"}
 
-    def append(
-        self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, int] | None = None
-    ) -> None:
+    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, int] | None = None) -> None:
         raise TypeError(f"{self._root.uri} keeps one row per key; use upsert")
 
     def upsert(self, rows: DataFrame, batch: Batch | None = None, delete: Column | None = None) -> None:
@@ -319,10 +319,9 @@ class KeyedTable(ParquetTable):
         return untouched.unionByName(changed)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        key = self._commits.latest().key
-        values = [name for name in versions.columns if name not in key]
-        newest = [F.expr(f"max_by(`{name}`, coalesce(_upsert_no, 0)) AS `{name}`") for name in values]
-        return versions.groupBy(*key).agg(*newest)
+        """The last version of each key. A key has at most one per folder, so none can be hot."""
+        in_turn = Window.partitionBy(*self._commits.latest().key).orderBy("_upsert_no")
+        return versions.withColumn("_next", F.lead("_upsert_no").over(in_turn)).where("_next IS NULL").drop("_next")
 
     def _live(self, newest: DataFrame) -> DataFrame:
         return newest.where("_deleted IS NOT TRUE").select(*self._commits.latest().columns)

@@ -20,6 +20,13 @@ def open_table(spark: SparkSession, location: str, spec: TableSpec | None = None
     if location.startswith(CATALOG_PREFIX):
         name = location.removeprefix(CATALOG_PREFIX)
         return CatalogTable.create(spark, name, spec) if spec else CatalogTable(spark, name)
+    return open_parquet_table(spark, location, spec)
+
+
+def open_parquet_table(spark: SparkSession, location: str, spec: TableSpec | None = None) -> ParquetTable:
+    """Like ``open_table``, for jobs that rely on notes or on a record of which batches were upserted."""
+    if location.startswith(CATALOG_PREFIX):
+        raise ValueError(f"this job needs a table in a folder, not {location}")
     root = Location(spark, location)
     commits = Commits(root)
     if commits.latest() is None:

@@ -30,14 +30,17 @@ class FolderTopic:
         self._folder = Location(spark, path)
 
     def check_exists(self) -> None:
+        """Raise if the topic is missing."""
         if not self._folder.exists():
             raise FileNotFoundError(f"no topic at {self._folder.uri}")
 
     def create(self) -> FolderTopic:
+        """Make the topic's folder if it is absent."""
         self._folder.make_folder()
         return self
 
     def read(self) -> DataFrame:
+        """All messages that the topic holds now, as a batch."""
         reader = self.spark.read.schema(ddl(MESSAGE_COLUMNS))
         return self._spread(reader.parquet(self._folder.uri, recursiveFileLookup=True))
 
@@ -105,9 +108,11 @@ class KafkaTopic:
         return self
 
     def read(self) -> DataFrame:
+        """All messages that the topic holds now, as a batch."""
         return from_kafka(self.spark.read.load(format="kafka", **self.read_options("earliest", {})))
 
     def stream(self, start: str, progress: str, options: Mapping[str, str]) -> DataFrame:
+        """Stream the topic. Spark itself applies ``start`` only when it finds no saved offsets."""
         return from_kafka(self.spark.readStream.load(format="kafka", **self.read_options(start, options)))
 
     def send(self, messages: DataFrame, batch: Batch | None = None) -> None:
@@ -125,6 +130,7 @@ Topic = FolderTopic | KafkaTopic
 
 
 def open_topic(spark: SparkSession, location: str) -> Topic:
+    """The topic at a location. Nothing is contacted or created yet."""
     if not location.startswith(KAFKA_PREFIX):
         return FolderTopic(spark, location)
     servers, _, name = location.removeprefix(KAFKA_PREFIX).partition("/")

@@ -79,6 +79,7 @@ class IngestJob:
         self.reports = open_table(spark, reports, BATCH_REPORTS) if reports else None
 
     def start(self, subscription: Subscription) -> StreamingQuery:
+        """Start reading, from the saved progress if there is any."""
         events = with_ingest_time(decode(subscription.messages(self.spark)))
         return subscription.run(events.selectExpr(*HISTORY.columns, "broker_time"), self.store)
 

@@ -21,7 +21,7 @@ from orderwake.operators.versions import VERSIONS, changed_versions, merge_insta
 from orderwake.schemas import EVENT_COLUMNS, WINDOW_COLUMNS, TableSpec
 from orderwake.session import cached
 from orderwake.sources.commits import Batch
-from orderwake.sources.tables import open_table
+from orderwake.sources.tables import open_parquet_table, open_table
 from orderwake.streaming.subscription import Subscription
 
 LATEST_EVENTS = TableSpec(EVENT_COLUMNS, key=("order_id",))
@@ -70,7 +70,7 @@ def start_status_totals(spark: SparkSession, subscription: Subscription, output:
 
     Each order's latest event is kept at ``memory``, which tells the status that it leaves.
     """
-    totals = open_table(spark, output, STATUS_TOTALS)
+    totals = open_parquet_table(spark, output, STATUS_TOTALS)
     latest = open_table(spark, memory, LATEST_EVENTS)
 
     def store(messages: DataFrame, batch: Batch) -> None:
@@ -90,7 +90,7 @@ def start_order_metrics(spark: SparkSession, subscription: Subscription, output:
 
     The orders counted in each window, and their greatest amounts there, are kept at ``memory``.
     """
-    metrics = open_table(spark, output, ORDER_METRICS)
+    metrics = open_parquet_table(spark, output, ORDER_METRICS)
     counted = open_table(spark, memory, ORDER_WINDOWS)
 
     def store(arrivals: DataFrame, batch: Batch) -> None:
@@ -112,7 +112,7 @@ def start_payment_deadlines(
     its own orders and those whose deadline the clock has just passed.
     """
     outcomes = open_table(spark, output, PAYMENT_OUTCOMES)
-    signals = open_table(spark, memory, PAYMENT_SIGNALS)
+    signals = open_parquet_table(spark, memory, PAYMENT_SIGNALS)
 
     def store(events: DataFrame, batch: Batch) -> None:
         with cached(events):
@@ -123,6 +123,7 @@ def start_payment_deadlines(
             clock = signals.notes().get("clock", newest)
             signals.append(arrived.distinct(), batch, {"previous_clock": clock, "clock": max(clock, newest)})
 
+            # Read back rather than reused, so that a retry sees the clocks of the first attempt.
             clocks = signals.notes()
             since, until = clocks["previous_clock"] - micros(deadline), clocks["clock"] - micros(deadline)
             just_due = f"event_time >= timestamp_micros({since}) AND event_time < timestamp_micros({until})"

@@ -13,6 +13,7 @@ from orderwake.sources.tables import open_table, read_table
 from orderwake.sources.topics import from_kafka, open_topic, to_kafka
 from orderwake.streaming.appends import start_landing
 from orderwake.streaming.subscription import Subscription
+from orderwake.streaming.upserts import start_order_metrics
 from tests.building import event, frame, send
 from tests.comparing import rows
 
@@ -34,7 +35,9 @@ def test_the_start_position_applies_to_the_first_start_only(spark, topic, subscr
     assert rows(read_table(spark, place("landing")), "event_id") == [(event_id,) for event_id in expected]
 
 
-def test_bad_locations_and_positions_are_refused(spark):
+def test_bad_locations_and_positions_are_refused(spark, subscription, place):
+    with pytest.raises(ValueError, match="needs a table in a folder"):
+        start_order_metrics(spark, subscription, "catalog:lake.shop.metrics", place("memory"))
     with pytest.raises(ValueError, match="start must be"):
         Subscription("topic", "progress", start="middle")
     with pytest.raises(ValueError, match="expected kafka://"):
