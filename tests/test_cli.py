@@ -7,7 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from orderwake.cli import COMMANDS, build_parser, execute
-from tests.building import event, send
+from tests.building import event, frame, send
 from tests.comparing import rows
 
 
@@ -45,6 +45,16 @@ def test_from_empty_tables_to_a_saved_result(spark, topic, place, capsys):
     assert rows(spark.read.parquet(place("out")), "order_id", "last_event_id") == [(1, "b")]
 
 
+def test_a_span_of_days_is_estimated_from_stored_sketches(spark, place):
+    events = [event(order_id=order_id, second=86_400 * day) for order_id, day in ((1, 0), (1, 1), (2, 1), (3, 2))]
+    frame(spark, events).write.parquet(place("plain"))
+    execute(spark, parse("adopt-history", dataset=place("plain"), history=place("history")))
+    execute(spark, parse("sketch-history", history=place("history"), output=place("sketches")))
+    days = {"first_day": "2025-03-17", "last_day": "2025-03-18"}
+    execute(spark, parse("estimate-span", sketches=place("sketches"), **days, save_to=place("out")))
+    assert rows(spark.read.parquet(place("out"))) == [(3, 2, 1)]
+
+
 def test_plans_run_by_name(spark, exports, capsys):
     execute(spark, parse("plan", name="table_file_stats", data_dir=exports / "sf0.001"))
     assert "orders_current" in capsys.readouterr().out

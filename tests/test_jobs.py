@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 import pytest
+from pyspark.errors import ArithmeticException
 
 from orderwake.jobs.daily import maintain_tables
 from orderwake.jobs.history import archive_history, publish_history, sample_orders
@@ -67,6 +68,11 @@ def test_a_backfill_replaces_only_the_days_it_computes(spark, box):
         assert rows(stored) == rows(window_metrics(box.history()).unionByName(other_day))
 
 
+def test_a_total_beyond_64_bits_is_an_error(spark):
+    with pytest.raises(ArithmeticException):
+        window_metrics(frame(spark, [event(amount=2**62)] * 2)).collect()
+
+
 def test_restating_makes_the_table_a_full_recount_however_often_it_runs(spark, box):
     table = open_table(spark, box.at("metrics"), METRICS)
     table.append(as_streamed(streamed_and_full_metrics(box.history())))

@@ -113,6 +113,20 @@ def test_upserts_replace_delete_and_restore_rows(spark, place):
     assert rows(table.files(), "record_count") == [(5,)]
 
 
+def test_an_upsert_fails_if_another_one_overtakes_it(spark, place):
+    table, other_job = open_table(spark, place("t"), KEYED), open_table(spark, place("t"), KEYED)
+    write = table._write
+
+    def write_slowly(*arguments):
+        other_job.upsert(pairs(spark, (1, "quick")))
+        return write(*arguments)
+
+    table._write = write_slowly
+    with pytest.raises(WriteConflict):
+        table.upsert(pairs(spark, (1, "slow")))
+    assert rows(table.read()) == [(1, "quick")]
+
+
 def test_few_changes_are_merged_without_rewriting_a_large_base(spark, place):
     table = open_table(spark, place("t"), KEYED)
     table.overwrite(noise(spark, 20_000))
