@@ -84,11 +84,14 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> bool:
+        return self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> bool:
         """Make the file appear with its whole content. False if it already exists."""
         folder, _, _ = self.uri.rpartition("/")
         draft = Location(self.spark, f"{folder}/.draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft._path, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         return draft.move_to(self)
 
     def remember(self, first_value: Callable[[], str]) -> str:
