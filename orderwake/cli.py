@@ -125,7 +125,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=pair, nargs="+", required=True, metavar="NAME=LOCATION")
         else:
             parsers = {int: int, float: float, date: date.fromisoformat, datetime: instant, timedelta: span}
-            parse = parsers.get(kind, str)
+            parse = next((parser for plain, parser in parsers.items() if kind in (plain, plain | None)), str)
             if parameter.default is parameter.empty:
                 command.add_argument(flag, type=parse, required=True)
             else:

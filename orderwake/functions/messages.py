@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+END_FIELD = "_end"
+
+
+def end_mark() -> Column:
+    """A number that a message cannot be expected to hold, because it is the message's own hash."""
+    return F.xxhash64("msg_value")
+
 
 def bracketed_value() -> Column:
-    """``msg_value`` as text in square brackets; null unless it is UTF-8 and ends like an object.
+    """A JSON array of ``msg_value`` and an object with its ``end_mark``; null unless the value is UTF-8.
 
     Spark's JSON parsers ignore whatever follows the first value, and ``from_json`` cannot tell
-    ``{}`` from garbage. Read as the only element of an array, a value has to be whole and alone.
+    ``{}`` from garbage. A value is whole and alone exactly if the mark is read as the second element.
     """
-    text = "string(msg_value)"
-    ends_like_object = rf"endswith({text}, '}}') OR endswith(trim(TRAILING ' \t\r\n' FROM {text}), '}}')"
-    return F.expr(f"if({ends_like_object}, concat('[', try_validate_utf8({text}), ']'), NULL)")
+    text = F.try_validate_utf8(F.col("msg_value").cast("string"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{END_FIELD}":'), end_mark().cast("string"), F.lit("}]"))

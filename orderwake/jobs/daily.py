@@ -35,9 +35,11 @@ def load_and_check(
 ) -> DataFrame:
     """Run the main job and the metrics job over what has arrived, and count the rows of each output.
 
-    Nothing is created if the source is missing, and the run fails if it leaves the state empty.
+    No table is created if the source is missing, or if the dead-letter topic is and cannot be made.
+    The run fails if it leaves the state empty.
     """
     open_topic(spark, subscription.source).check_exists()
+    open_topic(spark, dead_letters).create()
 
     def own_progress(job: str) -> Subscription:
         return replace(subscription, progress=f"{subscription.progress}/{job}", interval=None)
@@ -71,7 +73,7 @@ def maintain_tables(
 
 
 def _compact(table: Table, name: str, target_bytes: int) -> DataFrame:
-    files_before = table.files().count()
+    files_before = table.file_count()
     table.compact(target_bytes)
     labels = F.lit(name).alias("table_name"), F.lit(files_before).cast("bigint").alias("files_before")
     return file_totals(table.files()).select(*labels, "*")

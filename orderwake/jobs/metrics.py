@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.times import utc_day
+from orderwake.operators.codec import decode
 from orderwake.operators.lateness import streamed_and_full_metrics
 from orderwake.operators.metrics import window_metrics
-from orderwake.schemas import METRICS
+from orderwake.schemas import HISTORY, METRICS
 from orderwake.session import checkpointed
 from orderwake.sources.tables import Table, open_table, read_table
+from orderwake.sources.topics import open_topic
 
 
 def backfill_metrics(spark: SparkSession, history: str, metrics: str) -> DataFrame:
@@ -20,21 +22,35 @@ def backfill_metrics(spark: SparkSession, history: str, metrics: str) -> DataFra
     return table.read()
 
 
-def restate_late_events(spark: SparkSession, history: str, metrics: str) -> DataFrame:
-    """Correct the windows that had closed before some of their events came; return the corrections."""
-    figures = checkpointed(streamed_and_full_metrics(read_table(spark, history)))
-    return apply_corrections(open_table(spark, metrics, METRICS), figures)
+def restate_late_events(spark: SparkSession, history: str, metrics: str, dead_letters: str | None = None) -> DataFrame:
+    """Correct the windows that had closed before some of their events came; return the corrections.
+
+    The metrics count invalid messages too. So pass the landing table as ``history``, or the main job's
+    history together with its ``dead_letters``. Run this after the metrics job has caught up.
+    """
+    events = read_table(spark, history).select(*HISTORY.columns)
+    if dead_letters:
+        rejects = decode(open_topic(spark, dead_letters).read(), HISTORY.columns)
+        events = events.unionByName(rejects.select(*HISTORY.columns))
+    return apply_corrections(open_table(spark, metrics, METRICS), checkpointed(streamed_and_full_metrics(events)))
 
 
 def apply_corrections(metrics: Table, figures: DataFrame) -> DataFrame:
     """Upsert the full count of each window that the stream undercounted, and return those windows.
 
-    Corrections are totals and not increments, so applying them twice changes nothing.
+    Corrections are totals and not increments, so applying them twice changes nothing. Only their days
+    are read. If one would lower a stored count, the recount has missed events and nothing is written.
     """
     corrections = figures.where("order_count > streamed_count")
     corrected = corrections.select(*METRICS.columns).alias("new")
-    days = corrections.select(utc_day("window_start").alias("corrected_day")).distinct()
-    same_days = metrics.read().join(days, utc_day("window_start") == F.col("corrected_day"), "semi").alias("old")
     same_window = F.expr("old.window_start = new.window_start AND old.status <=> new.status")
-    metrics.replace_days(same_days.join(corrected, same_window, "anti").unionByName(corrected))
+
+    def with_corrections(stored: DataFrame) -> DataFrame:
+        old = stored.alias("old")
+        if not old.join(corrected, same_window & F.expr("new.order_count < old.order_count")).isEmpty():
+            raise ValueError("the recount lacks events that the stream has counted; include the dead letters")
+        return old.join(corrected, same_window, "anti").unionByName(corrected)
+
+    if days := [day for (day,) in corrections.select(utc_day("window_start")).distinct().collect()]:
+        metrics.revise_days(days, with_corrections)
     return corrections

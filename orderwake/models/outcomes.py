@@ -1,47 +1,45 @@
 """The chance that an order in a given status ends up delivered, cancelled or deleted.
 
-Observed transitions define an absorbing Markov chain over the statuses.
+Observed transitions define an absorbing Markov chain over the statuses. Status is free text, so the chain can
+be of any size. It is solved exactly by eliminating statuses, which costs no more for a cycle than for a path.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.events import DELETE
 from orderwake.operators.events import timed_events
-from orderwake.operators.hot_keys import with_key_totals
 from orderwake.operators.lifecycle import event_steps
 from orderwake.operators.slices import sum_before
-from orderwake.session import checkpointed, local_rows
+from orderwake.session import checkpointed
+from orderwake.sources.shipping import ship_package
 
 ENDINGS = ("delivered", "cancelled", "deleted")
 
-# Up to this many kinds of transition the chain is solved directly, as a small linear system.
-# Status is free text, so there can be more; then it is solved by iterating joins.
-MAX_DIRECT_EDGES = 3_000
+# About how many statuses one task eliminates together.
+STATUSES_PER_BLOCK = 256
 
-_CHANCES = [f"p_{ending}" for ending in ENDINGS]
-_TOLERANCE = 1e-12
-_MAX_ITERATIONS = 10_000
+# Where a walk goes that can never leave some statuses.
+_NO_ENDING = "never"
 
 
-def outcome_probabilities(history: DataFrame, max_direct_edges: int = MAX_DIRECT_EDGES) -> DataFrame:
+def outcome_probabilities(history: DataFrame, statuses_per_block: int = STATUSES_PER_BLOCK) -> DataFrame:
     """Per status that orders have left: its number of transitions and the chance of each ending."""
+    ship_package(history.sparkSession)
     edges = checkpointed(_edges(history))
-    # Staying in a status delays the ending but does not change it, so loops are left out.
-    moves = edges.where("source <> target").select("source", "target", "count")
-    few_moves = moves.limit(max_direct_edges + 1).collect()
-    if len(few_moves) <= max_direct_edges:
-        columns = {"source": "string"} | dict.fromkeys(_CHANCES, "double")
-        chances = local_rows(history.sparkSession, _solve_directly(few_moves), columns)
-    else:
-        chances = _solve_iteratively(moves)
+    moves = edges.selectExpr("source", "target", "double(count) AS weight", "true AS is_open")
+    while open_statuses := moves.where("is_open").select("source").distinct().count():
+        moves = checkpointed(_eliminate_some(moves, blocks=math.ceil(open_statuses / statuses_per_block)))
+    chances = [F.expr(f"least(sum(if(target = '{ending}', weight, 0)), 1) AS p_{ending}") for ending in ENDINGS]
     statuses = edges.groupBy("source", "status").agg(F.expr("sum(count) AS transitions"))
-    return statuses.join(chances, "source", "left").selectExpr(
-        "status", "transitions", *(f"coalesce({name}, 0) AS {name}" for name in _CHANCES)
-    )
+    return statuses.join(moves.groupBy("source").agg(*chances), "source").drop("source")
 
 
 def _edges(history: DataFrame) -> DataFrame:
@@ -65,40 +63,52 @@ def _edges(history: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(moves: list[tuple[str, str, int]]) -> list[tuple]:
-    nodes = sorted({source for source, _, _ in moves})
-    index = {name: i for i, name in enumerate([*nodes, *ENDINGS])}
-    size = len(nodes)
-    # The last column takes the moves into statuses that no order has left.
-    steps = np.zeros((size, len(index) + 1))
-    for source, target, count in moves:
-        steps[index[source], index.get(target, -1)] += count
-    steps /= steps.sum(axis=1, keepdims=True)
-    onward, final = steps[:, :size], steps[:, size:-1]
-
-    # Statuses that only lead to each other would make the system singular. Their chances are zero.
-    can_end = final.any(axis=1)
-    while (found := ~can_end & onward[:, can_end].any(axis=1)).any():
-        can_end |= found
-    chances = np.zeros_like(final)
-    chances[can_end] = np.linalg.solve(np.eye(can_end.sum()) - onward[np.ix_(can_end, can_end)], final[can_end])
-    return [(node, *row) for node, row in zip(nodes, chances.clip(0, 1).tolist(), strict=True)]
-
-
-def _solve_iteratively(moves: DataFrame) -> DataFrame:
-    """Each pass finds the chance of ending after exactly one more step; the passes are added up."""
-    counted = with_key_totals(moves, "source", leaving=F.sum("count"))
-    steps = checkpointed(counted.selectExpr("source", "target", "count / leaving AS share"))
-    sums = [F.expr(f"sum({name}) AS {name}") for name in _CHANCES]
-    direct = steps.where(f"target IN {ENDINGS}").selectExpr(
-        "source", *(f"if(target = '{ending}', share, 0) AS p_{ending}" for ending in ENDINGS)
+def _eliminate_some(moves: DataFrame, blocks: int) -> DataFrame:
+    """Work out where walks leave each block of statuses, and lead all moves into a block straight there.
+
+    No move may join two blocks, so of such a move's ends the one with more neighbours waits for a later round.
+    Hubs thereby go last, when few moves are left to multiply.
+    """
+
+    def block(end: str) -> Column:
+        return F.pmod(F.xxhash64(end), F.lit(blocks))
+
+    open_moves = moves.where("is_open")
+    open_targets = open_moves.selectExpr("source AS target").distinct()
+    crossing = open_moves.where(block("source") != block("target")).join(open_targets, "target")
+    degrees = crossing.selectExpr("explode(array(source, target)) AS source").groupBy("source").count()
+    waiting = (
+        crossing.join(degrees, "source")
+        .join(degrees.toDF("target", "target_count"), "target")
+        .selectExpr("if((count, source) > (target_count, target), source, target) AS source")
+        .distinct()
+    )
+    chosen = open_moves.join(waiting, "source", "anti").withColumn("block", block("source"))
+    exits = checkpointed(chosen.groupBy("block").applyInArrow(_exits, "source string, target string, weight double"))
+    rerouted = (
+        moves.join(exits.select("source").distinct(), "source", "anti")
+        .join(exits.toDF("target", "exit", "share"), "target", "left")
+        .groupBy("source", F.coalesce("exit", "target").alias("target"), "is_open")
+        .agg(F.expr("sum(weight * coalesce(share, 1)) AS weight"))
     )
-    total = gain = checkpointed(direct.groupBy("source").agg(*sums))
-    for _ in range(_MAX_ITERATIONS):
-        if gain.where(f"greatest({', '.join(_CHANCES)}) > {_TOLERANCE}").isEmpty():
-            return total
-        reached = steps.join(gain.withColumnRenamed("source", "target"), "target")
-        weighted = reached.selectExpr("source", *(f"share * {name} AS {name}" for name in _CHANCES))
-        gain = checkpointed(weighted.groupBy("source").agg(*sums))
-        total = checkpointed(total.unionByName(gain).groupBy("source").agg(*sums))
-    raise ArithmeticError(f"the outcome probabilities did not settle in {_MAX_ITERATIONS} iterations")
+    return rerouted.unionByName(exits.withColumn("is_open", F.lit(False)))
+
+
+def _exits(moves: pa.Table) -> pa.Table:
+    """For each status of a block, the chance that the first step out of the block is to each target."""
+    sources = moves["source"].unique()
+    nodes = pa.chunked_array([sources, [_NO_ENDING], *moves["target"].chunks], sources.type).unique()
+    weights = np.zeros((len(sources), len(nodes)))
+    cells = tuple(pc.index_in(moves[end], nodes).to_numpy() for end in ("source", "target"))
+    np.add.at(weights, cells, moves["weight"].to_numpy())
+    for status, row in enumerate(weights):
+        # Returning to a status delays the exit but does not change it.
+        row[status] = 0
+        if not row.any():
+            row[len(sources)] = 1
+        row /= row.sum()
+        entering = np.flatnonzero(weights[:, status])
+        weights[entering] += np.outer(weights[entering, status], row)
+        weights[entering, status] = 0
+    starts, ends = np.nonzero(weights)
+    return pa.table({"source": nodes.take(starts), "target": nodes.take(ends), "weight": weights[starts, ends]})

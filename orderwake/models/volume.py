@@ -11,21 +11,22 @@ from orderwake.functions.times import DAY, HOUR, floor_time, utc_day, utc_hour_o
 from orderwake.operators.events import timed_writes
 from orderwake.session import checkpointed
 
-_LEARNING_PERIOD = 28 * DAY
+# A day counts half as much as one that is this much more recent.
+_HALF_LIFE_DAYS = 28
 
 
 def volume_forecast(history: DataFrame, cutoff: datetime, hours: int = 72) -> DataFrame:
-    """Forecast the hours from the cutoff, a UTC midnight, from the four weeks before it.
+    """Forecast the hours from the cutoff, a UTC midnight, from all days before it.
 
     An hour's forecast is its weekday's usual total times that hour's usual share of a day.
     Returns ``hour_start``, ``forecast_orders`` and, for evaluation, ``actual_orders``.
     """
     if cutoff.timestamp() % DAY.total_seconds():
         raise ValueError(f"the cutoff must be a UTC midnight, got {cutoff}")
-    hourly = checkpointed(_hourly_creations(history, cutoff - _LEARNING_PERIOD, cutoff + hours * HOUR))
+    hourly = _hourly_creations(history, cutoff, cutoff + hours * HOUR)
     past = F.when(F.col("hour_start") < cutoff, F.col("actual_orders"))
 
-    # From here on there is one row per hour, a few hundred in all.
+    # From here on there is one row per hour, some nine thousand for a year of history.
     everything = Window.partitionBy()
     same_day, same_hour, same_weekday = map(Window.partitionBy, ("day", "hour", "weekday"))
     calendar = hourly.coalesce(1).withColumns({"day": utc_day("hour_start"), "hour": utc_hour_of_day("hour_start")})
@@ -39,17 +40,25 @@ def volume_forecast(history: DataFrame, cutoff: datetime, hours: int = 72) -> Da
     ceiling = F.median("observed").over(same_hour) * 2 + 5
     usual = observed.withColumn("usual", F.when(F.isnotnull("observed"), F.least("observed", ceiling)))
 
-    overall, of_hour, of_weekday = (F.avg("usual").over(window) for window in (everything, same_hour, same_weekday))
+    learned_day = F.when(F.isnotnull("usual"), F.col("day"))
+    age = F.datediff(F.max(learned_day).over(everything), learned_day)
+    weighted = usual.withColumn("weight", F.pow(0.5, age / _HALF_LIFE_DAYS))
+    overall, of_hour, of_weekday = (
+        F.try_divide(F.sum(F.col("usual") * F.col("weight")).over(window), F.sum("weight").over(window))
+        for window in (everything, same_hour, same_weekday)
+    )
     forecast = F.zeroifnull(of_hour * F.coalesce(F.try_divide(of_weekday, overall), F.lit(1)))
-    forecasts = usual.select("hour_start", "actual_orders", F.round(forecast, 6).alias("forecast_orders"))
+    forecasts = weighted.select("hour_start", "actual_orders", F.round(forecast, 6).alias("forecast_orders"))
     return forecasts.where(F.col("hour_start") >= cutoff)
 
 
 def _hourly_creations(history: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The number of orders first created in every hour from ``start`` to ``end``, zeros included."""
+    """The orders first created in each hour from ``start`` to ``end``, and in each hour of earlier days with any."""
     creations = timed_writes(history).where("status = 'CREATED'")
     orders = creations.groupBy("order_id").agg(F.expr("min(event_time) AS created_at"))
-    counts = orders.groupBy(floor_time("created_at", HOUR).alias("hour_start")).count()
+    counts = checkpointed(orders.groupBy(floor_time("created_at", HOUR).alias("hour_start")).count())
     seconds = history.sparkSession.range(int(start.timestamp()), int(end.timestamp()), 3600, numPartitions=1)
-    grid = seconds.selectExpr("timestamp_seconds(id) AS hour_start")
+    days = counts.where(F.col("hour_start") < start).select(F.unix_seconds(floor_time("hour_start", DAY)).alias("day"))
+    earlier_seconds = days.distinct().selectExpr("explode(sequence(day, day + 23 * 3600, 3600))")
+    grid = seconds.union(earlier_seconds).selectExpr("timestamp_seconds(id) AS hour_start")
     return grid.join(counts, "hour_start", "left").selectExpr("hour_start", "coalesce(count, 0) AS actual_orders")

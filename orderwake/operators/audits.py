@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.functions.bitsets import bit_of, hole_lengths, word_of
-from orderwake.functions.messages import bracketed_value
+from orderwake.functions.messages import END_FIELD, bracketed_value, end_mark
 from orderwake.operators.slices import previous, slice_by
 from orderwake.schemas import EVENT_COLUMNS
 
@@ -71,11 +71,11 @@ def key_audit(events: DataFrame) -> DataFrame:
 
 def schema_drift(messages: DataFrame) -> DataFrame:
     """The top-level fields and JSON types that senders use, and whether the fixed schema expects them."""
-    only_value = F.expr("if(variant_get(parsed, '$[1]') IS NULL, variant_get(parsed, '$[0]'), NULL)")
+    is_alone = F.try_variant_get("parsed", f"$[1].{END_FIELD}", "bigint") == F.col("mark")
     fields = (
-        messages.select("broker_time", bracketed_value().alias("text"))
+        messages.select("broker_time", bracketed_value().alias("text"), end_mark().alias("mark"))
         .withColumn("parsed", F.try_parse_json("text"))
-        .withColumn("payload", only_value)
+        .withColumn("payload", F.when(is_alone, F.expr("variant_get(parsed, '$[0]')")))
         .lateralJoin(messages.sparkSession.tvf.variant_explode_outer(F.col("payload").outer()))
         .withColumn("stored_as", F.schema_of_variant("value"))
     )

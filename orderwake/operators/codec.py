@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.messages import bracketed_value
+from orderwake.functions.messages import END_FIELD, bracketed_value, end_mark
 from orderwake.functions.times import parse_event_time
 from orderwake.schemas import EVENT_COLUMNS, HISTORY
 
@@ -27,11 +27,13 @@ def decode(messages: DataFrame, fields: Mapping[str, str] = EVENT_COLUMNS) -> Da
     """
     times = [name for name, kind in fields.items() if kind == "timestamp"]
     on_wire = ", ".join(f"{name}: {'string' if name in times else kind}" for name, kind in fields.items())
-    parsed = messages.withColumn("_values", F.from_json(bracketed_value(), f"array<struct<{on_wire}>>", _STRICT_JSON))
+    schema = f"array<struct<{on_wire}, {END_FIELD}: bigint>>"
+    parsed = messages.withColumn("_values", F.from_json(bracketed_value(), schema, _STRICT_JSON))
+    only_value = F.when(F.get("_values", 1)[END_FIELD] == end_mark(), F.array(F.get("_values", 0)))
     # Filters cannot move below a generator, where each would parse the message again.
     return (
-        parsed.selectExpr("* EXCEPT (_values)", "explode_outer(if(size(_values) = 1, _values, NULL)) AS _value")
-        .selectExpr("* EXCEPT (_value)", "_value.*", "_value IS NOT NULL AS is_object")
+        parsed.select(*messages.columns, F.explode_outer(only_value).alias("_value"))
+        .selectExpr("* EXCEPT (_value)", *(f"_value.{name}" for name in fields), "_value IS NOT NULL AS is_object")
         .withColumns({name: parse_event_time(name) for name in times})
     )
 

@@ -12,11 +12,10 @@ IDENTITY = ["order_id", "event_id"]
 _ARRIVAL = ["broker_time", *POSITION_COLUMNS]
 
 
-def first_unseen(events: DataFrame, history: DataFrame) -> DataFrame:
-    """The first message to arrive for each order and event id that the history does not have."""
+def first_unseen(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """The first message to arrive for each order and event id that is not among those seen."""
     content = [name for name in events.columns if name not in IDENTITY + _ARRIVAL]
     firsts = events.groupBy(*IDENTITY).agg(F.min(F.struct(*_ARRIVAL, *content)).alias("first"))
-    seen = history.select(*IDENTITY).distinct()
     return firsts.join(seen, IDENTITY, "anti").select(*IDENTITY, "first.*")
 
 

@@ -1,7 +1,7 @@
 """Give each row values that belong to its key, when one key may hold a large share of all rows.
 
-Rows with an ordinary key are shuffled as usual. Rows with a hot key stay in the task that read
-them, and the values of the few hot keys are broadcast to them.
+Rows with an ordinary key are brought together as usual. Rows with a hot key stay spread as they
+were read, and the values of the few hot keys are broadcast to them.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderwake.operators.slices import MIN_DRAWS, rows_per_slice
+from orderwake.operators.slices import MIN_DRAWS, key_tag, rows_per_slice
 
 # At most this many keys count as hot, which bounds the broadcast. Any other key then has less
 # than about one row in this many, a load that a shuffle can take.
@@ -21,10 +21,13 @@ def has_hot_key(rows: DataFrame, key: str) -> Column | None:
 
     This runs one job, which samples the key column. The choice only balances the work.
     """
-    digest = f"xxhash64(cast({key} AS {dict(rows.dtypes)[key]}))"
-    draws = rows.selectExpr(f"{digest} AS digest").sample(1 / rows_per_slice(rows), seed=0).groupBy("digest").count()
+    tag = key_tag(rows, [key])
+    draws = rows.selectExpr(f"{tag} AS tag").sample(1 / rows_per_slice(rows), seed=0).groupBy("tag").count()
     hottest = draws.where(f"count >= {MIN_DRAWS}").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    return F.expr(f"{digest} IN ({', '.join(str(row.digest) for row in hottest)})") if hottest else None
+    numbers = ", ".join(f"{row.tag}L" for row in hottest if row.tag is not None)
+    tests = [f"({tag} IS NOT NULL AND {tag} IN ({numbers}))"] if numbers else []
+    tests += [f"{tag} IS NULL" for row in hottest if row.tag is None]
+    return F.expr(" OR ".join(tests)) if tests else None
 
 
 def left_join_skewed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
@@ -37,11 +40,18 @@ def left_join_skewed(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
 
 
 def with_key_totals(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:
-    """Add to every row some aggregates over all rows of its key, which must not be null."""
-    windowed = {name: aggregate.over(Window.partitionBy(key)) for name, aggregate in aggregates.items()}
+    """Add to every row some aggregates over all rows of its key, which must not be null.
+
+    The rows are read once, and those of hot keys once more for their totals.
+    """
     is_hot = has_hot_key(rows, key)
     if is_hot is None:
-        return rows.withColumns(windowed)
-    hot = rows.where(is_hot)
-    totals = hot.groupBy(key).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-    return rows.where(~is_hot).withColumns(windowed).unionByName(hot.join(F.broadcast(totals), key))
+        return rows.withColumns({name: total.over(Window.partitionBy(key)) for name, total in aggregates.items()})
+    all_totals = F.struct(*(total.alias(name) for name, total in aggregates.items()))
+    of_hot_keys = rows.where(is_hot).groupBy(key).agg(all_totals.alias("_hot"))
+    spread = rows.withColumn("_part", F.when(is_hot, F.spark_partition_id())).repartition(key, "_part")
+    in_part = Window.partitionBy(key, "_part")
+    totals = {
+        name: F.when(is_hot, F.col("_hot")[name]).otherwise(total.over(in_part)) for name, total in aggregates.items()
+    }
+    return spread.join(F.broadcast(of_hot_keys), key, "left").withColumns(totals).drop("_hot", "_part")

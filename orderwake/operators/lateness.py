@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.functions.amounts import wide
 from orderwake.functions.events import is_delete
 from orderwake.functions.times import (
     MINUTE,
@@ -24,15 +25,18 @@ from orderwake.functions.times import (
 )
 from orderwake.operators.events import timed_events
 from orderwake.operators.metrics import ALLOWED_LATENESS, WINDOW
-from orderwake.operators.narrowing import narrow_to
 from orderwake.operators.slices import Slices, max_before, previous, slice_by, slice_large_groups
 from orderwake.schemas import WINDOW_COLUMNS
+from orderwake.session import checkpointed
 
 CANDIDATE_DELAY_MINUTES = (1, 5, 10, 30, 60, 360, 1440)
 
 # How often a supervisor is expected to notice that the main job is down.
 HEALTH_CHECK_INTERVAL = 5 * MINUTE
 
+# Up to this many pauses, their times are broadcast to find the batches that ended them.
+_MAX_BROADCAST_PAUSES = 1_000_000
+
 
 def overtaken_events(history: DataFrame) -> DataFrame:
     """Events that were ingested after a newer event of their order.
@@ -53,9 +57,10 @@ def overtaken_events(history: DataFrame) -> DataFrame:
 def stalls(history: DataFrame, longer_than: timedelta = HEALTH_CHECK_INTERVAL) -> DataFrame:
     """The long pauses between batches, each with the size of the batch that ended it."""
     gaps = _in_commit_order(history.select("ingest_time").distinct()).scan(stall_start=previous("ingest_time"))
-    pauses = gaps.where(micros_between("stall_start", "ingest_time") > micros(longer_than))
+    pauses = checkpointed(gaps.where(micros_between("stall_start", "ingest_time") > micros(longer_than)))
+    ends = pauses.select("ingest_time")
     catch_up = (
-        narrow_to(history, pauses.select("ingest_time"))
+        history.join(F.broadcast(ends) if ends.count() <= _MAX_BROADCAST_PAUSES else ends, "ingest_time", "semi")
         .groupBy("ingest_time")
         .agg(F.expr("count(*) AS catch_up_rows"), F.expr("count(DISTINCT order_id) AS catch_up_orders"))
     )
@@ -83,7 +88,7 @@ def delay_tradeoff(history: DataFrame, delay_minutes: Sequence[int] = CANDIDATE_
         f"""struct(
             {delay} AS delay_minutes,
             coalesce(sum(events_{delay}), 0) AS dropped_events,
-            coalesce(sum(amount_{delay}), 0) AS dropped_amount,
+            coalesce(bigint(sum(amount_{delay})), 0) AS dropped_amount,
             count_if(events_{delay} > 0) AS affected_windows,
             sum(events_{delay}) / sum(events) AS dropped_share)"""
         for delay in delay_minutes
@@ -99,9 +104,9 @@ def streamed_and_full_metrics(history: DataFrame, lateness: timedelta = ALLOWED_
         .groupBy(*WINDOW_COLUMNS)
         .agg(
             F.expr(f"sum(if({in_time}, events, 0)) AS streamed_count"),
-            F.expr(f"sum(if({in_time}, amount, NULL)) AS streamed_amount"),
+            F.expr(f"bigint(sum(if({in_time}, amount, NULL))) AS streamed_amount"),
             F.expr("sum(events) AS order_count"),
-            F.expr("sum(amount) AS total_amount"),
+            F.expr("bigint(sum(amount)) AS total_amount"),
         )
     )
 
@@ -118,7 +123,7 @@ def _overdue_cells(history: DataFrame, *by: str) -> DataFrame:
     batches = events.groupBy("ingest_time").agg(F.expr("max(event_time) AS newest"))
     high_marks = _in_commit_order(batches).scan(high_mark=max_before("newest"))
     cells = events.groupBy("ingest_time", floor_time("event_time", WINDOW).alias("window_start"), *by).agg(
-        F.expr("count(*) AS events"), F.expr("sum(amount) AS amount")
+        F.expr("count(*) AS events"), F.expr(f"sum({wide('amount')}) AS amount")
     )
     overdue = {
         "micros_overdue": micros_between("window_end", "high_mark"),

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderwake.functions.amounts import wide
 from orderwake.functions.events import PRECEDENCE, STATUSES, is_delete, precedence, time_if_status
 from orderwake.functions.times import SECOND, micros_between, utc_day, whole_units_between
 from orderwake.operators.events import latest_events, timed_events, timed_writes
@@ -156,7 +157,7 @@ def daily_balances(history: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(sign) AS live_orders"),
             F.expr("sum(if(amount IS NULL, 0, sign)) AS priced_orders"),
-            F.expr("sum(sign * amount) AS total_amount"),
+            F.expr(f"sum(sign * {wide('amount')}) AS total_amount"),
         )
     )
     in_time = Window.partitionBy("status").orderBy("moved_on")
@@ -170,6 +171,6 @@ def daily_balances(history: DataFrame) -> DataFrame:
             "explode(filter(report_days, day -> day >= moved_on AND (day >= until) IS NOT TRUE)) AS report_day",
             "status",
             "live_orders",
-            "if(priced_orders > 0, total_amount, NULL) AS total_amount",
+            "if(priced_orders > 0, bigint(total_amount), NULL) AS total_amount",
         )
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from orderwake.functions.events import CREATE, UPDATE, missing_fields
 from orderwake.functions.times import utc_day
 from orderwake.operators.events import invalid_events
-from orderwake.operators.narrowing import narrow_to
 from orderwake.schemas import MESSAGE_COLUMNS
 
 
@@ -46,7 +45,7 @@ def triage(letters: DataFrame, state: DataFrame) -> DataFrame:
     per_order = letters.groupBy(
         utc_day("broker_time").alias("broker_day"), missing_fields().alias("missing_fields"), "order_id"
     ).agg(F.expr("count(*) AS letters"), F.expr("sum(amount) AS amount"))
-    known = narrow_to(state, letters.select("order_id")).selectExpr("order_id", "true AS is_known")
+    known = state.selectExpr("order_id", "true AS is_known")
     return (
         per_order.join(known, "order_id", "left")
         .groupBy("broker_day", "missing_fields")

@@ -10,10 +10,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.functions.events import DELETE, UPDATE, is_delete, precedence, time_if_status
+from orderwake.functions.amounts import wide
+from orderwake.functions.events import DELETE, UPDATE, is_delete, precedence
 from orderwake.functions.times import floor_time, shift_time
 from orderwake.operators.events import timed_writes
-from orderwake.operators.hot_keys import with_key_totals
 from orderwake.operators.metrics import WINDOW
 from orderwake.schemas import EVENT_COLUMNS, ORDER_COLUMNS
 
@@ -49,7 +49,7 @@ def next_status_totals(totals: DataFrame, advanced: DataFrame) -> DataFrame:
             "event.status",
             "sign AS live_orders",
             "if(event.amount IS NULL, 0, sign) AS priced_orders",
-            "sign * event.amount AS total_amount",
+            f"sign * {wide('event.amount')} AS total_amount",
         )
     )
     summed = (
@@ -59,7 +59,7 @@ def next_status_totals(totals: DataFrame, advanced: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(live_orders) AS live_orders"),
             F.expr("sum(priced_orders) AS priced_orders"),
-            F.expr("if(sum(priced_orders) > 0, sum(total_amount), NULL) AS total_amount"),
+            F.expr("if(sum(priced_orders) > 0, bigint(sum(total_amount)), NULL) AS total_amount"),
         )
     )
     return summed.where("live_orders > 0")
@@ -95,25 +95,29 @@ def next_order_metrics(metrics: DataFrame, changes: DataFrame) -> DataFrame:
         "status",
         "new_events AS event_count",
         "bigint(is_first) AS distinct_orders",
-        "amount - coalesce(amount_before, 0) AS order_amount",
+        f"{wide('amount')} - coalesce(amount_before, 0) AS order_amount",
     )
-    sums = [F.expr(f"sum({name}) AS {name}") for name in ("event_count", "distinct_orders", "order_amount")]
+    sums = [F.expr(f"bigint(sum({name})) AS {name}") for name in ("event_count", "distinct_orders", "order_amount")]
     windows = metrics.select(*increments.columns).unionByName(increments).groupBy("window_start", "status").agg(*sums)
     return windows.withColumn("window_end", shift_time("window_start", WINDOW))
 
 
-def payment_outcomes(signals: DataFrame, now: Column, deadline: timedelta) -> DataFrame:
-    """Whether each created order is ``paid`` in time, ``overdue`` at ``now``, or still ``pending``.
+def payment_deadlines(outcomes: DataFrame, revisited: DataFrame, deadline: timedelta) -> DataFrame:
+    """``order_id, created_at, due_at`` for the revisited orders that were created, in this batch or before.
 
-    ``signals`` must hold all creations and payments of the orders that it mentions.
+    ``revisited`` has ``order_id`` and ``created_at``, which is null where only a payment has arrived.
     """
-    created = with_key_totals(signals, "order_id", created_at=F.min(time_if_status("CREATED")))
-    in_time = F.expr("event_time BETWEEN created_at AND due_at")
-    orders = (
-        created.where("created_at IS NOT NULL")
-        .withColumn("due_at", shift_time("created_at", deadline))
-        .groupBy("order_id", "created_at", "due_at")
-        .agg(F.min(F.when(in_time, time_if_status("PAID"))).alias("paid_at"))
-    )
+    known = outcomes.select("order_id", "created_at").join(revisited, "order_id", "semi")
+    earliest = known.unionByName(revisited).groupBy("order_id").agg(F.min("created_at").alias("created_at"))
+    return earliest.where("created_at IS NOT NULL").withColumn("due_at", shift_time("created_at", deadline))
+
+
+def payment_outcomes(deadlines: DataFrame, payments: DataFrame, now: Column) -> DataFrame:
+    """Whether each order is ``paid`` in time, ``overdue`` at ``now``, or still ``pending``.
+
+    ``payments`` must hold every ``order_id, paid_at`` between an order's creation and its deadline.
+    """
+    in_time = payments.join(deadlines, "order_id").where("paid_at BETWEEN created_at AND due_at")
+    orders = deadlines.join(in_time.groupBy("order_id").agg(F.min("paid_at").alias("paid_at")), "order_id", "left")
     outcome = F.when(F.isnotnull("paid_at"), "paid").when(F.col("due_at") < now, "overdue").otherwise("pending")
     return orders.select("order_id", "created_at", "paid_at", outcome.alias("outcome"))

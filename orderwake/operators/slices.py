@@ -129,6 +129,13 @@ def rows_per_slice(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
 
 
+def key_tag(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a number that stands for a key: an id itself, by which Parquet can skip rows, or else a hash."""
+    if len(keys) == 1 and (keys[0], "bigint") in rows.dtypes:
+        return keys[0]
+    return f"xxhash64({', '.join(keys) or 'NULL'})"
+
+
 def slice_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: Column) -> Slices:
     """Slice by an expression that is known to give small slices, such as the day of a batch."""
     labelled = rows.withColumn(SLICE, label)
@@ -177,7 +184,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     columns = [*keys, *order]
     draw = f"shiftrightunsigned(xxhash64({', '.join(columns)}), 1)"
     drawn = rows.where(f"{draw} <= {(2**63 - 1) // rows_per_slice(rows)}").selectExpr(*columns).distinct()
-    group = f"xxhash64({', '.join(keys) or 'NULL'})"
+    group = key_tag(rows, keys)
     count, positions, groups = (
         drawn.orderBy(F.expr(draw))
         .limit(MAX_CUTS)

@@ -29,24 +29,48 @@ VERSIONS = TableSpec(
     key=("order_id", "valid_from"),
 )
 
-_VALUES = f"struct({', '.join(name for name in VERSIONS.columns if name not in VERSIONS.key)})"
+_VALUE_COLUMNS = [name for name in VERSIONS.columns if name not in VERSIONS.key]
+_VALUES = f"struct({', '.join(_VALUE_COLUMNS)})"
+_IS_VERSION = f"bigint(op <> '{DELETE}')"
 
 
 def build_versions(events: DataFrame) -> DataFrame:
     """The stored form for a set of events. Of several events at one instant, the latest counts."""
-    instants = timed_events(events).withColumn("valid_from", F.col("event_time"))
-    return _link(latest_events(instants, per=VERSIONS.key)).select(*VERSIONS.columns)
+    instants = latest_events(timed_events(events).withColumn("valid_from", F.col("event_time")), per=VERSIONS.key)
+    return _link(instants.withColumn("unread_versions", F.lit(0))).select(*VERSIONS.columns)
+
+
+def affected_spans(events: DataFrame) -> DataFrame:
+    """Per order, the keys ``low`` and ``high`` from its earliest new event to the end of time."""
+    earliest = timed_events(events).groupBy("order_id").agg(F.min("event_time").alias("valid_from"))
+    return earliest.selectExpr(
+        "struct(order_id, valid_from) AS low", f"struct(order_id, timestamp_micros({2**63 - 1}) AS valid_from) AS high"
+    )
+
+
+def affected_versions(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """Per span, the stored row that was valid at its start and all later ones.
+
+    The former carries the number of ``unread_versions`` before it, from which the numbering goes on.
+    """
+    since = spans.selectExpr("low.order_id", "low.valid_from AS since")
+    of_orders = stored.select(*VERSIONS.columns).join(since, "order_id")
+    valid_then = F.max(F.struct("valid_from", *_VALUE_COLUMNS)).alias("row")
+    firsts = of_orders.where("valid_from <= since").groupBy("order_id").agg(valid_then).select("order_id", "row.*")
+    later = of_orders.where("valid_from > since").drop("since")
+    counted = firsts.selectExpr("*", f"version_no - {_IS_VERSION} AS unread_versions")
+    return counted.unionByName(later, allowMissingColumns=True)
 
 
-def merge_instants(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Combine all stored rows of some orders with new events for them, for ``changed_versions``."""
-    old = stored.withColumn("event_time", F.col("valid_from")).select(
-        *VERSIONS.key, precedence().alias("old"), F.expr(f"{_VALUES} AS before")
+def merge_instants(affected: DataFrame, events: DataFrame) -> DataFrame:
+    """Combine ``affected_versions`` with the new events, for ``changed_versions``."""
+    old = affected.withColumn("event_time", F.col("valid_from")).select(
+        *VERSIONS.key, "unread_versions", precedence().alias("old"), F.expr(f"{_VALUES} AS before")
     )
     instants = timed_events(events).withColumn("valid_from", F.col("event_time"))
     new = instants.groupBy(*VERSIONS.key).agg(F.max(precedence()).alias("new"))
-    both = old.join(new, list(VERSIONS.key), "full").selectExpr(*VERSIONS.key, "before", "greatest(old, new) AS event")
-    return both.select(*VERSIONS.key, "before", "event.*")
+    both = old.join(new, list(VERSIONS.key), "full").withColumn("event", F.greatest("old", "new"))
+    return both.select(*VERSIONS.key, "unread_versions", "before", "event.*")
 
 
 def changed_versions(instants: DataFrame) -> DataFrame:
@@ -60,8 +84,9 @@ def visible_versions(stored: DataFrame) -> DataFrame:
 
 
 def _link(instants: DataFrame) -> DataFrame:
-    """End each row where the next begins, and number the rows that are not deletes."""
+    """End each row where the next begins, and number the rows. A delete repeats the number before it."""
+    step = F.expr(f"{_IS_VERSION} + zeroifnull(unread_versions)")
     linked = slice_large_groups(instants, ["order_id"], ["valid_from"]).scan(
-        valid_to=following("valid_from"), earlier_versions=sum_before(F.expr(f"bigint(op <> '{DELETE}')"))
+        valid_to=following("valid_from"), earlier_versions=sum_before(step)
     )
-    return linked.withColumn("version_no", F.expr(f"if(op = '{DELETE}', NULL, earlier_versions + 1)"))
+    return linked.withColumn("version_no", F.col("earlier_versions") + step)

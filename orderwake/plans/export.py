@@ -40,7 +40,6 @@ class Export:
         return self.spark.read.schema(ddl(EXPORTED_TABLES[name])).parquet(self.path(name))
 
     def messages(self) -> DataFrame:
-        """The order topic, spread over enough tasks to be decoded."""
         return open_topic(self.spark, self.path("orders_raw")).read()
 
     def dead_letters(self) -> DataFrame:

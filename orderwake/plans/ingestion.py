@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from dataclasses import replace
 from datetime import UTC, datetime
 from itertools import islice
+from typing import NoReturn
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from orderwake.sources.commits import Batch
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.appends import start_capture, start_dead_letters, start_landing
 from orderwake.streaming.ingest import IngestJob, start_ingest
-from orderwake.streaming.subscription import catch_up, running
+from orderwake.streaming.subscription import Subscription, catch_up, running
 
 FIRST_START = datetime(2025, 3, 18, tzinfo=UTC)
 FIRST_STOP = datetime(2025, 3, 19, tzinfo=UTC)
@@ -31,10 +31,18 @@ class CrashingIngestJob(IngestJob):
 
     crashed = False
 
-    def merge(self, events: DataFrame, batch: Batch) -> tuple[int | None, ...]:
+    def merge(self, events: DataFrame, batch: Batch) -> NoReturn:
         self.crashed = True
         raise RuntimeError(f"rehearsed crash between append and merge of batch {batch.number}")
 
+    def run_until_crash(self, subscription: Subscription) -> None:
+        """Work off what has arrived. Any failure but the planted one is raised."""
+        try:
+            self.start(subscription).awaitTermination()
+        except StreamingQueryException:
+            if not self.crashed:
+                raise
+
 
 def cdc_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state table after the main job has taken the whole backlog as one micro-batch."""
@@ -64,8 +72,7 @@ def cdc_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     with deliveries(box) as topic:
         for _ in topic.daily():
             if not faulty.crashed:
-                with suppress(StreamingQueryException):
-                    faulty.start(topic.subscription).awaitTermination()
+                faulty.run_until_crash(topic.subscription)
             start_ingest(spark, topic.subscription, *_outputs(box)).awaitTermination()
     return box.read("history")
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,12 +37,11 @@ def compact_during_ingest(spark: SparkSession, data_dir: str, target_bytes: int
     """
     box = Sandbox(spark, data_dir)
     table = open_table(spark, box.history_copy)
-    with deliveries(box) as topic, ThreadPoolExecutor(max_workers=1) as background:
+    with deliveries(box) as topic:
         for _ in topic.daily():
-            small = table.folders_to_compact(target_bytes)
-            rewriting = background.submit(table.rewrite, small, target_bytes)
+            rewrites = table.start_compaction(target_bytes)
             start_history_append(spark, topic.subscription, box.history_copy).awaitTermination()
-            table.swap(small, rewriting.result())
+            table.finish_compaction(rewrites)
     return table.read().groupBy(utc_day("event_time").alias("event_day")).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT order_id) AS distinct_orders"),

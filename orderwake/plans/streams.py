@@ -45,7 +45,7 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the history lacked, each from the first message that carried it."""
     box = Sandbox(spark, data_dir)
-    run_daily(box, appends.start_deduplicated_append, box.history_copy)
+    run_daily(box, appends.start_deduplicated_append, box.history_copy, box.at("memory"))
     return box.read("history").where("partition_id IS NOT NULL").select(*POSITION_COLUMNS, *EVENT_COLUMNS)
 
 

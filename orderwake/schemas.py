@@ -15,9 +15,9 @@ def ddl(columns: Mapping[str, str]) -> str:
 class TableSpec:
     """What a table holds and how it is laid out.
 
-    A table with a ``key`` keeps one row per key and takes upserts. A table with ``day_of`` is
-    partitioned by the UTC day of that timestamp column. Any other table is a bag of rows, which
-    compaction sorts by ``sort_by`` within each file so that lookups can skip most of it.
+    A table with a ``key`` keeps one row per key, in ranges of keys, and takes upserts. A table with
+    ``day_of`` is partitioned by the UTC day of that timestamp column. Any other table is a bag of
+    rows, which compaction sorts by ``sort_by`` so that filters on that column can skip most of it.
     """
 
     columns: Mapping[str, str]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +53,11 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/orderwake-{uuid.uuid4().hex}"
 
 
+def is_work_folder(spark: SparkSession, location: str) -> bool:
+    """Whether a location lies in a folder from ``new_work_folder``."""
+    return location.startswith(f"{shared_folder(spark)}/orderwake-")
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where losing an executor cannot lose them."""
     shared_folder(rows.sparkSession)
@@ -71,16 +76,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block, except those the session has set itself."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings inside a ``with`` block. Threads that run jobs at once should each have their own session."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Like ``changed_settings``, but those that the session has set itself stay as they are."""
+    return changed_settings(spark, {name: settings[name] for name in settings if spark.conf.get(name, None) is None})
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:

@@ -6,15 +6,17 @@ The session needs the Iceberg runtime and a configured catalog. The catalog then
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.files import ROW_ID
-from orderwake.operators.narrowing import narrow_to
+from orderwake.functions.times import DAY
 from orderwake.schemas import TableSpec, ddl
 from orderwake.sources.commits import Batch
+from orderwake.sources.keyed_tables import Upserted
 
 _BATCH_PROPERTY = "orderwake-batch"
 
@@ -40,16 +42,17 @@ class CatalogTable:
     Appends are tagged with their batch in the snapshot, so that a retry adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, name: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, name: str, key: Sequence[str] = (), day_of: str | None = None):
         self.spark = spark
         self.name = name
         self._key = key
+        self._day_of = day_of
 
     @classmethod
     def create(cls, spark: SparkSession, name: str, spec: TableSpec) -> CatalogTable:
         for statement in create_statements(name, spec):
             spark.sql(statement)
-        return cls(spark, name, spec.key)
+        return cls(spark, name, spec.key, spec.day_of)
 
     def read(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
@@ -59,7 +62,10 @@ class CatalogTable:
         return self.read().selectExpr("*", f"struct(xxhash64(_file) AS file, _pos AS position) AS {ROW_ID}")
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        return narrow_to(self.read(), keys)
+        return self._bounded(keys, keys.columns[0], "", "")
+
+    def lookup_between(self, spans: DataFrame) -> DataFrame:
+        return self._bounded(spans, self._key[0], "low.", "high.")
 
     def holds(self, batch: Batch | None) -> bool:
         if batch is None:
@@ -79,15 +85,32 @@ class CatalogTable:
     def replace_days(self, rows: DataFrame) -> None:
         self._conform(rows).writeTo(self.name).overwritePartitions()
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, delete: Column | None = None) -> None:
-        """Merge by key. Repeating a merge changes nothing, so ``batch`` needs no record."""
-        changes = rows.withColumn("_deleted", F.lit(False) if delete is None else delete).alias("change")
+    def revise_days(self, days: Collection[date], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """The catalog turns the write down, rather than lose them, if rows were added to the days meanwhile."""
+        rows, current = self.read(), self.spark.table(f"{self.name}.refs").where("name = 'main'").first()
+        spans = (f"{self._day_of} >= '{day}T00:00:00Z' AND {self._day_of} < '{day + DAY}T00:00:00Z'" for day in days)
+        condition = F.expr(" OR ".join(["false", *spans]))
+        since = {"validate-from-snapshot-id": str(current.snapshot_id)} if current else {}
+        writer = self._conform(revise(rows.where(condition))).writeTo(self.name)
+        writer.options(**{"isolation-level": "serializable"}, **since).overwrite(condition)
+
+    def delete(self, condition: str) -> None:
+        self.spark.sql(f"DELETE FROM {self.name} WHERE {condition}")
+
+    def upsert(
+        self, rows: DataFrame, batch: Batch | None = None, delete: Column | None = None, guard: str | None = None
+    ) -> Upserted:
+        """One guarded MERGE, which reports no counts. Repeating it changes nothing, so ``batch`` needs no record."""
+        changes = rows.withColumn("_deletes", F.lit(False) if delete is None else delete.eqNullSafe(True))
         same_key = " AND ".join(f"{self.name}.{name} <=> change.{name}" for name in self._key)
+        deletes = F.col("change._deletes")
+        applies = F.expr(f"change.{guard} >= {self.name}.{guard}" if guard else "true")
         values = {name: F.col(f"change.{name}") for name in self.read().columns if name in rows.columns}
-        merge = changes.mergeInto(self.name, F.expr(same_key))
-        merge = merge.whenMatched(F.col("change._deleted")).delete()
-        merge = merge.whenMatched().update(values)
-        merge.whenNotMatched(~F.col("change._deleted")).insert(values).merge()
+        merge = changes.alias("change").mergeInto(self.name, F.expr(same_key))
+        merge = merge.whenMatched(applies & deletes).delete()
+        merge = merge.whenMatched(applies).update(values)
+        merge.whenNotMatched(~deletes).insert(values).merge()
+        return Upserted()
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
         stored = self.read().columns
@@ -98,8 +121,16 @@ class CatalogTable:
     def files(self) -> DataFrame:
         return self.spark.table(f"{self.name}.files").select("file_path", "record_count", "file_size_in_bytes")
 
+    def file_count(self) -> int:
+        return self.files().count()
+
     def compact(self, target_bytes: int) -> None:
         self.spark.sql(compaction_statement(self.name, target_bytes))
 
+    def _bounded(self, keys: DataFrame, column: str, low: str, high: str) -> DataFrame:
+        """The rows between the least and the greatest key, a filter by which the catalog skips files."""
+        least, greatest = keys.agg(F.min(low + column), F.max(high + column)).first()
+        return self.read().where(F.col(column).between(least, greatest) | F.isnull(column))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(self.read().schema)

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
 from functools import cached_property
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -46,12 +47,13 @@ class Location:
         """The absolute URI, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
 
+    def scheme(self) -> str:
+        """The kind of file system, such as ``hdfs``. A URI that names it is not contacted."""
+        return self._path.toUri().getScheme() or self._fs.getUri().getScheme()
+
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_file(self) -> bool:
-        return self._fs.getFileStatus(self._path).isFile()
-
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
@@ -61,15 +63,7 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted names of this folder's entries that match a glob."""
-        return [entry.getPath().getName() for entry in self._matches(pattern)]
-
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest of ``names(pattern)``, without fetching the others."""
-        entries = self._matches(pattern)
-        return entries[-1].getPath().getName() if entries else None
-
-    def _matches(self, pattern: str):
-        return self._fs.globStatus((self / pattern)._path) or []
+        return [entry.getPath().getName() for entry in self._fs.globStatus((self / pattern)._path) or []]
 
     def move_to(self, target: Location) -> bool:
         """Rename to ``target`` unless that exists, and tell whether it happened."""
@@ -88,6 +82,8 @@ class Location:
 
     def create_bytes(self, content: bytes) -> bool:
         """Make the file appear with its whole content. False if it already exists."""
+        if self.scheme() == "file":
+            return _link_new_file(Path(self._fs.makeQualified(self._path).toUri().getPath()), content)
         folder, _, _ = self.uri.rpartition("/")
         draft = Location(self.spark, f"{folder}/.draft-{uuid.uuid4().hex}")
         with closing(self._fs.create(draft._path, False)) as stream:
@@ -101,6 +97,30 @@ class Location:
         return self.read_text()
 
 
+def last_numbered(entry: Callable[[int], Location], known: int = -1) -> int:
+    """The number of the last of the entries 0, 1, 2 and so on, or -1. Found by bisection, without a listing."""
+    step = 1
+    while entry(known + step).exists():
+        known, step = known + step, 2 * step
+    while step := step // 2:
+        known += step * entry(known + step).exists()
+    return known
+
+
+def _link_new_file(target: Path, content: bytes) -> bool:
+    """Unlike a local rename, a hard link fails if its target exists, also between processes."""
+    target.parent.mkdir(parents=True, exist_ok=True)
+    draft = target.with_name(f".draft-{uuid.uuid4().hex}")
+    draft.write_bytes(content)
+    try:
+        target.hardlink_to(draft)
+    except FileExistsError:
+        return False
+    finally:
+        draft.unlink()
+    return True
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[Location]:
     """Make a new folder in the shared one, and remove it again at the end of the ``with`` block."""

@@ -2,40 +2,46 @@
 
 Spark does all reading, merging and rewriting; these classes only choose the folders. Nothing is
 ever changed in place or deleted, so a reader is never disturbed and a stopped job leaves the
-table as it was.
+table as it was. Reading a table is a plain scan of its live folders.
 """
 
 from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import replace
-from functools import cache
+from datetime import date
 from itertools import groupby
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderwake.functions.files import row_id
+from orderwake.functions.files import ROW_ID, row_id
 from orderwake.functions.times import utc_day
-from orderwake.operators.narrowing import covering_ranges, narrow_to
 from orderwake.schemas import ddl
 from orderwake.session import default_settings, local_rows
-from orderwake.sources.commits import Batch, Commit, Commits, WriteConflict
-from orderwake.sources.locations import Location, Usage
+from orderwake.sources.commits import Batch, Commit, Commits, Folder, Folders, WriteConflict
+from orderwake.sources.locations import Location
 
 FILE_COLUMNS = {"file_path": "string", "record_count": "bigint", "file_size_in_bytes": "bigint"}
 
-# Session setting for the table size from which a lookup first works out which files it can skip.
-SKIPPING_BYTES_SETTING = "spark.orderwake.lookupSkippingBytes"
-DEFAULT_SKIPPING_BYTES = 256 * 1024 * 1024
-
 # The commit already marks a folder as complete. Spark's default timestamp type has no statistics,
 # so filters on time could not skip anything.
 _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+# About what a Parquet file spends on describing one column, however few rows it has.
+_FOOTER_BYTES_PER_COLUMN = 256
+
+
+class Rewrite(NamedTuple):
+    """Folders that are written but not yet read, and the live ones whose rows they hold."""
+
+    old: Folders
+    new: Folders
+
 
 class ParquetTable:
     """A bag of rows that takes appends.
@@ -49,24 +55,15 @@ class ParquetTable:
         self._root = root
         self._commits = commits
         self._required = required
-        self._folder_usage = cache(lambda uri: Location(self.spark, uri).usage())
 
     def read(self) -> DataFrame:
         """The table as of now. Later commits do not affect the returned DataFrame."""
-        return self._rows(self._commits.latest().folders)
+        return self._scan(self._commits.latest().folders)
 
     def read_with_row_ids(self) -> DataFrame:
         """Like ``read``, with a ``ROW_ID`` that tells even identical rows apart."""
         return self.read().select("*", row_id())
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """The rows that match a row of ``keys`` in its columns, and those of a few other keys.
-
-        The rest of the table is skipped or dropped as it is scanned, and is never shuffled.
-        """
-        latest = self._commits.latest()
-        return self._scan_for(keys, latest.folders).select(*latest.columns)
-
     def holds(self, batch: Batch | None) -> bool:
         """Whether an earlier attempt has already stored this micro-batch."""
         return self._commits.latest().holds(batch)
@@ -78,13 +75,22 @@ class ParquetTable:
     def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, int] | None = None) -> None:
         """Add rows, and set ``notes`` in the same atomic step. Columns that the table lacks are ignored."""
         if not self.holds(batch):
-            added = self._write(self._conform(rows))
-            self._commit(lambda latest: latest.folders + added, batch, notes)
+            self._swap(Rewrite({}, self._lay_out(self._conform(rows))), batch, notes)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, notes: Mapping[str, int] | None = None) -> None:
         """Replace the whole table."""
-        added = self._write(self._conform(rows))
-        self._commit(lambda latest: added)
+        added = self._lay_out(self._conform(rows))
+        self._commit(lambda latest: added, None, notes)
+
+    def delete(self, condition: str) -> None:
+        """Remove the rows that meet an SQL condition, by rewriting only the folders that have any."""
+        folders = self._commits.latest().folders
+        parent = F.regexp_extract("_metadata.file_path", "(rows=[^/]+(/(day|range)=[^/]+)?)/[^/]+$", 1)
+        found = {name for (name,) in self._scan(folders).where(condition).select(parent).distinct().collect()}
+        in_adopted = not found.issubset(folders)
+        old = {name: folder for name, folder in folders.items() if name in found or (in_adopted and _is_adopted(name))}
+        if old:
+            self._swap(Rewrite(old, self._lay_out(self._scan(old).where(f"({condition}) IS NOT TRUE"))))
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Widen the table without rewriting it. Stored rows read as null in the new columns."""
@@ -106,81 +112,59 @@ class ParquetTable:
             "file_path", "coalesce(count, 0) AS record_count", "file_size_in_bytes"
         )
 
+    def file_count(self) -> int:
+        """The number of live data files, without listing them."""
+        return sum(folder.files for folder in self._commits.latest().folders.values())
+
     def unused_folders(self) -> list[str]:
         """Folders that the table does not read: superseded, abandoned, or still being written."""
-        live = {folder.partition("/")[0] for folder in self._commits.latest().folders}
-        return self._uris([name for name in self._root.names("*=*") if name not in live])
+        live = self._commits.latest().folders
+        partly_live = {name.partition("/")[0] for name in live if "/" in name and not _is_adopted(name)}
+        parts = [f"{name}/{part}" for name in sorted(partly_live) for part in (self._root / name).names("*=*")]
+        wholes = [name for name in self._root.names("*=*") if name not in partly_live]
+        return self._uris(name for name in wholes + parts if name not in live)
 
     def compact(self, target_bytes: int) -> None:
         """Rewrite small files into files of about ``target_bytes``. Writers need not pause."""
-        folders = self.folders_to_compact(target_bytes)
-        self.swap(folders, self.rewrite(folders, target_bytes))
+        self.finish_compaction(self.start_compaction(target_bytes))
 
-    def folders_to_compact(self, target_bytes: int) -> list[str]:
-        """First step of a compaction: the folders of small files, if fewer files could hold them."""
-        return self._worth_packing(self._commits.latest().folders, target_bytes)
+    def start_compaction(self, target_bytes: int) -> list[Rewrite]:
+        """Copy the rows of small files into fewer files, which stay invisible for now.
 
-    def rewrite(self, folders: list[str], target_bytes: int) -> list[str]:
-        """Second step of a compaction: copy the folders' rows into a new, still invisible one."""
-        if not folders:
+        All cores read. The new files hold disjoint ranges of ``sort_by``, except that a hot value is split.
+        """
+        latest = self._commits.latest()
+        small = worth_packing(latest.folders, target_bytes)
+        if not small:
             return []
-        file_count = max(1, math.ceil(self._usage(folders).bytes / target_bytes))
-        written = self._repack(folders, file_count)
-        usage = self._usage(written)
-        # Tiny files compress badly, so their size can overstate the number of files needed.
-        if 1 < usage.files <= file_count and _is_small(usage, target_bytes):
-            return self.rewrite(written, target_bytes)
-        return written
-
-    def swap(self, old: list[str], new: list[str]) -> None:
-        """Last step of a compaction: read ``new`` in place of ``old``, keeping all other folders."""
-        replaced = set(old)
-
-        def swapped(latest: Commit) -> list[str]:
-            if not replaced.issubset(latest.folders):
-                raise WriteConflict(f"another job rewrote the same files of {self._root.uri}")
-            return new + [folder for folder in latest.folders if folder not in replaced]
-
-        if old or new:
-            self._commit(swapped)
+        rows, file_count = self._scan(small), self._files_needed(small, target_bytes)
+        if latest.sort_by:
+            ranged = rows.select("*", row_id()).repartitionByRange(file_count, latest.sort_by, ROW_ID).drop(ROW_ID)
+            return [Rewrite(small, self._write(ranged.sortWithinPartitions(latest.sort_by)))]
+        return [Rewrite(small, self._write(rows.repartition(file_count)))]
 
-    def _worth_packing(self, folders: Iterable[str], target_bytes: int) -> list[str]:
-        small = [folder for folder in folders if _is_small(self._usage([folder]), target_bytes)]
-        return small if self._usage(small).files > 1 else []
+    def finish_compaction(self, rewrites: Sequence[Rewrite]) -> None:
+        """Read the copies from now on. A copy is given up if another job has replaced one of its sources."""
 
-    def _repack(self, folders: list[str], file_count: int) -> list[str]:
-        packed, sort_by = self._rows(folders).coalesce(file_count), self._commits.latest().sort_by
-        return self._write(packed.sortWithinPartitions(sort_by) if sort_by else packed)
+        def swapped(latest: Commit) -> Folders:
+            valid = [rewrite for rewrite in rewrites if rewrite.old.keys() <= latest.folders.keys()]
+            return _after(latest.folders, valid)
 
-    def _uris(self, folders: Sequence[str]) -> list[str]:
-        """Folders are listed relative to the table, except an adopted dataset, which has a full URI."""
-        return [folder if ":" in folder else f"{self._root.uri}/{folder}" for folder in folders]
+        if rewrites:
+            self._commit(swapped)
+
+    def _files_needed(self, folders: Folders, target_bytes: int) -> int:
+        footer = _FOOTER_BYTES_PER_COLUMN * len(self._required)
+        return max(1, math.ceil(sum(size.bytes - size.files * footer for size in folders.values()) / target_bytes))
 
-    def _usage(self, folders: Sequence[str]) -> Usage:
-        usages = [self._folder_usage(uri) for uri in self._uris(folders)]
-        return Usage(sum(usage.files for usage in usages), sum(usage.bytes for usage in usages))
+    def _uris(self, folders: Iterable[str]) -> list[str]:
+        return [name if _is_adopted(name) else f"{self._root.uri}/{name}" for name in folders]
 
-    def _scan(self, folders: Sequence[str], extra: Mapping[str, str] | None = None) -> DataFrame:
-        columns = {**self._commits.latest().columns, **(extra or {})}
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        columns = self._commits.latest().columns
         if not folders:
             return local_rows(self.spark, [], columns)
-        reader = self.spark.read.schema(ddl(columns)).options(**self._scan_options())
-        return reader.parquet(*self._uris(folders))
-
-    def _scan_for(self, keys: DataFrame, folders: Sequence[str], extra: Mapping[str, str] | None = None) -> DataFrame:
-        latest = self._commits.latest()
-        stored = self._scan(folders, extra)
-        sorted_by = latest.key[0] if latest.key else latest.sort_by
-        skipping_bytes = int(self.spark.conf.get(SKIPPING_BYTES_SETTING, str(DEFAULT_SKIPPING_BYTES)))
-        if (sorted_by, "bigint") in keys.dtypes and self._usage(folders).bytes > skipping_bytes:
-            stored = stored.where(covering_ranges(keys, sorted_by))
-        return narrow_to(stored, keys)
-
-    def _scan_options(self) -> dict[str, str]:
-        return {"recursiveFileLookup": "true"}
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders)
+        return self.spark.read.schema(ddl(columns)).parquet(*self._uris(folders), recursiveFileLookup=True)
 
     def _conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Put rows in the stored shape, with nulls in columns newer than the writer."""
@@ -191,20 +175,31 @@ class ParquetTable:
             *(f"cast({values[name]} AS {kind}) AS `{name}`" for name, kind in columns.items()), *extra
         )
 
-    def _write(self, rows: DataFrame, kind: str = "rows", partition_by: Sequence[str] = ()) -> list[str]:
-        """Write rows to a new folder and return it in a list, which is empty if there were none."""
-        folder = f"{kind}={uuid.uuid4()}"
-        written = Observation()
+    def _lay_out(self, rows: DataFrame) -> Folders:
+        """Write rows to new folders in the layout of this kind of table."""
+        return self._write(rows)
+
+    def _write(self, rows: DataFrame, partition_by: str | None = None) -> Folders:
+        """Write rows to a new folder, or to one per value of a column. No rows give no folder."""
+        name, written = f"rows={uuid.uuid4()}", Observation()
         writer = rows.observe(written, F.expr("count(*) AS row_count")).write.options(**_WRITE_OPTIONS)
         with default_settings(rows.sparkSession, _WRITE_SETTINGS):
-            writer.parquet(f"{self._root.uri}/{folder}", partitionBy=list(partition_by) or None)
-        return [folder] if written.get["row_count"] else []
+            writer.parquet((self._root / name).uri, partitionBy=partition_by)
+        if not written.get["row_count"]:
+            return {}
+        names = [f"{name}/{part}" for part in (self._root / name).names("*=*")] if partition_by else [name]
+        return {name: Folder(*(self._root / name).usage()) for name in names}
+
+    def _swap(self, rewrite: Rewrite, batch: Batch | None = None, notes: Mapping[str, int] | None = None) -> None:
+        self._commit(lambda latest: self._swapped(latest, rewrite), batch, notes)
+
+    def _swapped(self, latest: Commit, rewrite: Rewrite) -> Folders:
+        if not rewrite.old.keys() <= latest.folders.keys():
+            raise WriteConflict(f"another job rewrote the same files of {self._root.uri}")
+        return _after(latest.folders, [rewrite])
 
     def _commit(
-        self,
-        folders: Callable[[Commit], list[str]],
-        batch: Batch | None = None,
-        notes: Mapping[str, int] | None = None,
+        self, folders: Callable[[Commit], Folders], batch: Batch | None = None, notes: Mapping[str, int] | None = None
     ) -> None:
         def change(latest: Commit) -> Commit:
             if latest.holds(batch):
@@ -222,119 +217,63 @@ class ParquetTable:
 class DailyTable(ParquetTable):
     """A table partitioned by the UTC day of a timestamp column."""
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of some days. The folders of the others are not even listed."""
+        return self._scan(_of_days(self._commits.latest().folders, map(str, days)))
+
     def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows`` and leave the others alone."""
-        added = self._write(self._conform(rows))
-        days = {_day_of(folder) for folder in added}
-        self._commit(lambda latest: [f for f in latest.folders if _day_of(f) not in days] + added)
+        """Replace the days that occur in ``rows``. Other days stay, and so does whatever is appended meanwhile."""
+        before = self._commits.latest().folders
+        added = self._lay_out(self._conform(rows))
+        self._swap(Rewrite(_of_days(before, map(_day_of, added)), added))
 
-    def read_with_day(self) -> DataFrame:
-        """Like ``read``, with the partition column ``day``. A filter on it skips the other days' files."""
-        return self._scan(self._commits.latest().folders, {"day": "date"}).drop("rows")
+    def revise_days(self, days: Collection[date], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows of some days by ``revise`` of them. Exactly the folders that were read are swapped."""
+        old = _of_days(self._commits.latest().folders, map(str, days))
+        self._swap(Rewrite(old, self._lay_out(self._conform(revise(self._scan(old))))))
 
-    def folders_to_compact(self, target_bytes: int) -> list[str]:
-        """The folders of small files, in the days that have more than one such file."""
-        days = groupby(sorted(self._commits.latest().folders, key=_day_of), _day_of)
-        return [folder for _, folders in days for folder in self._worth_packing(folders, target_bytes)]
+    def start_compaction(self, target_bytes: int) -> list[Rewrite]:
+        """Copy the days that have several small files. Spark's advisory partition size decides where one is split."""
+        days = [worth_packing(folders, target_bytes) for folders in _by_day(self._commits.latest().folders).values()]
+        small = {name: folder for folders in days for name, folder in folders.items()}
+        packed = _by_day(self._lay_out(self._scan(small))) if small else {}
+        return [Rewrite(old, packed[day]) for day, old in _by_day(small).items()]
 
-    def rewrite(self, folders: list[str], target_bytes: int) -> list[str]:
-        """Copy the folders' rows by day. Spark's advisory partition size decides where a day is split."""
-        return self._write(self._rows(folders)) if folders else []
+    def _lay_out(self, rows: DataFrame) -> Folders:
+        dated = rows.withColumn("day", utc_day(self._commits.latest().day_of))
+        return self._write(dated.hint("rebalance", "day"), "day")
 
-    def _scan_options(self) -> dict[str, str]:
-        return {"basePath": self._root.uri}
 
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders).drop("rows", "day")
+def is_small(folder: Folder, target_bytes: int) -> bool:
+    return folder.bytes * 2 < folder.files * target_bytes
 
-    def _write(self, rows: DataFrame, kind: str = "rows", partition_by: Sequence[str] = ()) -> list[str]:
-        dated = rows.withColumn("day", utc_day(self._commits.latest().day_of)).hint("rebalance", "day")
-        written = super()._write(dated, kind, ["day"])
-        return [f"{folder}/{day}" for folder in written for day in (self._root / folder).names("day=*")]
 
+def worth_packing(folders: Folders, target_bytes: int) -> Folders:
+    """The folders of small files, if they have more than one file between them."""
+    small = {name: folder for name, folder in folders.items() if is_small(folder, target_bytes)}
+    return small if sum(folder.files for folder in small.values()) > 1 else {}
 
-class KeyedTable(ParquetTable):
-    """A table with one row per key, in which null is a key like any other.
 
-    An upsert stores only the changed rows, so its cost follows the batch and not the table.
-    Readers lay the newest change of each key over the base rows; compaction folds them in.
-    """
+def _is_adopted(name: str) -> bool:
+    """Folders are named relative to the table, except an adopted dataset, which has a full URI."""
+    return ":" in name
 
-    _CHANGE_COLUMNS = {"_upsert_no": "bigint", "_deleted": "boolean"}
 
-    def append(self, rows: DataFrame, batch: Batch | None = None, notes: Mapping[str, int] | None = None) -> None:
-        raise TypeError(f"{self._root.uri} keeps one row per key; use upsert")
+def _after(folders: Folders, rewrites: Sequence[Rewrite]) -> Folders:
+    replaced = {name for rewrite in rewrites for name in rewrite.old}
+    added = {name: folder for rewrite in rewrites for name, folder in rewrite.new.items()}
+    return {name: folder for name, folder in folders.items() if name not in replaced} | added
 
-    def upsert(self, rows: DataFrame, batch: Batch | None = None, delete: Column | None = None) -> None:
-        """Write rows that have distinct keys; those for which ``delete`` holds remove their key."""
-        if self.holds(batch):
-            return
-        number = self.notes().get("upserts", 0) + 1
-        flagged = rows.withColumn("_deleted", F.lit(False) if delete is None else delete)
-        added = self._write(self._conform(flagged, f"{number}L AS _upsert_no", "_deleted"), "changes")
 
-        def extended(latest: Commit) -> list[str]:
-            if latest.notes.get("upserts", 0) >= number:
-                raise WriteConflict(f"another job is upserting into {self._root.uri}")
-            return latest.folders + added
+def _day_of(name: str) -> str:
+    return name.rpartition("=")[2]
 
-        self._commit(extended, batch, {"upserts": number})
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
-        """Like ``ParquetTable.lookup``, by some or all of the key columns."""
-        folders = self._commits.latest().folders
-        versions = self._scan_for(keys, folders, self._CHANGE_COLUMNS)
-        return self._live(self._newest(versions) if len(folders) > 1 else versions)
-
-    def folders_to_compact(self, target_bytes: int) -> list[str]:
-        """All folders, or only the changes while they are small beside a well-packed base."""
-        base, changes = _split_changes(self._commits.latest().folders)
-        if not changes:
-            return super().folders_to_compact(target_bytes)
-        base_usage = self._usage(base)
-        if _is_small(base_usage, target_bytes) or self._usage(changes).bytes * 10 > base_usage.bytes:
-            return base + changes
-        return changes if len(changes) > 1 else []
-
-    def _repack(self, folders: list[str], file_count: int) -> list[str]:
-        key = self._commits.latest().key
-        stored_base, _ = _split_changes(self._commits.latest().folders)
-        base, _ = _split_changes(folders)
-        if stored_base and not base:
-            rows, kind = self._newest(self._scan(folders, self._CHANGE_COLUMNS)), "changes"
-        else:
-            rows, kind = self._rows(folders), "rows"
-        return self._write(rows.repartitionByRange(file_count, *key).sortWithinPartitions(*key), kind)
-
-    def _rows(self, folders: Sequence[str]) -> DataFrame:
-        base, change_folders = _split_changes(folders)
-        if not change_folders:
-            return self._scan(base)
-        changes = self._scan(change_folders, self._CHANGE_COLUMNS)
-        changed = self._live(self._newest(changes) if len(change_folders) > 1 else changes)
-        if not base:
-            return changed
-        same_key = " AND ".join(f"base.{name} <=> change.{name}" for name in self._commits.latest().key)
-        untouched = self._scan(base).alias("base").join(changes.alias("change"), F.expr(same_key), "anti")
-        return untouched.unionByName(changed)
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        """The last version of each key. A key has at most one per folder, so none can be hot."""
-        in_turn = Window.partitionBy(*self._commits.latest().key).orderBy("_upsert_no")
-        return versions.withColumn("_next", F.lead("_upsert_no").over(in_turn)).where("_next IS NULL").drop("_next")
-
-    def _live(self, newest: DataFrame) -> DataFrame:
-        return newest.where("_deleted IS NOT TRUE").select(*self._commits.latest().columns)
-
-
-def _is_small(usage: Usage, target_bytes: int) -> bool:
-    return usage.bytes * 2 < usage.files * target_bytes
-
-
-def _day_of(folder: str) -> str:
-    return folder.rpartition("/")[2]
-
-
-def _split_changes(folders: Sequence[str]) -> tuple[list[str], list[str]]:
-    changes = [folder for folder in folders if folder.startswith("changes=")]
-    return [folder for folder in folders if not folder.startswith("changes=")], changes
+def _by_day(folders: Folders) -> dict[str, Folders]:
+    days = groupby(sorted(folders, key=_day_of), _day_of)
+    return {day: {name: folders[name] for name in names} for day, names in days}
+
+
+def _of_days(folders: Folders, days: Iterable[str]) -> Folders:
+    wanted = set(days)
+    return {name: folder for name, folder in folders.items() if _day_of(name) in wanted}

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwake.schemas import TableSpec
+from orderwake.schemas import TableSpec, ddl
+from orderwake.session import is_work_folder
 from orderwake.sources.catalog_tables import CatalogTable
-from orderwake.sources.commits import Commit, Commits
+from orderwake.sources.commits import Commit, Commits, Folder, Folders
+from orderwake.sources.keyed_tables import KeyedTable
 from orderwake.sources.locations import Location
-from orderwake.sources.parquet_tables import DailyTable, KeyedTable, ParquetTable
+from orderwake.sources.parquet_tables import DailyTable, ParquetTable
 
 CATALOG_PREFIX = "catalog:"
 
+# File systems on which, of two jobs that create the same file, exactly one succeeds.
+SAFE_SCHEMES = ("file", "hdfs", "o3fs", "ofs", "swebhdfs", "viewfs", "webhdfs")
+
 Table = ParquetTable | DailyTable | KeyedTable | CatalogTable
 
 
@@ -27,14 +32,14 @@ def open_parquet_table(spark: SparkSession, location: str, spec: TableSpec | Non
     """Like ``open_table``, for jobs that rely on notes or on a record of which batches were upserted."""
     if location.startswith(CATALOG_PREFIX):
         raise ValueError(f"this job needs a table in a folder, not {location}")
-    root = Location(spark, location)
+    root = _safe_root(spark, location)
     commits = Commits(root)
     if commits.latest() is None:
         if spec is None:
             raise FileNotFoundError(f"no table at {location}")
-        if root.last_name("[^_.]*"):
+        if root.names("[^_.]*"):
             raise FileExistsError(f"{location} holds other data; adopt that into a new location")
-        commits.publish(_first_commit(spec, []))
+        commits.publish(_first_commit(spec, {}))
     stored = commits.latest()
     if spec and not _fits(spec, stored):
         raise ValueError(f"the table at {location} does not have the expected layout {spec}")
@@ -51,9 +56,11 @@ def adopt_table(spark: SparkSession, location: str, spec: TableSpec, dataset: st
     source = Location(spark, dataset)
     if spec.day_of or location.startswith(CATALOG_PREFIX):
         raise ValueError("only unpartitioned folder tables can adopt a dataset; append it instead")
+    commits = Commits(_safe_root(spark, location))
     if not source.exists():
         raise FileNotFoundError(f"no dataset at {dataset}")
-    if not Commits(Location(spark, location)).publish(_first_commit(spec, [source.qualified()])):
+    files = spark.read.schema(ddl(spec.columns)).parquet(dataset, recursiveFileLookup=True).inputFiles()
+    if not commits.publish(_first_commit(spec, {source.qualified(): Folder(len(files), source.usage().bytes)})):
         raise FileExistsError(f"there is already a table at {location}")
     return open_table(spark, location, spec)
 
@@ -70,7 +77,15 @@ def store(rows: DataFrame, location: str) -> DataFrame:
     return table.read()
 
 
-def _first_commit(spec: TableSpec, folders: list[str]) -> Commit:
+def _safe_root(spark: SparkSession, location: str) -> Location:
+    """On an object store, two jobs could overwrite each other's commit. A run's own work folder has only one."""
+    root = Location(spark, location)
+    if root.scheme() not in SAFE_SCHEMES and not is_work_folder(spark, location):
+        raise ValueError(f"{location} lacks the atomic rename that a folder table needs; use {CATALOG_PREFIX}<name>")
+    return root
+
+
+def _first_commit(spec: TableSpec, folders: Folders) -> Commit:
     return Commit(dict(spec.columns), list(spec.key), spec.day_of, spec.sort_by, folders)
 
 

@@ -5,21 +5,24 @@ Both kinds give rows of ``MESSAGE_COLUMNS`` and take rows of ``msg_key`` and ``m
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.schemas import MESSAGE_COLUMNS, POSITION_COLUMNS, ddl
-from orderwake.sources.commits import Batch
-from orderwake.sources.locations import Location
+from orderwake.schemas import MESSAGE_COLUMNS, ddl
+from orderwake.sources.commits import Batch, WriteConflict
+from orderwake.sources.locations import Location, last_numbered
 
 KAFKA_PREFIX = "kafka://"
 
-# Spark splits files no finer than 4 MiB, but that much compressed JSON takes a core over a second.
-_SPLIT_BYTES = 4 * 1024 * 1024
-_WORTH_SPREADING_BYTES = 1024 * 1024
+# By default Spark ignores a new file whose time is a week behind the newest, as a copied file's can be.
+_ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+# Names a file whichever way its file system is spelled.
+_FILE_DIGEST = "xxhash64(regexp_replace(_metadata.file_path, '^[^/]*/+', ''))"
 
 
 class FolderTopic:
@@ -42,33 +45,31 @@ class FolderTopic:
     def read(self) -> DataFrame:
         """All messages that the topic holds now, as a batch."""
         reader = self.spark.read.schema(ddl(MESSAGE_COLUMNS))
-        return self._spread(reader.parquet(self._folder.uri, recursiveFileLookup=True))
+        return reader.parquet(self._folder.uri, recursiveFileLookup=True)
 
     def stream(self, start: str, progress: str, options: Mapping[str, str]) -> DataFrame:
         """Stream the files as they appear.
 
-        Starting at ``latest`` saves the time of the newest file with the progress. Files up to
-        that time are skipped without being opened, on this start and every later one.
+        Starting at ``latest`` saves which files are there with the progress. Just those are skipped,
+        without being opened, on this start and every later one.
         """
         self.check_exists()
-        reader = self.spark.readStream.schema(ddl(MESSAGE_COLUMNS)).options(**options)
+        reader = self.spark.readStream.schema(ddl(MESSAGE_COLUMNS)).options(**_ANY_FILE_AGE).options(**options)
         messages = reader.parquet(self._folder.uri, recursiveFileLookup=True)
-        if start == "latest":
-            backlog_end = (Location(self.spark, progress) / "backlog-end").remember(self._newest_file_time)
-            messages = messages.where(f"_metadata.file_modification_time > timestamp_millis({int(backlog_end)})")
-        return self._spread(messages)
+        if start == "latest" and (backlog := (Location(self.spark, progress) / "backlog").remember(self._file_digests)):
+            return messages.where(f"{_FILE_DIGEST} NOT IN ({backlog})")
+        return messages
 
     def send(self, messages: DataFrame, batch: Batch | None = None) -> None:
         """Add messages as one numbered subfolder, unless ``batch`` has been sent before.
 
-        Each writing task acts as a partition. Offsets start at the subfolder's number times
-        2^33, so positions are unique as long as one job sends at a time.
+        Each writing task acts as a partition. Offsets start at the subfolder's number times 2^33, so
+        positions are unique. The newest subfolder knows the last batch of every stream.
         """
-        tag = batch.tag if batch else uuid.uuid4().hex
-        if self._folder.last_name(f"sent-*-{tag}"):
+        number = last_numbered(self._sent) + 1
+        batches = json.loads((self._sent(number - 1) / "_batches").read_text()) if number else {}
+        if batch and batches.get(batch.writer, -1) >= batch.number:
             return
-        previous = self._folder.last_name("sent-*")
-        number = int(previous.split("-")[1]) + 1 if previous else 0
         draft = self._folder / f"_draft-{uuid.uuid4().hex}"
         messages.selectExpr(
             "string(msg_key) AS msg_key",
@@ -77,18 +78,17 @@ class FolderTopic:
             f"{number << 33}L + (monotonically_increasing_id() & {(1 << 33) - 1}L) AS msg_offset",
             "current_timestamp() AS broker_time",
         ).write.parquet(draft.uri)
-        draft.move_to(self._folder / f"sent-{number:010d}-{tag}")
+        (draft / "_batches").create_text(json.dumps(batches | ({batch.writer: batch.number} if batch else {})))
+        if not draft.move_to(self._sent(number)):
+            raise WriteConflict(f"another job is sending to {self._folder.uri}")
 
-    def _spread(self, messages: DataFrame) -> DataFrame:
-        """Share a single file among the cores if Spark, going by its size, would leave most idle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if self._folder.is_file() and _WORTH_SPREADING_BYTES < self._folder.usage().bytes < cores * _SPLIT_BYTES / 2:
-            return messages.repartition(cores, *POSITION_COLUMNS)
-        return messages
+    def _sent(self, number: int) -> Location:
+        return self._folder / f"sent-{number:010d}"
 
-    def _newest_file_time(self) -> str:
+    def _file_digests(self) -> str:
+        """A number per file, which is less than Spark's file source itself keeps about them."""
         files = self.spark.read.load(self._folder.uri, "binaryFile", recursiveFileLookup=True)
-        return str(files.agg(F.expr("coalesce(max(unix_millis(modificationTime)), -1)")).first()[0])
+        return ", ".join(f"{digest}L" for (digest,) in files.selectExpr(_FILE_DIGEST).collect())
 
 
 class KafkaTopic:
@@ -104,7 +104,8 @@ class KafkaTopic:
         self.read().isEmpty()
 
     def create(self) -> KafkaTopic:
-        """Do nothing: topics are created by the broker or its administrators."""
+        """Raise if the topic is missing: only the broker's administrators can create it."""
+        self.check_exists()
         return self
 
     def read(self) -> DataFrame:

@@ -12,12 +12,14 @@ from orderwake.operators.events import invalid_events, valid_events
 from orderwake.schemas import EVENT_COLUMNS, HISTORY, MESSAGE_COLUMNS, POSITION_COLUMNS, TableSpec
 from orderwake.session import cached
 from orderwake.sources.commits import Batch
-from orderwake.sources.tables import open_table
+from orderwake.sources.tables import open_parquet_table, open_table
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.subscription import Subscription
 
 CAPTURED_MESSAGES = TableSpec(MESSAGE_COLUMNS | {"run_no": "int"})
 
+IDENTITIES = TableSpec({name: EVENT_COLUMNS[name] for name in IDENTITY}, key=tuple(IDENTITY))
+
 ENRICHED_EVENTS = TableSpec(
     POSITION_COLUMNS | EVENT_COLUMNS | {"is_known": "boolean", "snapshot_status": "string"}
 )
@@ -47,17 +49,24 @@ def start_capture(spark: SparkSession, subscription: Subscription, output: str,
     return subscription.run(messages, open_table(spark, output, CAPTURED_MESSAGES).append)
 
 
-def start_deduplicated_append(spark: SparkSession, subscription: Subscription, output: str) -> StreamingQuery:
+def start_deduplicated_append(
+    spark: SparkSession, subscription: Subscription, output: str, memory: str
+) -> StreamingQuery:
     """Append to a history table only the events it lacks, with the position they came from.
 
-    The table itself is the memory of what was seen, so no copy is ever too late to be recognised.
+    The identities seen are kept at ``memory`` for good, so no copy is ever too late to be recognised. The
+    first start takes them from the history; if another job appends to that later, give this one a new ``memory``.
     """
     history = open_table(spark, output, HISTORY)
     history.add_columns(POSITION_COLUMNS)
+    seen = open_parquet_table(spark, memory, IDENTITIES)
+    if not seen.notes().get("has_history"):
+        seen.overwrite(history.read().select(*IDENTITY).dropna().distinct(), {"has_history": 1})
 
     def store(events: DataFrame, batch: Batch) -> None:
-        with cached(events):
-            history.append(first_unseen(events, history.lookup(events.select(*IDENTITY))), batch)
+        with cached(events), cached(first_unseen(events, seen.lookup(events))) as unseen:
+            history.append(unseen, batch)
+            seen.upsert(unseen, batch)
 
     return subscription.run(valid_events(_events(spark, subscription, *POSITION_COLUMNS, "broker_time")), store)
 

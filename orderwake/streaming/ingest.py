@@ -7,18 +7,19 @@ import time
 from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwake.functions.events import is_valid
+from orderwake.functions.events import is_delete, is_valid
 from orderwake.functions.times import utc_day
 from orderwake.operators.codec import decode, encode_letters, with_ingest_time
-from orderwake.operators.events import invalid_events, valid_events
-from orderwake.operators.merge import WRITING_ACTIONS, plan_merge, planned_writes
+from orderwake.operators.events import invalid_events, latest_events, valid_events
+from orderwake.operators.merge import as_state_rows
 from orderwake.schemas import HISTORY, STATE, TableSpec
 from orderwake.session import cached, local_rows
 from orderwake.sources.commits import Batch
+from orderwake.sources.keyed_tables import Upserted
 from orderwake.sources.tables import open_table
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.subscription import Subscription
@@ -46,7 +47,7 @@ class BatchReport:
     """What one micro-batch did; ``batch_day`` is the UTC day on which its last message arrived.
 
     The seconds are None for a batch without valid events. The order counts are None if an earlier
-    attempt at the batch had already merged it.
+    attempt at the batch had already merged it, or if the state is a catalog table.
     """
 
     batch_day: date
@@ -108,15 +109,10 @@ class IngestJob:
         if self.reports:
             self.reports.append(local_rows(self.spark, [astuple(report)], BATCH_REPORTS.columns), batch)
 
-    def merge(self, events: DataFrame, batch: Batch) -> tuple[int | None, ...]:
-        """Merge valid events into the state; return the orders inserted, updated and deleted."""
-        if self.state.holds(batch):
-            return None, None, None
-        writes = planned_writes(plan_merge(self.state.lookup(events.select("order_id")), events))
-        written = Observation()
-        counts = [F.expr(f"count_if(action = '{action}') AS `{action}`") for action in WRITING_ACTIONS]
-        self.state.upsert(writes.observe(written, *counts), batch, delete=F.expr("action = 'delete'"))
-        return tuple(written.get[action] for action in WRITING_ACTIONS)
+    def merge(self, events: DataFrame, batch: Batch) -> Upserted:
+        """Merge each order's latest valid event into the state, unless the stored row is newer."""
+        changes = as_state_rows(latest_events(events), "op")
+        return self.state.upsert(changes, batch, delete=is_delete(), guard="event_time")
 
 
 def start_ingest(

@@ -1,8 +1,8 @@
 """Streaming jobs that keep a stored result up to date and never drop a late event.
 
 Their memory is in tables rather than in a state store, so it can grow with the orders, be queried
-and be compacted. Where a job writes two tables, the order of the writes makes it safe to retry a
-batch that stopped between them.
+and be compacted. Each is keyed so that a batch of recent events touches few of its ranges. Where a
+job writes several tables, the order of the writes makes it safe to retry a batch that stopped between them.
 """
 
 from __future__ import annotations
@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderwake.functions.events import time_if_status
 from orderwake.functions.times import MINUTE, micros, utc_day
 from orderwake.operators import running
 from orderwake.operators.codec import decode
 from orderwake.operators.events import timed_events, timed_writes, valid_events
-from orderwake.operators.versions import VERSIONS, changed_versions, merge_instants
+from orderwake.operators.versions import VERSIONS, affected_spans, affected_versions, changed_versions, merge_instants
 from orderwake.schemas import EVENT_COLUMNS, WINDOW_COLUMNS, TableSpec
 from orderwake.session import cached
 from orderwake.sources.commits import Batch
@@ -43,10 +44,13 @@ ORDER_METRICS = TableSpec(
 )
 
 ORDER_WINDOWS = TableSpec(
-    {"window_start": "timestamp", "status": "string", "order_id": "bigint", "amount": "bigint"}, sort_by="order_id"
+    {"window_start": "timestamp", "status": "string", "order_id": "bigint", "amount": "bigint"},
+    key=running.ORDER_WINDOW_KEY,
 )
 
-PAYMENT_SIGNALS = TableSpec({"order_id": "bigint", "status": "string", "event_time": "timestamp"}, sort_by="order_id")
+PAYMENTS = TableSpec({"order_id": "bigint", "paid_at": "timestamp"}, key=("order_id", "paid_at"))
+
+CREATIONS = TableSpec({"created_at": "timestamp", "order_id": "bigint"}, key=("created_at", "order_id"))
 
 PAYMENT_OUTCOMES = TableSpec(
     {"order_id": "bigint", "created_at": "timestamp", "paid_at": "timestamp", "outcome": "string"}, key=("order_id",)
@@ -94,11 +98,9 @@ def start_order_metrics(spark: SparkSession, subscription: Subscription, output:
     counted = open_table(spark, memory, ORDER_WINDOWS)
 
     def store(arrivals: DataFrame, batch: Batch) -> None:
-        stored = counted.lookup(arrivals.select(*running.ORDER_WINDOW_KEY))
-        with cached(arrivals), cached(running.order_window_changes(stored, arrivals)) as changes:
-            touched = metrics.lookup(arrivals.select(*ORDER_METRICS.key))
-            metrics.upsert(running.next_order_metrics(touched, changes), batch)
-            counted.append(changes.where("is_first OR NOT amount <=> amount_before"), batch)
+        with cached(arrivals), cached(running.order_window_changes(counted.lookup(arrivals), arrivals)) as changes:
+            metrics.upsert(running.next_order_metrics(metrics.lookup(changes), changes), batch)
+            counted.upsert(changes.where("is_first OR NOT amount <=> amount_before"), batch)
 
     return subscription.run(running.window_arrivals(_events(spark, subscription)), store)
 
@@ -108,40 +110,54 @@ def start_payment_deadlines(
 ) -> StreamingQuery:
     """Keep each created order's payment outcome; the clock is the greatest event time so far.
 
-    Creations and payments are kept at ``memory``, since either may arrive first. A batch revisits
-    its own orders and those whose deadline the clock has just passed.
+    Payments are kept under ``memory`` by order and time, since they may arrive before their creation,
+    and creations by time. A batch revisits its own orders and those whose deadline the clock has just
+    passed, and reads only the payments near their deadlines.
     """
     outcomes = open_table(spark, output, PAYMENT_OUTCOMES)
-    signals = open_parquet_table(spark, memory, PAYMENT_SIGNALS)
+    payments = open_parquet_table(spark, f"{memory}/payments", PAYMENTS)
+    creations = open_parquet_table(spark, f"{memory}/creations", CREATIONS)
 
     def store(events: DataFrame, batch: Batch) -> None:
-        with cached(events):
+        signals = events.where("status IN ('CREATED', 'PAID')")
+        arrived = signals.groupBy("order_id").agg(F.min(time_if_status("CREATED")).alias("created_at"))
+        with cached(events), cached(arrived):
             newest = events.agg(F.expr("max(unix_micros(event_time))")).first()[0]
             if newest is None:
                 return
-            arrived = events.where("status IN ('CREATED', 'PAID')")
-            clock = signals.notes().get("clock", newest)
-            signals.append(arrived.distinct(), batch, {"previous_clock": clock, "clock": max(clock, newest)})
-
+            paid = events.where("status = 'PAID'").selectExpr("order_id", "event_time AS paid_at")
+            payments.upsert(paid.distinct(), batch)
+            clock = creations.notes().get("clock", newest)
+            clocks = {"previous_clock": clock, "clock": max(clock, newest)}
+            creations.upsert(arrived.where("created_at IS NOT NULL"), batch, notes=clocks)
             # Read back rather than reused, so that a retry sees the clocks of the first attempt.
-            clocks = signals.notes()
-            since, until = clocks["previous_clock"] - micros(deadline), clocks["clock"] - micros(deadline)
-            just_due = f"event_time >= timestamp_micros({since}) AND event_time < timestamp_micros({until})"
-            expiring = signals.read().where(f"status = 'CREATED' AND {just_due}")
-            revisited = signals.lookup(arrived.unionByName(expiring).select("order_id"))
-            now = F.expr(f"timestamp_micros({clocks['clock']})")
-            outcomes.upsert(running.payment_outcomes(revisited, now, deadline), batch)
+            settle(arrived, *(creations.notes()[name] for name in clocks), batch)
+
+    def settle(arrived: DataFrame, previous_clock: int, clock: int, batch: Batch) -> None:
+        since, until = (f"timestamp_micros({time - micros(deadline)})" for time in (previous_clock, clock))
+        key = "struct({} AS created_at, bigint(NULL) AS order_id)"
+        passed = creations.lookup_between(spark.sql(f"SELECT {key.format(since)} AS low, {key.format(until)} AS high"))
+        revisited = arrived.unionByName(passed.where(f"created_at >= {since} AND created_at < {until}"))
+        with cached(running.payment_deadlines(outcomes.lookup(revisited), revisited, deadline)) as deadlines:
+            spans = deadlines.selectExpr(
+                "struct(order_id, created_at AS paid_at) AS low", "struct(order_id, due_at AS paid_at) AS high"
+            )
+            now = F.timestamp_micros(F.lit(clock))
+            outcomes.upsert(running.payment_outcomes(deadlines, payments.lookup_between(spans), now), batch)
 
-    return subscription.run(timed_writes(_events(spark, subscription)).select(*PAYMENT_SIGNALS.columns), store)
+    writes = timed_writes(_events(spark, subscription))
+    return subscription.run(writes.select("order_id", "status", "event_time"), store)
 
 
 def start_versioning(spark: SparkSession, subscription: Subscription, output: str) -> StreamingQuery:
-    """Keep the versioned order table current, writing only the rows that a batch adds or changes."""
+    """Keep the versioned order table current. Of an order's past, a batch reads back only to its earliest event."""
     versions = open_table(spark, output, VERSIONS)
 
     def store(events: DataFrame, batch: Batch) -> None:
-        with cached(events), cached(merge_instants(versions.lookup(events.select("order_id")), events)) as instants:
-            versions.upsert(changed_versions(instants), batch)
+        with cached(events), cached(affected_spans(events)) as spans:
+            affected = affected_versions(versions.lookup_between(spans), spans)
+            with cached(merge_instants(affected, events)) as instants:
+                versions.upsert(changed_versions(instants), batch)
 
     return subscription.run(timed_events(_events(spark, subscription)), store)
 

@@ -2,6 +2,9 @@
 
 Open windows live in Spark's state store and survive restarts. Events for a closed window are
 dropped; ``jobs.metrics.restate_late_events`` can add them afterwards.
+
+The first run fixes ``state_partitions`` for good, and each is saved in every batch. The default is the
+session's ``spark.sql.shuffle.partitions`` if it is set, else one per core.
 """
 
 from __future__ import annotations
@@ -13,10 +16,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwake.functions.times import HOUR, MINUTE, duration, shift_time, utc_day
+from orderwake.functions.times import HOUR, MINUTE, duration, shift_time
 from orderwake.operators.codec import decode_fields
 from orderwake.operators.metrics import ALLOWED_LATENESS, WINDOW, user_sessions, window_metrics
 from orderwake.schemas import METRICS, WINDOW_COLUMNS, TableSpec
+from orderwake.session import changed_settings
 from orderwake.sources.commits import Batch
 from orderwake.sources.tables import open_table
 from orderwake.streaming.subscription import Subscription
@@ -56,11 +60,12 @@ def start_status_metrics(
     output: str,
     size: timedelta = WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """The metrics job: events and amounts per window and status, of valid and invalid messages."""
     events = decode_fields(subscription.messages(spark), "event_time", "status", "amount")
     closed = _closed_windows(events, lambda rows: window_metrics(rows, size), lateness, size)
-    return _append(subscription, _gathered_by_day(closed), output, METRICS)
+    return _append(subscription, closed, output, METRICS, state_partitions)
 
 
 def start_sliding_metrics(
@@ -70,12 +75,13 @@ def start_sliding_metrics(
     size: timedelta = HOUR,
     slide: timedelta = WINDOW,
     lateness: timedelta = ALLOWED_LATENESS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Events and amounts per status over a trailing window that is refreshed every ``slide``."""
     events = decode_fields(subscription.messages(spark), "event_time", "status", "amount")
     closed = _closed_windows(events, lambda rows: window_metrics(rows, size, slide), lateness, slide)
     renamed = closed.withColumnRenamed("order_count", "event_count")
-    return _append(subscription, _gathered_by_day(renamed), output, SLIDING_METRICS)
+    return _append(subscription, renamed, output, SLIDING_METRICS, state_partitions)
 
 
 def start_user_sessions(
@@ -84,12 +90,13 @@ def start_user_sessions(
     output: str,
     gap: timedelta = 30 * MINUTE,
     lateness: timedelta = ALLOWED_LATENESS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Each user's sessions of ordering and paying, which end after a quiet ``gap``."""
     events = decode_fields(subscription.messages(spark), "event_time", "status", "amount", "user_id")
     shopping = events.where("user_id IS NOT NULL AND status IN ('CREATED', 'PAID')")
     closed = _closed_windows(shopping, lambda rows: user_sessions(rows, gap), lateness, gap)
-    return _append(subscription.preferring(_SESSION_SETTINGS), closed, output, SESSIONS)
+    return _append(subscription.preferring(_SESSION_SETTINGS), closed, output, SESSIONS, state_partitions)
 
 
 def _closed_windows(
@@ -99,20 +106,20 @@ def _closed_windows(
 
     Spark's watermark starts at 1970, so even a first batch would lose the events of a sender whose
     clock has reset to just before then. Times therefore pass through the aggregate 2000 years
-    ahead, in whole window steps. Spark's progress reports show 4025 for 2025 because of this.
+    ahead, in whole window steps. Spark's progress reports show 4025 for 2025 because of this;
+    the true times of each batch are in their observed metrics, under ``event_time``.
     """
     ahead = step * math.ceil(_TWO_THOUSAND_YEARS / step)
-    timed = events.where("event_time IS NOT NULL").withColumn("event_time", shift_time("event_time", ahead))
+    true_times = F.max("event_time").alias("newest"), F.max(shift_time("event_time", -lateness)).alias("watermark")
+    observed = events.where("event_time IS NOT NULL").observe("event_time", *true_times)
+    timed = observed.withColumn("event_time", shift_time("event_time", ahead))
     windows = aggregate(timed.withWatermark("event_time", duration(lateness)))
     return windows.withColumns({name: shift_time(name, -ahead) for name, kind in windows.dtypes if kind == "timestamp"})
 
 
-def _gathered_by_day(metrics: DataFrame) -> DataFrame:
-    """A day has only a few hundred windows, too few for every state partition to write a file."""
-    return metrics.repartition(utc_day("window_start"))
-
-
-def _append(subscription: Subscription, windows: DataFrame, output: str, spec: TableSpec) -> StreamingQuery:
+def _append(
+    subscription: Subscription, windows: DataFrame, output: str, spec: TableSpec, state_partitions: int | None
+) -> StreamingQuery:
     table = open_table(windows.sparkSession, output, spec)
 
     def store(closed: DataFrame, batch: Batch) -> None:
@@ -122,6 +129,7 @@ def _append(subscription: Subscription, windows: DataFrame, output: str, spec: T
         else:
             table.append(closed, batch)
 
-    # The first run fixes the number of state partitions, and each is saved in every batch.
-    partitions = min(windows.sparkSession.sparkContext.defaultParallelism, 200)
-    return subscription.preferring({"spark.sql.shuffle.partitions": str(partitions)}).run(windows, store)
+    spark, setting = windows.sparkSession, "spark.sql.shuffle.partitions"
+    partitions = state_partitions or spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism
+    with changed_settings(spark, {setting: str(partitions)}):
+        return subscription.run(windows, store)

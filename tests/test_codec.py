@@ -31,6 +31,10 @@ NOT_ONE_OBJECT = [
     b'{"op":"c"}{"op":"d"}',
     b'{"op":"c"},{"op":"d"}',
     b'{"op":"c"}]',
+    b'{"event_id":"e","op":"d","order_id":1}] junk }',
+    b'{"event_id":"e","op":"d","order_id":1}],[{"op":"c"}',
+    b'{"op":"d"},{"_end":0}] {}',
+    b'{"op":"d","list":[{}',
     b"{'op':'c'}",
     b'{"op":"\xff"}',
 ]

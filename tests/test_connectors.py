@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import pytest
 
+from orderwake.jobs.daily import load_and_check
 from orderwake.schemas import HISTORY, MESSAGE_COLUMNS, METRICS, STATE, ddl
 from orderwake.sources.catalog_tables import CatalogTable, compaction_statement, create_statements
 from orderwake.sources.commits import Batch
 from orderwake.sources.tables import open_table, read_table
-from orderwake.sources.topics import from_kafka, open_topic, to_kafka
+from orderwake.sources.topics import KafkaTopic, from_kafka, open_topic, to_kafka
 from orderwake.streaming.appends import start_landing
 from orderwake.streaming.subscription import Subscription
 from orderwake.streaming.upserts import start_order_metrics
@@ -35,6 +37,28 @@ def test_the_start_position_applies_to_the_first_start_only(spark, topic, subscr
     assert rows(read_table(spark, place("landing")), "event_id") == [(event_id,) for event_id in expected]
 
 
+def test_a_file_with_an_old_time_that_arrives_during_a_stop_is_read_once(spark, tmp_path, subscription, place):
+    topic = tmp_path / "a topic"
+    at_end = replace(subscription, source=str(topic), start="latest")
+    for event_id in "abc":
+        send(topic, [event(event_id)])
+        for file in topic.iterdir():
+            os.utime(file, (86_400, 86_400) if event_id > "a" else None)
+        start_landing(spark, at_end, place("landing")).awaitTermination()
+    assert rows(read_table(spark, place("landing")), "event_id") == [("b",), ("c",)]
+
+
+def test_the_daily_run_creates_no_table_if_the_dead_letter_topic_is_missing(spark, subscription, tmp_path, monkeypatch):
+    def unknown(topic):
+        raise LookupError(topic.name)
+
+    monkeypatch.setattr(KafkaTopic, "read", unknown)
+    history, state, metrics = (str(tmp_path / name) for name in "abc")
+    with pytest.raises(LookupError, match="letters"):
+        load_and_check(spark, subscription, history, state, "kafka://broker.example:9092/letters", metrics)
+    assert [path.name for path in tmp_path.iterdir()] == ["topic"]
+
+
 def test_bad_locations_and_positions_are_refused(spark, subscription, place):
     with pytest.raises(ValueError, match="needs a table in a folder"):
         start_order_metrics(spark, subscription, "catalog:lake.shop.metrics", place("memory"))
@@ -89,4 +113,4 @@ def test_a_catalog_merge_resolves_against_the_table(spark):
     table = CatalogTable(spark, "default.orders", STATE.key)
     # The built-in catalog turns a merge down only after all its names and types have been accepted.
     with pytest.raises(Exception, match="does not support MERGE INTO"):
-        table.upsert(frame(spark, [event()], STATE.columns))
+        table.upsert(frame(spark, [event()], STATE.columns), guard="event_time")

@@ -13,13 +13,17 @@ from orderwake.jobs.metrics import backfill_metrics, restate_late_events
 from orderwake.jobs.rejects import redrive_letters, split_topic
 from orderwake.jobs.state import rebuild_state, repair_state
 from orderwake.jobs.tables import adopt_history, adopt_state
+from orderwake.operators.codec import encode_letters
 from orderwake.operators.events import latest_events, valid_events
-from orderwake.operators.lateness import as_streamed, streamed_and_full_metrics
+from orderwake.operators.lateness import as_streamed, delay_tradeoff, streamed_and_full_metrics
+from orderwake.operators.lifecycle import daily_balances
 from orderwake.operators.metrics import window_metrics
 from orderwake.plans.export import Sandbox
 from orderwake.plans.maintenance import daily_table_maintenance
 from orderwake.schemas import EVENT_COLUMNS, HISTORY, METRICS, ORDER_COLUMNS, POSITION_COLUMNS
+from orderwake.sources.parquet_tables import DailyTable
 from orderwake.sources.tables import open_table
+from orderwake.sources.topics import open_topic
 from orderwake.streaming.appends import start_landing
 from orderwake.streaming.ingest import start_ingest
 from orderwake.streaming.subscription import Subscription
@@ -83,6 +87,51 @@ def test_restating_makes_the_table_a_full_recount_however_often_it_runs(spark, b
         assert rows(table.read()) == recount
 
 
+@pytest.fixture
+def undercounted(spark, place):
+    """A stored window of three events, two of them dead letters, for which a fourth came late; and another day."""
+    history = [event("a", second=1), event("b", second=86_400), event("late", second=2, batch=1)]
+    rejects = frame(spark, [event(None, second=3), event(op=None, second=4)])
+    open_table(spark, place("history"), HISTORY).append(frame(spark, history))
+    open_topic(spark, place("letters")).create().send(encode_letters(rejects))
+    table = open_table(spark, place("metrics"), METRICS)
+    table.append(window_metrics(frame(spark, history[:2]).unionByName(rejects)))
+    return table
+
+
+def test_restating_counts_dead_letters_and_never_lowers_a_count(spark, place, undercounted):
+    with pytest.raises(ValueError, match="dead letters"):
+        restate_late_events(spark, place("history"), place("metrics"))
+    assert rows(undercounted.read(), "order_count") == [(1,), (3,)]
+    restate_late_events(spark, place("history"), place("metrics"), place("letters"))
+    assert rows(undercounted.read(), "order_count") == [(1,), (4,)]
+
+
+def test_restating_reads_only_its_days_and_keeps_a_window_appended_meanwhile(spark, place, undercounted, monkeypatch):
+    scan, scanned = DailyTable._scan, []
+
+    def scan_and_append(table, folders):
+        scanned.extend(folders)
+        undercounted.append(window_metrics(frame(spark, [event(second=600)] * 7)))
+        return scan(table, folders)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DailyTable, "_scan", scan_and_append)
+        restate_late_events(spark, place("history"), place("metrics"), place("letters"))
+    assert rows(undercounted.read(), "order_count") == [(1,), (4,), (7,)]
+    assert [name.partition("/")[2] for name in scanned] == ["day=2025-03-17"]
+
+
+def test_huge_amounts_that_are_never_dropped_do_not_overflow_the_tradeoff(spark):
+    tradeoff = delay_tradeoff(frame(spark, [event(amount=5 * 10**18)] * 2))
+    assert set(rows(tradeoff, "dropped_amount")) == {(0,)}
+
+
+def test_a_balance_may_swing_by_more_than_64_bits(spark):
+    history = frame(spark, [event(amount=-(2**63), second=0), event(amount=2**63 - 1, second=86_400)])
+    assert rows(daily_balances(history), "total_amount") == [(2**63 - 1,)]
+
+
 def test_every_message_is_stored_as_valid_or_quarantined(spark, box):
     rejects = split_topic(spark, box.path("orders_raw"), box.at("events"), box.at("rejects"))
     assert valid_events(box.read("events")).count() + rejects.count() == box.messages().count()

@@ -148,8 +148,8 @@ def test_outcome_probabilities_equal_a_long_walk(small, awkward):
         assert_same_rows(rows(outcome_probabilities(history)), walk_probabilities(history))
 
 
-@pytest.mark.parametrize("max_direct_edges", [0, 1000])
-def test_outcome_probabilities_with_loops_traps_and_dead_ends(spark, max_direct_edges):
+@pytest.mark.parametrize("statuses_per_block", [2, 256])
+def test_outcome_probabilities_with_loops_traps_and_dead_ends(spark, statuses_per_block):
     paths = ["A A B DELIVERED A", "A B CANCELLED", "B A dead-end", "A trap1 trap2 trap1", "self self", "B CANCELLED"]
     history = frame(
         spark,
@@ -159,4 +159,23 @@ def test_outcome_probabilities_with_loops_traps_and_dead_ends(spark, max_direct_
             for second, status in enumerate(path.split())
         ],
     )
-    assert_same_rows(rows(outcome_probabilities(history, max_direct_edges)), walk_probabilities(history))
+    assert_same_rows(rows(outcome_probabilities(history, statuses_per_block)), walk_probabilities(history))
+
+
+def test_outcome_probabilities_of_thousands_of_statuses_around_a_long_cycle(spark):
+    paths = [["A", "B"] * 1000 + [ending] for ending in ("DELIVERED", "DELIVERED", "DELIVERED", "CANCELLED")]
+    paths += [["A", f"note {number}", "B"] for number in range(1600)]
+    steps = [(order, second, status) for order, path in enumerate(paths) for second, status in enumerate(path)]
+    history = frame(spark, [event(order_id=order, second=second, status=status) for order, second, status in steps])
+    chances = rows(outcome_probabilities(history), "p_delivered", "p_cancelled", "p_deleted")
+    assert_same_rows(chances, [(0.75, 0.25, 0.0)] * 1602)
+
+
+def test_the_forecast_learns_from_old_days_but_less(spark):
+    def forecast(*orders_by_age):
+        ages = [age for age, orders in orders_by_age for _ in range(orders)]
+        history = frame(spark, [event(order_id=order, second=-86_400 * age) for order, age in enumerate(ages)])
+        return rows(volume_forecast(history, at(0)))[0][-1]
+
+    assert forecast((7, 4)) == 4
+    assert forecast((7, 4), (63, 9)) == 5

@@ -6,15 +6,15 @@ import re
 
 import pytest
 
+from orderwake.models.delivery import _shipments
 from orderwake.operators.codec import decode
 from orderwake.operators.events import valid_events
-from orderwake.operators.merge import plan_merge, planned_writes
+from orderwake.operators.lateness import overtaken_events
+from orderwake.operators.lifecycle import funnel_by_day, transitions
+from orderwake.operators.slices import ROWS_PER_SLICE_SETTING
 from orderwake.plans.export import Sandbox
 from orderwake.plans.history import latest_event_per_order, state_as_of
 from orderwake.plans.lifecycle import order_milestones, top_users_per_day
-from orderwake.sources.parquet_tables import SKIPPING_BYTES_SETTING
-from orderwake.sources.tables import open_table
-from tests.building import event, frame
 from tests.comparing import physical_plan, settings
 
 
@@ -45,11 +45,9 @@ def test_the_top_users_are_picked_in_every_task(spark, data_dir):
     assert "row_number(), 10, Partial" in physical_plan(top_users_per_day(spark, data_dir))
 
 
-def test_a_merge_reads_only_the_key_and_time_of_nearby_state_rows(spark, data_dir):
-    state = open_table(spark, Sandbox(spark, data_dir).state_copy)
-    events = frame(spark, [event(order_id=5), event(order_id=9)])
-    state.upsert(planned_writes(plan_merge(state.read(), events)))
-    with settings(spark, {SKIPPING_BYTES_SETTING: "0"}):
-        plan = physical_plan(planned_writes(plan_merge(state.lookup(events.select("order_id")), events)))
-    assert "ReadSchema: struct<order_id:bigint,event_time:timestamp,_upsert_no:bigint,_deleted:boolean>" in plan
-    assert "And(GreaterThanOrEqual(order_id,5),LessThanOrEqual(order_id,9))" in plan
+@pytest.mark.parametrize("operator", [funnel_by_day, _shipments, transitions, overtaken_events])
+def test_a_hot_order_adds_one_pass_that_parquet_narrows_to_its_id(spark, data_dir, operator):
+    with settings(spark, {ROWS_PER_SLICE_SETTING: "5"}):
+        plan = physical_plan(operator(Sandbox(spark, data_dir).history()))
+    assert len(re.findall(r"\) Scan parquet", plan)) == 2
+    assert re.search(r"PushedFilters: .*(In|EqualTo)\(order_id", plan)

@@ -3,27 +3,34 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from concurrent.futures import Future, ThreadPoolExecutor
 from typing import NamedTuple
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orderwake.jobs.daily import CheckFailed
 from orderwake.operators.slices import ROWS_PER_SLICE_SETTING
 from orderwake.plans.index import all_plans
-from orderwake.sources.parquet_tables import SKIPPING_BYTES_SETTING
+from orderwake.sources.key_ranges import ROWS_PER_RANGE_SETTING
 from tests.building import awkward_tables, write_export
 from tests.comparing import assert_matches_sql, physical_plan, sql_of
 
 PLANS = all_plans()
 WITH_SQL = [name for name, plan in PLANS.items() if sql_of(plan)]
 
-# Makes small input take the paths of large input: sliced groups, file skipping, shuffled joins.
-AS_IF_LARGE = {ROWS_PER_SLICE_SETTING: "12", SKIPPING_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Makes small input take the paths of large input: sliced groups, many key ranges, shuffled joins.
+AS_IF_LARGE = {ROWS_PER_SLICE_SETTING: "12", ROWS_PER_RANGE_SETTING: "20", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+# Names the test that a session, or a stream's copy of it, is working for.
+TEST_SETTING = "spark.orderwake.test"
 
 
 class Outcome(NamedTuple):
+    """A plan's result, and the physical plans of that and of everything that it wrote on the way."""
+
     data_dir: str
     physical_plan: str
     rows: pa.Table
@@ -49,12 +56,21 @@ def runs(request, spark, inputs):
         session = spark.newSession()
         for setting in settings.items():
             session.conf.set(*setting)
+        session.conf.set(TEST_SETTING, test.name)
         result = PLANS[test.callspec.params["name"]](session, data_dir)
-        return Outcome(data_dir, physical_plan(result), result.toArrow())
-
-    pool = ThreadPoolExecutor(4)
-    yield {test: pool.submit(run, test) for test in request.session.items if test.function in inputs}
-    pool.shutdown(cancel_futures=True)
+        return Outcome(data_dir, "".join([*written[test.name], physical_plan(result)]), result.toArrow())
+
+    def note_and_write(writer, *arguments, **options):
+        name = writer._spark.conf.get(TEST_SETTING, "")
+        if name.startswith(test_sample_export.__name__):
+            written[name].append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    written, write, pool = defaultdict(list), DataFrameWriter.parquet, ThreadPoolExecutor(4)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", note_and_write)
+        yield {test: pool.submit(run, test) for test in request.session.items if test.function in inputs}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 from orderwake.functions.files import row_id
 from orderwake.operators import slices
 from orderwake.operators.hot_keys import has_hot_key, left_join_skewed, with_key_totals
-from orderwake.operators.narrowing import covering_ranges, narrow_to
 from orderwake.operators.slices import ROWS_PER_SLICE_SETTING, SLICE, find_cuts, slice_by, slice_large_groups
-from orderwake.session import local_rows
 from tests.comparing import rows, settings
 
 
@@ -79,24 +77,3 @@ def test_skewed_join_equals_the_plain_join(spark, skewed):
 def test_key_totals_equal_the_plain_window(skewed):
     plain = skewed.withColumn("total", F.sum("value").over(Window.partitionBy("key")))
     assert rows(with_key_totals(skewed, "key", total=F.sum("value"))) == rows(plain)
-
-
-def test_narrowing_keeps_every_match_and_little_else(spark):
-    table = spark.range(300_000).selectExpr("nullif(id, 0) AS number", "string(id % 7) AS text")
-    wanted = table.where("number IS NULL OR number % 10 = 0")
-    kept = narrow_to(table, wanted)
-    assert wanted.exceptAll(kept).isEmpty()
-    assert kept.count() < 30_100
-
-
-@pytest.mark.parametrize(
-    "values", [[], [None], [5], [-(2**63), 0, None, 2**63 - 1], [number**3 for number in range(500)]]
-)
-def test_covering_ranges_hold_for_every_value(spark, values):
-    keys = local_rows(spark, [(value,) for value in values], {"id": "bigint"})
-    assert keys.where(covering_ranges(keys, "id")).count() == len(values)
-
-
-def test_covering_ranges_leave_out_the_gaps(spark):
-    keys = spark.range(900_000, 1_000_000, 3).union(spark.range(7, 8))
-    assert spark.range(1_000_000).where(covering_ranges(keys, "id")).count() <= 100_001

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderwake.operators.versions import visible_versions
+from orderwake.sources.key_ranges import ROWS_PER_RANGE_SETTING
 from orderwake.sources.parquet_tables import ParquetTable
 from orderwake.sources.tables import open_table, read_table
 from orderwake.sources.topics import open_topic
 from orderwake.streaming import appends, upserts, windows
 from orderwake.streaming.subscription import Subscription
 from tests.building import event, send, shown_at
-from tests.comparing import rows
+from tests.comparing import rows, settings
 
 BATCHES = (
     [event("a", "c", 1, 0), event("b", "c", 2, 60), event("c", "u", 3, 700, status="PAID"), event("x", None)],
@@ -23,14 +24,18 @@ BATCHES = (
 
 ONE_TABLE_JOBS = (
     appends.start_landing,
-    appends.start_deduplicated_append,
     windows.start_status_metrics,
     windows.start_sliding_metrics,
     windows.start_user_sessions,
     upserts.start_latest_events,
     upserts.start_versioning,
 )
-TWO_TABLE_JOBS = (upserts.start_status_totals, upserts.start_order_metrics, upserts.start_payment_deadlines)
+TWO_TABLE_JOBS = (
+    appends.start_deduplicated_append,
+    upserts.start_status_totals,
+    upserts.start_order_metrics,
+    upserts.start_payment_deadlines,
+)
 
 
 @dataclass(frozen=True)
@@ -136,7 +141,7 @@ def test_payment_outcomes_follow_the_clock_and_late_events(spark, topic, subscri
         assert rows(read_table(spark, place("outcomes")), "order_id", "outcome") == [(1, outcome)]
 
 
-def test_a_late_event_splits_a_version_and_only_changed_rows_are_written(spark, topic, subscription, place):
+def test_a_late_event_splits_a_version_and_no_superseded_row_stays(spark, topic, subscription, place):
     send(topic, [event("a", second=0), event("b", second=10), event("d", "d", second=30), event("z", order_id=2)])
     upserts.start_versioning(spark, subscription, place("versions")).awaitTermination()
     send(topic, [event("c", second=20), event("z", order_id=2)])
@@ -149,4 +154,54 @@ def test_a_late_event_splits_a_version_and_only_changed_rows_are_written(spark,
         ("c", 3, shown_at(30)),
         ("z", 1, None),
     ]
-    assert sum(count for (count,) in rows(table.files(), "record_count")) == 4 + 2
+    assert sum(count for (count,) in rows(table.files(), "record_count")) == 5
+
+
+@pytest.mark.parametrize("start", [upserts.start_versioning, *TWO_TABLE_JOBS[:1], *TWO_TABLE_JOBS[2:]])
+def test_the_rows_read_for_a_recent_batch_do_not_grow_with_the_past(spark, tmp_path, monkeypatch, subscription, start):
+    def minutes(first, last):
+        """An event a minute, every other one of the hot order 0."""
+        statuses = ("CREATED", "CREATED", "PAID", "PAID")
+        return [
+            event(f"{10_000 + n:05d}", order_id=n % 2 * (10_000 + n // 4), second=60 * n, status=statuses[n % 4])
+            for n in range(first, last)
+        ]
+
+    def rows_read(past):
+        folder, scan, scanned = tmp_path / str(past), ParquetTable._scan, []
+        reading = replace(subscription, source=str(folder / "topic"), progress=str(folder / "progress"))
+        locations = [str(folder / name) for name in ("output", "memory")][: 1 + (start in TWO_TABLE_JOBS)]
+        send(folder / "topic", minutes(-past, 0))
+        start(spark, reading, *locations).awaitTermination()
+        send(folder / "topic", minutes(0, 8))
+        with monkeypatch.context() as patch:
+            patch.setattr(ParquetTable, "_scan", lambda *arguments: scanned.append(scan(*arguments)) or scanned[-1])
+            start(spark, reading, *locations).awaitTermination()
+        return sum(table.count() for table in scanned)
+
+    with settings(spark, {ROWS_PER_RANGE_SETTING: "100"}):
+        assert rows_read(past=8_000) < 2 * rows_read(past=800) < 8_000
+
+
+def test_the_metrics_job_from_latest_counts_only_what_arrives_and_reports_true_times(spark, topic, subscription, place):
+    at_end = replace(subscription, start="latest")
+    for seconds in ([0, 10_000], [1, 2, 900]):
+        send(topic, [event(second=second) for second in seconds])
+        query = windows.start_status_metrics(spark, at_end, place("m"), state_partitions=3)
+        query.awaitTermination()
+    assert rows(read_table(spark, place("m")), "window_start", "order_count") == [(shown_at(0), 2)]
+    progress = query.recentProgress[0]
+    assert str(progress.observedMetrics["event_time"]["watermark"]).startswith("2025-03-1")
+    assert progress.stateOperators[0].numShufflePartitions == 3
+
+
+def test_an_amount_may_swing_by_more_than_64_bits_but_a_total_may_not_exceed_them(spark, topic, subscription, place):
+    def order_amount(arrival):
+        send(topic, [arrival])
+        upserts.start_order_metrics(spark, subscription, place("metrics"), place("memory")).awaitTermination()
+        return rows(read_table(spark, place("metrics")), "order_amount")
+
+    for amount in (-5 * 10**18, 5 * 10**18):
+        assert order_amount(event(amount=amount)) == [(amount,)]
+    with pytest.raises(StreamingQueryException, match="OVERFLOW"):
+        order_amount(event(order_id=2, amount=5 * 10**18))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -10,12 +11,15 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from orderwake.jobs.daily import maintain_tables
 from orderwake.operators.files import file_totals
 from orderwake.schemas import TableSpec
 from orderwake.sources.commits import Batch, WriteConflict
+from orderwake.sources.key_ranges import ROWS_PER_RANGE_SETTING
+from orderwake.sources.locations import Location
 from orderwake.sources.tables import adopt_table, open_table, read_table
 from tests.building import at, frame
-from tests.comparing import rows
+from tests.comparing import physical_plan, rows, settings
 
 BAG = TableSpec({"id": "bigint", "text": "string"})
 KEYED = TableSpec(BAG.columns, key=("id",))
@@ -107,7 +111,7 @@ def test_upserts_replace_delete_and_restore_rows(spark, place):
     table.upsert(pairs(spark, (3, "back"), (4, "d")))
     expected = [(None, "m"), (1, None), (3, "back"), (4, "d"), (5, "e")]
     assert rows(table.read()) == expected
-    assert rows(table.lookup(pairs(spark, (None, ""), (1, ""), (2, ""), (3, "")).select("id"))) == expected[:3]
+    assert rows(table.lookup(pairs(spark, (None, ""), (1, ""), (2, ""), (3, ""))))[:3] == expected[:3]
     table.compact(MIB)
     assert rows(table.read()) == expected
     assert rows(table.files(), "record_count") == [(5,)]
@@ -127,17 +131,111 @@ def test_an_upsert_fails_if_another_one_overtakes_it(spark, place):
     assert rows(table.read()) == [(1, "quick")]
 
 
-def test_few_changes_are_merged_without_rewriting_a_large_base(spark, place):
-    table = open_table(spark, place("t"), KEYED)
-    table.overwrite(noise(spark, 20_000))
-    (base_file,) = rows(table.files())
-    table.upsert(pairs(spark, (1, "x"), (2, "x")))
-    table.upsert(pairs(spark, (1, "gone")), delete=F.lit(True))
-    expected = rows(table.read())
-    table.compact(MIB // 2)
-    assert base_file in rows(table.files())
-    assert table.files().count() == 2
-    assert rows(table.read()) == expected
+@pytest.fixture
+def ranged(spark, place):
+    """A keyed table of 20,000 rows in some twenty ranges."""
+    with settings(spark, {ROWS_PER_RANGE_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = open_table(spark, place("t"), KEYED)
+        table.overwrite(noise(spark, 20_000))
+        yield table
+
+
+def test_an_upsert_neither_reads_nor_rewrites_the_ranges_that_it_does_not_touch(spark, ranged):
+    changes, expected = pairs(spark, (1, "x"), (2, "gone"), (50_000, "y")), dict(rows(ranged.read()))
+    untouched = set(ranged.read().inputFiles()) - set(ranged.lookup(changes).inputFiles())
+    assert len(untouched) == ranged.file_count() - 2 > 10
+    contents = {path: path.read_bytes() for path in (Path(uri.removeprefix("file://")) for uri in untouched)}
+    for path in contents:
+        path.write_bytes(b"made unreadable for the length of the upsert")
+    assert ranged.upsert(changes, delete=F.expr("text = 'gone'")) == (1, 1, 1)
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+    del expected[2]
+    assert dict(rows(ranged.read())) == expected | {1: "x", 50_000: "y"}
+    assert untouched < set(ranged.read().inputFiles())
+    assert "Exchange" not in physical_plan(ranged.read())
+
+
+@pytest.mark.parametrize("target_bytes", [1, 200_000, 512 * MIB])
+def test_maintenance_counts_only_live_rows_at_any_target(spark, place, ranged, target_bytes):
+    ranged.upsert(noise(spark, 80).withColumn("id", F.col("id") * 200), delete=F.expr("id < 6000"))
+    expected = rows(ranged.read())
+    ((_, _, files, total_rows, total_bytes),) = rows(maintain_tables(spark, {"t": place("t")}, target_bytes))
+    assert total_rows == len(expected) == 20_000 - 30
+    assert files <= 1 + 4 * total_bytes / target_bytes
+    ranged.upsert(pairs(spark, *expected[::999]))
+    assert rows(ranged.read()) == expected
+
+
+def test_random_upserts_on_odd_keys_equal_a_dictionary(spark, place):
+    spec = TableSpec({"time": "timestamp", "text": "string", "value": "bigint"}, key=("time", "text"))
+    texts, chance, expected = [None, "", "a", "A", "é", "\U0001f600", "\uffff", '"\\'], random.Random(0), {}
+    keys = [(time, text) for time in (None, at(-2e9), at(0), at(1e-6)) for text in texts]
+    table = open_table(spark, place("t"), spec)
+    with settings(spark, {ROWS_PER_RANGE_SETTING: "3"}):
+        for step in range(6):
+            changes = {key: chance.randrange(3) for key in chance.sample(keys, 12)}
+            changed = frame(spark, [dict(zip(spec.columns, (*key, n))) for key, n in changes.items()], spec.columns)
+            table.upsert(changed, delete=F.expr("value = 0"))
+            expected = {key: value for key, value in (expected | changes).items() if value}
+            if step == 3:
+                table.compact(3000)
+    stored = [dict(zip(spec.columns, (*key, value))) for key, value in expected.items()]
+    assert rows(table.read()) == rows(frame(spark, stored, spec.columns))
+
+
+def test_an_upsert_that_a_compaction_overtakes_starts_again(spark, place, ranged):
+    write, other_job = ranged._write, open_table(spark, place("t"))
+
+    def write_slowly(*arguments):
+        other_job.compact(512 * MIB)
+        return write(*arguments)
+
+    ranged._write = write_slowly
+    assert ranged.upsert(pairs(spark, (7, "new"))) == (0, 1, 0)
+    assert rows(other_job.read().where("id = 7")) == [(7, "new")]
+    assert other_job.read().count() == 20_000
+
+
+@pytest.mark.parametrize("spec", [TableSpec(BAG.columns, sort_by="id"), KEYED])
+def test_a_heap_of_small_files_is_compacted_into_disjoint_ranges(spark, place, spec):
+    noise(spark, 20_000).repartition(30).write.parquet(place("plain"))
+    table = adopt_table(spark, place("t"), spec, place("plain"))
+    table.compact(200_000)
+    bounds = rows(table.read().groupBy("_metadata.file_path").agg(F.min("id"), F.max("id")).drop("file_path"))
+    assert len(bounds) == 4
+    assert [low for low, _ in bounds] + [20_000] == [0] + [high + 1 for _, high in bounds]
+
+
+def test_a_delete_rewrites_only_the_folders_that_hold_such_rows(spark, place):
+    pairs(spark, (1, "a"), (2, None)).write.parquet(place("plain"))
+    table = adopt_table(spark, place("t"), BAG, place("plain"))
+    table.append(pairs(spark, (3, "b")))
+    spared = {file for file in table.read().inputFiles() if "rows=" in file}
+    table.append(pairs(spark, (4, "a"), (5, "c")))
+    table.delete("text = 'a'")
+    assert rows(table.read(), "id") == [(2,), (3,), (5,)]
+    assert spared < set(table.read().inputFiles())
+
+
+def test_opening_a_table_stays_quick_after_many_commits(spark, place, monkeypatch):
+    open_table(spark, place("t"), BAG)
+    first = Path(place("t"), "_commits", f"{0:012d}.json")
+    for version in range(1, 2001):
+        text = first.read_text().replace('"version": 0', f'"version": {version}')
+        first.with_stem(f"{version:012d}").write_text(text.replace('"notes": {}', f'"notes": {{"last": {version}}}'))
+    looks, exists = [], Location.exists
+    monkeypatch.setattr(Location, "exists", lambda location: looks.append(location) or exists(location))
+    monkeypatch.delattr(Location, "names")
+    assert open_table(spark, place("t")).notes() == {"last": 2000}
+    assert len(looks) < 30
+
+
+@pytest.mark.parametrize("scheme", ["s3a", "gs", "wasbs"])
+def test_a_folder_table_on_an_object_store_is_refused(spark, scheme):
+    with pytest.raises(ValueError, match="use catalog:"):
+        open_table(spark, f"{scheme}://bucket.example/state", KEYED)
 
 
 def test_days_are_partitions_that_are_replaced_one_by_one(spark, place):
@@ -147,8 +245,8 @@ def test_days_are_partitions_that_are_replaced_one_by_one(spark, place):
     table = open_table(spark, place("t"), DAILY)
     table.append(hours("old", 0, 23, 24, 48))
     table.replace_days(hours("new", 25))
-    expected = [(date(2025, 3, day), text) for day, text in ((17, "old"), (17, "old"), (18, "new"), (19, "old"))]
-    assert rows(table.read_with_day(), "day", "text") == expected
+    by_day = [rows(table.read_days([date(2025, 3, day)]), "text") for day in (17, 18, 19)]
+    assert by_day == [[("old",), ("old",)], [("new",)], [("old",)]]
     assert sorted(Path(path).parent.name for (path,) in rows(table.files(), "file_path")) == [
         f"day=2025-03-{day}" for day in (17, 18, 19)
     ]
@@ -186,17 +284,17 @@ def test_compaction_packs_small_files_and_leaves_full_ones(spark, place):
 def test_a_table_is_complete_at_every_step_of_a_compaction(spark, place, spec):
     table, other_job = open_table(spark, place("t"), spec), open_table(spark, place("t"), spec)
     write = other_job.upsert if spec.key else other_job.append
-    write(pairs(spark, (1, "a")))
-    write(pairs(spark, (2, "b")))
+    with settings(spark, {ROWS_PER_RANGE_SETTING: "1"}):
+        write(pairs(spark, (1, "a")))
+        write(pairs(spark, (2, "b")))
     reader = table.read()
 
-    old = table.folders_to_compact(MIB)
-    new = table.rewrite(old, MIB)
+    rewrites = table.start_compaction(MIB)
+    assert [len(rewrite.old) for rewrite in rewrites] == [2]
     write(pairs(spark, (2, "c")))
     expected = [(1, "a"), (2, "c")] if spec.key else [(1, "a"), (2, "b"), (2, "c")]
     assert rows(other_job.read()) == expected
-    table.swap(old, new)
-    assert rows(other_job.read()) == expected
+    for job in (table, other_job):
+        job.finish_compaction(rewrites)
+        assert rows(other_job.read()) == expected
     assert rows(reader) == [(1, "a"), (2, "b")]
-    with pytest.raises(WriteConflict):
-        other_job.swap(old, new)
