@@ -12,11 +12,11 @@ from datetime import UTC, date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwake.jobs import daily, history, metrics, rejects, state, tables
+from orderwake.jobs import daily, erasure, history, lag, metrics, rejects, rollback, state, tables
 from orderwake.plans.index import all_plans
 from orderwake.session import build_session
 from orderwake.sources.tables import read_table
-from orderwake.streaming import appends, ingest, upserts, windows
+from orderwake.streaming import appends, ingest, matching, upserts, windows
 from orderwake.streaming.subscription import START_POSITIONS, Subscription
 
 
@@ -44,6 +44,9 @@ COMMANDS: dict[str, Callable] = {
     "rebuild-state": state.rebuild_state,
     "repair-state": state.repair_state,
     "recover-state": state.recover_state,
+    "roll-back": rollback.roll_back_period,
+    "erase-users": erasure.erase_users,
+    "lag": lag.report_lag,
     "backfill-metrics": metrics.backfill_metrics,
     "restate-metrics": metrics.restate_late_events,
     "quarantine": rejects.split_topic,
@@ -68,6 +71,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-order-metrics": upserts.start_order_metrics,
     "stream-payment-deadlines": upserts.start_payment_deadlines,
     "stream-versions": upserts.start_versioning,
+    "stream-routing": matching.start_routing,
+    "stream-matching": matching.start_matching,
     "plan": run_plan,
 }
 

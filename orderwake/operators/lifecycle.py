@@ -174,3 +174,37 @@ def daily_balances(history: DataFrame) -> DataFrame:
             "if(priced_orders > 0, bigint(total_amount), NULL) AS total_amount",
         )
     )
+
+
+def cohort_retention(history: DataFrame) -> DataFrame:
+    """Per day of users' first orders and per later day, how many of those users ordered again, and for how much.
+
+    Orders are summed per user and day before a user's rows meet, so a busy user brings only one row a day.
+    """
+    creations = (
+        timed_writes(history)
+        .where("status = 'CREATED'")
+        .groupBy("order_id")
+        .agg(F.expr("min(struct(event_time, event_id, amount, user_id)) AS creation"))
+        .select("creation.*")
+        .where("user_id IS NOT NULL")
+    )
+    user_days = creations.groupBy("user_id", utc_day("event_time").alias("day")).agg(
+        F.expr("count(*) AS orders"), F.expr(f"sum({wide('amount')}) AS amount")
+    )
+    cohorts = (
+        user_days.withColumn("cohort_day", F.min("day").over(Window.partitionBy("user_id")))
+        .groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_since"))
+        .agg(
+            F.expr("count(*) AS active_users"),
+            F.expr("sum(orders) AS order_count"),
+            F.expr("bigint(sum(amount)) AS total_amount"),
+        )
+    )
+    sized = cohorts.selectExpr(
+        "cohort_day",
+        "days_since",
+        "max(active_users) OVER (PARTITION BY cohort_day) AS cohort_users",
+        "* EXCEPT (cohort_day, days_since)",
+    )
+    return sized.selectExpr("*", "active_users / cohort_users AS retention")

@@ -50,6 +50,25 @@ def plan_repair(state: DataFrame, history: DataFrame) -> DataFrame:
     return _pair(state, history, "left").withColumn("action", F.expr(action))
 
 
+def plan_reset(state: DataFrame, withdrawn: DataFrame, remaining: DataFrame) -> DataFrame:
+    """For each order with valid withdrawn events: its row ``old``, the ``action``, and the fields of its new row.
+
+    The new row is the order's latest remaining event, even if that is older; there is none after a delete.
+    """
+    touched = valid_events(withdrawn).groupBy("order_id").agg(F.expr("count(*) AS withdrawn_rows"))
+    latest = valid_events(remaining).groupBy("order_id").agg(F.max(precedence()).alias("new"))
+    action = f"""CASE
+        WHEN {_NO_ROW} THEN if(new IS NULL, 'unchanged', 'inserted')
+        WHEN new IS NULL THEN 'removed'
+        ELSE if({_SAME_VALUES}, 'unchanged', 'replaced')
+    END"""
+    return (
+        touched.join(latest.where(f"new.op <> '{DELETE}'"), "order_id", "left")
+        .join(state.selectExpr("order_id", "struct(*) AS old"), "order_id", "left")
+        .selectExpr("* EXCEPT (new)", f"{action} AS action", "new.*", "new.event_id AS last_event_id")
+    )
+
+
 def planned_writes(plan: DataFrame) -> DataFrame:
     """The state rows that a plan writes or removes, each with its ``action``."""
     events = plan.where(f"action IN {WRITING_ACTIONS}").selectExpr("order_id", "action", "new.*")

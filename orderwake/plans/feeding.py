@@ -1,4 +1,4 @@
-"""Feed exported messages to a streaming job a part at a time, so that batches fall where intended."""
+"""Lay exported rows out as running jobs would meet them: messages a part at a time, tables in small files."""
 
 from __future__ import annotations
 
@@ -8,11 +8,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwake.functions.times import utc_day
+from orderwake.functions.times import HOUR, floor_time, utc_day
 from orderwake.plans.export import SHORT_QUERY_SETTINGS, Sandbox
+from orderwake.schemas import TableSpec
 from orderwake.sources.locations import Location, scratch_folder
+from orderwake.sources.tables import adopt_table
 from orderwake.streaming.subscription import Subscription
 
 log = logging.getLogger(__name__)
@@ -66,3 +69,12 @@ def run_daily(box: Sandbox, start: Callable[..., StreamingQuery], *locations: st
             start(box.spark, topic.subscription, *locations).awaitTermination()
         if day is None:
             start(box.spark, topic.subscription, *locations).awaitTermination()
+
+
+def in_hourly_files(rows: DataFrame, written_at: str, spec: TableSpec, location: str) -> str:
+    """Store rows as a table with one file per hour in which they were written."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    hourly = rows.withColumn("hour", F.unix_seconds(floor_time(written_at, HOUR))).repartition(cores, "hour")
+    hourly.write.parquet(f"{location}-hourly", partitionBy="hour")
+    adopt_table(rows.sparkSession, location, spec, f"{location}-hourly")
+    return location

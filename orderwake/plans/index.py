@@ -7,11 +7,22 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderwake.plans import estimates, history, ingestion, lifecycle, maintenance, messages, metrics, state, streams
+from orderwake.plans import (
+    estimates,
+    history,
+    ingestion,
+    lifecycle,
+    maintenance,
+    messages,
+    metrics,
+    operations,
+    state,
+    streams,
+)
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-PLAN_MODULES = (ingestion, streams, messages, state, history, metrics, lifecycle, maintenance, estimates)
+PLAN_MODULES = (ingestion, streams, messages, state, history, metrics, lifecycle, maintenance, operations, estimates)
 
 
 def all_plans() -> dict[str, Plan]:

@@ -36,3 +36,8 @@ def top_users_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_status_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and value of live orders in each status at the end of every day."""
     return lifecycle.daily_balances(Export(spark, data_dir).history())
+
+
+def user_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped by the day of their first order, and how many of them order again on each later day."""
+    return lifecycle.cohort_retention(Export(spark, data_dir).history())

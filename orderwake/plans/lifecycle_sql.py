@@ -80,3 +80,15 @@ _UP_TO_EACH_DAY = f"""(SELECT * FROM (SELECT DISTINCT ingest_time::DATE AS repor
 DAILY_STATUS_BALANCES = f"""
     SELECT report_day, status, count(*) AS live_orders, sum(amount)::BIGINT AS total_amount
     FROM {latest(_UP_TO_EACH_DAY, IS_TIMED, "report_day, order_id")} WHERE op <> 'd' GROUP BY ALL"""
+
+USER_COHORT_RETENTION = f"""
+    WITH creations AS (
+        SELECT user_id, amount, event_time::DATE AS day FROM {_WRITES} WHERE status = 'CREATED'
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id ORDER BY event_time, event_id, amount NULLS FIRST, user_id NULLS FIRST) = 1),
+    users AS (SELECT user_id, min(day) AS cohort_day FROM creations WHERE user_id IS NOT NULL GROUP BY ALL),
+    cohorts AS (SELECT cohort_day, count(*) AS cohort_users FROM users GROUP BY ALL)
+    SELECT cohort_day, (day - cohort_day)::INT AS days_since, cohort_users, count(DISTINCT user_id) AS active_users,
+        count(*) AS order_count, sum(amount)::BIGINT AS total_amount, active_users / cohort_users AS retention
+    FROM creations JOIN users USING (user_id) JOIN cohorts USING (cohort_day)
+    GROUP BY cohort_day, days_since, cohort_users"""

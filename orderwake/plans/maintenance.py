@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.functions.events import REQUIRED_FIELDS
-from orderwake.functions.times import HOUR, floor_time, utc_day
+from orderwake.functions.times import utc_day
 from orderwake.jobs.daily import maintain_tables
 from orderwake.operators import files
 from orderwake.operators.codec import decode_fields
 from orderwake.operators.events import valid_events
 from orderwake.plans.export import Export, Sandbox
-from orderwake.plans.feeding import deliveries
-from orderwake.schemas import HISTORY, STATE, TableSpec
+from orderwake.plans.feeding import deliveries, in_hourly_files
+from orderwake.schemas import HISTORY, STATE
 from orderwake.session import checkpointed
-from orderwake.sources.tables import adopt_table, open_table
+from orderwake.sources.tables import open_table
 from orderwake.streaming.appends import start_history_append
 
 
@@ -23,8 +23,8 @@ def daily_table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The maintenance report for a history and a state table that a stream left in hourly files."""
     box = Sandbox(spark, data_dir)
     tables = {
-        "orders_bronze": _in_hourly_files(box.history(), "ingest_time", HISTORY, box.at("history")),
-        "orders_current": _in_hourly_files(box.state(), "updated_at", STATE, box.at("state")),
+        "orders_bronze": in_hourly_files(box.history(), "ingest_time", HISTORY, box.at("history")),
+        "orders_current": in_hourly_files(box.state(), "updated_at", STATE, box.at("state")),
     }
     return maintain_tables(spark, tables)
 
@@ -64,12 +64,3 @@ def merge_file_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Export(spark, data_dir)
     pending = valid_events(decode_fields(export.messages(), *REQUIRED_FIELDS)).select("order_id").distinct()
     return files.orders_within_bounds(export.file_list().where("table_name = 'orders_current'"), checkpointed(pending))
-
-
-def _in_hourly_files(rows: DataFrame, written_at: str, spec: TableSpec, location: str) -> str:
-    """Store rows as a table with one file per hour in which they were written."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    hourly = rows.withColumn("hour", F.unix_seconds(floor_time(written_at, HOUR))).repartition(cores, "hour")
-    hourly.write.parquet(f"{location}-hourly", partitionBy="hour")
-    adopt_table(rows.sparkSession, location, spec, f"{location}-hourly")
-    return location

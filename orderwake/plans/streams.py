@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.jobs.history import version_history
+from orderwake.operators.matching import MATCHES, findings, match_steps
 from orderwake.operators.running import state_as_events, with_tombstones
 from orderwake.operators.versions import visible_versions
 from orderwake.plans.export import Sandbox
-from orderwake.plans.feeding import run_daily
+from orderwake.plans.feeding import deliveries, run_daily
 from orderwake.schemas import EVENT_COLUMNS, POSITION_COLUMNS
 from orderwake.sources.tables import open_table
-from orderwake.streaming import appends, upserts, windows
+from orderwake.streaming import appends, matching, upserts, windows
 
 
 def status_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,3 +94,16 @@ def order_versions_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     version_history(spark, box.history_copy, box.at("versions"))
     run_daily(box, upserts.start_versioning, box.at("versions"))
     return visible_versions(box.read("versions"))
+
+
+def payment_shipment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's creation, payment and shipment compared, from the history and then from three topics."""
+    box = Sandbox(spark, data_dir)
+    orders, payments, shipments = map(box.at, ("orders", "payments", "shipments"))
+    open_table(spark, box.at("matches"), MATCHES).overwrite(match_steps(box.history()))
+    with deliveries(box) as topic:
+        routed = replace(topic.subscription, source=orders, progress=box.at("matching-progress"))
+        for _ in topic.daily():
+            matching.start_routing(spark, topic.subscription, orders, payments, shipments).awaitTermination()
+            matching.start_matching(spark, routed, payments, shipments, box.at("matches")).awaitTermination()
+    return findings(box.read("matches"))

@@ -96,3 +96,19 @@ STREAM_PAYMENT_DEADLINE = f"""
     GROUP BY c.order_id, created_at, due_at"""
 
 ORDER_VERSIONS_INCREMENTAL = versions(f"(SELECT {FIELDS} FROM {HISTORY} UNION ALL SELECT {FIELDS} FROM {MESSAGES})")
+
+PAYMENT_SHIPMENT_MATCHING = f"""
+    WITH steps AS (
+        SELECT order_id, amount, replace(status, 'DELIVERED', 'SHIPPING') AS step
+        FROM (SELECT {FIELDS} FROM {HISTORY} UNION ALL SELECT {FIELDS} FROM {MESSAGES})
+        WHERE {IS_TIMED_WRITE} AND status IN ('CREATED', 'PAID', 'SHIPPING', 'DELIVERED')
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id, step ORDER BY event_time DESC, event_id DESC, amount DESC NULLS LAST) = 1)
+    SELECT order_id, max(amount) FILTER (step = 'CREATED') AS ordered_amount,
+        max(amount) FILTER (step = 'PAID') AS paid_amount, max(amount) FILTER (step = 'SHIPPING') AS shipped_amount,
+        CASE WHEN bool_or(step = 'SHIPPING') AND NOT bool_or(step = 'PAID') THEN 'shipped_unpaid'
+            WHEN count(DISTINCT amount) > 1 THEN 'amount_mismatch'
+            WHEN NOT bool_or(step = 'CREATED') THEN 'not_created'
+            WHEN NOT bool_or(step = 'SHIPPING') THEN 'not_shipped'
+            ELSE 'matched' END AS finding
+    FROM steps GROUP BY order_id"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.schemas import MESSAGE_COLUMNS, ddl
+from orderwake.session import local_rows
 from orderwake.sources.commits import Batch, WriteConflict
 from orderwake.sources.locations import Location, last_numbered
 
@@ -22,7 +23,10 @@ KAFKA_PREFIX = "kafka://"
 _ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # Names a file whichever way its file system is spelled.
-_FILE_DIGEST = "xxhash64(regexp_replace(_metadata.file_path, '^[^/]*/+', ''))"
+_DIGEST = "xxhash64(regexp_replace({}, '^[^/]*/+', ''))"
+_FILE_DIGEST = _DIGEST.format("_metadata.file_path")
+
+COMMITTED_COLUMNS = {"partition_id": "bigint", "committed_offset": "bigint"}
 
 
 class FolderTopic:
@@ -82,6 +86,14 @@ class FolderTopic:
         if not draft.move_to(self._sent(number)):
             raise WriteConflict(f"another job is sending to {self._folder.uri}")
 
+    def positions(self, offset: Mapping, source_log: str) -> DataFrame:
+        """The last offset read in each partition, from a stream's saved offset and its list of files."""
+        listed = self.spark.read.json(source_log, "path string, batchId bigint")
+        files = listed.where(F.col("batchId") <= offset["logOffset"]).selectExpr(f"{_DIGEST.format('path')} AS file")
+        ends = self.read().groupBy("partition_id", "_metadata.file_path").agg(F.max("msg_offset").alias("last"))
+        read = ends.join(files, F.expr(f"{_DIGEST.format('file_path')} = file"), "semi")
+        return read.groupBy("partition_id").agg(F.max("last")).toDF(*COMMITTED_COLUMNS)
+
     def _sent(self, number: int) -> Location:
         return self._folder / f"sent-{number:010d}"
 
@@ -120,6 +132,11 @@ class KafkaTopic:
         """Produce messages. Spark's Kafka sink is at-least-once: a retried batch may repeat them."""
         to_kafka(messages).write.save(format="kafka", mode="append", topic=self.name, **self._connection)
 
+    def positions(self, offset: Mapping, source_log: str) -> DataFrame:
+        """The last offset read in each partition. A stream saves the next one to read."""
+        read = [(int(partition), upcoming - 1) for partition, upcoming in offset[self.name].items() if upcoming]
+        return local_rows(self.spark, read, COMMITTED_COLUMNS)
+
     def read_options(self, start: str, options: Mapping[str, str]) -> dict[str, str]:
         """Reader options. A topic has few partitions, so they are split to keep every core busy."""
         cores = str(self.spark.sparkContext.defaultParallelism)

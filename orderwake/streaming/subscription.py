@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -10,10 +11,10 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderwake.session import default_settings
+from orderwake.session import default_settings, local_rows
 from orderwake.sources.commits import Batch
 from orderwake.sources.locations import Location
-from orderwake.sources.topics import open_topic
+from orderwake.sources.topics import COMMITTED_COLUMNS, open_topic
 
 START_POSITIONS = ("earliest", "latest")
 
@@ -58,6 +59,16 @@ class Subscription:
         """The topic as a streaming DataFrame."""
         return open_topic(spark, self.source).stream(self.start, self.progress, self.options)
 
+    def positions(self, spark: SparkSession) -> DataFrame:
+        """Per partition that the job has read from, the last offset of its last finished micro-batch."""
+        saved = Location(spark, f"{self.progress}/checkpoint")
+        finished = (saved / "commits").names("[0-9]*")
+        if not finished:
+            return local_rows(spark, [], COMMITTED_COLUMNS)
+        # An entry of Spark's offset log has a version line, a line of settings, and a line per source.
+        offset = (saved / "offsets" / max(finished, key=int)).read_text().splitlines()[2]
+        return open_topic(spark, self.source).positions(json.loads(offset), (saved / "sources" / "0").uri)
+
     def run(self, rows: DataFrame, store: Callable[[DataFrame, Batch], None]) -> StreamingQuery:
         """Start a query that calls ``store`` for each micro-batch of ``rows``.
 
