@@ -1,17 +1,14 @@
 """Encode texts as BPE token ids and decode them, for a tokenizer in the JSON format of ``tokenizers``.
 
 Each task reduces a slice of texts to its distinct words, encodes those in one walk over their trie, and
-spreads the ids back with array operations. Nothing is shuffled, so no word or text can be hot. The file's own
-normaliser and word splitter are applied, as their Unicode tables decide what a word is; the merges are not theirs.
+spreads the ids back with array operations. Nothing is shuffled, so no word or text can be hot.
 """
 
 from __future__ import annotations
 
 import itertools
 import json
-import re
 from array import array
-from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -23,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderwake.llm.bpe_trie import MergeTable, encode_words
+from orderwake.llm.bpe_words import WordSplitter
 from orderwake.llm.tasks import SLICE_BYTES, Batches, id_and_text, map_batches, map_texts, slices_by_weight
-from orderwake.llm.words import Lists, Words, offsets_of
+from orderwake.llm.words import Lists, offsets_of
 
 # A Python worker remembers the ids of this many pieces of text, each at most so long, from slice to slice.
 REMEMBERED_PIECES = 400_000
@@ -82,19 +80,15 @@ class Tokenizer:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._table = MergeTable(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._special = {token["content"]: token["id"] for token in added}
-        longest_first = sorted(self._special, key=len, reverse=True)
-        self._special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         texts = {token: text for text, token in (model["vocab"] | self._special).items()}
         self._texts = pa.array([texts.get(token) for token in range(max(texts) + 2)])
         no_model = {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
-        self._rules = tokenizers.Tokenizer.from_str(json.dumps(definition | no_model))
-        self._drops_white_space = self._units(" a \t\n\v\f\r! 1 ") == ["a", "!", "1"]
+        rules = tokenizers.Tokenizer.from_str(json.dumps(definition | no_model))
+        self._splitter, self._decoder = WordSplitter(rules, self._special), rules.decoder
         self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """Where white space gives no tokens, texts are cut at it first, which leaves few distinct pieces."""
-        whole_texts = pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
-        pieces = Words.split(texts) if self._drops_white_space else Words.from_pieces(whole_texts)
+        pieces = self._splitter.pieces(texts)
         packed = self._packed_ids(pieces.vocabulary.to_numpy(zero_copy_only=False).tolist())
         ids = np.frombuffer(b"".join(packed), np.int32)
         counts = np.fromiter(map(len, packed), np.int64, len(packed)) // ids.itemsize
@@ -107,28 +101,20 @@ class Tokenizer:
         texts = self._texts.take(np.where(flat.values < 0, unknown, np.minimum(flat.values, unknown)))
         known = flat.where(texts.is_valid().to_numpy(zero_copy_only=False))
         tokens = pa.ListArray.from_arrays(pa.array(known.offsets, pa.int32()), texts.drop_null())
-        if self._rules.decoder is None:
+        if self._decoder is None:
             return pc.binary_join(tokens, " ")
-        return pa.array([self._rules.decoder.decode(row) for row in tokens.to_pylist()], pa.string())
+        return pa.array([self._decoder.decode(row) for row in tokens.to_pylist()], pa.string())
 
     def _packed_ids(self, pieces: list[str]) -> list[bytes]:
         remembered = self._remembered
-        units = {piece: self._units(piece) for piece in pieces if piece not in remembered}
-        words = {unit for unit in itertools.chain.from_iterable(units.values()) if isinstance(unit, str)}
-        ids = encode_words(words, self._table) | {token: [token] for token in self._special.values()}
-        new = {piece: array("i", [i for unit in parts for i in ids[unit]]).tobytes() for piece, parts in units.items()}
-        packed = [new[piece] if piece in new else remembered[piece] for piece in pieces]
-        if len(remembered) + len(new) > REMEMBERED_PIECES:
+        if len(remembered) > REMEMBERED_PIECES:
             remembered.clear()
-        remembered.update((piece, value) for piece, value in new.items() if len(piece) <= REMEMBERED_LENGTH)
+        packed = list(map(remembered.get, pieces))
+        new = {number: self._splitter.units(pieces[number]) for number, ids in enumerate(packed) if ids is None}
+        special = {token: [token] for token in self._special.values()}
+        ids_of = encode_words(set(itertools.chain.from_iterable(new.values())) - special.keys(), self._table) | special
+        for number, units in new.items():
+            packed[number] = array("i", [token for unit in units for token in ids_of[unit]]).tobytes()
+            if len(pieces[number]) <= REMEMBERED_LENGTH:
+                remembered[pieces[number]] = packed[number]
         return packed
-
-    def _units(self, piece: str) -> list[str | int]:
-        """The words of a piece of text, and the ids of the special tokens between them."""
-        units, normalizer, splitter = [], self._rules.normalizer, self._rules.pre_tokenizer
-        for part in filter(None, self._special_pattern.split(piece)):
-            if part in self._special:
-                units.append(self._special[part])
-            elif normal := normalizer.normalize_str(part) if normalizer else part:
-                units += [word for word, _ in splitter.pre_tokenize_str(normal)] if splitter else [normal]
-        return units

@@ -11,6 +11,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 _NEVER = 1 << 62
 
+# A prime above every token id and code point, for packing two of them into one number.
+_RADIX = 10_000_019
+_MAX_REMEMBERED = 300_000
+
 
 class MergeTable:
     """A vocabulary with its merges. A word's last symbol carries ``end_suffix``, which may be empty."""
@@ -32,9 +36,12 @@ class MergeTable:
             self._ranks[left, right], self._born[token], self._halves[token] = rank, rank, (left, right)
             self.lengths[token] = self.lengths[left] + self.lengths[right]
         usable = {text: token for text, token in vocabulary.items() if token in reachable}
-        self.inner = {text: token for text, token in usable.items() if text == spelled[token]}
-        self.final = {spelled[token]: token for text, token in usable.items() if text.endswith(end_suffix)}
+        self._inner = {text: token for text, token in usable.items() if text == spelled[token]}
+        self._final = {spelled[token]: token for text, token in usable.items() if text.endswith(end_suffix)}
         self._longest = max(self.lengths)
+        # Both hold packed numbers, which unlike tuples cost the garbage collector nothing.
+        self._habits: dict[int, int] = {}
+        self._neighbours: set[int] = set()
 
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether encoding the two tokens' symbols gives these two tokens.
@@ -51,13 +58,29 @@ class MergeTable:
                 return True
         return False
 
-    def last_token(self, word: str, end: int, before: Sequence[int], tokens: Mapping[str, int]) -> int:
-        """The last token of ``word[:end]``, given that ``before[i]`` is the last token of ``word[:i]``."""
+    def last_token(self, word: str, end: int, before: Sequence[int], is_final: bool) -> int:
+        """The last token of ``word[:end]``, given that ``before[i]`` is the last token of ``word[:i]``.
+
+        What followed the same token and symbol last time is tried first. If it fits, no other token can.
+        """
+        situation = (before[end - 1] * _RADIX + ord(word[end - 1])) * 2 + is_final
+        token = self._habits.get(situation)
+        if token is not None and before[end - self.lengths[token]] * _RADIX + token in self._neighbours:
+            return token
+        tokens = self._final if is_final else self._inner
         for start in range(max(0, end - self._longest), end):
             token = tokens.get(word[start:end])
             if token is not None and (start == 0 or self.stay_apart(before[start], token)):
-                return token
-        raise ValueError(f"the vocabulary lacks the symbol {word[end - 1]!r}")
+                break
+        else:
+            raise ValueError(f"the vocabulary lacks the symbol {word[end - 1]!r}")
+        if len(self._neighbours) + len(self._habits) > _MAX_REMEMBERED:
+            self._habits, self._neighbours = {}, set()
+        # A token that reaches back beyond the previous one is not a suffix wherever this situation recurs.
+        if end - start <= self.lengths[before[end - 1]] + 1:
+            self._habits[situation] = token
+            self._neighbours.add(before[start] * _RADIX + token)
+        return token
 
 
 class _Node:
@@ -100,9 +123,9 @@ def encode_words(words: Iterable[str], table: MergeTable) -> dict[str, list[int]
         node, parent_depth = unvisited.pop()
         del last_tokens[parent_depth + 1 :]
         for end in range(parent_depth + 1, node.depth + bool(node.children)):
-            last_tokens.append(table.last_token(node.word, end, last_tokens, table.inner))
+            last_tokens.append(table.last_token(node.word, end, last_tokens, is_final=False))
         if node.is_word:
-            backwards, end = [table.last_token(node.word, node.depth, last_tokens, table.final)], node.depth
+            backwards, end = [table.last_token(node.word, node.depth, last_tokens, is_final=True)], node.depth
             while end := end - table.lengths[backwards[-1]]:
                 backwards.append(last_tokens[end])
             encodings[node.word[: node.depth]] = backwards[::-1]

@@ -45,7 +45,7 @@ def test_a_shared_prefix_is_encoded_once():
     merges = [("a", "b"), ("b", "a"), ("a", "ba"), ("b", "ab")]
     table, states = MergeTable(vocabulary, merges), []
     last_token = table.last_token
-    table.last_token = lambda *arguments: states.append(arguments) or last_token(*arguments)
+    table.last_token = lambda *arguments, **options: states.append(arguments) or last_token(*arguments, **options)
     words = ["ab" * 500 + "".join(end) for length in range(5) for end in itertools.product("ab", repeat=length)]
     model = tokenizers.models.BPE(vocabulary, merges)
     assert encode_words(words, table) == {word: [token.id for token in model.tokenize(word)] for word in words}
