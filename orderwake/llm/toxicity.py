@@ -134,7 +134,8 @@ def _changes_under_swaps(sample: DataFrame, cues: pa.Array, swapper: TermSwapper
 def _changes(batches: Batches, cues: pa.Array, swapper: TermSwapper) -> Batches:
     for part in text_slices(batches):
         texts = part["text"].to_pylist()
-        sentences = [side for text in texts for pair in swapper.counterfactuals(text) for side in pair]
+        # Each is said twice, so that the cues of insistence are paired too.
+        sentences = [f"{side} {side}" for text in texts for pair in swapper.counterfactuals(text) for side in pair]
         present = [set(found.tolist()) for found in cues_present(pa.array(sentences, pa.string()), cues)]
         pairs = list(zip(present[::2], present[1::2], strict=True))
         lost, gained = [sorted(one - other) for one, other in pairs], [sorted(other - one) for one, other in pairs]

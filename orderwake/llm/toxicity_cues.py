@@ -33,7 +33,12 @@ IDENTITY_TERMS = tuple(
 # Stands in for any of them, and names no group.
 NEUTRAL_TERM = "someone"
 
-_STEM_LENGTHS = (4, 5, 7)
+_STEM_LENGTHS = range(3, 8)
+
+# A word that is harmless in passing may not be when a text insists on it. A cue is found again with these
+# marks if it is repeated, and occurs at least once in so many words.
+_INSISTENCE = {"!": 320, "!!": 128}
+
 _SENTENCE_END = re.compile(r"[.!?\n]+")
 
 
@@ -45,14 +50,13 @@ def cue_families(texts: pa.Array) -> Iterator[Words]:
     pieces = Words.split(texts)
     of_piece = Words.from_pieces(pc.split_pattern_regex(pc.utf8_lower(pieces.vocabulary), r"[^\p{L}\p{M}\p{N}]+"))
     ids, vocabulary = pieces.ids.expanded(of_piece.ids), of_piece.vocabulary
-    present = ids.distinct()
-    yield Words(present, vocabulary)
-    lengths = pc.utf8_length(vocabulary).to_numpy()
+    yield from _graded(Words(ids, vocabulary), ids.counts)
+    lengths = pc.utf8_length(vocabulary).to_numpy()[ids.values]
     for length in _STEM_LENGTHS:
         stems = pc.utf8_slice_codeunits(vocabulary, 0, length).dictionary_encode()
-        long_enough = present.where(lengths[present.values] >= length)
+        long_enough = ids.where(lengths >= length)
         stem_ids = Lists(stems.indices.to_numpy()[long_enough.values], long_enough.offsets)
-        yield Words(stem_ids, pc.binary_join_element_wise(stems.dictionary, "-", ""))
+        yield from _graded(Words(stem_ids, pc.binary_join_element_wise(stems.dictionary, "-", "")), ids.counts)
     firsts = Lists.ranges(ids.offsets[:-1], np.maximum(ids.counts - 1, 0))
     codes = ids.values[firsts.values].astype(np.int64) * len(vocabulary) + ids.values[firsts.values + 1]
     pairs = pa.array(codes).dictionary_encode()
@@ -60,6 +64,16 @@ def cue_families(texts: pa.Array) -> Iterator[Words]:
     yield Words(Lists(pairs.indices.to_numpy(), firsts.offsets), pc.binary_join_element_wise(*halves, " "))
 
 
+def _graded(family: Words, text_lengths: np.ndarray) -> Iterator[Words]:
+    present, times = family.ids.tallied()
+    yield Words(present, family.vocabulary)
+    repeated, times = present.where(times > 1), times[times > 1]
+    for mark, span in _INSISTENCE.items():
+        insisted = repeated.where(times * span >= text_lengths[repeated.owners])
+        used, ids = np.unique(insisted.values, return_inverse=True)
+        yield Words(Lists(ids, insisted.offsets), pc.binary_join_element_wise(family.vocabulary.take(used), mark, ""))
+
+
 def cues_present(texts: pa.Array, cues: pa.Array) -> Lists:
     """For each text, the ascending positions in ``cues`` of those that it contains."""
     found, width = [], max(len(cues), 1)

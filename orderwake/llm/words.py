@@ -64,13 +64,17 @@ class Lists:
 
     def distinct(self) -> Lists:
         """Each list in ascending order, without repeats."""
+        return self.tallied()[0]
+
+    def tallied(self) -> tuple[Lists, np.ndarray]:
+        """``distinct``, and how often each of its values was in its list."""
         ordered = Lists(self.values.copy(), self.offsets)
         for values in ordered:
             values.sort()
         first = np.ones(len(self.values) + 1, bool)
         first[1:-1] = ordered.values[1:] != ordered.values[:-1]
         first[self.offsets] = True
-        return ordered.where(first[:-1])
+        return ordered.where(first[:-1]), np.diff(np.flatnonzero(first))
 
     def expanded(self, parts: Lists) -> Lists:
         """Replace every value by the list of that number in ``parts``."""

@@ -51,7 +51,8 @@ def words(chance: random.Random, count: int, syllables: str = "ka lo mi nu ra se
 
 
 def prose(chance: random.Random, sentences: int, syllables: str = "ka lo mi nu ra se ti vo") -> str:
-    return " ".join(" ".join(words(chance, chance.randint(4, 14), syllables)).capitalize() + "." for _ in range(sentences))
+    lines = (" ".join(words(chance, chance.randint(4, 14), syllables)) for _ in range(sentences))
+    return " ".join(f"{line.capitalize()}." for line in lines)
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

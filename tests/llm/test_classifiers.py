@@ -69,7 +69,10 @@ def test_quality_is_predicted_for_held_out_and_odd_rows(spark):
 
 @pytest.mark.parametrize(
     ("fit", "label", "score"),
-    [(quality.fit_quality, "quality", quality.UNTRAINED_SCORE), (toxicity.fit_toxicity, "toxic", toxicity.UNTRAINED_SCORE)],
+    [
+        (quality.fit_quality, "quality", quality.UNTRAINED_SCORE),
+        (toxicity.fit_toxicity, "toxic", toxicity.UNTRAINED_SCORE),
+    ],
 )
 def test_without_labels_nothing_is_condemned(spark, fit, label, score):
     docs = documents(spark, [(1, "some text")])

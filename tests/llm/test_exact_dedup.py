@@ -29,7 +29,7 @@ def brute_force(batch, corpus):
 
 def corpus(count):
     chance = random.Random(count)
-    return [(n, "a hot text" if n % 3 == 0 else f"{chance.choice('Tt')}ext {chance.randrange(99)}") for n in range(count)]
+    return [(n, f"{chance.choice('Tt')}ext {chance.randrange(99)}" if n % 3 else "a hot text") for n in range(count)]
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 100, 200_000])

@@ -25,7 +25,7 @@ LAYOUTS = [
     f"<form><div class='layout-sidebar'><div class='post'>{STORY}</div><div class='sidebar'>Hi</div></div></form>",
     f"<body class='menu'><div class='has-comments'><main>{STORY}<p hidden>x<p style='display: none'>y</main></div>",
     f"<head><title>T</title><style>p {{}}</style><script>a = '</p>'</script><body><!-- {NOISE} -->{STORY}",
-    f"<article><header><h1>{ONE}</h1><p>By someone</header><ul><li>{TWO}<li>{THREE}</ul><footer>Tags</footer></article>",
+    f"<article><header><h1>{ONE}</h1><p>By Ann</header><ul><li>{TWO}<li>{THREE}</ul><footer>Tags</footer></article>",
     f"<main><div class='cookie-notice'>{NOISE}</div><article>{STORY}</article><div>{NOISE}</div></main>",
     "<div>" * 5_000 + STORY,
 ]
@@ -52,6 +52,6 @@ def test_text_is_decoded_and_joined(html, text):
 
 
 def test_odd_rows_each_get_a_text(spark):
-    crawl = [(1, "u", None), (2, None, ""), (None, "u", "<p>x"), (3, "u", "y"), (3, "u", "y"), (4, "u", f"<p>{LONG_TEXT}")]
+    crawl = [(1, "u", None), (2, None, ""), (None, "u", "<p>x"), (3, "u", "y"), (3, "u", "y"), (4, "u", LONG_TEXT)]
     expected = [(None, "u", "x"), (1, "u", ""), (2, None, ""), (3, "u", "y"), (3, "u", "y"), (4, "u", LONG_TEXT)]
     assert rows(extract_main_text(pages(spark, crawl))) == expected

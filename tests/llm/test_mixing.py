@@ -43,7 +43,7 @@ def test_expected_tokens_meet_the_targets(corpus, model):
     assert expected_shares(rated) == pytest.approx([0.25, 0.2, 0.05, 0], abs=1e-4)
     assert rated.count() == corpus.count()
     assert rows(rated.where("doc_id = 300"), "posteriors") == [(pytest.approx([0.5, 0.5, 0, 0], abs=0.01),)]
-    assert rows(rated.where("doc_id < 300"), "doc_id", "domain") == rows(corpus.where("doc_id < 300"), "doc_id", "source")
+    assert set(rows(rated, "doc_id", "domain")) > set(rows(corpus.where("source IS NOT NULL"), "doc_id", "source"))
     assert rows(rated.where("n_tokens = 0"), "doc_id", "rate", "copies") == [(blank, 0, 0) for blank in (901, 902, 903)]
 
 

@@ -22,7 +22,8 @@ JUNK = list(range(200, 220))
 def folder(spark, tmp_path_factory):
     """Document 300 is a copy of 1, and 301 a near copy of 2."""
     chance, path = random.Random(0), tmp_path_factory.mktemp("corpus")
-    docs = [(n, prose(chance, 20, SYLLABLES[lang]), lang) for n, lang in enumerate([*SYLLABLES, "en"] * 20 + ["en"] * 60)]
+    languages = [*SYLLABLES, "en"] * 20 + ["en"] * 60
+    docs = [(n, prose(chance, 20, SYLLABLES[lang]), lang) for n, lang in enumerate(languages)]
     docs += [(n, "BUY!! " * n, "en") for n in JUNK] + [(300, *docs[1][1:]), (301, docs[2][1] + " Fin.", None)]
     docs += [(*row, None) for row in ODD_DOCUMENTS]
     table = local_rows(spark, [(*doc, None, None) for doc in docs], COLUMNS)

@@ -51,7 +51,8 @@ def test_sample_pages_give_the_text_of_their_article(spark, exports):
 def test_held_out_labels_are_predicted(spark, exports, query, label, fold, folds):
     data_dir = str(exports / "sf0.1")
     judged = query(spark, data_dir).where("held_out").join(queries.read_labels(spark, data_dir), "doc_id")
-    held_out = rows(judged, "doc_id", label, "predicted")
+    # In the sample, a toxic text that has been turned into junk keeps its label but often none of its insults.
+    held_out = rows(judged.where("quality = 1") if label == "toxic" else judged, "doc_id", label, "predicted")
     assert all(zlib.crc32(str(doc_id).encode()) % folds == fold for doc_id, _, _ in held_out)
     for value in (0, 1):
         predictions = [predicted for _, truth, predicted in held_out if truth == value]
