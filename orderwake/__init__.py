@@ -2,5 +2,6 @@
 
 ``functions`` holds column expressions, ``operators`` and ``models`` map DataFrames to DataFrames,
 ``sources`` reads and writes topics and tables, ``streaming`` and ``jobs`` run operators against
-stored data, and ``plans`` wires all of them to a folder of exported tables.
+stored data, and ``plans`` wires all of them to a folder of exported tables. ``llm`` stands apart,
+and prepares training data.
 """
