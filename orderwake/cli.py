@@ -39,6 +39,7 @@ COMMANDS: dict[str, Callable] = {
     "adopt-history": tables.adopt_history,
     "adopt-state": tables.adopt_state,
     "show": read_table,
+    "show-metrics": metrics.read_metrics,
     "files": tables.list_files,
     "unused-folders": tables.list_unused_folders,
     "rebuild-state": state.rebuild_state,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderwake.operators.files import file_totals
-from orderwake.session import default_settings
+from orderwake.session import quick_listing
 from orderwake.sources.tables import Table, open_table, read_table
 from orderwake.sources.topics import open_topic
 from orderwake.streaming.ingest import start_ingest
@@ -65,9 +65,7 @@ def maintain_tables(
     spark: SparkSession, tables: Mapping[str, str], target_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
     """Compact each named table in turn, and report its files before and its files, rows and bytes after."""
-    # Spark would otherwise start a task for every folder that it lists.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
-    with default_settings(spark, listing):
+    with quick_listing(spark):
         reports = [_compact(open_table(spark, location), name, target_bytes) for name, location in tables.items()]
     return reduce(DataFrame.unionByName, reports)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderwake.functions.times import utc_day
+from orderwake.functions.times import DAY, utc_day
 from orderwake.operators.codec import decode
 from orderwake.operators.lateness import streamed_and_full_metrics
 from orderwake.operators.metrics import window_metrics
@@ -15,6 +17,12 @@ from orderwake.sources.tables import Table, open_table, read_table
 from orderwake.sources.topics import open_topic
 
 
+def read_metrics(spark: SparkSession, metrics: str, first_day: date, last_day: date) -> DataFrame:
+    """The stored windows of a span of days, without reading the other days."""
+    days = [first_day + number * DAY for number in range((last_day - first_day).days + 1)]
+    return open_table(spark, metrics, METRICS).read_days(days)
+
+
 def backfill_metrics(spark: SparkSession, history: str, metrics: str) -> DataFrame:
     """Recount the metrics from the history. Only the days that occur in it are replaced."""
     table = open_table(spark, metrics, METRICS)

@@ -66,7 +66,7 @@ def _edges(history: DataFrame) -> DataFrame:
 def _eliminate_some(moves: DataFrame, blocks: int) -> DataFrame:
     """Work out where walks leave each block of statuses, and lead all moves into a block straight there.
 
-    No move may join two blocks, so of such a move's ends the one with more neighbours waits for a later round.
+    No move may join two blocks, so of such a move's ends the one with more neighbours waits for a later pass.
     Hubs thereby go last, when few moves are left to multiply.
     """
 

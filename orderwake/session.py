@@ -96,6 +96,12 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Abstra
     return changed_settings(spark, {name: settings[name] for name in settings if spark.conf.get(name, None) is None})
 
 
+def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, list folders with a task per core. Spark would start one for every folder."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:
     """A few rows as a DataFrame whose size the optimizer knows and that needs no Python worker."""
     if not rows:

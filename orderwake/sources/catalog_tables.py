@@ -85,14 +85,15 @@ class CatalogTable:
     def replace_days(self, rows: DataFrame) -> None:
         self._conform(rows).writeTo(self.name).overwritePartitions()
 
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        return self.read().where(self._is_on(days))
+
     def revise_days(self, days: Collection[date], revise: Callable[[DataFrame], DataFrame]) -> None:
         """The catalog turns the write down, rather than lose them, if rows were added to the days meanwhile."""
-        rows, current = self.read(), self.spark.table(f"{self.name}.refs").where("name = 'main'").first()
-        spans = (f"{self._day_of} >= '{day}T00:00:00Z' AND {self._day_of} < '{day + DAY}T00:00:00Z'" for day in days)
-        condition = F.expr(" OR ".join(["false", *spans]))
+        current = self.spark.table(f"{self.name}.refs").where("name = 'main'").first()
         since = {"validate-from-snapshot-id": str(current.snapshot_id)} if current else {}
-        writer = self._conform(revise(rows.where(condition))).writeTo(self.name)
-        writer.options(**{"isolation-level": "serializable"}, **since).overwrite(condition)
+        writer = self._conform(revise(self.read_days(days))).writeTo(self.name)
+        writer.options(**{"isolation-level": "serializable"}, **since).overwrite(self._is_on(days))
 
     def delete(self, condition: str) -> None:
         self.spark.sql(f"DELETE FROM {self.name} WHERE {condition}")
@@ -127,6 +128,11 @@ class CatalogTable:
     def compact(self, target_bytes: int) -> None:
         self.spark.sql(compaction_statement(self.name, target_bytes))
 
+    def _is_on(self, days: Collection[date]) -> Column:
+        time = self._day_of
+        spans = (f"{time} >= '{day}T00:00:00Z' AND {time} < '{day + DAY}T00:00:00Z'" for day in days)
+        return F.expr(" OR ".join(["false", *spans]))
+
     def _bounded(self, keys: DataFrame, column: str, low: str, high: str) -> DataFrame:
         """The rows between the least and the greatest key, a filter by which the catalog skips files."""
         least, greatest = keys.agg(F.min(low + column), F.max(high + column)).first()

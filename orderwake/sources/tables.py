@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderwake.schemas import TableSpec, ddl
-from orderwake.session import is_work_folder
+from orderwake.session import is_work_folder, quick_listing
 from orderwake.sources.catalog_tables import CatalogTable
 from orderwake.sources.commits import Commit, Commits, Folder, Folders
 from orderwake.sources.keyed_tables import KeyedTable
@@ -59,7 +59,8 @@ def adopt_table(spark: SparkSession, location: str, spec: TableSpec, dataset: st
     commits = Commits(_safe_root(spark, location))
     if not source.exists():
         raise FileNotFoundError(f"no dataset at {dataset}")
-    files = spark.read.schema(ddl(spec.columns)).parquet(dataset, recursiveFileLookup=True).inputFiles()
+    with quick_listing(spark):
+        files = spark.read.schema(ddl(spec.columns)).parquet(dataset, recursiveFileLookup=True).inputFiles()
     if not commits.publish(_first_commit(spec, {source.qualified(): Folder(len(files), source.usage().bytes)})):
         raise FileExistsError(f"there is already a table at {location}")
     return open_table(spark, location, spec)
