@@ -53,10 +53,10 @@ def take_census(docs: DataFrame, similarity: Similarity, store: Store) -> DataFr
     spark = docs.sparkSession
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0]
     buckets = max(parts_for(text_bytes, TEXT_BYTES_PER_BUCKET), 4 * shuffle_partitions(spark))
-    survey = partial(_survey, similarity=similarity, buckets=buckets)
+    describe = partial(_describe, similarity=similarity, buckets=buckets)
     with scratch_tables(spark) as scratch:
         digested = docs.withColumn("text_sha256", text_sha256())
-        rows = scratch(map_batches(digested, survey, from_arrow_schema(_DOCUMENT_OR_SIGHTINGS)))
+        rows = scratch(map_batches(digested, describe, from_arrow_schema(_DOCUMENT_OR_SIGHTINGS)))
         shared_afar = (
             rows.where("bucket IS NOT NULL")
             .select("bucket", "node", "sightings")
@@ -70,7 +70,7 @@ def take_census(docs: DataFrame, similarity: Similarity, store: Store) -> DataFr
         return store(documents.select("node", "doc_id", "text_sha256", "set_digest", "size", shared.alias("shared")))
 
 
-def _survey(batches: Batches, similarity: Similarity, buckets: int) -> Batches:
+def _describe(batches: Batches, similarity: Similarity, buckets: int) -> Batches:
     node = TaskContext.get().partitionId() * _NODES_PER_TASK
     short = (batch.slice(start, _MANY_ROWS) for batch in batches for start in range(0, len(batch), _MANY_ROWS))
     for part in text_slices(short):

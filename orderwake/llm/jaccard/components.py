@@ -16,7 +16,7 @@ LINKS_PER_BLOCK = 250_000
 def component_roots(links: DataFrame, store: Store, links_per_block: int = LINKS_PER_BLOCK) -> DataFrame:
     """For ``(node, other)`` links, a row ``(node, root)`` for every node but the smallest of its component.
 
-    Each round turns every block of links into stars, and then points every node at its root's root. The
+    Each pass turns every block of links into stars, and then points every node at its root's root. The
     first blocks are random, so that a hub is left with at most one link per block before its links meet.
     """
     ship_package(links.sparkSession)
