@@ -7,6 +7,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from orderwake.cli import COMMANDS, build_parser, execute
+from orderwake.sources.tables import read_table
 from tests.building import event, frame, send
 from tests.comparing import rows
 
@@ -38,9 +39,11 @@ def test_from_empty_tables_to_a_saved_result(spark, topic, place, capsys):
     execute(spark, parse("create-tables", **tables, metrics=place("metrics")))
     execute(spark, parse("ingest", **tables, source=topic, progress=place("progress"), dead_letters=place("letters")))
     execute(spark, parse("check-not-empty", table=place("state")))
+    (superseded,) = read_table(spark, place("state")).inputFiles()
+    execute(spark, parse("rebuild-state", history=place("history"), state=place("state")))
     execute(spark, parse("maintain", tables=f"state={place('state')}"))
     execute(spark, parse("unused-folders", location=place("state")))
-    assert "changes=" in capsys.readouterr().out
+    assert superseded.split("/")[-3] in capsys.readouterr().out
     execute(spark, parse("show", location=place("state"), save_to=place("out")))
     assert rows(spark.read.parquet(place("out")), "order_id", "last_event_id") == [(1, "b")]
 
