@@ -15,7 +15,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import tokenizers
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +23,8 @@ from orderwake.llm.bpe_words import WordSplitter
 from orderwake.llm.tasks import SLICE_BYTES, Batches, id_and_text, map_batches, map_texts, slices_by_weight
 from orderwake.llm.words import Lists, offsets_of
 
-# A Python worker remembers the ids of this many pieces of text, each at most so long, from slice to slice.
-REMEMBERED_PIECES = 400_000
+# A task remembers the ids of this many pieces of text, each at most so long, from slice to slice.
+REMEMBERED_PIECES = 300_000
 REMEMBERED_LENGTH = 32
 
 
@@ -34,18 +33,18 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     No special tokens are added, but their strings in a text become their ids. A null or empty text has no ids.
     """
-    tokenizer = _shared(docs, tokenizer_file)
-    return map_texts(id_and_text(docs), lambda texts: [tokenizer.value.encode(texts)], "ids array<int>", ["doc_id"])
+    tokenizer = _load(tokenizer_file)
+    return map_texts(id_and_text(docs), lambda texts: [tokenizer.encode(texts)], "ids array<int>", ["doc_id"])
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """For every ``(doc_id, ids)`` row: ``doc_id, decoded``. Null and unknown ids are skipped; special ones are not."""
-    tokenizer = _shared(encoded, tokenizer_file)
+    tokenizer = _load(tokenizer_file)
 
     def decode(batches: Batches) -> Batches:
         for batch in batches:
             for part in slices_by_weight(batch, batch["ids"].value_lengths().to_numpy(), SLICE_BYTES):
-                yield pa.record_batch({"doc_id": part["doc_id"], "decoded": tokenizer.value.decode(part["ids"])})
+                yield pa.record_batch({"doc_id": part["doc_id"], "decoded": tokenizer.decode(part["ids"])})
 
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array()).alias("ids")
     return map_batches(encoded.select(F.col("doc_id").cast("long"), ids), decode, "doc_id long, decoded string")
@@ -53,19 +52,18 @@ def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
 def encode_and_decode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encode_documents`` and ``decode_documents`` in one pass: ``doc_id, ids, decoded``."""
-    tokenizer = _shared(docs, tokenizer_file)
+    tokenizer = _load(tokenizer_file)
 
     def there_and_back(texts: pa.Array) -> list[pa.Array]:
-        ids = tokenizer.value.encode(texts)
-        return [ids, tokenizer.value.decode(ids)]
+        ids = tokenizer.encode(texts)
+        return [ids, tokenizer.decode(ids)]
 
     return map_texts(id_and_text(docs), there_and_back, "ids array<int>, decoded string", ["doc_id"])
 
 
-def _shared(rows: DataFrame, tokenizer_file: str) -> Broadcast[Tokenizer]:
-    """Only this process needs the file. What it broadcasts is as large as the vocabulary, whatever the data."""
-    definition = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return rows.sparkSession.sparkContext.broadcast(Tokenizer(definition))
+def _load(tokenizer_file: str) -> Tokenizer:
+    """Only this process needs the file. Each task gets its own copy, as large as the vocabulary whatever the data."""
+    return Tokenizer(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
 
 
 class Tokenizer:

@@ -18,6 +18,10 @@ Batches = Iterator[pa.RecordBatch]
 # Text handled at once. The arrays made from it take some twenty times as much memory.
 SLICE_BYTES = 2 << 20
 
+# An Arrow batch lies outside the heap, once in the executor and once in its worker. Spark reads this setting only
+# when a query runs, so where the session has no value of its own it gets one for good.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
@@ -29,9 +33,18 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of this library."""
-    ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    """``mapInArrow`` for a function of this library. A worker outlives its task, so it hands back what that freed."""
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+    def run(batches: Batches) -> Batches:
+        yield from function(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Batches:
