@@ -14,23 +14,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderwake.llm.jaccard.components import component_roots
+from orderwake.llm.jaccard.open_pairs import MAY_LINK, as_other, each_once, open_pairs
 from orderwake.llm.jaccard.similarity import Similarity
 from orderwake.llm.jaccard.verification import verified_links
 from orderwake.llm.staging import Store
 
-# In a round of leads, a set is compared with this many of the sets that lead its lists.
+# In a pass of leads, a set is compared with this many of the sets that lead its lists.
 LEADS_PER_SET = 3
 
-# Another round of leads is not worth its fixed cost once so few meetings per set are still open.
+# Another pass of leads is not worth its fixed cost once so few meetings per set are still open.
 OPEN_MEETINGS_PER_SET = 64
 
-_MAY_LINK = "other_size <= widest AND size <= other_widest"
-
 
 def connected_roots(postings: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """A row ``(node, root)`` for every set that links lead from to a smaller node.
 
-    Rounds of leads connect large groups with a few comparisons per member. When they have done what they
+    Passes of leads connect large groups with a few comparisons per member. When they have done what they
     can, every pair that meets on a list and is still not connected is verified.
     """
     listed = _hopeful(postings, sets, store)
@@ -50,12 +49,13 @@ def connected_roots(postings: DataFrame, sets: DataFrame, similarity: Similarity
         if still_open <= few_enough or still_open > open_before / 2:
             break
         open_before = still_open
-    return joined_by(_open_pairs(listed, store)) if still_open else roots
+    return joined_by(open_pairs(listed, sets, similarity, store)) if still_open else roots
 
 
 def all_links(postings: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Every linked pair of sets once, as ``(node, other, overlap, union_size)``."""
-    return verified_links(_open_pairs(_hopeful(postings, sets, store), store), sets, similarity, store)
+    pairs = open_pairs(_hopeful(postings, sets, store), sets, similarity, store)
+    return verified_links(pairs, sets, similarity, store)
 
 
 def _hopeful(postings: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
@@ -64,30 +64,25 @@ def _hopeful(postings: DataFrame, sets: DataFrame, store: Store) -> DataFrame:
     opposite = sized.groupBy("list", (~F.col("probing")).alias("probing")).agg(
         F.min("size").alias("other_size"), F.max("widest").alias("other_widest")
     )
-    hopeful = sized.join(store(opposite), ["list", "probing"]).where(_MAY_LINK)
+    hopeful = sized.join(store(opposite), ["list", "probing"]).where(MAY_LINK)
     return store(hopeful.select(*sized.columns, F.col("node").alias("root")))
 
 
-def _entries(listed: DataFrame) -> DataFrame:
-    described = (f"{name} AS other_{name}" for name in ("root", "size", "widest", "text_bytes"))
-    return listed.where("NOT probing").selectExpr("list", "node AS other", *described)
-
-
 def _leads(listed: DataFrame, seed: int, store: Store) -> DataFrame:
     """Each set with the outsiders that lead most of its lists.
 
     A list has two leaders: the entry with the least of its own, which is likely the original of a group, and
     one drawn by lot.
     """
-    entries = _entries(listed)
+    entries = as_other(listed.where("NOT probing"), "list")
     entry, lot = F.struct(*entries.drop("list").columns), F.xxhash64("other", F.lit(seed))
     plainest = F.max_by(entry, F.struct(F.expr("other_widest / other_size"), lot))
     leaders = entries.groupBy("list").agg(F.array(plainest, F.min_by(entry, lot)).alias("leaders"))
     offers = listed.where("probing").join(store(leaders), "list").select("*", F.inline("leaders"))
-    outsiders = offers.where(f"root != other_root AND {_MAY_LINK}")
+    outsiders = offers.where(f"root != other_root AND {MAY_LINK}")
     votes = outsiders.groupBy("node", "text_bytes", "other", "other_text_bytes").count()
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "other"))
-    return _each_once(votes.withColumn("place", place).where(F.col("place") <= LEADS_PER_SET))
+    return each_once(votes.withColumn("place", place).where(F.col("place") <= LEADS_PER_SET))
 
 
 def _open_meetings(listed: DataFrame) -> DataFrame:
@@ -97,28 +92,3 @@ def _open_meetings(listed: DataFrame) -> DataFrame:
     )
     meetings = F.expr("sum(probes) * sum(entries) - sum(probes * entries) AS meetings")
     return sides.groupBy("list").agg(meetings).where("meetings > 0")
-
-
-def _open_pairs(listed: DataFrame, store: Store) -> DataFrame:
-    """Every probe with the entries on its list that have a suitable size and lie in another component.
-
-    A probe descends from the list to its sizes, to their components and only then to their entries. So it
-    passes over its own component, and over sets of hopeless sizes, in one step each.
-    """
-    entries, shape = _entries(listed), ["list", "other_size", "other_widest"]
-    components = store(entries.select(*shape, "other_root").distinct())
-    shapes = components.groupBy(*shape).agg(F.min("other_root").alias("lowest"), F.max("other_root").alias("highest"))
-    return _each_once(
-        listed.where("probing")
-        .join(shapes, "list")
-        .where(f"{_MAY_LINK} AND (root != lowest OR root != highest)")
-        .join(components, shape)
-        .where("root != other_root")
-        .join(entries, [*shape, "other_root"])
-    )
-
-
-def _each_once(pairs: DataFrame) -> DataFrame:
-    return pairs.selectExpr(
-        "greatest(node, other) AS node", "least(node, other) AS other", "text_bytes + other_text_bytes AS text_bytes"
-    ).distinct()

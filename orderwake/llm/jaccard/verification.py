@@ -12,7 +12,7 @@ from orderwake.llm.jaccard.similarity import Similarity
 from orderwake.llm.staging import Store, parts_for, shuffle_partitions
 
 # What the texts of a tile come to if no two of its pairs have one in common.
-TEXT_BYTES_PER_TILE = 6 << 20
+TEXT_BYTES_PER_TILE = 3 << 20
 
 
 def verified_links(pairs: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -24,21 +24,21 @@ def verified_links(pairs: DataFrame, sets: DataFrame, similarity: Similarity, st
     pairs = store(pairs)
     text_bytes = pairs.agg(F.sum("text_bytes")).first()[0]
     tiles = max(parts_for(text_bytes, TEXT_BYTES_PER_TILE), 2 * shuffle_partitions(pairs.sparkSession))
-    tile = F.pmod(F.xxhash64("node", "other"), F.lit(tiles))
-    needed = pairs.select(tile.alias("tile"), F.explode(F.array("node", "other")).alias("node")).distinct()
-    texts = needed.join(sets.select("node", "text"), "node")
+    dealt = pairs.select(F.pmod(F.xxhash64("node", "other"), F.lit(tiles)).alias("tile"), "node", "other")
+    needed = dealt.select("tile", "node").union(dealt.select("tile", "other")).distinct()
+    texts = needed.join(sets, "node").selectExpr("tile AS needed_in", "node AS owner", "text")
 
     def verify(tile_pairs: pa.Table, tile_texts: pa.Table) -> pa.Table:
         return _links_in_tile(tile_pairs, tile_texts, similarity)
 
-    together = pairs.select(tile.alias("tile"), "node", "other").groupBy("tile").cogroup(texts.groupBy("tile"))
+    together = dealt.groupBy("tile").cogroup(texts.groupBy("needed_in"))
     return store(together.applyInArrow(verify, "node long, other long, overlap long, union_size long"))
 
 
 def _links_in_tile(pairs: pa.Table, texts: pa.Table, similarity: Similarity) -> pa.Table:
     sets = similarity.exact_sets(texts["text"].combine_chunks())
     members = list(sets)
-    left, right = (pc.index_in(pairs[end], texts["node"]).to_numpy() for end in ("node", "other"))
+    left, right = (pc.index_in(pairs[end], texts["owner"]).to_numpy() for end in ("node", "other"))
     marked_by = np.full(sets.values.max() + 1, -1)
     overlaps = np.empty(len(pairs), np.int64)
     for pair, (one, another) in enumerate(zip(left.tolist(), right.tolist(), strict=True)):

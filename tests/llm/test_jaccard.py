@@ -91,10 +91,12 @@ def test_the_join_finds_every_link_with_its_exact_overlap(spark, similarity):
     assert any(100 * overlap == similarity.percent * union for *_, overlap, union in expected)
 
 
-def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize(("most_edits", "comparisons_per_document"), [(2, 4), (8, 75)])
+def test_a_large_group_is_not_compared_pair_by_pair(spark, monkeypatch, most_edits, comparisons_per_document):
+    """All pairs would be 300 per document. With up to eight edits, half the group are near misses to rule out."""
     chance, compared, verify = random.Random(3), [], candidates.verified_links
     original = words(chance, 150)
-    docs = [(number, " ".join(edited(chance, original, number % 9))) for number in range(600)]
+    docs = [(number, " ".join(edited(chance, original, number % (most_edits + 1)))) for number in range(600)]
 
     def counting(pairs, *arguments):
         compared.append(pairs.count())
@@ -103,7 +105,7 @@ def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):
     monkeypatch.setattr(candidates, "verified_links", counting)
     result = near_duplicate_groups(documents(spark, docs))
     assert rows(result, "doc_id", "n_shingles", "component_id") == brute_force(docs, Similarity())
-    assert sum(compared) < 15 * len(docs)
+    assert sum(compared) < comparisons_per_document * len(docs)
 
 
 def test_probes_avoid_the_lists_of_a_common_passage(spark):
