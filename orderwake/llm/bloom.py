@@ -20,8 +20,11 @@ BLOCK_BYTES = 8 * WORDS_PER_BLOCK
 # Sixteen bits per key, at which about one unlisted key in a thousand passes.
 KEYS_PER_BLOCK = 32
 
+# Enough for 33 million keys. More make the filter pass more of the others, and never hide one of their own.
+MAX_FILTER_BYTES = 64 << 20
 
-def build_filter(keys: DataFrame, max_bytes: int) -> DataFrame:
+
+def build_filter(keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
     """One row whose ``words`` are the filter of the ``key`` column, in at most ``max_bytes`` or else one block."""
     blocks = max(1, min(parts_for(keys.count(), KEYS_PER_BLOCK), max_bytes // BLOCK_BYTES))
     hashed = keys.select(F.xxhash64("key").alias("digest"))
@@ -45,6 +48,11 @@ def might_contain(words: Column, key: Column) -> Column:
     return let(F.struct(words.alias("words"), F.xxhash64(key).alias("digest")), all_set)
 
 
+def possible_members(rows: DataFrame, bloom: DataFrame) -> DataFrame:
+    """The rows whose ``key`` passes a filter. Spark inlines it into the condition, so no row carries a copy."""
+    return rows.withColumn("words", bloom.scalar()).where(might_contain(F.col("words"), F.col("key"))).drop("words")
+
+
 def _bits(digest: Column) -> list[Column]:
     """The key's bit in each word, from a second hash so that it does not depend on the block."""
     return [F.shiftright(F.xxhash64(digest), 6 * word).bitwiseAND(63).cast("int") for word in range(WORDS_PER_BLOCK)]

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderwake.llm.bloom import build_filter, possible_members
 from orderwake.llm.jaccard.candidates import all_links, connected_roots
 from orderwake.llm.jaccard.census import take_census
 from orderwake.llm.jaccard.pigeonhole import postings
@@ -24,7 +25,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = DEFAULT_SIMI
     """For every row of ``(doc_id, text)``: ``doc_id, n_shingles, component_id, kept, text_sha256``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``kept`` marks that
-    document. A pair is skipped only if links already connect it, so a large group costs no more than its size.
+    document. A pair is left unverified only if links already connect it, or if counting rules it out.
 
     A null, empty or blank text has no shingles and is a component of its own. Repeated rows link with each
     other and are reported alike. Rows that merely share an id are different documents. A null id ranks
@@ -83,7 +84,8 @@ def _prepare(docs: DataFrame, similarity: Similarity, store: Store) -> tuple[Dat
         .agg(F.min("node").alias("node"), F.min("rank").alias("first"), F.min("shared").alias("shared"))
     )
     wanted = classes.select("node", "size", "shared", "first.*").withColumn("key", document_key(F.col("text_sha256")))
-    texts = docs.select(document_key(text_sha256()).alias("key"), "text").join(wanted, "key").dropDuplicates(["node"])
+    keyed = docs.select(document_key(text_sha256()).alias("key"), "text")
+    texts = possible_members(keyed, store(build_filter(wanted))).join(wanted, "key").dropDuplicates(["node"])
     sets = texts.select(
         "node",
         "size",

@@ -9,14 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderwake.llm.bloom import build_filter, might_contain
+from orderwake.llm.bloom import MAX_FILTER_BYTES, build_filter, might_contain, possible_members
 from orderwake.llm.expressions import ascii_lower, let
 from orderwake.llm.staging import salt, salted_lookup, stored
 from orderwake.llm.tasks import text_or_empty
 
-# Enough for 33 million rules. A longer list sends more URLs to the join, and changes no verdict.
-MAX_FILTER_BYTES = 64 << 20
-
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -36,20 +33,19 @@ def judge_urls(
     """
     spark = pages.sparkSession
     listed = stored(_canonical_rules(rules))
-    words = stored(build_filter(listed, max_filter_bytes)).scalar()
+    bloom = stored(build_filter(listed, max_filter_bytes))
     keys = _keys_to_try(listed)
 
     url = text_or_empty("url")
     host, path = ascii_lower(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     # The filter is only ever named in conditions, into which Spark inlines it, so no row carries a copy.
-    screened = urls.withColumn("words", words)
+    screened = urls.withColumn("words", bloom.scalar())
     is_suspect = F.exists(keys, lambda key: might_contain(F.col("words"), key))
 
     same_url = ["host", "path", "salt"]
     suspects = screened.where(is_suspect).select(*urls.columns, salt(spark, "page_id").alias("salt"))
-    tried = suspects.select(*same_url, F.explode(keys).alias("key")).withColumn("words", words)
-    asked = tried.where(might_contain(F.col("words"), F.col("key"))).drop("words").distinct()
+    asked = possible_members(suspects.select(*same_url, F.explode(keys).alias("key")), bloom).distinct()
     confirmed = salted_lookup(asked, listed.hint("shuffle_hash"), ["key"], same_url).where("verdict IS NOT NULL")
     strength = F.struct(F.length("key"), -F.col("path_length"), "key", "verdict")
     best = confirmed.groupBy(*same_url).agg(F.max(strength).alias("best"))

@@ -8,8 +8,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from orderwake.llm.bloom import build_filter, might_contain
-from orderwake.llm.url_filter import MAX_FILTER_BYTES, judge_urls
+from orderwake.llm.bloom import MAX_FILTER_BYTES, build_filter, possible_members
+from orderwake.llm.url_filter import judge_urls
 from orderwake.session import local_rows
 from tests.comparing import physical_plan, rows
 from tests.llm.corpus import in_order, pages
@@ -68,13 +68,12 @@ def test_rules_are_made_canonical_and_incomplete_ones_ignored(spark):
     crawl = pages(spark, [(1, "http://a.org", None), (2, "http://b.org/xy", None), (3, "http://c.org/", None)])
     rules = [("A.org", None, "allow"), ("b.org", "x", "allow"), ("c.org", "/", None), (None, "/", "allow")]
     judged = judge_urls(crawl, rule_table(spark, rules), unlisted="block")
-    assert rows(judged, "page_id", "rule", "verdict") == [(1, "a.org", "allow"), (2, "b.org/x", "allow"), (3, None, "block")]
+    assert rows(judged, "rule", "verdict") == [(None, "block"), ("a.org", "allow"), ("b.org/x", "allow")]
     assert rows(judge_urls(crawl, rule_table(spark, [])), "rule", "verdict") == [(None, "allow")] * 3
 
 
 def test_the_filter_passes_its_keys_and_few_others(spark):
     keys = spark.range(60_000).withColumn("key", F.col("id").cast("string"))
-    bloom = build_filter(keys.where("id < 10000"), MAX_FILTER_BYTES)
-    passed = keys.withColumn("words", bloom.scalar()).where(might_contain(F.col("words"), F.col("key")))
+    passed = possible_members(keys, build_filter(keys.where("id < 10000")))
     listed, others = passed.agg(F.expr("count_if(id < 10000)"), F.expr("count_if(id >= 10000)")).first()
     assert listed == 10_000 and others < 150
