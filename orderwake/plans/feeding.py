@@ -15,6 +15,7 @@ from orderwake.functions.times import HOUR, floor_time, utc_day
 from orderwake.plans.export import SHORT_QUERY_SETTINGS, Sandbox
 from orderwake.schemas import TableSpec
 from orderwake.sources.locations import Location, scratch_folder
+from orderwake.sources.sorted_pieces import pieces_needed
 from orderwake.sources.tables import adopt_table
 from orderwake.streaming.subscription import Subscription
 
@@ -73,8 +74,10 @@ def run_daily(box: Sandbox, start: Callable[..., StreamingQuery], *locations: st
 
 def in_hourly_files(rows: DataFrame, written_at: str, spec: TableSpec, location: str) -> str:
     """Store rows as a table with one file per hour in which they were written."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    hourly = rows.withColumn("hour", F.unix_seconds(floor_time(written_at, HOUR))).repartition(cores, "hour")
-    hourly.write.parquet(f"{location}-hourly", partitionBy="hour")
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, pieces_needed(rows))
+    hourly = rows.withColumn("hour", F.unix_seconds(floor_time(written_at, HOUR)))
+    hourly.repartitionById(tasks, F.expr(f"int(pmod(hour div 3600, {tasks}))")).write.parquet(
+        f"{location}-hourly", partitionBy="hour"
+    )
     adopt_table(rows.sparkSession, location, spec, f"{location}-hourly")
     return location

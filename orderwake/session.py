@@ -102,6 +102,11 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def direct_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, a task that writes to few partition folders does so without sorting its rows first."""
+    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"})
+
+
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:
     """A few rows as a DataFrame whose size the optimizer knows and that needs no Python worker."""
     if not rows:

@@ -18,6 +18,7 @@ from orderwake.session import cached
 from orderwake.sources.commits import Batch, Commit, Folders, Key, WriteConflict
 from orderwake.sources.key_ranges import KeySpace, ascending, sort_order
 from orderwake.sources.parquet_tables import ParquetTable, Rewrite, is_small, worth_packing
+from orderwake.sources.sorted_pieces import pieces_needed
 
 _RANGE = "range"
 
@@ -87,7 +88,7 @@ class KeyedTable(ParquetTable):
                 cuts += self._keys.even_cuts(self._scan(old), parts)
         starts = ascending(firsts + cuts)
         rows = self._scan([name for old, _ in rewrites for name in old])
-        for name, folder in self._write_ranges(self._in_ranges(rows, starts), starts).items():
+        for name, folder in self._write_large_ranges(rows, starts).items():
             rewrites[bisect_right(firsts, sort_order(folder.start), key=sort_order) - 1].new[name] = folder
         return rewrites
 
@@ -165,3 +166,11 @@ class KeyedTable(ParquetTable):
     def _write_ranges(self, ranged: DataFrame, starts: Sequence[Key]) -> Folders:
         written = self._write(ranged.sortWithinPartitions(_RANGE, *self._keys.columns), _RANGE)
         return {name: folder._replace(start=starts[int(name.rpartition("=")[2])]) for name, folder in written.items()}
+
+    def _write_large_ranges(self, rows: DataFrame, starts: Sequence[Key]) -> Folders:
+        """Write one sorted file per range, also where a range has more rows than one task should sort."""
+        if (piece_count := pieces_needed(rows)) == 1:
+            return self._write_ranges(self._in_ranges(rows, starts), starts)
+        pieces = rows.repartitionByRange(piece_count, *self._keys.columns).sortWithinPartitions(*self._keys.columns)
+        written = self._write_pieces(pieces.withColumn(_RANGE, self._keys.range_of(starts)), _RANGE)
+        return {name: folder._replace(start=starts[number]) for number, name, folder in written}

@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
 from itertools import groupby
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from orderwake.schemas import ddl
 from orderwake.session import default_settings, local_rows
 from orderwake.sources.commits import Batch, Commit, Commits, Folder, Folders, WriteConflict
 from orderwake.sources.locations import Location
+from orderwake.sources.sorted_pieces import concatenated, pieces_needed, staged_pieces
 
 FILE_COLUMNS = {"file_path": "string", "record_count": "bigint", "file_size_in_bytes": "bigint"}
 
@@ -35,6 +38,8 @@ _WRITE_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # About what a Parquet file spends on describing one column, however few rows it has.
 _FOOTER_BYTES_PER_COLUMN = 256
 
+_FILE_NO = "_file_no"
+
 
 class Rewrite(NamedTuple):
     """Folders that are written but not yet read, and the live ones whose rows they hold."""
@@ -131,7 +136,7 @@ class ParquetTable:
     def start_compaction(self, target_bytes: int) -> list[Rewrite]:
         """Copy the rows of small files into fewer files, which stay invisible for now.
 
-        All cores read. The new files hold disjoint ranges of ``sort_by``, except that a hot value is split.
+        All cores read and sort. The new files hold disjoint ranges of ``sort_by``, except that a hot value is split.
         """
         latest = self._commits.latest()
         small = worth_packing(latest.folders, target_bytes)
@@ -139,8 +144,7 @@ class ParquetTable:
             return []
         rows, file_count = self._scan(small), self._files_needed(small, target_bytes)
         if latest.sort_by:
-            ranged = rows.select("*", row_id()).repartitionByRange(file_count, latest.sort_by, ROW_ID).drop(ROW_ID)
-            return [Rewrite(small, self._write(ranged.sortWithinPartitions(latest.sort_by)))]
+            return [Rewrite(small, self._write_sorted(rows, latest.sort_by, file_count))]
         return [Rewrite(small, self._write(rows.repartition(file_count)))]
 
     def finish_compaction(self, rewrites: Sequence[Rewrite]) -> None:
@@ -190,6 +194,32 @@ class ParquetTable:
         names = [f"{name}/{part}" for part in (self._root / name).names("*=*")] if partition_by else [name]
         return {name: Folder(*(self._root / name).usage()) for name in names}
 
+    def _write_sorted(self, rows: DataFrame, sort_by: str, file_count: int) -> Folders:
+        per_file = math.ceil(pieces_needed(rows) / file_count)
+        ranged = rows.select("*", row_id()).repartitionByRange(file_count * per_file, sort_by, ROW_ID).drop(ROW_ID)
+        pieces = ranged.sortWithinPartitions(sort_by)
+        if per_file == 1:
+            return self._write(pieces)
+        numbered = pieces.withColumn(_FILE_NO, F.expr(f"spark_partition_id() div {per_file}"))
+        return {name: folder for _, name, folder in self._write_pieces(numbered, _FILE_NO)}
+
+    def _write_pieces(self, pieces: DataFrame, label: str) -> list[tuple[int, str, Folder]]:
+        """Join sorted partitions into one file per value of ``label``. Gives each value with its new folder."""
+        schema = pieces.drop(label).schema
+
+        @inheritable_thread_target(self.spark)
+        def write_file(paths: Sequence[str]) -> Folders:
+            return self._write(concatenated(self.spark, paths, schema))
+
+        # The settings are made here, so that no thread takes them back while another still writes.
+        with (
+            default_settings(self.spark, _WRITE_SETTINGS),
+            staged_pieces(pieces, label) as staged,
+            ThreadPoolExecutor(self.spark.sparkContext.defaultParallelism) as pool,
+        ):
+            written = zip(staged, pool.map(write_file, staged.values()), strict=True)
+            return [(number, name, folder) for number, folders in written for name, folder in folders.items()]
+
     def _swap(self, rewrite: Rewrite, batch: Batch | None = None, notes: Mapping[str, int] | None = None) -> None:
         self._commit(lambda latest: self._swapped(latest, rewrite), batch, notes)
 

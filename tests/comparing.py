@@ -5,7 +5,8 @@ from __future__ import annotations
 import importlib
 import importlib.util
 import math
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -83,6 +84,22 @@ def physical_plan(result: DataFrame) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def peak_task_memory(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The most bytes that any one task of ``work`` took for sorting, joining and grouping."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = [scala.statusStore().taskList(stage, 0, 10_000) for job in jobs for stage in job.stageIds]
+    tasks = [stage.apply(number) for stage in stages for number in range(stage.size())]
+    return max(task.taskMetrics().get().peakExecutionMemory() for task in tasks)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings that are otherwise unset, inside a ``with`` block."""
