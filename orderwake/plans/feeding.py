@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderwake.functions.times import HOUR, floor_time, utc_day
 from orderwake.plans.export import SHORT_QUERY_SETTINGS, Sandbox
 from orderwake.schemas import TableSpec
+from orderwake.session import direct_writes
 from orderwake.sources.locations import Location, scratch_folder
 from orderwake.sources.sorted_pieces import pieces_needed
 from orderwake.sources.tables import adopt_table
@@ -47,7 +48,8 @@ class Deliveries:
         files = 4 * self._folder.spark.sparkContext.defaultParallelism
         rows_per_file = max(_MIN_FILE_ROWS, self._messages.count() // files)
         writer = self._messages.withColumn("day", utc_day("broker_time")).write
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(waiting.uri, partitionBy="day")
+        with direct_writes(self._folder.spark):
+            writer.option("maxRecordsPerFile", rows_per_file).parquet(waiting.uri, partitionBy="day")
         for name in waiting.names("day=*"):
             day = name.removeprefix("day=")
             (waiting / name).move_to(self._topic / day)

@@ -104,7 +104,7 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager[None]:
 
 def direct_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside a ``with`` block, a task that writes to few partition folders does so without sorting its rows first."""
-    return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"})
+    return changed_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": "8"})
 
 
 def local_rows(spark: SparkSession, rows: Sequence[Sequence], columns: Mapping[str, str]) -> DataFrame:

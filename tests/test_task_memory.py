@@ -6,10 +6,12 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from orderwake.plans.feeding import in_hourly_files
+from orderwake.plans.feeding import Deliveries, in_hourly_files
 from orderwake.schemas import TableSpec
 from orderwake.session import shared_folder
+from orderwake.sources.locations import Location
 from orderwake.sources.sorted_pieces import ROWS_PER_SORT_SETTING
 from orderwake.sources.tables import adopt_table, open_table
 from tests.comparing import peak_task_memory, rows, settings
@@ -61,3 +63,23 @@ def test_more_rows_are_laid_out_by_hour_in_more_tasks(spark, place, monkeypatch)
         peak = peak_task_memory(spark, lambda: in_hourly_files(wide(spark, 40_000), "time", SORTED, place("t")))
     assert peak < ONE_SMALL_SORT
     assert rows(open_table(spark, place("t")).files(), "record_count") == [(5_000,)] * 8
+
+
+def test_messages_are_dealt_into_days_without_being_held_in_memory(spark, place):
+    sent = wide(spark, 40_000).selectExpr("text", "timestamp_seconds(86400 * (id % 2)) AS broker_time").coalesce(1)
+    topic, days = Deliveries(sent, Location(spark, place("deliveries")), place("progress")), []
+    assert peak_task_memory(spark, lambda: days.extend(topic.daily())) < ONE_SMALL_SORT
+    assert days == ["1970-01-01", "1970-01-02"]
+    assert [spark.read.parquet(f"{topic.subscription.source}/{day}").count() for day in days] == [20_000] * 2
+
+
+def test_a_compaction_in_pieces_from_another_session_undoes_no_merge(spark, place):
+    wide(spark, 40_000).write.parquet(place("plain"))
+    table, other_session = adopt_table(spark, place("t"), KEYED, place("plain")), spark.newSession()
+    other_session.conf.set(ROWS_PER_SORT_SETTING, "5000")
+    compactor, rewrites = open_table(other_session, place("t")), []
+    assert peak_task_memory(spark, lambda: rewrites.extend(compactor.start_compaction(512 * MIB))) < ONE_SMALL_SORT
+    assert table.upsert(wide(spark, 2).withColumn("text", F.lit("new")), delete=F.expr("id = 0")) == (0, 1, 1)
+    compactor.finish_compaction(rewrites)
+    assert rows(table.read().where("id < 2"), "id", "text") == [(1, "new")]
+    assert table.read().count() == 39_999
