@@ -55,11 +55,8 @@ def affected_versions(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """
     since = spans.selectExpr("low.order_id", "low.valid_from AS since")
     of_orders = stored.select(*VERSIONS.columns).join(since, "order_id")
-    valid_then = F.max(F.struct("valid_from", *_VALUE_COLUMNS)).alias("row")
-    firsts = of_orders.where("valid_from <= since").groupBy("order_id").agg(valid_then).select("order_id", "row.*")
-    later = of_orders.where("valid_from > since").drop("since")
-    counted = firsts.selectExpr("*", f"version_no - {_IS_VERSION} AS unread_versions")
-    return counted.unionByName(later, allowMissingColumns=True)
+    unread = f"if(valid_from <= since, version_no - {_IS_VERSION}, NULL) AS unread_versions"
+    return of_orders.where("valid_to IS NULL OR valid_to > since").selectExpr(*VERSIONS.columns, unread)
 
 
 def merge_instants(affected: DataFrame, events: DataFrame) -> DataFrame:

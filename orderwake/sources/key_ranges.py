@@ -37,18 +37,21 @@ class KeySpace:
     def lowest(self) -> Key:
         return (None,) * len(self.columns)
 
-    def range_of(self, starts: Sequence[Key], prefix: str = "") -> Column:
-        """The index of the last of the ascending ``starts`` that is not above a row's key, by binary search; or 0."""
+    def with_range(self, rows: DataFrame, output: str, starts: Sequence[Key], prefix: str = "") -> DataFrame:
+        """Add the index of the last of the ascending ``starts`` that is not above a row's key; or 0.
+
+        Each step of the binary search is a projection, which Spark compiles. It would interpret a loop over an array.
+        """
+        rows = rows.withColumn(output, F.lit(0))
         if len(starts) < 2:
-            return F.lit(0)
+            return rows
         fields = ", ".join(f"{name}: {kind.replace('timestamp', 'bigint')}" for name, kind in self.columns.items())
         as_json = json.dumps([dict(zip(self.columns, start, strict=True)) for start in starts])
         table, key = F.from_json(F.lit(as_json), f"array<struct<{fields}>>"), F.struct(*self._plain(prefix))
-
-        def advance(index: Column, step: Column) -> Column:
-            return F.when(F.get(table, index + step) <= key, index + step).otherwise(index)
-
-        return F.aggregate(F.lit([1 << bit for bit in reversed(range(len(starts).bit_length()))]), F.lit(0), advance)
+        for bit in reversed(range((len(starts) - 1).bit_length())):
+            probe = F.col(output) + (1 << bit)
+            rows = rows.withColumn(output, F.when(F.get(table, probe) <= key, probe).otherwise(F.col(output)))
+        return rows
 
     def natural_cuts(self, rows: DataFrame) -> list[Key]:
         """The keys whose hash marks them as the start of a range: one per range's worth of keys.

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from orderwake.session import cached
+from orderwake.session import cached, direct_writes
 from orderwake.sources.commits import Batch, Commit, Folders, Key, WriteConflict
 from orderwake.sources.key_ranges import KeySpace, ascending, sort_order
 from orderwake.sources.parquet_tables import ParquetTable, Rewrite, is_small, worth_packing
@@ -107,8 +107,11 @@ class KeyedTable(ParquetTable):
         if len(ranges) < 2:
             return ranges
         starts = [folder.start for folder in ranges.values()]
-        ends = rows.select(*(self._keys.range_of(starts, end) for end in (low, high))).toDF("low", "high").distinct()
-        touched = {number for (number,) in ends.selectExpr("explode(sequence(low, high))").distinct().collect()}
+        numbered = self._keys.with_range(rows, _RANGE, starts, low)
+        if high != low:
+            ends = self._keys.with_range(numbered, "_last", starts, high).select(_RANGE, "_last").distinct()
+            numbered = ends.select(F.explode(F.sequence(_RANGE, "_last")).alias(_RANGE))
+        touched = {number for (number,) in numbered.select(_RANGE).distinct().collect()}
         return {name: folder for number, (name, folder) in enumerate(ranges.items()) if number in touched}
 
     def _merge(self, changes: DataFrame, guard: str | None, batch: Batch | None, notes: Mapping[str, int]) -> Upserted:
@@ -118,11 +121,12 @@ class KeyedTable(ParquetTable):
         kept_starts = [folder.start for folder in old.values()] or [self._keys.lowest]
         starts = ascending(kept_starts + self._keys.natural_cuts(both))
 
-        stored_first = Window.partitionBy(_RANGE, *self._keys.columns).orderBy("_deletes")
+        # Spark sorts fastest on the first column, and the range is the same throughout a task.
+        stored_first = Window.partitionBy(*self._keys.columns, _RANGE).orderBy("_deletes")
         rank = F.col(guard) if guard else F.lit(0)
         paired = self._in_ranges(both, starts).withColumns(
             {
-                "_is_new": F.isnotnull("_deletes") & (F.row_number().over(stored_first) == 1),
+                "_is_new": F.isnotnull("_deletes") & F.isnull(F.lag(F.lit(True)).over(stored_first)),
                 "_replaces": (rank >= F.lag(rank).over(stored_first)).eqNullSafe(True),
                 "_is_replaced": (F.lead(rank).over(stored_first) >= rank).eqNullSafe(True),
             }
@@ -161,10 +165,11 @@ class KeyedTable(ParquetTable):
         return self._write_ranges(self._in_ranges(rows, starts), starts)
 
     def _in_ranges(self, rows: DataFrame, starts: Sequence[Key]) -> DataFrame:
-        return rows.withColumn(_RANGE, self._keys.range_of(starts)).repartitionById(len(starts), _RANGE)
+        return self._keys.with_range(rows, _RANGE, starts).repartitionById(len(starts), _RANGE)
 
     def _write_ranges(self, ranged: DataFrame, starts: Sequence[Key]) -> Folders:
-        written = self._write(ranged.sortWithinPartitions(_RANGE, *self._keys.columns), _RANGE)
+        with direct_writes(ranged.sparkSession):
+            written = self._write(ranged.sortWithinPartitions(*self._keys.columns), _RANGE)
         return {name: folder._replace(start=starts[int(name.rpartition("=")[2])]) for name, folder in written.items()}
 
     def _write_large_ranges(self, rows: DataFrame, starts: Sequence[Key]) -> Folders:
@@ -172,5 +177,5 @@ class KeyedTable(ParquetTable):
         if (piece_count := pieces_needed(rows)) == 1:
             return self._write_ranges(self._in_ranges(rows, starts), starts)
         pieces = rows.repartitionByRange(piece_count, *self._keys.columns).sortWithinPartitions(*self._keys.columns)
-        written = self._write_pieces(pieces.withColumn(_RANGE, self._keys.range_of(starts)), _RANGE)
+        written = self._write_pieces(self._keys.with_range(pieces, _RANGE, starts), _RANGE)
         return {name: folder._replace(start=starts[number]) for number, name, folder in written}

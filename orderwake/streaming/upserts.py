@@ -20,7 +20,7 @@ from orderwake.operators.codec import decode
 from orderwake.operators.events import timed_events, timed_writes, valid_events
 from orderwake.operators.versions import VERSIONS, affected_spans, affected_versions, changed_versions, merge_instants
 from orderwake.schemas import EVENT_COLUMNS, WINDOW_COLUMNS, TableSpec
-from orderwake.session import cached
+from orderwake.session import cached, default_settings
 from orderwake.sources.commits import Batch
 from orderwake.sources.tables import open_parquet_table, open_table
 from orderwake.streaming.subscription import Subscription
@@ -56,6 +56,9 @@ PAYMENT_OUTCOMES = TableSpec(
     {"order_id": "bigint", "created_at": "timestamp", "paid_at": "timestamp", "outcome": "string"}, key=("order_id",)
 )
 
+# Where each task's share of a batch is this small, Spark joins by hashing it and sorts no stored rows.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 
 def start_latest_events(spark: SparkSession, subscription: Subscription, output: str) -> StreamingQuery:
     """Keep each order's latest event, deletes included, so that batching cannot change the result."""
@@ -154,7 +157,7 @@ def start_versioning(spark: SparkSession, subscription: Subscription, output: st
     versions = open_table(spark, output, VERSIONS)
 
     def store(events: DataFrame, batch: Batch) -> None:
-        with cached(events), cached(affected_spans(events)) as spans:
+        with default_settings(spark, _HASH_JOINS), cached(events), cached(affected_spans(events)) as spans:
             affected = affected_versions(versions.lookup_between(spans), spans)
             with cached(merge_instants(affected, events)) as instants:
                 versions.upsert(changed_versions(instants), batch)
